@@ -3,37 +3,60 @@
 from __future__ import annotations
 
 import hashlib
+import hmac
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.runtime import literal_rows
+
 # Block size of SHA-256 and the two padding bytes of RFC 2104.
 _BLOCK_BYTES = 64
 _INNER_PAD = 0x36
 _OUTER_PAD = 0x5C
 
 
-def hmac_sha256(message: Column, key: bytes) -> Column:
-    """The lower-case hex HMAC-SHA256 of a text's UTF-8 bytes."""
-    if len(key) > _BLOCK_BYTES:
-        key = hashlib.sha256(key).digest()
+@dataclass(frozen=True)
+class SecretKey:
+    """A key for use in column expressions.
+
+    It reaches the executors as the result of a scalar subquery. A literal would be printed in
+    query plans, and with them in event logs and error messages.
+    """
 
-    def keyed_digest(pad: int, content: Column) -> Column:
-        block = bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0"))
-        return F.sha2(F.concat(F.lit(block), content), 256)
+    spark: SparkSession
+    material: bytes = field(repr=False)
 
-    return keyed_digest(_OUTER_PAD, F.unhex(keyed_digest(_INNER_PAD, message.cast("binary"))))
+    def sign(self, message: bytes) -> str:
+        """The lower-case hex HMAC-SHA256 of one small document."""
+        return hmac.new(self.material, message, hashlib.sha256).hexdigest()
 
+    def hmac(self, text: Column) -> Column:
+        """The lower-case hex HMAC-SHA256 of a text column's UTF-8 bytes."""
+        inner_block, outer_block = self._padded_blocks
+        inner = F.sha2(F.concat(inner_block, text.cast("binary")), 256)
+        return F.sha2(F.concat(outer_block, F.unhex(inner)), 256)
 
-def encrypt(text: Column, key: bytes) -> Column:
-    """AES-256-GCM ciphertext under a random nonce, so equal texts do not look alike."""
-    return F.aes_encrypt(text, _aes_key(key), F.lit("GCM"))
+    def encrypt(self, text: Column) -> Column:
+        """AES-256-GCM ciphertext under a random nonce, so equal texts do not look alike."""
+        return F.aes_encrypt(text, self._aes_key, F.lit("GCM"))
 
+    def try_decrypt(self, ciphertext: Column) -> Column:
+        """The text given to ``encrypt``; null if the key is wrong or the ciphertext was changed."""
+        return F.try_aes_decrypt(ciphertext, self._aes_key, F.lit("GCM")).cast("string")
 
-def try_decrypt(ciphertext: Column, key: bytes) -> Column:
-    """The text given to ``encrypt``; null if the key is wrong or the ciphertext was changed."""
-    return F.try_aes_decrypt(ciphertext, _aes_key(key), F.lit("GCM")).cast("string")
+    @cached_property
+    def _padded_blocks(self) -> list[Column]:
+        too_long = len(self.material) > _BLOCK_BYTES
+        key = hashlib.sha256(self.material).digest() if too_long else self.material
+        block = key.ljust(_BLOCK_BYTES, b"\0")
+        return [self._hidden(bytes(b ^ pad for b in block)) for pad in (_INNER_PAD, _OUTER_PAD)]
 
+    @cached_property
+    def _aes_key(self) -> Column:
+        return self._hidden(hashlib.sha256(self.material).digest())
 
-def _aes_key(key: bytes) -> Column:
-    return F.lit(hashlib.sha256(key).digest())
+    def _hidden(self, value: bytes) -> Column:
+        return literal_rows(self.spark, "secret binary", [{"secret": value}]).scalar()

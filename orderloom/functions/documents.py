@@ -7,9 +7,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.runtime import with_columns_once
 
-def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` as a variant column that is null unless it is one complete JSON object.
+
+def with_json_object(rows: DataFrame, name: str, text: str) -> DataFrame:
+    """Parse column ``text`` into a variant that is null unless it is one complete JSON object.
 
     Spark's parsers stop after the first value and overlook what follows it. The text is
     therefore parsed as the first element of an array whose second element is the text's own
@@ -18,28 +20,32 @@ def with_json_object(rows: DataFrame, name: str, text: Column) -> DataFrame:
     """
     end_mark = F.md5(text)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_mark, F.lit('"]')))
-    complete = F.expr("try_variant_get(_wrapped, '$[1]', 'string')") == end_mark
-    first = F.expr("try_variant_get(_wrapped, '$[0]')")
-    document = F.when(complete & text.rlike(r"\A\s*+\{"), first)
-    return rows.withColumn("_wrapped", wrapped).withColumn(name, document).drop("_wrapped")
+    complete = F.try_variant_get("_wrapped", "$[1]", "string") == end_mark
+    is_object = F.col(text).rlike(r"\A\s*+\{")
+    document = F.when(complete & is_object, value_at("_wrapped", "$[0]"))
+    parsed = with_columns_once(rows.withColumn("_wrapped", wrapped), {name: document})
+    return parsed.drop("_wrapped")
+
+
+def value_at(document: str, path: str) -> Column:
+    """The variant at a JSON path of a variant column; null if it is absent."""
+    return F.try_variant_get(document, path, "variant")
 
 
 def text_at(document: str, path: str) -> Column:
-    """The text at a JSON path of a variant column; null if it is absent or of another type."""
-    return F.expr(
-        f"if(schema_of_variant(try_variant_get({document}, '{path}')) = 'STRING', "
-        f"try_variant_get({document}, '{path}', 'string'), NULL)"
-    )
+    """The text at a JSON path; null if it is absent or of another type."""
+    is_text = F.schema_of_variant(value_at(document, path)) == "STRING"
+    return F.when(is_text, F.try_variant_get(document, path, "string"))
 
 
 def number_at(document: str, path: str, kind: str = "double") -> Column:
     """The number at a JSON path; quoted digits and booleans are no numbers and give null."""
-    return F.expr(f"try_cast(to_json(try_variant_get({document}, '{path}')) AS {kind})")
+    return F.to_json(value_at(document, path)).try_cast(kind)
 
 
 def length_at(document: str, path: str) -> Column:
     """The length of the list at a JSON path; null if it is absent or of another type."""
-    return F.expr(f"array_size(try_variant_get({document}, '{path}', 'array<variant>'))")
+    return F.array_size(F.try_variant_get(document, path, "array<variant>"))
 
 
 def canonical_json(value: Column) -> Column:
@@ -58,4 +64,4 @@ def canonical_json(value: Column) -> Column:
 
 def row_json(columns: Iterable[str]) -> Column:
     """The given columns as one canonical JSON object with sorted keys."""
-    return canonical_json(F.expr(f"struct({', '.join(sorted(columns))})"))
+    return canonical_json(F.struct(*sorted(columns)))

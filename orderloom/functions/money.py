@@ -12,12 +12,15 @@ AMOUNTS = (REVENUE, COST, PROFIT)
 AMOUNT_TYPES = dict.fromkeys(AMOUNTS, "bigint")
 
 
-def exact_total(unit_amount: str) -> str:
-    """SQL for quantity times a unit amount that stays exact beyond 64 bits, for use in rules."""
-    return f"CAST(quantidade AS decimal(19, 0)) * {unit_amount}"
+def total_is(unit_amount: str, comparison: str) -> str:
+    """A rule on quantity times a unit amount. Products near 64 bits switch to slower decimals."""
+    fits = f"abs(double(quantidade) * {unit_amount}) < 1e18"
+    plain = f"quantidade * {unit_amount} {comparison}"
+    wide = f"CAST(quantidade AS decimal(19, 0)) * {unit_amount} {comparison}"
+    return f"if({fits}, {plain}, {wide})"
 
 
-DISCOUNT_ABOVE_GROSS = f"desconto_centavos > {exact_total('preco_centavos')}"
+DISCOUNT_ABOVE_GROSS = total_is("preco_centavos", "< desconto_centavos")
 
 
 def with_amounts(rows: DataFrame, unit_cost: str = "custo_centavos") -> DataFrame:
@@ -36,4 +39,4 @@ def sums(*columns: str) -> list[Column]:
 
 def in_currency_units(cents: str) -> Column:
     """Cents as an exact decimal with two places."""
-    return F.expr(f"CAST(CAST({cents} AS decimal(20, 0)) / 100 AS decimal(20, 2))")
+    return (F.col(cents).cast("decimal(20, 0)") / 100).cast("decimal(20, 2)")

@@ -1,8 +1,8 @@
-"""Reading numbers from untrusted text, and exact arithmetic on them."""
+"""Reading numbers from untrusted text, and guarded arithmetic on them."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,52 +20,44 @@ def is_missing_number(column: str) -> Column:
 
 def parse_number(column: str) -> Column:
     """The double that a text spells as a decimal or an infinity, else null."""
-    return F.when(matches(column, _NUMBER), F.expr(f"try_cast({column} AS double)"))
+    return F.when(matches(column, _NUMBER), F.col(column).try_cast("double"))
 
 
 def parse_count(column: str, parsed: str) -> Column:
     """The positive 64-bit whole number that a text spells, as ``3`` or ``3.0``, else null.
 
-    ``parsed`` names the column holding its ``parse_number``. The digits are read again as a
-    decimal, because a double is exact only up to 2^53.
+    ``parsed`` names the column holding its ``parse_number``. A double keeps only 15 digits, so
+    longer numbers are read again as decimals.
     """
     exact = f"try_cast({column} AS decimal(38, 19))"
-    return F.expr(
-        f"CASE WHEN {parsed} BETWEEN 1 AND 1e19 AND {exact} % 1 = 0 "
-        f"THEN try_cast({exact} AS bigint) END"
-    )
+    return F.expr(f"""
+        CASE WHEN {parsed} IS NULL OR {parsed} NOT BETWEEN 1 AND 1e19 THEN NULL
+             WHEN {parsed} < 1e15 AND octet_length({column}) <= 15
+                 THEN if({parsed} = floor({parsed}), floor({parsed}), NULL)
+             WHEN {exact} % 1 = 0 THEN try_cast({exact} AS bigint)
+        END
+    """)
 
 
-def ratio_to_hundredths(numerator: str, denominator: str) -> Column:
-    """The quotient of two whole SQL expressions to two decimals, halves to even; null if over 0.
+def is_finite(number: Column | str) -> Column:
+    """True for a number that is not null, NaN or infinite. Spark sorts NaN above infinity."""
+    return F.coalesce(F.abs(number) < math.inf, F.lit(False))
 
-    The remainder decides the direction, so a tie is never lost to floating point.
+
+def nan_as_null(number: Column | str) -> Column:
+    """A double with NaN turned into null, so that aggregates leave it out."""
+    return F.nanvl(number, F.lit(None).cast("double"))
+
+
+def clip(number: Column, low: float, high: float) -> Column:
+    """A number moved into the range from ``low`` to ``high``; null stays null."""
+    return F.when(number < low, low).when(number > high, high).otherwise(number)
+
+
+def ratio_to_hundredths(numerator: str, denominator: str, factor: str) -> Column:
+    """``factor`` times the ratio of two integer columns to two decimals, halves to even.
+
+    The result is null over 0. It is worked out in decimals, as a double would lose the ties.
     """
-    top = f"abs(CAST({numerator} AS decimal(30, 0)) * 100)"
-    bottom = f"nullif(abs(CAST({denominator} AS decimal(30, 0))), 0)"
-    whole, rest = f"({top} div {bottom})", f"({top} % {bottom})"
-    hundredths = f"{whole} + if(2 * {rest} + {whole} % 2 > {bottom}, 1, 0)"
-    sign = f"if(({numerator} < 0) = ({denominator} < 0), 1, -1)"
-    return F.expr(f"{sign} * ({hundredths}) / 100D")
-
-
-def sql_double(value: float) -> str:
-    """A float as a SQL constant of exactly the same value."""
-    return f"double('{float(value)!r}')"
-
-
-def sql_doubles(values: Iterable[float]) -> str:
-    """Floats as a constant SQL array."""
-    return f"array({', '.join(map(sql_double, values))})"
-
-
-def edges_below(column: str, edges: Sequence[float]) -> Column:
-    """How many of the ascending ``edges`` lie strictly below the value, by binary search."""
-    if not edges:
-        return F.lit(0)
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(len(edges).bit_length())))
-    passed = f"get({sql_doubles(edges)}, _below + _stride - 1) < double({column})"
-    return F.expr(
-        f"aggregate(array({strides}), 0, "
-        f"(_below, _stride) -> if({passed}, _below + _stride, _below))"
-    )
+    scaled = f"CAST(CAST({numerator} AS decimal(19, 0)) * {factor} AS decimal(23, 2))"
+    return F.expr(f"double(bround(try_divide({scaled}, {denominator}), 2))")

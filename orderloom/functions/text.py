@@ -10,10 +10,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 # The code points with the Unicode White_Space property. Spark's own trim knows only U+0020.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
+_WHITE_SPACE_RANGES = [
+    (0x0009, 0x000D),
+    (0x0020, 0x0020),
+    (0x0085, 0x0085),
+    (0x00A0, 0x00A0),
+    (0x1680, 0x1680),
+    (0x2000, 0x200A),
+    (0x2028, 0x2029),
+    (0x202F, 0x202F),
+    (0x205F, 0x205F),
+    (0x3000, 0x3000),
+]
+WHITE_SPACE = "".join(chr(c) for low, high in _WHITE_SPACE_RANGES for c in range(low, high + 1))
 
 
 def is_blank(text: Column | str) -> Column:

@@ -16,16 +16,23 @@ def earliest_per_key(rows: DataFrame, key: str, order: str, **extra: Column) ->
     return _pick("min_by", rows, key, order, extra)
 
 
+def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
+    """The incoming rows that win an upsert: their key is new or their ``order`` strictly greater.
+
+    Both sides have one row per key. The replaced row is added as ``antes``, null for an insert.
+    """
+    replaced = stored.select(key, F.struct(*stored.drop(key).columns).alias("antes"))
+    return incoming.join(replaced, key, "left").where(f"antes IS NULL OR {order} > antes.{order}")
+
+
 def sole_version_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """One row of each key, with ``conflitante`` true if the key has rows that differ.
+    """One row of each key whose rows are all exact copies; keys with differing rows are left out.
 
-    Exact copies are no conflict, and null equals null, in the key as well.
+    Null equals null, in the key as well.
     """
-    content = f"struct({', '.join(column for column in rows.columns if column != key)})"
-    extremes = rows.selectExpr(key, f"{content} AS _row").groupBy(key).agg(
-        F.expr("min(_row) AS _lowest"), F.expr("max(_row) AS _highest")
-    )
-    return extremes.selectExpr(key, "_lowest.*", "_lowest != _highest AS conflitante")
+    content = F.struct(*rows.drop(key).columns)
+    extremes = rows.groupBy(key).agg(F.min(content).alias("low"), F.max(content).alias("high"))
+    return extremes.where("low = high").select(key, "low.*")
 
 
 def _pick(
@@ -33,9 +40,5 @@ def _pick(
 ) -> DataFrame:
     # One aggregate per column lets Spark prune the columns that nothing downstream reads.
     # They all pick the same row, because ``order`` is unique within a key.
-    picked = [
-        F.expr(f"{aggregate}({column}, {order}) AS {column}")
-        for column in rows.columns
-        if column != key and column not in extra
-    ]
+    picked = [F.expr(f"{aggregate}({c}, {order}) AS {c}") for c in rows.columns if c != key]
     return rows.groupBy(key).agg(*picked, *[value.alias(name) for name, value in extra.items()])

@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import edges_below, sql_doubles
-from orderloom.operators.ordered import sum_before, with_preceding
+from orderloom.functions.money import sums
+from orderloom.operators.ordered import SLICE, earlier_rows, with_bucket, with_slice
 from orderloom.operators.selection import as_long_form
+from orderloom.operators.skew import equal_count_edges, measure
 from orderloom.runtime import literal_rows
 
 THRESHOLD = 0.5
 
+# The cells of the confusion matrix, each with its true and its predicted class.
+CONFUSION = {"vn": (0, 0), "fp": (0, 1), "fn": (1, 0), "vp": (1, 1)}
+
+_RECALL = "try_divide(vp, vp + fn)"
+_SPECIFICITY = "try_divide(vn, vn + fp)"
+RATIOS = {
+    "acuracia": "try_divide(vp + vn, vn + fp + fn + vp)",
+    "acuracia_balanceada": f"coalesce(({_RECALL} + {_SPECIFICITY}) / 2, {_RECALL}, {_SPECIFICITY})",
+    "precisao": "try_divide(vp, vp + fp)",
+    "recall": _RECALL,
+    "f1": "try_divide(2 * vp, 2 * vp + fp + fn)",
+}
+
 # With a quantile error of a quarter bin, no bin holds over 1.5 / 512 of the rows.
 _AUC_BINS = 512
 
 
 def predicted_class(probability: str) -> Column:
     """1 from the threshold upwards, else 0."""
-    return F.expr(f"int({probability} >= {THRESHOLD}D)")
+    return (F.col(probability) >= THRESHOLD).cast("int")
 
 
 def threshold_metrics(
@@ -30,37 +45,28 @@ def threshold_metrics(
 
     A ratio with a zero divisor is 0. Balanced accuracy averages over the classes present.
     """
-    cells = {"vn": (0, 0), "fp": (0, 1), "fn": (1, 0), "vp": (1, 1)}
     counts = [
         F.expr(f"count_if({label} = {truth} AND _predicted = {predicted}) AS {name}")
-        for name, (truth, predicted) in cells.items()
+        for name, (truth, predicted) in CONFUSION.items()
     ]
-    confusion = scored.withColumn("_predicted", predicted_class(probability))
-    recall, specificity = "try_divide(vp, vp + fn)", "try_divide(vn, vn + fp)"
-    ratios = {
-        "acuracia": "try_divide(vp + vn, vn + fp + fn + vp)",
-        "acuracia_balanceada": f"({recall} + {specificity}) / 2, {recall}, {specificity}",
-        "precisao": "try_divide(vp, vp + fp)",
-        "recall": recall,
-        "f1": "try_divide(2 * vp, 2 * vp + fp + fn)",
-    }
     return (
-        confusion.groupBy(*groups)
+        scored.withColumn("_predicted", predicted_class(probability))
+        .groupBy(*groups)
         .agg(*counts)
-        .selectExpr("*", *[f"coalesce({ratio}, 0D) AS {name}" for name, ratio in ratios.items()])
+        .selectExpr("*", *[f"coalesce({ratio}, 0D) AS {name}" for name, ratio in RATIOS.items()])
     )
 
 
 def roc_auc(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
     """The exact share of positive-negative pairs ranked rightly, ties counting half.
 
-    No pairs are formed: rows are counted per distinct score, and each score's positives beat the
-    running total of negatives below it. Null scores are ignored; one class alone gives null.
+    No pairs are formed. Rows are counted per distinct score, scores are merged into slices, and
+    slices into their group. Null scores are ignored; one class alone gives null.
     """
-    known = scored.where(f"{score} IS NOT NULL")
-    steps = _class_counts(known, [*groups, score], label)
-    ranked = with_preceding(steps, score, groups, known, beaten=sum_before("negativos"))
-    return _area(ranked, groups)
+    known = scored.where(F.col(score).isNotNull())
+    steps = _tied_steps(known, [*groups, score], label)
+    sliced = with_slice(steps, score, measure(known, order=score))
+    return _as_area(_merge_steps(_merge_steps(sliced, [*groups, SLICE], score), groups, SLICE))
 
 
 def roc_auc_by_column(rows: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
@@ -72,42 +78,50 @@ def roc_auc_by_column(rows: DataFrame, scores: Sequence[str], label: str) -> Dat
 def approximate_roc_auc_by_column(rows: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
     """The ROC-AUC of each score column to within 0.003, shuffling only bin counts.
 
-    Scores are binned at their quantiles, so outliers cost no resolution, and each edge value has
-    a bin of its own, so heavy ties are exact. Only pairs within a bin between two edges are
-    guessed, as ties; the error is at most the largest such bin's share of the rows.
+    Each class's scores are cut at their own quantiles, so neither outliers nor a rare class cost
+    resolution, and each edge value has a bin of its own, so heavy ties are exact. Only the pairs
+    within a bin between two edges are guessed, as ties.
     """
-    fractions = sql_doubles(step / _AUC_BINS for step in range(1, _AUC_BINS))
-    sketches = [f"percentile_approx(double({s}), {fractions}, {4 * _AUC_BINS})" for s in scores]
-    quantiles = rows.selectExpr(sketches).first()
-    edges = {score: sorted(set(found or [0.0])) for score, found in zip(scores, quantiles)}
-    located = rows.withColumns({f"_{score}": edges_below(score, edges[score]) for score in scores})
-    bins = [
-        f"if({score} IS NULL, NULL, 2 * _{score} "
-        f"+ int(get({sql_doubles(edges[score])}, _{score}) <=> double({score}))) AS {score}"
-        for score in scores
-    ]
-    binned = as_long_form(located.selectExpr(label, *bins), scores, [label])
-    steps = _class_counts(binned.where("valor IS NOT NULL"), ["atributo", "valor"], label)
-    up_to_bin = Window.partitionBy("atributo").orderBy("valor")
-    ranked = steps.withColumn("beaten", F.sum("negativos").over(up_to_bin) - F.col("negativos"))
-    return _for_every_score(_area(ranked, ["atributo"]), scores)
+    values = rows.selectExpr(label, *[f"{score} + 0D AS {score}" for score in scores])
+    sketches = [F.expr(equal_count_edges(score, _AUC_BINS)).alias(score) for score in scores]
+    classes = values.groupBy(F.col(label) == 1).agg(*sketches).collect()
+    for score in scores:
+        edges = {edge for quantiles in classes for edge in quantiles[score] or []}
+        edges |= {math.nextafter(edge, math.inf) for edge in edges}
+        values = with_bucket(values, score, edges, "_bin").drop(score)
+        values = values.withColumnRenamed("_bin", score)
+    bins = as_long_form(values, scores, [label]).where("valor IS NOT NULL")
+    merged = _merge_steps(_tied_steps(bins, ["atributo", "valor"], label), ["atributo"], "valor")
+    return _for_every_score(_as_area(merged), scores)
+
+
+def _tied_steps(rows: DataFrame, step: Sequence[str], label: str) -> DataFrame:
+    """Class counts of rows with equal scores. A pair earns one point if tied and two if won."""
+    counts = rows.groupBy(*step).agg(
+        F.count_if(F.col(label) == 1).alias("positivos"),
+        F.count_if(F.col(label) == 0).alias("negativos"),
+    )
+    return counts.withColumn("points", _pairs(F.col("negativos")))
 
 
-def _class_counts(rows: DataFrame, groups: Sequence[str], label: str) -> DataFrame:
-    return rows.groupBy(*groups).agg(
-        F.expr(f"count_if({label} = 1) AS positivos"), F.expr(f"count_if({label} = 0) AS negativos")
+def _merge_steps(steps: DataFrame, groups: Sequence[str], order: str) -> DataFrame:
+    """Merge the ordered steps of each group: their positives beat all earlier negatives."""
+    beaten = F.zeroifnull(F.sum("negativos").over(earlier_rows(groups, order)))
+    return (
+        steps.withColumn("points", F.col("points") + _pairs(2 * beaten))
+        .groupBy(*groups)
+        .agg(*sums("positivos", "negativos", "points"))
     )
 
 
-def _area(ranked: DataFrame, groups: Sequence[str]) -> DataFrame:
+def _pairs(negatives: Column) -> Column:
     # The number of pairs passes 64 bits at a few billion rows.
-    half_wins = "sum(CAST(positivos AS decimal(19, 0)) * (2 * beaten + negativos))"
-    half_pairs = "2D * sum(positivos) * sum(negativos)"
-    return ranked.groupBy(*groups).agg(
-        F.expr("sum(positivos) AS positivos"),
-        F.expr("sum(negativos) AS negativos"),
-        F.expr(f"try_divide(double({half_wins}), {half_pairs}) AS roc_auc"),
-    )
+    return F.col("positivos").cast("decimal(19, 0)") * negatives
+
+
+def _as_area(merged: DataFrame) -> DataFrame:
+    area = F.expr("try_divide(double(points), 2D * positivos * negativos)")
+    return merged.withColumn("roc_auc", area).drop("points")
 
 
 def _for_every_score(areas: DataFrame, scores: Sequence[str]) -> DataFrame:

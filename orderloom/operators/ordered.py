@@ -8,20 +8,28 @@ after a lost executor sees the same rows again.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orderloom.errors import InvalidArgument
-from orderloom.functions.numbers import edges_below
-from orderloom.operators.skew import measure
+from orderloom.operators.skew import Shape, measure
+
+SLICE = "_slice"
+_UNCUT = -1
 
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate over earlier rows that can be computed slice by slice."""
+    """An aggregate over earlier rows that can be computed slice by slice.
+
+    ``in_window`` aggregates ordered values, ``of_slice`` does the same for unordered values given
+    their order, and ``combine`` joins the result of the earlier slices with that of a row's own.
+    """
 
     value: Column
     in_window: Callable[[Column], Column]
@@ -29,21 +37,16 @@ class Running:
     combine: Callable[[Column, Column], Column]
 
 
-def sum_before(value: str) -> Running:
-    """The sum of a SQL expression over the earlier rows, 0 for the first row."""
+def count_before() -> Running:
+    """The number of earlier rows."""
     return Running(
-        F.expr(value),
+        F.lit(1),
         F.sum,
         lambda column, _order: F.sum(column),
         lambda carried, local: F.zeroifnull(carried) + F.zeroifnull(local),
     )
 
 
-def count_before() -> Running:
-    """The number of earlier rows."""
-    return sum_before("1")
-
-
 def max_before(value: str) -> Running:
     """The greatest value of a SQL expression among the earlier rows."""
     return Running(F.expr(value), F.max, lambda column, _order: F.max(column), F.greatest)
@@ -83,35 +86,46 @@ def with_preceding(
     what a plain window costs. ``shaped_like`` is a table that is cheaper to scan than ``rows`` and
     spread alike, to be measured in its place.
     """
-    if within:
-        rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in within))
-    shape = measure(rows if shaped_like is None else shaped_like, within, order)
+    grouped = " AND ".join(f"{key} IS NOT NULL" for key in within) or "true"
+    rows = rows.where(grouped)
+    shape = measure(rows if shaped_like is None else shaped_like.where(grouped), within, order)
+    if within and not shape.hot:
+        return _in_windows(rows, within, order, running)
+    sliced = with_slice(rows, order, shape)
+    cut = sliced.where(shape.is_hot()) if within else sliced
+    return _across_slices(sliced, cut, within, order, running).select(*rows.columns, *running)
 
-    def earlier(groups: Sequence[str], by: str) -> Window:
-        return Window.partitionBy(*groups).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
 
-    def with_local(source: DataFrame, groups: Sequence[str]) -> DataFrame:
-        frame = earlier(groups, order)
-        return source.withColumns({n: r.in_window(r.value).over(frame) for n, r in running.items()})
+def with_preceding_in_slices(
+    rows: DataFrame, order: str, slices: Column, within: Sequence[str] = (), **running: Running
+) -> DataFrame:
+    """Like ``with_preceding``, for any type of ``order``, when good slices are known beforehand.
 
-    if within and not shape.hot:
-        return with_local(rows, within)
-
-    is_cut = shape.is_hot() if within else F.lit(True)
-    cell = [*within, "_slice"]
-    sliced = rows.withColumn("_slice", F.when(is_cut, edges_below(order, shape.edges)).otherwise(0))
-    totals = (
-        sliced.where(is_cut)
-        .groupBy(cell)
-        .agg(*[r.of_slice(r.value, F.col(order)).alias(name) for name, r in running.items()])
-    )
-    earlier_slices = earlier(within, "_slice")
-    carried = totals.select(
-        *cell,
-        *[r.in_window(F.col(n)).over(earlier_slices).alias(f"_{n}") for n, r in running.items()],
-    )
-    combined = [r.combine(F.col(f"_{n}"), F.col(n)).alias(n) for n, r in running.items()]
-    return with_local(sliced, cell).join(carried, cell, "left").select(*rows.columns, *combined)
+    ``slices`` must never fall as ``order`` rises.
+    """
+    sliced = rows.withColumn(SLICE, slices)
+    return _across_slices(sliced, sliced, within, order, running).select(*rows.columns, *running)
+
+
+def with_slice(rows: DataFrame, order: str, shape: Shape) -> DataFrame:
+    """Add ``SLICE``, which rises with ``order`` in a hot group and is constant in any other."""
+    sliced = with_bucket(rows, order, shape.edges, SLICE)
+    if not shape.keys:
+        return sliced
+    return sliced.withColumn(SLICE, F.when(shape.is_hot(), F.col(SLICE)).otherwise(_UNCUT))
+
+
+def with_bucket(rows: DataFrame, column: str, edges: Iterable[float], name: str) -> DataFrame:
+    """Add the number of ``edges`` that a numeric column has reached; null stays null."""
+    inner = sorted(set(filter(math.isfinite, edges))) or [0.0]
+    splits = [-math.inf, *inner, math.inf]
+    bucketizer = Bucketizer(splits=splits, inputCol=column, outputCol=name, handleInvalid="keep")
+    return bucketizer.transform(rows).withColumn(name, F.col(name).cast("int"))
+
+
+def earlier_rows(groups: Sequence[str], order: str) -> WindowSpec:
+    """The window of the rows before the current one in its group."""
+    return Window.partitionBy(*groups).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def batch_number(rows_before: str, size: int) -> Column:
@@ -125,3 +139,34 @@ def top_ranked(rows: DataFrame, count: int, *order: Column) -> DataFrame:
     """The first ``count`` rows, numbered from 1 in ``posicao``. Each task keeps only that many."""
     best = rows.orderBy(*order).limit(count)
     return best.withColumn("posicao", F.row_number().over(Window.orderBy(*order)))
+
+
+def _in_windows(
+    rows: DataFrame, groups: Sequence[str], order: str, running: dict[str, Running]
+) -> DataFrame:
+    earlier = earlier_rows(groups, order)
+    return rows.withColumns({n: r.in_window(r.value).over(earlier) for n, r in running.items()})
+
+
+def _across_slices(
+    sliced: DataFrame,
+    cut: DataFrame,
+    within: Sequence[str],
+    order: str,
+    running: dict[str, Running],
+) -> DataFrame:
+    """Run the windows per slice, then add what the earlier slices of the ``cut`` groups hold."""
+    cell = [*within, SLICE]
+    totals = cut.groupBy(cell).agg(
+        *[r.of_slice(r.value, F.col(order)).alias(name) for name, r in running.items()]
+    )
+    earlier_slices = earlier_rows(within, SLICE)
+    carried = totals.select(
+        *cell,
+        *[r.in_window(F.col(n)).over(earlier_slices).alias(f"_{n}") for n, r in running.items()],
+    )
+    return (
+        _in_windows(sliced, cell, order, running)
+        .join(carried, cell, "left")
+        .withColumns({n: r.combine(F.col(f"_{n}"), F.col(n)) for n, r in running.items()})
+    )

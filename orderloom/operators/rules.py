@@ -18,9 +18,9 @@ Rules = Mapping[str, Column | str]
 SEPARATOR = ";"
 
 
-def any_null(columns: Iterable[str]) -> str:
-    """The rule that none of the columns may be null."""
-    return " OR ".join(f"{column} IS NULL" for column in columns)
+def any_of(columns: Iterable[str], test: str) -> str:
+    """The rule that is broken if one of the columns passes a SQL test, such as ``IS NULL``."""
+    return " OR ".join(f"{column} {test}" for column in columns)
 
 
 def broken_rules(rules: Rules) -> Column:
@@ -32,25 +32,23 @@ def broken_rules(rules: Rules) -> Column:
     return F.concat_ws(SEPARATOR, *names)
 
 
-def rule_names(column: str) -> Column:
-    """The array of names in a column made by ``broken_rules``."""
-    return F.expr(f"array_remove(split({column}, '{SEPARATOR}'), '')")
+def rule_names(broken: Column | str) -> Column:
+    """The array of names in a text made by ``broken_rules``."""
+    return F.array_remove(F.split(broken, SEPARATOR), "")
 
 
 def require_valid(rows: DataFrame, broken: Column, key: str, subject: str) -> int:
     """Refuse the rows as a whole if one breaks a rule or repeats the key; else return their count.
 
-    ``broken`` comes from ``broken_rules``. The refusal carries counts and rule names, never values.
+    ``broken`` comes from ``broken_rules``. The refusal carries counts, never values.
     """
-    per_key = rows.select(key, F.nullif(broken, F.lit("")).alias("broken"))
-    total, keyed, keys, invalid = per_key.selectExpr(
-        "count(1)", f"count({key})", f"count(DISTINCT {key})", "count(broken)"
-    ).first()
-    if invalid or keys < keyed:
+    counts = [F.count("*"), F.count_if(broken != ""), F.count(key) - F.count_distinct(key)]
+    total, invalid, repeated = rows.agg(*counts).first()
+    if invalid or repeated:
         raise QualityError(
-            f"{subject}: of {total} rows, {invalid} break a rule and {keyed - keys} repeat a {key}",
+            f"{subject}: of {total} rows, {invalid} break a rule and {repeated} repeat a {key}",
             linhas=total,
             invalidas=invalid,
-            repetidas=keyed - keys,
+            repetidas=repeated,
         )
     return total

@@ -1,83 +1,154 @@
-"""Finding the value at a given rank without sorting the table or gathering it in one place."""
+"""Finding the value at a given rank without sorting the table or gathering it in one place.
+
+A pass counts the values into a bounded number of cells. The counts tell which cell holds the
+rank, and the next pass divides that cell alone. Two or three scans are usual, and nothing but
+cell counts is ever shuffled or collected.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.ordered import sum_before, with_preceding
+# A pass makes about 2 ** _CELL_BITS cells of each range that it looks into.
+_CELL_BITS = 12
 
-_HISTOGRAM_BITS = 11
+# Cells per factor of e in the first pass over doubles; all doubles fit into 91,000 such cells.
+_CELLS_PER_LOG_UNIT = 64
 
 
-class Extent(NamedTuple):
-    """The lowest and highest value of an integer column, and the number of rows between them."""
+class Cell(NamedTuple):
+    """A range of values, given by the lowest and highest that occur, and its number of rows."""
 
-    low: int
-    high: int
+    low: float
+    high: float
     rows: int
 
 
-def nth_smallest(rows: DataFrame, column: str, rank: int, extent: Extent) -> int | None:
-    """The integer at 1-based ``rank`` within ``extent``, or None if there are fewer rows.
+class _Place(NamedTuple):
+    """The 1-based rank of a wanted value within the cell that is known to hold it."""
+
+    cell: Cell
+    rank: int
+
+    @property
+    def value(self) -> float | None:
+        """The value, once the cell gives it away."""
+        if self.rank == 1 or self.cell.low == self.cell.high:
+            return self.cell.low
+        return self.cell.high if self.rank == self.cell.rows else None
+
+
+def extent(rows: DataFrame, column: str) -> Cell:
+    """The one cell that holds a whole column; its ends are None if there are no values."""
+    return Cell(*rows.agg(F.min(column), F.max(column), F.count(column)).first())
+
+
+def nth_smallest(rows: DataFrame, column: str, rank: int, within: Cell) -> int | None:
+    """The integer at 1-based ``rank`` in the range ``within``; None if there are fewer rows.
 
-    Each pass counts a range into about 2,000 cells and goes on with the cell that holds the rank.
-    The first range is only as wide as the extent's density suggests, and every range is pushed
+    The first pass looks only as far as the range's density suggests, and every range is pushed
     down to the scan, so a low rank in a long table reads little of it.
     """
-    low, high = extent.low, extent.high
-    reach = 2 * rank * (high - low + 1) // extent.rows + 1
-    while low <= high:
-        end = min(high, low + reach)
-        for cell in _histogram(rows, column, low, end):
-            if rank > cell.rows:
-                rank -= cell.rows
-            elif rank == cell.rows or cell.low == cell.high:
-                return cell.high
-            else:
-                low, high = cell.low, cell.high
-                break
-        else:
-            low, reach = end + 1, reach * 16
+    low = within.low
+    reach = 2 * rank * (within.high - low + 1) // within.rows
+    while low <= within.high:
+        end = min(within.high, low + reach)
+        cells = _integer_cells(rows, column, low, end)
+        if rank <= _count(cells):
+            return _pin_down(rows, column, _locate(cells, rank))
+        low, reach, rank = end + 1, 16 * reach + 1, rank - _count(cells)
     return None
 
 
-def _histogram(rows: DataFrame, column: str, low: int, high: int) -> list[Extent]:
-    shift = max((high - low).bit_length() - _HISTOGRAM_BITS, 0)
-    cells = (
-        rows.where(f"{column} BETWEEN {low}L AND {high}L")
-        .groupBy(F.shiftright(column, shift))
-        .agg(F.min(column), F.max(column), F.count(column))
-    )
-    return sorted(Extent(*cell[1:]) for cell in cells.collect())
+def lower_median(rows: DataFrame, column: str, within: Cell) -> int | None:
+    """The integer that ends the first half of the rows, an odd row included; None without rows."""
+    cells = _integer_cells(rows, column, within.low, within.high) if within.rows else []
+    return _pin_down(rows, column, _locate(cells, (_count(cells) + 1) // 2)) if cells else None
+
+
+def exact_quantiles(
+    rows: DataFrame, columns: Sequence[str], fractions: Sequence[float]
+) -> dict[str, list[float]]:
+    """Linearly interpolated quantiles of finite values; a column of only nulls gets no entry.
+
+    Spark's exact ``percentile`` would gather all distinct values of a column in one task.
+    """
+    values = as_long_form(rows, columns).where("valor IS NOT NULL")
+    magnitude = F.floor(F.signum("valor") * F.log1p(F.abs("valor")) * _CELLS_PER_LOG_UNIT)
+    cells = _cells_by(values, "atributo", magnitude)
+    positions = {c: [(_count(cells[c]) - 1) * fraction for fraction in fractions] for c in cells}
+    places = {
+        (column, index): _locate(cells[column], index + 1)
+        for column in cells
+        for position in positions[column]
+        for index in (math.floor(position), math.ceil(position))
+    }
+    while unknown := {at: place for at, place in places.items() if place.value is None}:
+        finer = _divide(values, {(column, place.cell) for (column, _), place in unknown.items()})
+        for (column, index), place in unknown.items():
+            places[column, index] = _locate(finer[column, place.cell], place.rank)
+
+    def interpolate(column: str, position: float) -> float:
+        below = places[column, math.floor(position)].value
+        above = places[column, math.ceil(position)].value
+        return below + (above - below) * (position % 1)
+
+    return {c: [interpolate(c, position) for position in positions[c]] for c in positions}
 
 
 def as_long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and numeric column: its name in ``atributo``, a double in ``valor``."""
-    pairs = ", ".join(f"'{column}', double({column})" for column in columns)
+    # Adding zero turns -0.0 into 0.0.
+    pairs = ", ".join(f"'{column}', {column} + 0D" for column in columns)
     return rows.selectExpr(*keep, f"stack({len(columns)}, {pairs}) AS (atributo, valor)")
 
 
-def order_statistics(
-    rows: DataFrame, positions: Mapping[str, Collection[int]]
-) -> dict[str, dict[int, float]]:
-    """For each column, its exact values at the given 0-based sorted positions, ignoring nulls.
+def _count(cells: Iterable[Cell]) -> int:
+    return sum(cell.rows for cell in cells)
 
-    Spark's exact ``percentile`` gathers all values of a column in one task. Here equal values are
-    counted first, and a sliced running total of the counts tells which positions each one covers.
-    """
-    values = as_long_form(rows, list(positions)).where("valor IS NOT NULL")
-    counts = values.groupBy("atributo", "valor").agg(F.expr("count(1) AS copies"))
-    ranked = with_preceding(counts, "valor", ["atributo"], values, start=sum_before("copies"))
-    wanted = " OR ".join(
-        f"(atributo = '{column}' AND start <= {position} AND {position} < start + copies)"
-        for column in positions
-        for position in positions[column]
+
+def _locate(cells: Iterable[Cell], rank: int) -> _Place:
+    for cell in sorted(cells):
+        if rank <= cell.rows:
+            return _Place(cell, rank)
+        rank -= cell.rows
+    raise RuntimeError("the input changed between two passes over it")
+
+
+def _pin_down(rows: DataFrame, column: str, place: _Place) -> int:
+    while place.value is None:
+        place = _locate(_integer_cells(rows, column, place.cell.low, place.cell.high), place.rank)
+    return place.value
+
+
+def _integer_cells(rows: DataFrame, column: str, low: int, high: int) -> list[Cell]:
+    shift = max((high - low).bit_length() - _CELL_BITS, 0)
+    inside = rows.where(F.col(column).between(low, high)).selectExpr(f"{column} AS valor")
+    return _cells_by(inside, F.lit(column), F.shiftright("valor", shift))[column]
+
+
+def _divide(values: DataFrame, ranges: set[tuple[str, Cell]]) -> dict[tuple[str, Cell], list[Cell]]:
+    """Divide several disjoint ranges of doubles, each of a named column, in one pass."""
+    numbered = dict(enumerate(ranges))
+    choices = " ".join(
+        f"WHEN valor BETWEEN {low!r}D AND {high!r}D AND atributo = '{column}' "
+        f"THEN struct({number} AS number, (valor - {low!r}D) / {high - low!r}D AS share)"
+        for number, (column, (low, high, _)) in numbered.items()
     )
-    found: dict[str, dict[int, float]] = {column: {} for column in positions}
-    for column, value, copies, start in ranked.where(wanted).collect():
-        found[column] |= {p: value for p in positions[column] if start <= p < start + copies}
-    return found
+    inside = values.selectExpr("valor", f"CASE {choices} END AS range").where("range IS NOT NULL")
+    cells = _cells_by(inside, "range.number", F.floor(F.col("range.share") * 2**_CELL_BITS))
+    return {key: cells[number] for number, key in numbered.items()}
+
+
+def _cells_by(values: DataFrame, group: Column | str, cell: Column) -> dict[str | int, list[Cell]]:
+    counted = values.groupBy(group, cell).agg(F.min("valor"), F.max("valor"), F.count("valor"))
+    cells = defaultdict(list)
+    for name, _, *bounds_and_rows in counted.collect():
+        cells[name].append(Cell(*bounds_and_rows))
+    return cells

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.runtime import estimated_bytes, parallelism
+from orderloom.runtime import fits_broadcast, parallelism
 
 # Several slices go to each task, which evens out the luck of hash partitioning.
 SLICES_PER_TASK = 4
@@ -30,7 +30,8 @@ class Shape:
 
     def is_hot(self) -> Column:
         """True for the rows of a hot key."""
-        return F.expr(f"{_hash(self.keys)} IN ({', '.join(f'{key}L' for key in self.hot)})")
+        hashes = ", ".join(f"{key}L" for key in self.hot)
+        return F.expr(f"{_hash(self.keys)} IN ({hashes})") if self.hot else F.lit(False)
 
     def slices_of_key(self) -> Column:
         """The number of slices that a row's key needs."""
@@ -41,37 +42,38 @@ class Shape:
 def measure(rows: DataFrame, keys: Sequence[str] = (), order: str | None = None) -> Shape:
     """Sketch hot keys and quantiles in one pass; the result's size is set by ``MAX_SLICES``."""
     slices = min(SLICES_PER_TASK * parallelism(rows.sparkSession), MAX_SLICES)
-    fractions = ", ".join(f"{step / slices}D" for step in range(1, slices))
-    frequent = f"approx_top_k({_hash(keys)}, {slices}, {8 * slices})"
-    quantiles = f"percentile_approx(double({order}), array({fractions}), {4 * slices})"
+    frequent = f"approx_top_k({_hash(keys)}, {slices}, {8 * slices})" if keys else "NULL"
+    quantiles = equal_count_edges(order, slices) if order else "NULL"
     # Coalescing bounds the number of sketches to merge, however many files the input has.
-    total, counts, edges = (
-        rows.coalesce(slices)
-        .selectExpr("count(1)", frequent if keys else "NULL", quantiles if order else "NULL")
-        .first()
-    )
+    total, counts, edges = rows.coalesce(slices).selectExpr("count(1)", frequent, quantiles).first()
     needed = {key: math.ceil(count * slices / total) for key, count in counts or []}
-    return Shape(keys, {key: n for key, n in needed.items() if n > 1}, sorted(set(edges or [])))
+    return Shape(keys, {key: n for key, n in needed.items() if n > 1}, edges or [])
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+def equal_count_edges(column: str, ranges: int) -> str:
+    """A SQL aggregate for the edges of equally filled ranges, each right to a quarter range."""
+    fractions = ", ".join(f"{step / ranges}D" for step in range(1, ranges))
+    return f"percentile_approx(double({column}), array({fractions}), {4 * ranges})"
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str,
+    spread_by: Sequence[str],
+    shaped_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table with one row per key.
 
     A lookup of checked, small size is broadcast. A larger one is shuffled: the rows of each hot
     key are salted by ``spread_by``, columns that tell them apart, and only the lookup rows of
     those keys are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``shaped_like`` has the same hot keys as ``rows`` and is cheaper to scan for them.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    shape = measure(rows, on)
+    shape = measure(rows if shaped_like is None else shaped_like, on)
     if not shape.hot:
         return rows.join(lookup, list(on), how)
     salts = shape.slices_of_key()

@@ -1,4 +1,4 @@
-"""Small helpers around running Spark jobs: parallelism, side-by-side actions, literal rows."""
+"""Small helpers around running Spark jobs: sizes, side-by-side actions, literal rows."""
 
 from __future__ import annotations
 
@@ -11,7 +11,8 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -38,6 +39,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     """Spread an input that is too small to give every core a split, ahead of costly row work.
 
@@ -51,6 +58,16 @@ def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key)
 
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns so that each is computed once per row, however many filters use it.
+
+    Spark copies an ordinary column's expression into every filter that it pushes down. It cannot
+    do so with the output of a generator, here one that yields exactly one row.
+    """
+    computed = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return rows.select("*", F.inline(F.array(computed)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order.
 
@@ -69,6 +86,11 @@ def literal_rows(
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of several tables, matched by column name; a column that one lacks is null."""
+    return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
 def empty_when_refused(schema: str) -> Callable[[Query], Query]:
     """Make a query log the reason and return no rows when its data is refused for quality."""
 

@@ -11,11 +11,6 @@ from orderloom.sources.commits import StoredTable, Transaction
 APPLIED_BATCHES = StoredTable("lotes_aplicados", {"lote": "string", "entrega": "bigint"})
 
 
-def first_deliveries(batches: DataFrame) -> DataFrame:
-    """Each batch name with its lowest delivery number, the only delivery that counts."""
-    return batches.groupBy("lote").agg(F.expr("min(entrega) AS entrega"))
-
-
 def rows_of(batches: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The batch rows that belong to the given pairs of name and delivery."""
     return lookup_join(batches, deliveries, ["lote", "entrega"], "left_semi", ["linha"])
@@ -24,10 +19,10 @@ def rows_of(batches: DataFrame, deliveries: DataFrame) -> DataFrame:
 def claim_new_batches(transaction: Transaction, batches: DataFrame) -> DataFrame | None:
     """Record the names not applied before and return their rows, or None if there are none.
 
-    The names commit with whatever the caller writes in the same transaction, so a stopped run
-    leaves its batches unclaimed.
+    Only the lowest delivery of a name counts. The names commit with whatever the caller writes in
+    the same transaction, so a stopped run leaves its batches unclaimed.
     """
-    applied = transaction.base.read(APPLIED_BATCHES)
-    unseen = first_deliveries(batches).join(applied, "lote", "left_anti")
+    first_deliveries = batches.groupBy("lote").agg(F.min("entrega").alias("entrega"))
+    unseen = first_deliveries.join(transaction.base.read(APPLIED_BATCHES), "lote", "left_anti")
     claimed = transaction.append(APPLIED_BATCHES, unseen)
     return rows_of(batches, claimed.rows) if claimed.count else None

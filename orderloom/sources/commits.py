@@ -9,31 +9,32 @@ checkpoint, this relies on a file system whose rename is atomic.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypedDict
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.errors import CommitConflict
-from orderloom.runtime import literal_rows
+from orderloom.operators.dedup import latest_per_key
+from orderloom.runtime import literal_rows, union_all
 from orderloom.sources.files import Draft, Location
 from orderloom.sources.parquet import Written, write_table
 from orderloom.sources.tables import Table
 
-MAX_PARTS = 16
+MAX_PARTS = 12
 
 
 @dataclass(frozen=True)
 class StoredTable(Table):
     """A table that grows by appended parts, so that a job writes only the rows it changes.
 
-    ``merge`` reduces the rows of several parts to the current ones, for example to the latest row
-    of each key; a single part must be reduced already. Without it, all rows are current.
+    With a ``key``, which must be unique within a part, a row replaces that of earlier parts.
     """
 
-    merge: Callable[[DataFrame], DataFrame] | None = None
+    key: str | None = None
 
 
 class Part(TypedDict):
@@ -43,62 +44,35 @@ class Part(TypedDict):
     rows: int
 
 
-class Journal:
-    """A folder of consecutively numbered JSON documents, each written exactly once."""
-
-    def __init__(self, folder: Location) -> None:
-        self.folder = folder
-
-    def last_number(self) -> int:
-        """The number of the newest document, 0 if there is none."""
-        last = self.folder.last_match("[0-9]*.json")
-        return int(last.name.removesuffix(".json")) if last else 0
-
-    def read(self, number: int) -> dict[str, Any]:
-        """One document."""
-        return self._file(number).read_json()
-
-    def write(self, number: int, document: dict[str, Any]) -> None:
-        """Make a complete document appear in one step, unless its number is taken."""
-        draft = Draft(self.folder, ".draft")
-        draft.location.write_json(document)
-        if not draft.location.move_to(self._file(number)):
-            draft.discard()
-            raise CommitConflict(f"another run wrote entry {number} of {self.folder.path} first")
-
-    def scan(self, schema: str) -> DataFrame:
-        """All documents as rows."""
-        if not self.folder.exists():
-            return literal_rows(self.folder.spark, schema)
-        return self.folder.spark.read.schema(schema).json(self.folder.path)
-
-    def _file(self, number: int) -> Location:
-        return self.folder / f"{number:012d}.json"
-
-
 @dataclass(frozen=True)
 class Snapshot:
-    """The tables and the small ``state`` document of one commit. It never changes."""
+    """The tables and the two small documents of one commit. It never changes.
+
+    ``state`` is handed on to later commits, whereas ``entry`` describes this commit alone.
+    """
 
     root: Location
     number: int
     parts: dict[str, list[Part]]
     state: dict[str, Any]
+    entry: dict[str, Any]
 
-    def has_rows(self, table: StoredTable) -> bool:
-        """Whether anything is stored in the table. Runs no job."""
-        return bool(self.parts.get(table.name))
+    def read(self, table: StoredTable) -> DataFrame:
+        """The current rows of a table."""
+        return _current_rows(self.root, table, self.parts.get(table.name, []))
 
-    def read(self, table: StoredTable, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``keys``, only the rows matching them are merged and returned."""
-        return _read_parts(self.root, table, self.parts.get(table.name, []), keys)
+    def read_matching(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``rows``; all others are dropped before merging."""
+        parts = self.parts.get(table.name, [])
+        keys = rows.select(table.key).distinct()
+        if len(parts) < 2:
+            return _scan(self.root, table, parts).join(keys, table.key, "left_semi")
+        matching = _numbered_scan(self.root, table, parts).join(keys, table.key, "left_semi")
+        return latest_per_key(matching, table.key, "_part").drop("_part")
 
 
 class Transaction:
-    """Writes on top of a snapshot that stay invisible until the transaction commits.
-
-    ``state`` is handed on to later commits, whereas ``entry`` describes this commit alone.
-    """
+    """Writes on top of a snapshot that stay invisible until the transaction commits."""
 
     def __init__(self, base: Snapshot) -> None:
         self.base = base
@@ -113,20 +87,21 @@ class Transaction:
         self._drafts.append(draft)
         return draft.location
 
-    def append(self, table: StoredTable, rows: DataFrame, **metrics: Column) -> Written:
+    def append(self, table: StoredTable, rows: DataFrame, *metrics: Column) -> Written:
         """Add ``rows`` to the table as a new part."""
-        written = self._write(table, self._parts.get(table.name, []), rows, metrics)
+        written = self._write(table, self._parts.get(table.name, []), rows, *metrics)
         if len(self._parts[table.name]) > MAX_PARTS:
             self._fold_newest_parts(table)
         return written
 
-    def replace(self, table: StoredTable, rows: DataFrame, **metrics: Column) -> Written:
+    def replace(self, table: StoredTable, rows: DataFrame, *metrics: Column) -> Written:
         """Make ``rows`` the whole table. Earlier snapshots keep their files."""
-        return self._write(table, [], rows, metrics)
+        return self._write(table, [], rows, *metrics)
 
     def preview(self) -> Snapshot:
         """What readers will see if the transaction commits now."""
-        return Snapshot(self.base.root, self.base.number + 1, dict(self._parts), dict(self.state))
+        content = dict(self._parts), dict(self.state), dict(self.entry)
+        return Snapshot(self.base.root, self.base.number + 1, *content)
 
     def discard(self) -> None:
         """Remove the folders that this transaction has made."""
@@ -134,11 +109,10 @@ class Transaction:
             draft.discard()
 
     def _write(
-        self, table: StoredTable, kept: list[Part], rows: DataFrame, metrics: dict[str, Column]
+        self, table: StoredTable, kept: list[Part], rows: DataFrame, *metrics: Column
     ) -> Written:
         folder = self.new_folder(table.name)
-        typed = rows.selectExpr([f"CAST({c} AS {kind}) AS {c}" for c, kind in table.types.items()])
-        written = write_table(typed, folder, **metrics)
+        written = write_table(table.conform(rows), folder, *metrics)
         part = Part(path=f"{table.name}/{folder.name}", rows=written.count)
         self._parts[table.name] = [*kept, part] if written.count else kept
         return written
@@ -149,7 +123,7 @@ class Transaction:
         start = len(parts) - 2
         while start and parts[start - 1]["rows"] <= 2 * sum(p["rows"] for p in parts[start:]):
             start -= 1
-        self._write(table, parts[:start], _read_parts(self.base.root, table, parts[start:]), {})
+        self._write(table, parts[:start], _current_rows(self.base.root, table, parts[start:]))
 
 
 class Store:
@@ -157,21 +131,20 @@ class Store:
 
     def __init__(self, root: Location) -> None:
         self.root = root
-        self._commits = Journal(root / "commits")
+        self._commits = root / "commits"
 
-    def snapshot(self) -> Snapshot:
-        """The last committed state; a store without commits is empty."""
-        number = self._commits.last_number()
-        commit = self._commits.read(number) if number else {"parts": {}, "state": {}}
-        return Snapshot(self.root, number, commit["parts"], commit["state"])
-
-    def entry(self, number: int) -> dict[str, Any]:
-        """What the given commit recorded about itself."""
-        return self._commits.read(number)["entry"]
+    def snapshot(self, number: int | None = None) -> Snapshot:
+        """The state after the given commit, by default the last; without commits it is empty."""
+        if number is None:
+            last = self._commits.last_match("[0-9]*.json")
+            number = int(last.name.removesuffix(".json")) if last else 0
+        if not number:
+            return Snapshot(self.root, 0, parts={}, state={}, entry={})
+        return Snapshot(self.root, number, **self._file(number).read_json())
 
     def entries(self, table: Table) -> DataFrame:
         """One row for each commit whose entry holds a record under the table's name."""
-        commits = self._commits.scan(f"entry struct<{table.name} struct<{table.ddl}>>")
+        commits = self._commits.scan_json(f"entry struct<{table.name} struct<{table.ddl}>>")
         return commits.where(f"entry.{table.name} IS NOT NULL").select(f"entry.{table.name}.*")
 
     @contextmanager
@@ -180,27 +153,38 @@ class Store:
         transaction = Transaction(base or self.snapshot())
         try:
             yield transaction
+            result = transaction.preview()
+            document = transaction.new_folder(self._commits.name, ".draft")
+            document.write_json(dict(parts=result.parts, state=result.state, entry=result.entry))
         except BaseException:
             transaction.discard()
             raise
-        result = transaction.preview()
-        commit = {"parts": result.parts, "state": result.state, "entry": transaction.entry}
-        try:
-            self._commits.write(result.number, commit)
-        except CommitConflict:
-            # After any other error the commit may have gone through, so its files must stay.
+        # If the move itself fails, it may still have gone through, so the files must stay.
+        if not document.move_to(self._file(result.number)):
             transaction.discard()
-            raise
+            raise CommitConflict(f"another run wrote commit {result.number} first")
+
+    def _file(self, number: int) -> Location:
+        return self._commits / f"{number:012d}.json"
 
 
-def _read_parts(
-    root: Location, table: StoredTable, parts: list[Part], keys: DataFrame | None = None
-) -> DataFrame:
+def _scan(root: Location, table: StoredTable, parts: list[Part]) -> DataFrame:
     if not parts:
         return literal_rows(root.spark, table.ddl)
-    rows = root.spark.read.schema(table.ddl).parquet(*[(root / p["path"]).path for p in parts])
-    if keys is not None:
-        rows = rows.join(keys.distinct(), keys.columns, "left_semi")
-    if table.merge and len(parts) > 1:
-        rows = table.merge(rows)
-    return rows.selectExpr(table.columns)
+    return root.spark.read.schema(table.ddl).parquet(*[(root / p["path"]).path for p in parts])
+
+
+def _numbered_scan(root: Location, table: StoredTable, parts: list[Part]) -> DataFrame:
+    scans = [_scan(root, table, [part]) for part in parts]
+    return union_all(rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(scans))
+
+
+def _current_rows(root: Location, table: StoredTable, parts: list[Part]) -> DataFrame:
+    if table.key is None or len(parts) < 2:
+        return _scan(root, table, parts)
+    # The oldest part is usually by far the largest. It is only filtered by the later keys, which
+    # takes no shuffle while they are few.
+    oldest, later = _scan(root, table, parts[:1]), _numbered_scan(root, table, parts[1:])
+    unchanged = oldest.join(later.select(table.key), table.key, "left_anti")
+    changed = later if len(parts) == 2 else latest_per_key(later, table.key, "_part")
+    return unchanged.unionByName(changed.drop("_part")).select(table.columns)

@@ -2,46 +2,62 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.sources.files import Location
 from orderloom.sources.parquet import ROWS_PER_FILE
 from orderloom.sources.tables import Table
 
 _DIALECT = {
-    "header": True,
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark reads a field that equals its null marker as null, which by default includes "".
+_NULL_MARKER = "\0absent\0"
+
 
 def write_csv(rows: DataFrame, folder: Location) -> None:
     """Write part files that each start with the header; no rows still give one such file.
 
     Sorted rows stay sorted: the part files follow each other in name order.
     """
-    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(folder.path)
+    writer = rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE)
+    writer.csv(folder.path, header=True, lineSep="\n")
 
 
 def read_csv(source: Location, table: Table, line_end: str = "\n") -> DataFrame:
     """Read a file or folder with the declared types; a malformed line or header fails the job.
 
-    Empty fields become null. The line end is stated rather than detected, because detection
-    rewrites the line breaks inside quoted fields.
+    An empty field is null, a quoted empty field is empty text. The line end is stated rather than
+    detected, because detection rewrites the line breaks inside quoted fields.
     """
-    reader = source.spark.read.schema(table.ddl).options(**_DIALECT, lineSep=line_end)
-    return reader.csv(source.path, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = source.spark.read.schema(table.ddl).options(**_DIALECT, nullValue=_NULL_MARKER)
+    reader.options(header=True, enforceSchema=False, multiLine=True, lineSep=line_end)
+    return reader.csv(source.path, mode="FAILFAST")
 
 
 def read_delivered_csv(source: Location, table: Table) -> DataFrame:
     """Read CSV from another system, refusing a wrong header before any row is processed.
 
-    The first file shows whether lines end in LF or CRLF. Spark compares the headers of the
+    The first file also shows whether lines end in LF or CRLF. Spark compares the headers of the
     remaining files while it reads them.
     """
-    reader = source.spark.read.options(**_DIALECT, lineSep="\n")
-    header = reader.csv(source.path, unescapedQuoteHandling="STOP_AT_DELIMITER").columns
-    table.require_columns([name.rstrip("\r") for name in header])
-    first_line = source.spark.read.text(source.path, lineSep="\n").first().value
-    return read_csv(source, table, "\r\n" if first_line.endswith("\r") else "\n")
+    first_line = source.spark.read.text(source.path, lineSep="\n").first()
+    header = first_line.value if first_line else ""
+    names = header.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r").split(",")
+    table.require_columns([name.strip('"') for name in names])
+    return read_csv(source, table, "\r\n" if header.endswith("\r") else "\n")
+
+
+def with_csv_records(rows: DataFrame, content: Column | str, table: Table) -> DataFrame:
+    """One row per record of the CSV file in ``content``, parsed into the struct ``registro``.
+
+    The file has a header and one record per line.
+    """
+    lines = rows.select("*", F.posexplode(F.split(content, "\r?\n")).alias("_number", "_line"))
+    record = F.from_csv("_line", table.ddl, {**_DIALECT, "mode": "FAILFAST"})
+    records = lines.where("_number > 0 AND _line != ''").withColumn("registro", record)
+    return records.drop("_number", "_line")

@@ -13,9 +13,10 @@ from functools import cached_property
 from typing import Any
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.errors import InvalidArgument
+from orderloom.runtime import literal_rows
 
 # A local rename replaces its target, so threads of one application take turns to test and move.
 _MOVE_LOCK = threading.Lock()
@@ -94,6 +95,12 @@ class Location:
         """Create a JSON document; NaN and infinities are refused."""
         self.write_bytes(json_bytes(document))
 
+    def scan_json(self, schema: str) -> DataFrame:
+        """The JSON documents of this folder as rows; none if the folder is not there yet."""
+        if not self.exists():
+            return literal_rows(self.spark, schema)
+        return self.spark.read.schema(schema).json(self.path)
+
 
 def json_bytes(document: Any) -> bytes:
     """A document on one line with sorted keys, so that equal content gives equal bytes."""

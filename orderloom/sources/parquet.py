@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.sources.files import Location, scratch_folder
+from orderloom.sources.tables import Table
 
 # Starts a new file, so that each one stays small enough for a task to digest it whole.
 ROWS_PER_FILE = 1_000_000
@@ -30,25 +31,31 @@ class Written:
     def rows(self) -> DataFrame:
         """The table as read back from its files."""
         stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
-        return stored if stored.columns == self.schema.names else stored.select(self.schema.names)
+        return stored.selectExpr(self.schema.names)
 
 
 def write_table(
-    rows: DataFrame, folder: Location, partition_by: Sequence[str] = (), **metrics: Column
+    rows: DataFrame, folder: Location, *metrics: Column, partition_by: Sequence[str] = ()
 ) -> Written:
     """Write ``rows`` into a folder that does not exist yet.
 
-    The metrics are observed in the writing stage itself, where Spark counts each partition
-    once even if its task had to be repeated.
+    ``metrics`` are named aggregates. They are observed in the writing stage itself, where Spark
+    counts each partition once even if its task had to be repeated.
     """
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    writer = rows.observe(observation, F.expr("count(1) AS _count"), *named).write
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partition_by).parquet(folder.path)
+    writer = rows.observe(observation, F.expr("count(1) AS _count"), *metrics).write
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partition_by)
+    writer.parquet(folder.path)
     observed = dict(observation.get)
     return Written(folder, rows.schema, observed.pop("_count"), observed)
 
 
+def read_table(folder: Location, table: Table) -> DataFrame:
+    """Read ``<folder>/<table name>`` with the declared columns, in their declared order."""
+    stored = folder.spark.read.schema(table.ddl).parquet((folder / table.name).path)
+    return stored.selectExpr(table.columns)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut the lineage with a table in the shared scratch folder, for rows used more than once."""
     return write_table(rows, scratch_folder(rows.sparkSession, purpose)).rows

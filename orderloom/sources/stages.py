@@ -14,16 +14,10 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from orderloom.errors import IntegrityError
-from orderloom.runtime import literal_rows
 from orderloom.sources import manifests
 from orderloom.sources.commits import Snapshot, Store
 from orderloom.sources.files import Location
 
-FILE_REPORT = (
-    "ordem int, etapa string, arquivo string, sha256_manifesto string, sha256_atual string, "
-    "situacao string"
-)
-
 
 @dataclass(frozen=True)
 class Stage:
@@ -48,7 +42,7 @@ class StageChain:
         """
         source = self._inputs[name]
         with self._store.transaction() as transaction:
-            earlier = self._verify(transaction.base, source) if source else {}
+            earlier = _verified(self._follow(transaction.base, source)) if source else {}
             stage = Stage(transaction.new_folder(name), {})
             yield stage, earlier
             built_on = transaction.state[source]["manifest"] if source else None
@@ -56,9 +50,12 @@ class StageChain:
             digest = manifests.write_manifest(stage.folder, stage.facts)
             transaction.state[name] = {"folder": stage.folder.name, "manifest": digest}
 
-    def open(self, name: str) -> dict[str, Stage]:
-        """A stage and all before it, verified; a refusal names the first stage to rerun."""
-        return self._verify(self._store.snapshot(), name)
+    def open(self, *names: str) -> dict[str, Stage]:
+        """The named stages and all before them, verified; a refusal names the stage to rerun."""
+        snapshot, stages = self._store.snapshot(), {}
+        for name in names:
+            stages |= self._follow(snapshot, name)
+        return _verified(stages)
 
     def finished(self, name: str) -> Stage | None:
         """The stage, if it was built on the current earlier stages. Reads manifests only."""
@@ -70,22 +67,8 @@ class StageChain:
     def file_report(self, name: str) -> DataFrame:
         """One row for each file of a stage and of all before it, with both its digests."""
         stages = self._follow(self._store.snapshot(), name)
-        digests = manifests.file_digests([stage.folder for stage in stages.values()])
-        rows = [
-            {
-                "ordem": position,
-                "etapa": stage.facts["etapa"],
-                "arquivo": file,
-                "sha256_manifesto": stage.facts["arquivos_sha256"].get(file),
-                "sha256_atual": found.get(file),
-                "situacao": verdict,
-            }
-            for position, (stage, found) in enumerate(zip(stages.values(), digests), start=1)
-            for file, verdict in manifests.compare_files(
-                stage.facts["arquivos_sha256"], found
-            ).items()
-        ]
-        return literal_rows(self._store.root.spark, FILE_REPORT, rows)
+        listings = {title: (stage.folder, stage.facts) for title, stage in stages.items()}
+        return manifests.file_report(listings).withColumnRenamed("pasta", "etapa")
 
     def _follow(self, snapshot: Snapshot, name: str) -> dict[str, Stage]:
         """Read the manifests from the first stage to ``name`` and check the links between them."""
@@ -100,13 +83,13 @@ class StageChain:
                 raise IntegrityError(f"the output was built on an older {source}")
         return {**earlier, name: Stage(folder, facts)}
 
-    def _verify(self, snapshot: Snapshot, name: str) -> dict[str, Stage]:
-        stages = self._follow(snapshot, name)
-        digests = manifests.file_digests([stage.folder for stage in stages.values()])
-        for (stage_name, stage), found in zip(stages.items(), digests):
-            with _naming(stage_name):
-                manifests.require_same_files(stage.facts["arquivos_sha256"], found)
-        return stages
+
+def _verified(stages: dict[str, Stage]) -> dict[str, Stage]:
+    found = manifests.file_digests({name: stage.folder for name, stage in stages.items()})
+    for name, stage in stages.items():
+        with _naming(name):
+            manifests.require_same_files(stage.facts, found[name])
+    return stages
 
 
 @contextmanager

@@ -27,11 +27,19 @@ class Table:
         """The schema as Spark's readers take it."""
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
 
+    def without(self, *columns: str) -> Table:
+        """The same table with fewer columns."""
+        return Table(self.name, {c: kind for c, kind in self.types.items() if c not in columns})
+
     def require_columns(self, found: Sequence[str]) -> None:
         """Refuse other column names, or the same names in another order."""
         if list(found) != self.columns:
             raise SchemaMismatch(f"{self.name} must have columns {self.columns}, not {list(found)}")
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Exactly the declared columns of ``rows``, in order and with the declared types."""
+        return rows.selectExpr([f"CAST({c} AS {kind}) AS {c}" for c, kind in self.types.items()])
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Open ``<data_dir>/<name>.parquet``, a file or a folder, and check its columns."""
         rows = spark.read.parquet(f"{data_dir}/{self.name}.parquet")
