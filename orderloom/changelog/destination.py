@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.changelog import facts
-from orderloom.changelog.rules import with_broken_rules
+from orderloom.changelog.rules import valid_events, with_broken_rules
 from orderloom.functions.money import AMOUNT_TYPES, AMOUNTS, sums
+from orderloom.operators.compare import agreement
 from orderloom.operators.dedup import newer_than_stored
-from orderloom.runtime import concurrently
+from orderloom.runtime import concurrently, use_all_cores
 from orderloom.sources.commits import Snapshot, StoredTable, Transaction
 from orderloom.sources.parquet import Written, write_table
 from orderloom.sources.tables import EVENTS, Table
@@ -67,6 +68,15 @@ class Picture:
         """The invalid events that were set aside, each once, with the rules they break."""
         return self.snapshot.read(REJECTED_EVENTS)
 
+    def reconcile(self, log: DataFrame) -> DataFrame:
+        """Check facts and summary, which are maintained by deltas, against a full recomputation."""
+        loaded = valid_events(log.where(F.col("event_seq") <= self.checkpoint))
+        rebuilt = facts.current_orders(loaded).select(facts.FACTS.columns)
+        resummed = facts.daily_summary(self.facts())
+        return agreement(STORED_FACTS.name, rebuilt, self.facts(), ["pedido_id"]).unionByName(
+            agreement(STORED_SUMMARY.name, resummed, self.summary(), facts.SUMMARY_KEY)
+        )
+
 
 def keep_extracted(transaction: Transaction, events: DataFrame) -> Written:
     """Store the events of one run with their broken rules, and count the ``valid`` ones.
@@ -75,7 +85,8 @@ def keep_extracted(transaction: Transaction, events: DataFrame) -> Written:
     """
     folder = transaction.new_folder(EXTRACTED_EVENTS)
     transaction.entry[EXTRACTED_EVENTS] = folder.name
-    return write_table(with_broken_rules(events), folder, F.expr("count_if(regras = '') AS valid"))
+    judged = with_broken_rules(use_all_cores(events, "event_seq"))
+    return write_table(judged, folder, F.expr("count_if(regras = '') AS valid"))
 
 
 def apply_events(transaction: Transaction, extracted: Written) -> int:
@@ -83,7 +94,8 @@ def apply_events(transaction: Transaction, extracted: Written) -> int:
     valid = extracted.metrics["valid"]
 
     def load_valid() -> int:
-        return upsert(transaction, extracted.rows.where("regras = ''")).count if valid else 0
+        events = extracted.rows.where("regras = ''").drop("regras")
+        return upsert(transaction, events).count if valid else 0
 
     def set_invalid_aside() -> None:
         if valid < extracted.count:
@@ -102,13 +114,8 @@ def upsert(transaction: Transaction, events: DataFrame) -> Written:
     order. Only changed facts are written; the stored ones are looked up, never rewritten.
     """
     before = Picture(transaction.base)
-    stored = before.snapshot.read_matching(STORED_FACTS, events)
-    winners = newer_than_stored(
-        facts.current_orders(events),
-        stored.select("pedido_id", *_REPLACED.columns),
-        "pedido_id",
-        "event_seq",
-    )
+    stored = before.snapshot.read_matching(STORED_FACTS, events, *_REPLACED.columns)
+    winners = newer_than_stored(facts.current_orders(events), stored, "pedido_id", "event_seq")
     changes = transaction.append(
         STORED_FACTS,
         winners,

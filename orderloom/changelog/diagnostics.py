@@ -10,6 +10,7 @@ from orderloom.functions.dates import instant_micros
 from orderloom.functions.money import sums
 from orderloom.operators.ordered import last_before, max_before, with_preceding
 from orderloom.runtime import literal_rows, union_all
+from orderloom.sources.parquet import materialize
 
 # 2 ** 14 registers give a standard error of 0.8 %.
 _SKETCH_BITS = 14
@@ -25,9 +26,8 @@ def late_orders(log: DataFrame) -> DataFrame:
     firsts = events.groupingSets([["pedido_id"], ["day"]], "pedido_id", "day").agg(
         F.min("event_seq").alias("event_seq"), F.min_by("day", "event_seq").alias("data_venda")
     )
-    reached = with_preceding(
-        firsts.drop("day"), "event_seq", shaped_like=log, data_alcancada=max_before("data_venda")
-    )
+    stored = materialize(firsts.drop("day"), "first-events")
+    reached = with_preceding(stored, "event_seq", data_alcancada=max_before("data_venda"))
     late = reached.where("pedido_id IS NOT NULL AND data_venda < data_alcancada")
     return late.withColumn("dias_atraso", F.datediff("data_alcancada", "data_venda"))
 
@@ -35,9 +35,9 @@ def late_orders(log: DataFrame) -> DataFrame:
 def clock_disorder(log: DataFrame) -> DataFrame:
     """The orders whose change times run backwards, and the event that each cursor would pick."""
     instant = instant_micros("alterado_em").alias("instant")
-    events = valid_events(log).select("pedido_id", "event_seq", instant)
+    events = materialize(valid_events(log).select("pedido_id", "event_seq", instant), "instants")
     return (
-        with_preceding(events, "event_seq", ["pedido_id"], log, previous=last_before("instant"))
+        with_preceding(events, "event_seq", ["pedido_id"], previous=last_before("instant"))
         .groupBy("pedido_id")
         .agg(
             F.count("*").alias("eventos"),

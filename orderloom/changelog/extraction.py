@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.changelog.rules import valid_events, with_broken_rules
+from orderloom.changelog.rules import broken_event_rules, with_broken_rules
 from orderloom.operators.ordered import batch_number, count_before, max_before, with_preceding
-from orderloom.operators.selection import extent, lower_median, nth_smallest
+from orderloom.operators.selection import extent, integers_at_shares, nth_smallest
+from orderloom.sources.tables import EVENTS
 
 
 @dataclass(frozen=True)
@@ -22,13 +24,13 @@ class Batch:
 
 
 def next_batch(
-    log: DataFrame, after: int | None, limit: int | None = None, count_invalid: bool = True
+    log: DataFrame, after: int | None, limit: int | None = None, up_to: int | None = None
 ) -> Batch:
-    """The first ``limit`` events beyond position ``after``, or from the very start if that is None.
+    """The events beyond position ``after``, or from the very start if that is None.
 
-    The batch is described as a range of positions, so it is read in parallel however large the
-    limit is, and never reaches past the top that is reported with it. Without ``count_invalid``,
-    invalid events within the range come along but do not use up the limit.
+    The batch ends after ``limit`` events or at position ``up_to``, whichever comes first. It is
+    described as a range of positions, so it is read in parallel however large it is, and never
+    reaches past the top that is reported with it.
     """
     position = F.col("event_seq")
     ahead = extent(log if after is None else log.where(position >= after), "event_seq")
@@ -36,17 +38,18 @@ def next_batch(
         top = extent(log, "event_seq").high or 0
         return Batch(log.limit(0), top, top)
     pending = log if after is None else log.where(position > after)
-    last = None
+    ends = [ahead.high, up_to]
     if limit is not None and limit < ahead.rows:
-        counted = pending if count_invalid else valid_events(pending)
-        last = nth_smallest(counted, "event_seq", limit, ahead)
-    last = ahead.high if last is None else last
+        ends.append(nth_smallest(pending, "event_seq", limit, ahead))
+    last = min(end for end in ends if end is not None)
     return Batch(pending.where(position <= last), last, ahead.high)
 
 
-def halfway_position(log: DataFrame) -> int:
-    """The position that ends the first half of the valid events; 0 if there are none."""
-    return lower_median(valid_events(log), "event_seq", extent(log, "event_seq")) or 0
+def positions_at(log: DataFrame, *shares: Fraction) -> list[int]:
+    """The positions at which the given shares of the valid events have passed; 0 without any."""
+    EVENTS.require_columns(log.columns)
+    positions = integers_at_shares(log, "event_seq", shares, counted=broken_event_rules() == "")
+    return positions or [0] * len(shares)
 
 
 def batch_plan(log: DataFrame, size: int) -> DataFrame:

@@ -41,8 +41,8 @@ COUNTED_COLUMNS = ["status", *SUMMARY_KEY, *AMOUNTS]
 
 def as_facts(events: DataFrame) -> DataFrame:
     """Give valid events a typed day, a normalized category and their amounts."""
-    typed = {"data_venda": F.col("data_venda").cast("date"), "categoria": trimmed_lower("categoria")}
-    return with_amounts(events.withColumns(typed))
+    day, category = F.col("data_venda").cast("date"), trimmed_lower("categoria")
+    return with_amounts(events.withColumns({"data_venda": day, "categoria": category}))
 
 
 def current_orders(events: DataFrame) -> DataFrame:

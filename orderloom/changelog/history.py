@@ -23,7 +23,9 @@ from orderloom.sources.tables import RUNS, Table
 # The states of a run; a later one in this list is more final than an earlier one.
 RUNNING, FAILED, SUCCEEDED = STATES = ("executando", "falha", "sucesso")
 
-HISTORY = Table(RUNS.name, {**RUNS.types, "pendentes": "bigint", **TOTALS.types})
+HISTORY = Table(
+    RUNS.name, {**RUNS.types, "eventos_rejeitados": "bigint", "pendentes": "bigint", **TOTALS.types}
+)
 
 
 @dataclass
@@ -36,6 +38,7 @@ class Run:
     status: str = RUNNING
     tentativas: int = 0
     eventos_lidos: int = 0
+    eventos_rejeitados: int = 0
     pedidos_alterados: int = 0
     checkpoint_antes: int | None = None
     duracao_segundos: float | None = None
@@ -46,12 +49,17 @@ class Run:
     def __post_init__(self) -> None:
         self._started = time.monotonic()
 
+    @property
+    def found_events(self) -> bool:
+        """Whether the run got through any events, valid or not."""
+        return self.eventos_lidos + self.eventos_rejeitados > 0
+
     def end(self, status: str, totals: dict[str, int]) -> None:
         """Note the outcome, the time, and the state in which the run leaves the destination."""
         self.status, self.totals = status, totals
         self.fim_utc, self.duracao_segundos = utc_now(), time.monotonic() - self._started
         if status == FAILED:
-            self.eventos_lidos = self.pedidos_alterados = 0
+            self.eventos_lidos = self.eventos_rejeitados = self.pedidos_alterados = 0
 
     def as_record(self) -> dict[str, Any]:
         """The run as a row of the history. The backlog is a distance in positions, not a count."""

@@ -26,14 +26,15 @@ logger = logging.getLogger(__name__)
 class LoadOptions:
     """How a run reads and treats the log.
 
-    ``limit`` is the most events that a run loads. ``replay_from`` reads beyond that position
-    instead of the checkpoint. Under ``strict``, one invalid event fails the run; otherwise invalid
-    events are set aside. A run that is overtaken by another one tries again, up to ``attempts``
-    times in all and with a pause that doubles. ``before_commit`` is shown the pending state and
-    can veto it by raising.
+    A run reads at most ``limit`` events, and none beyond position ``up_to``. ``replay_from`` reads
+    beyond that position instead of the checkpoint. Under ``strict``, one invalid event fails the
+    run; otherwise invalid events are set aside. A run that is overtaken by another one tries
+    again, ``attempts`` times in all and with a pause that doubles. ``before_commit`` is shown the
+    pending state and can veto it by raising.
     """
 
     limit: int | None = None
+    up_to: int | None = None
     replay_from: int | None = None
     strict: bool = False
     attempts: int = 3
@@ -89,7 +90,7 @@ class Loader:
         if repetitions < 1 or interval_seconds < 0:
             raise InvalidArgument("a schedule needs at least one run, and no negative interval")
         runs = [self.try_load(open_log(), options)]
-        while len(runs) < repetitions and runs[-1].eventos_lidos:
+        while len(runs) < repetitions and runs[-1].found_events:
             time.sleep(interval_seconds)
             runs.append(self.try_load(open_log(), options))
         return runs
@@ -125,12 +126,13 @@ class Loader:
         self, transaction: Transaction, run: Run, log: DataFrame, options: LoadOptions
     ) -> None:
         run.checkpoint_antes = Picture(transaction.base).checkpoint
-        batch = _next_batch(log, run.checkpoint_antes, options)
+        batch = _claim_batch(transaction, log, options)
         run.topo = batch.top
         extracted = keep_extracted(transaction, batch.events)
         if options.strict and extracted.count:
             require_valid(extracted.rows, F.col("regras"), "event_seq", "change log")
         run.eventos_lidos = extracted.metrics["valid"]
+        run.eventos_rejeitados = extracted.count - run.eventos_lidos
         run.pedidos_alterados = apply_events(transaction, extracted)
         pending = Picture(transaction.preview())
         if options.before_commit:
@@ -139,12 +141,19 @@ class Loader:
         self.history.record_success(run, transaction)
 
 
-def _next_batch(log: DataFrame, checkpoint: int, options: LoadOptions) -> Batch:
-    start = checkpoint if options.replay_from is None else options.replay_from
-    if start > checkpoint:
-        raise InvalidArgument(f"starting at {start} would skip the events after {checkpoint}")
+def _claim_batch(transaction: Transaction, log: DataFrame, options: LoadOptions) -> Batch:
+    """Choose the run's events and note how far the log has been read.
+
+    That can be beyond the checkpoint, which only ever names a loaded event. Going on from there
+    keeps a long stretch of invalid events from being read again and again.
+    """
+    checkpoint, read_to = Picture(transaction.base).checkpoint, transaction.state.get("lido_ate", 0)
+    if (options.replay_from or 0) > checkpoint:
+        raise InvalidArgument(f"a replay cannot start beyond checkpoint {checkpoint}")
+    start = read_to if options.replay_from is None else options.replay_from
     # From the very start, so that events with a position below 1 are judged rather than missed.
-    batch = next_batch(log, start or None, options.limit, count_invalid=options.strict)
+    batch = next_batch(log, start or None, options.limit, options.up_to)
     if checkpoint and batch.top < checkpoint:
         raise IntegrityError(f"the source ends at {batch.top}, behind checkpoint {checkpoint}")
+    transaction.state["lido_ate"] = max(read_to, batch.last)
     return batch

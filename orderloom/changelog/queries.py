@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from orderloom.sources.tables import EVENTS, ORDER_BATCHES, RUNS
 BATCH_SIZE = 100
 BACKFILL_RUNS = 3
 SCHEDULED_RUNS = 5
+HALF = Fraction(1, 2)
 
 
 def event_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def extract_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     log = EVENTS.read(spark, data_dir)
     low, high, count = extent(log, "event_seq")
     batch = extraction.next_batch(log, (low + high) // 2 if count else 0, BATCH_SIZE)
-    cursors = {"topo": batch.top, "checkpoint_novo": batch.last, "pendentes": batch.top - batch.last}
+    backlog = batch.top - batch.last
+    cursors = {"topo": batch.top, "checkpoint_novo": batch.last, "pendentes": backlog}
     return batch.events.withColumns({name: F.lit(n).cast("bigint") for name, n in cursors.items()})
 
 
@@ -47,8 +50,10 @@ def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log in three equal runs, setting invalid events aside, and return the facts."""
     log = EVENTS.read(spark, data_dir)
     loader = Loader(scratch_folder(spark, "order-facts"))
-    options = LoadOptions(limit=run_size(rules.valid_events(log), BACKFILL_RUNS))
-    loader.load_repeatedly(lambda: log, options, BACKFILL_RUNS)
+    shares = [Fraction(run, BACKFILL_RUNS) for run in range(1, BACKFILL_RUNS)]
+    for position in extraction.positions_at(log, *shares):
+        loader.load(log, LoadOptions(up_to=position))
+    loader.load(log)
     return loader.picture().facts()
 
 
@@ -56,7 +61,7 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a fifth of the log a run under the strict policy, and return the history of the runs."""
     log = EVENTS.read(spark, data_dir)
     loader = Loader(scratch_folder(spark, "scheduled-load"))
-    options = LoadOptions(limit=run_size(log, SCHEDULED_RUNS), strict=True)
+    options = LoadOptions(limit=max(math.ceil(log.count() / SCHEDULED_RUNS), 1), strict=True)
     runs = loader.load_repeatedly(lambda: log, options, SCHEDULED_RUNS + 1)
     return loader.report(runs).select(
         "execucao",
@@ -78,6 +83,15 @@ def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exported_indicators(export_report(loader.picture(), root / "relatorios"))
 
 
+def reconcile_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the log in two runs, then count where facts and summary differ from a rebuild."""
+    log = EVENTS.read(spark, data_dir)
+    loader = Loader(scratch_folder(spark, "reconciled-load"))
+    loader.load(log, LoadOptions(limit=log.count() // 2 + 1))
+    loader.load(log)
+    return loader.picture().reconcile(log)
+
+
 def source_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the named batches into a stored copy of the log and return the appended events."""
     source = EventSource(scratch_folder(spark, "event-source"))
@@ -107,7 +121,8 @@ def feed_and_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the daily summary from the whole log, store it in one step, and return it."""
-    orders = facts.current_orders(rules.valid_events(EVENTS.read(spark, data_dir)))
+    events = rules.valid_events(EVENTS.read(spark, data_dir))
+    orders = facts.current_orders(events.drop("alterado_em"))
     with Store(scratch_folder(spark, "daily-summary")).transaction() as transaction:
         summary = transaction.replace(STORED_SUMMARY, facts.daily_summary(orders))
     return summary.rows
@@ -116,7 +131,8 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the second half of the log into the facts of the first, and report on each order."""
     log = EVENTS.read(spark, data_dir)
-    in_first_half = F.col("event_seq") <= extraction.halfway_position(log)
+    (halfway,) = extraction.positions_at(log, HALF)
+    in_first_half = F.col("event_seq") <= halfway
     store = Store(scratch_folder(spark, "order-upsert"))
     with store.transaction() as transaction:
         upsert(transaction, rules.valid_events(log.where(in_first_half)))
@@ -128,7 +144,8 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def summary_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary rows that the second half of the log restates, emptied groups included."""
     log = EVENTS.read(spark, data_dir)
-    return facts.summary_changes(rules.valid_events(log), extraction.halfway_position(log))
+    (halfway,) = extraction.positions_at(log, HALF)
+    return facts.summary_changes(rules.valid_events(log), halfway)
 
 
 def late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +171,3 @@ def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs, retries, volume and duration per day and status."""
     return history.run_health(RUNS.read(spark, data_dir))
-
-
-def run_size(events: DataFrame, runs: int) -> int:
-    """The smallest limit under which the given number of runs loads all these events."""
-    return max(math.ceil(events.count() / runs), 1)

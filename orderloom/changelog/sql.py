@@ -1,6 +1,6 @@
 """The change log results stated as plain DuckDB SQL, which the tests compare the jobs with."""
 
-from orderloom.functions.sql import is_date, trimmed
+from orderloom.functions.sql import agreeing, is_date, trimmed
 
 _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]"
 
@@ -93,7 +93,7 @@ INVALID_EVENTS = f"""
 NEXT_BATCH = """
     WITH batch AS (
         SELECT * FROM eventos
-        WHERE 2 * event_seq::hugeint > (SELECT min(event_seq)::hugeint + max(event_seq) FROM eventos)
+        WHERE event_seq > (SELECT (min(event_seq) + max(event_seq)) >> 1 FROM eventos)
         ORDER BY event_seq LIMIT 100
     )
     SELECT *, (SELECT max(event_seq) FROM eventos) AS topo,
@@ -123,6 +123,11 @@ DAILY_SUMMARY = f"""
     SELECT {_SUMMED} FROM valid WHERE replaced_at IS NULL AND status = 'concluido' GROUP BY 1, 2
 """
 
+AGREEING_DESTINATION = f"""
+    {agreeing("pedidos_analiticos", CURRENT_FACTS)}
+    UNION ALL {agreeing("resumo_diario", DAILY_SUMMARY)}
+"""
+
 DESTINATION_INDICATORS = f"""
     WITH {judged_log()},
     facts AS (SELECT *, (status = 'concluido')::int AS counts FROM valid WHERE replaced_at IS NULL)

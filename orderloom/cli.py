@@ -1,0 +1,291 @@
+"""Run the flows, streams and ready-made queries from a shell or a scheduler.
+
+An input whose path ends in .csv is read as CSV with a header, any other as Parquet. A refused job
+prints its reason and ends with status 1.
+"""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.changelog import queries as changelog_queries
+from orderloom.changelog.history import FAILED, recent_runs
+from orderloom.changelog.loading import LoadOptions
+from orderloom.errors import InvalidArgument, Refused
+from orderloom.governance import access
+from orderloom.governance import queries as governance_queries
+from orderloom.governance.versions import Selection
+from orderloom.governance.workspace import INITIALIZE
+from orderloom.learning import queries as learning_queries
+from orderloom.learning.stages import STAGES, LearningStages, read_raw_csv
+from orderloom.period import Period
+from orderloom.plans.changes import ChangeFlow
+from orderloom.plans.learning import LearningFlow
+from orderloom.plans.publishing import PublishingFlow
+from orderloom.plans.sales import SalesFlow
+from orderloom.runtime import Query
+from orderloom.sales import queries as sales_queries
+from orderloom.sales.loading import read_delivery_files
+from orderloom.session import build_session
+from orderloom.sources import tables
+from orderloom.sources.csv import read_delivered_csv
+from orderloom.sources.files import Location
+from orderloom.sources.jdbc import Database
+from orderloom.streaming.changelog import EventAlertStream, OrderStream
+from orderloom.streaming.governance import AccessStream, BatchStream
+from orderloom.streaming.learning import CleaningStream, ScoringStream
+from orderloom.streaming.portions import arriving_files
+from orderloom.streaming.sales import SalesSummaryStream
+
+ROWS_SHOWN = 100
+
+
+class Request:
+    """The parsed options of one command, resolved against a Spark session."""
+
+    def __init__(self, spark: SparkSession, options: argparse.Namespace) -> None:
+        self.spark = spark
+        self.options = options
+
+    def location(self, option: str) -> Location:
+        """The path given in an option that this step cannot do without."""
+        if (path := getattr(self.options, option)) is None:
+            raise InvalidArgument(f"this step needs --{option}")
+        return Location(self.spark, path)
+
+    def rows(self, option: str, table: tables.Table) -> DataFrame:
+        """The table at the path given in an option."""
+        source = self.location(option)
+        if source.name.endswith(".csv"):
+            is_raw = table is tables.RAW_ORDERS
+            return read_raw_csv(source) if is_raw else read_delivered_csv(source, table)
+        rows = self.spark.read.parquet(source.path)
+        table.require_columns(rows.columns)
+        return rows
+
+    def rows_if_given(self, option: str, table: tables.Table) -> DataFrame | None:
+        """Like ``rows``, or None if the option was left out."""
+        return self.rows(option, table) if getattr(self.options, option) else None
+
+    def period(self) -> Period:
+        """The period from ``--start`` to ``--end``."""
+        if not (self.options.start and self.options.end):
+            raise InvalidArgument("this step needs --start and --end")
+        return Period.parse(self.options.start, self.options.end)
+
+
+def sales(request: Request) -> Any:
+    """Load delivered sales files, extract a period and analyse it."""
+    flow = SalesFlow(request.location("store"))
+
+    def deliveries() -> tuple[DataFrame, DataFrame, DataFrame | None]:
+        return (
+            request.rows("products", tables.PRODUCTS),
+            read_delivery_files(request.location("deliveries")),
+            request.rows_if_given("opening", tables.SALES),
+        )
+
+    def from_database() -> dict[str, Any]:
+        database = Database.from_settings(request.spark)
+        return flow.report.extract_from_database(database, request.period()).facts
+
+    steps = {
+        "run": lambda: flow.run(request.period(), *deliveries()),
+        "load": lambda: asdict(flow.load(*deliveries())),
+        "extract": lambda: flow.extract(request.period()).facts,
+        "extract-database": from_database,
+        "analyze": flow.analyze,
+    }
+    return steps[request.options.step]()
+
+
+def learning(request: Request) -> Any:
+    """Bring all stages of the delay model up to date, or run a single one again."""
+    flow = LearningFlow(
+        request.location("store"),
+        request.rows_if_given("raw", tables.RAW_ORDERS),
+        request.rows_if_given("new", tables.NEW_ORDERS),
+    )
+    step = request.options.step
+    return flow.run() if step == "run" else flow.run_stage(step).facts
+
+
+def changes(request: Request) -> Any:
+    """Feed and load the change log, once or on a schedule, and report on the destination."""
+    flow, given = ChangeFlow(request.location("store")), request.options
+    options = LoadOptions(given.limit, given.up_to, given.replay_from, given.strict, given.attempts)
+
+    def run() -> DataFrame:
+        opening = request.rows_if_given("log", tables.EVENTS)
+        batches = request.rows_if_given("batches", tables.ORDER_BATCHES)
+        return flow.loader.report([flow.run(opening, batches, options)])
+
+    def schedule() -> DataFrame:
+        open_log = (lambda: request.rows("log", tables.EVENTS)) if given.log else flow.source.events
+        runs = flow.loader.load_repeatedly(open_log, options, given.repetitions, given.interval)
+        if runs[-1].status == FAILED:
+            raise Refused(runs[-1].erro)
+        return flow.loader.report(runs)
+
+    steps = {
+        "run": run,
+        "schedule": schedule,
+        "export": lambda: flow.export().path,
+        "history": lambda: recent_runs(flow.loader.history.runs()),
+    }
+    return steps[given.step]()
+
+
+def publishing(request: Request) -> Any:
+    """Perform one authorized and audited action on a workspace of published versions."""
+    workspace, given = PublishingFlow(request.location("store")).workspace, request.options
+    role, orders = given.role, request.rows_if_given("orders", tables.ORDERS)
+    chosen = Selection(request.period() if given.start or given.end else None, given.skip_invalid)
+
+    def consult() -> dict[str, Any]:
+        consultation = workspace.consult(role, given.version)
+        return {**consultation.indicators, "pasta": consultation.folder.path}
+
+    def apply_batches() -> int:
+        return workspace.apply_batches(role, request.rows("batches", tables.ORDER_BATCHES))
+
+    steps = {
+        INITIALIZE: lambda: workspace.initialize(orders),
+        access.PUBLISH: lambda: workspace.publish(role, chosen, orders).facts,
+        access.APPLY_BATCHES: apply_batches,
+        access.LIST: lambda: workspace.list_versions(role).orderBy("versao"),
+        access.CONSULT: consult,
+        access.VERIFY: lambda: workspace.verify(role, given.version).facts,
+        access.COMPARE: lambda: workspace.compare(role, given.earlier, given.version).report(),
+        access.RESTORE: lambda: workspace.restore(role, given.version).name,
+        access.AUDIT: lambda: workspace.export_audit(role).path,
+        access.CATALOG: lambda: workspace.describe(role),
+    }
+    return steps[given.step]()
+
+
+def stream(request: Request) -> None:
+    """Process the Parquet files that arrive in a folder, until caught up or at an interval."""
+    root = request.location("store")
+    streams = {
+        "orders": (tables.EVENTS, lambda: OrderStream(root)),
+        "event-alerts": (tables.EVENTS, lambda: EventAlertStream(root)),
+        "cleaning": (tables.RAW_ORDERS, lambda: CleaningStream(root)),
+        "access": (tables.REQUESTS, lambda: AccessStream(root)),
+        "sales": (
+            tables.SALES,
+            lambda: SalesSummaryStream(root, request.rows("products", tables.PRODUCTS)),
+        ),
+        "batches": (
+            tables.ORDER_BATCHES,
+            lambda: BatchStream(root, request.rows("orders", tables.ORDERS)),
+        ),
+        "scoring": (
+            tables.NEW_ORDERS,
+            lambda: ScoringStream(root, LearningStages(request.location("model")).model()),
+        ),
+    }
+    table, build = streams[request.options.step]
+    arrivals = arriving_files(request.location("inbox"), table)
+    build().start(arrivals, request.options.interval).awaitTermination()
+
+
+def query(request: Request) -> DataFrame | None:
+    """Run a ready-made query over a folder of Parquet tables."""
+    result = ready_made_queries()[request.options.step](request.spark, request.options.data)
+    return result.write.parquet(request.options.output) if request.options.output else result
+
+
+def ready_made_queries() -> dict[str, Query]:
+    """The public functions of each area's ``queries`` module, named ``<area>.<function>``."""
+    modules = [sales_queries, learning_queries, changelog_queries, governance_queries]
+    return {
+        f"{module.__name__.split('.')[1]}.{name}": function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
+    parser.add_argument("--cores", type=int, help="run locally on this many cores")
+    commands = parser.add_subparsers(required=True)
+
+    def command(handler: Callable[[Request], Any], steps: Sequence[str]) -> Callable[..., Any]:
+        summary = handler.__doc__
+        subparser = commands.add_parser(handler.__name__, help=summary, description=summary)
+        subparser.set_defaults(handler=handler)
+        subparser.add_argument("step", choices=steps, metavar="STEP", help=", ".join(steps))
+        if handler is not query:
+            subparser.add_argument("--store", required=True, help="folder for state and outputs")
+        return subparser.add_argument
+
+    option = command(sales, ["run", "load", "extract", "extract-database", "analyze"])
+    option("--products", help="the product catalog")
+    option("--deliveries", help="a folder with one CSV file per delivery")
+    option("--opening", help="sales that a new store starts from")
+    option("--start", help="first day, as YYYY-MM-DD")
+    option("--end", help="last day, as YYYY-MM-DD")
+
+    option = command(learning, ["run", *STAGES])
+    option("--raw", help="the labelled order history")
+    option("--new", help="unlabelled orders to score")
+
+    option = command(changes, ["run", "schedule", "export", "history"])
+    option("--log", help="run: the log that a new source starts from; schedule: an outside log")
+    option("--batches", help="named batches to feed before loading")
+    option("--limit", type=int, help="most events to read in a run")
+    option("--up-to", type=int, help="last position to read")
+    option("--replay-from", type=int, help="read beyond this position instead of the checkpoint")
+    option("--strict", action="store_true", help="fail a run that meets an invalid event")
+    option("--attempts", type=int, default=3, help="tries when another run commits first")
+    option("--repetitions", type=int, default=1, help="most runs of a schedule")
+    option("--interval", type=float, default=0, help="seconds between scheduled runs")
+
+    option = command(publishing, [INITIALIZE, *access.PERMISSIONS["admin"]])
+    option("--role", help="the caller's role")
+    option("--orders", help="the source orders, unless the workspace stores them")
+    option("--batches", help="named batches to apply to the stored source")
+    option("--start", help="first day to publish, as YYYY-MM-DD")
+    option("--end", help="last day to publish, as YYYY-MM-DD")
+    option("--skip-invalid", action="store_true", help="leave invalid orders out")
+    option("--version", help="the version to use; for reading, by default the active one")
+    option("--earlier", help="the version to compare --version with")
+
+    kinds = ["orders", "event-alerts", "cleaning", "access", "sales", "batches", "scoring"]
+    option = command(stream, kinds)
+    option("--inbox", required=True, help="the folder that files arrive in")
+    option("--interval", help="keep running, with this trigger interval, such as '1 minute'")
+    option("--products", help="sales: the product catalog")
+    option("--orders", help="batches: the orders to start from")
+    option("--model", help="scoring: the store of a trained model")
+
+    option = command(query, list(ready_made_queries()))
+    option("--data", required=True, help="the folder of Parquet tables")
+    option("--output", help="write the result here as Parquet instead of showing its first rows")
+    return parser
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command, show its result, and return the exit status."""
+    options = build_parser().parse_args(arguments)
+    try:
+        result = options.handler(Request(build_session(local_cores=options.cores), options))
+    except Refused as refusal:
+        print(f"refused: {refusal}", file=sys.stderr)
+        return 1
+    if isinstance(result, DataFrame):
+        result.show(ROWS_SHOWN, truncate=False)
+    elif result is not None:
+        print(json.dumps(result, indent=2, ensure_ascii=False))
+    return 0

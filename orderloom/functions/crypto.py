@@ -39,13 +39,17 @@ class SecretKey:
         inner = F.sha2(F.concat(inner_block, text.cast("binary")), 256)
         return F.sha2(F.concat(outer_block, F.unhex(inner)), 256)
 
-    def encrypt(self, text: Column) -> Column:
-        """AES-256-GCM ciphertext under a random nonce, so equal texts do not look alike."""
-        return F.aes_encrypt(text, self._aes_key, F.lit("GCM"))
+    def encrypt(self, content: Column) -> Column:
+        """AES-256-GCM ciphertext under a random nonce, so equal contents do not look alike."""
+        return F.aes_encrypt(content, self._aes_key, F.lit("GCM"))
+
+    def decrypt(self, ciphertext: Column) -> Column:
+        """The bytes given to ``encrypt``; the job fails on a wrong key or a changed ciphertext."""
+        return F.aes_decrypt(ciphertext, self._aes_key, F.lit("GCM"))
 
     def try_decrypt(self, ciphertext: Column) -> Column:
-        """The text given to ``encrypt``; null if the key is wrong or the ciphertext was changed."""
-        return F.try_aes_decrypt(ciphertext, self._aes_key, F.lit("GCM")).cast("string")
+        """Like ``decrypt``, but null where that would fail."""
+        return F.try_aes_decrypt(ciphertext, self._aes_key, F.lit("GCM"))
 
     @cached_property
     def _padded_blocks(self) -> list[Column]:

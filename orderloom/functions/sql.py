@@ -23,3 +23,12 @@ def hmac(text: str, key: str) -> str:
     block = key.encode().ljust(64, b"\0")
     inner, outer = (bytes(byte ^ pad for byte in block).hex() for pad in (0x36, 0x5C))
     return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || encode({text}))))"
+
+
+def agreeing(name: str, statement: str) -> str:
+    """SQL for the reconciliation row of a table that equals the result of a statement."""
+    return f"""
+        SELECT '{name}' AS tabela, count(*) AS iguais, 0::bigint AS ausentes, 0::bigint AS extras,
+            0::bigint AS diferentes
+        FROM ({statement})
+    """

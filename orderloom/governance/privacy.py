@@ -27,7 +27,6 @@ PUBLISHED = Table(
         **AMOUNT_TYPES,
     },
 )
-ENCRYPTED = Table("origem_cifrada", {"pedido_id": "bigint", "cifra": "binary"})
 
 
 def published_rows(valid_orders: DataFrame, pseudonym_key: SecretKey) -> DataFrame:
@@ -55,15 +54,14 @@ def client_totals(valid_orders: DataFrame, key: SecretKey, next_key: SecretKey)
 
 
 def encrypted_orders(orders: DataFrame, key: SecretKey) -> DataFrame:
-    """Each order, valid or not, as the authenticated ciphertext of its canonical JSON."""
+    """Each order, valid or not, as a ciphertext of its own, so that it can be recovered alone."""
     ciphertext = key.encrypt(row_json(ORDERS.columns))
     return use_all_cores(orders, "pedido_id").select("pedido_id", ciphertext.alias("cifra"))
 
 
 def decrypted_orders(copy: DataFrame, key: SecretKey) -> DataFrame:
     """The orders of an encrypted copy; the job fails on a wrong key or a changed ciphertext."""
-    refusal = F.raise_error("the encrypted copy was altered, or the key is wrong")
-    text = F.coalesce(key.try_decrypt(F.col("cifra")), refusal)
+    text = key.decrypt(F.col("cifra")).cast("string")
     return copy.select(F.from_json(text, ORDERS.ddl).alias("pedido")).select("pedido.*")
 
 

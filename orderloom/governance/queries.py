@@ -12,6 +12,7 @@ from orderloom.governance.request_audit import RequestAudit
 from orderloom.governance.source import OrderSource
 from orderloom.governance.versions import Selection
 from orderloom.governance.workspace import BOOTSTRAP, INITIALIZE
+from orderloom.operators.compare import AGREEMENT
 from orderloom.operators.selection import extent
 from orderloom.period import Period
 from orderloom.plans.publishing import PublishingFlow
@@ -54,6 +55,15 @@ def publish_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return version.rows().withColumn("versao", F.lit(version.name)).select(_VERSION_ROWS.columns)
 
 
+@empty_when_refused(AGREEMENT)
+def reconcile_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish January, and show that its rows follow from its encrypted source copy alone."""
+    workspace = _new_flow(spark).workspace
+    workspace.initialize()
+    version = workspace.publish(ADMIN, JANUARY, ORDERS.read(spark, data_dir))
+    return version.reconcile(keys.Keys.from_settings(spark))
+
+
 def publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish, verify and consult January as two roles, and return the audit trail."""
     flow = _new_flow(spark)

@@ -15,7 +15,6 @@ from orderloom.functions.dates import utc_text
 from orderloom.functions.documents import row_json
 from orderloom.governance import access
 from orderloom.governance.audit import FIRST_LINK, chain_heads
-from orderloom.operators.ordered import count_before, with_preceding
 from orderloom.operators.skew import lookup_join
 from orderloom.sources.commits import Store, StoredTable, Transaction
 from orderloom.sources.files import Location
@@ -38,8 +37,6 @@ VERIFIED_HEADS = StoredTable(
     {"pasta_id": "bigint", "seq": "bigint", "assinatura": "string", "intacta": "boolean"},
 )
 
-_PAYLOAD_FIELDS = ("acao", "detalhes", "perfil", "seq", "status", "utc")
-
 
 class RequestAudit:
     """An append-only table of chains, stored under ``root``."""
@@ -61,8 +58,10 @@ class RequestAudit:
             heads = transaction.preview().read(VERIFIED_HEADS)
             decided = access.decide(requests.drop("versao"))
             unrecorded = decided.join(stored, "solicitacao_id", "left_anti")
-            unsigned = _unsigned_records(unrecorded, heads, shaped_like=requests)
-            return transaction.append(CHAINS, _sign(unsigned, self._key)).count
+            placed = lookup_join(
+                unrecorded, heads, ["pasta_id"], "left", ["solicitacao_id"], shaped_like=requests
+            )
+            return transaction.append(CHAINS, _sign(_with_payload_halves(placed), self._key)).count
 
     def records(self) -> DataFrame:
         """All records of all chains."""
@@ -75,43 +74,43 @@ class RequestAudit:
             raise IntegrityError(f"{count} audit chains fail verification", cadeias=count)
 
 
-def _unsigned_records(decided: DataFrame, heads: DataFrame, shaped_like: DataFrame) -> DataFrame:
-    """Number the requests on from their chain's head, and build their payloads, all in parallel."""
-    numbered = with_preceding(
-        decided, "solicitacao_id", ["pasta_id"], shaped_like, earlier=count_before()
-    )
-    fields = {
-        "seq": F.zeroifnull("seq") + F.col("earlier") + 1,
-        "utc": utc_text("enviada_utc"),
-        "detalhes": F.struct(),
-        "anterior": F.when(F.col("earlier") == 0, F.coalesce("assinatura", F.lit(FIRST_LINK))),
-    }
-    return (
-        lookup_join(numbered, heads, ["pasta_id"], "left", ["solicitacao_id"], shaped_like)
-        .withColumns(fields)
-        .withColumn("payload", row_json(_PAYLOAD_FIELDS))
-        .select(CHAINS.without("assinatura").columns)
+def _with_payload_halves(decided: DataFrame) -> DataFrame:
+    """Add the payload's text before and after its ``seq``, which is known only when signing."""
+    fields = decided.withColumns({"detalhes": F.struct(), "utc": utc_text("enviada_utc")})
+    before, after = row_json(["acao", "detalhes", "perfil"]), row_json(["status", "utc"])
+    return fields.withColumns(
+        {
+            "opening": F.regexp_replace(before, r"\}\z", ',"seq":'),
+            "closing": F.overlay(after, F.lit(","), 1),
+        }
     )
 
 
 def _sign(unsigned: DataFrame, key: SecretKey) -> DataFrame:
-    """Link and sign records, of which only the first new one of each chain has ``anterior``.
+    """Number, link and sign requests, each of which carries the head of its chain, if any.
 
     A signature is an input of the next one, so a chain cannot be signed in parallel by any means.
-    Different chains are, and a task streams through its sorted records holding one signature.
+    Different chains are, and a task streams through its sorted rows holding one signature.
     """
-    secret = key.material
+    secret, columns = key.material, CHAINS.columns
 
     def sign_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signature = None
+        chain = None
         for batch in batches:
-            links, signatures = [], []
-            for head, payload in zip(batch["anterior"].to_pylist(), batch["payload"].to_pylist()):
-                links.append(head or signature)
-                signature = hmac.digest(secret, (links[-1] + payload).encode(), "sha256").hex()
-                signatures.append(signature)
-            signed = batch.drop_columns("anterior").append_column("anterior", pa.array(links))
-            yield signed.append_column("assinatura", pa.array(signatures))
-
-    in_order = unsigned.repartition("pasta_id").sortWithinPartitions("pasta_id", "seq")
-    return in_order.mapInArrow(sign_in_order, CHAINS.ddl)
+            records = []
+            for workspace, request, opening, closing, *head in zip(*batch.to_pydict().values()):
+                if workspace != chain:
+                    chain, seq, link = workspace, head[0] or 0, head[1] or FIRST_LINK
+                seq += 1
+                payload = f"{opening}{seq}{closing}"
+                signature = hmac.digest(secret, (link + payload).encode(), "sha256").hex()
+                records.append((workspace, seq, request, payload, link, signature))
+                link = signature
+            yield pa.record_batch(list(map(pa.array, zip(*records))), names=columns)
+
+    return (
+        unsigned.select("pasta_id", "solicitacao_id", "opening", "closing", "seq", "assinatura")
+        .repartition("pasta_id")
+        .sortWithinPartitions("pasta_id", "solicitacao_id")
+        .mapInArrow(sign_in_order, CHAINS.ddl)
+    )

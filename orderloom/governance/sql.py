@@ -1,6 +1,6 @@
 """The governance results stated as plain DuckDB SQL, which the tests compare the jobs with."""
 
-from orderloom.functions.sql import hmac, is_date, trimmed
+from orderloom.functions.sql import agreeing, hmac, is_date, trimmed
 
 # The public, made-up keys that these statements assume. The jobs never read them.
 SAMPLE_KEYS = {
@@ -104,6 +104,10 @@ PUBLISHED_JANUARY = f"""
     FROM ({_published("january")}) WHERE (SELECT accepted FROM verdict)
 """
 
+AGREEING_VERSION = f"""
+    WITH {_JANUARY} {agreeing("v0001", _published("january"))} HAVING (SELECT accepted FROM verdict)
+"""
+
 PUBLICATION_TRAIL = f"""
     WITH {_JANUARY},
     totals AS (

@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from orderloom.errors import IntegrityError
 from orderloom.functions.money import AMOUNTS, sums
 from orderloom.governance.keys import Keys
-from orderloom.governance.privacy import ENCRYPTED, PUBLISHED, encrypted_orders, published_rows
+from orderloom.governance.privacy import PUBLISHED, published_rows
 from orderloom.governance.rules import broken_order_rules, valid_orders
+from orderloom.operators.compare import agreement
 from orderloom.operators.rules import require_valid
 from orderloom.period import Period
 from orderloom.runtime import concurrently
 from orderloom.sources import manifests
 from orderloom.sources.files import Location, json_bytes
 from orderloom.sources.parquet import read_table, write_table
-from orderloom.sources.tables import ORDERS
+from orderloom.sources.sealed import BLOCKS, seal, unseal
+from orderloom.sources.tables import ORDERS, Table
 
 NAME_PATTERN = "v[0-9]{4}"
 SCHEMA_VERSION = "1.0"
@@ -31,6 +33,8 @@ CATALOG_FILE = "catalogo.json"
 POLICY_FILE = "politicas.json"
 ALERT_FIELD = "alerta_variacao_volume_percentual"
 
+SOURCE_COPY = Table("origem_cifrada", BLOCKS.types)
+
 _KEY_CHECK = b"encryption key check"
 
 
@@ -101,11 +105,11 @@ class Version:
         cls, folder: Location, orders: DataFrame, dataset: Dataset, keys: Keys, **facts: Any
     ) -> Version:
         """Write the published rows, an encrypted copy of ``orders``, documents and manifest."""
-        rows = published_rows(orders, keys.pseudonym)
+        rows, blocks = published_rows(orders, keys.pseudonym), seal(orders, keys.encryption)
         published, copy = concurrently(
             folder.spark,
             lambda: write_table(rows, folder / PUBLISHED.name, *indicators()),
-            lambda: write_table(encrypted_orders(orders, keys.encryption), folder / ENCRYPTED.name),
+            lambda: write_table(blocks, folder / SOURCE_COPY.name, *sums("linhas")),
         )
         for name, document in dataset.documents().items():
             (folder / name).write_json(document)
@@ -113,7 +117,7 @@ class Version:
             folder,
             **facts,
             versao_esquema=SCHEMA_VERSION,
-            linhas_origem=copy.count,
+            linhas_origem=copy.metrics["linhas"],
             linhas_publicadas=published.count,
             indicadores=published.metrics,
             controle_da_chave=keys.encryption.sign(_KEY_CHECK),
@@ -144,9 +148,14 @@ class Version:
         """The published rows."""
         return read_table(self.folder, PUBLISHED)
 
-    def encrypted_source(self) -> DataFrame:
-        """The encrypted copy of the orders that the version was made from."""
-        return read_table(self.folder, ENCRYPTED)
+    def source_orders(self, keys: Keys) -> DataFrame:
+        """The orders that the version was made from, decrypted. They hold restricted values."""
+        return unseal(read_table(self.folder, SOURCE_COPY), keys.encryption, ORDERS)
+
+    def reconcile(self, keys: Keys) -> DataFrame:
+        """Compare the published rows with what the source copy gives when it is published again."""
+        again = published_rows(self.source_orders(keys), keys.pseudonym)
+        return agreement(self.name, again, self.rows(), ["pedido_id"])
 
     def alert_percent(self) -> float:
         """The volume threshold of the policy that the version was published under."""

@@ -73,7 +73,7 @@ class Workspace:
         """Start the audit chain, storing ``orders`` as the source. Existing data is left alone."""
         base = self._store.snapshot()
         if base.number:
-            self._require_intact_chain()
+            self._require_intact_chain(base)
             return
         with self._store.transaction(base) as transaction:
             if orders is not None:
@@ -195,7 +195,7 @@ class Workspace:
         base = self._store.snapshot()
         if not base.number:
             raise InvalidArgument("the workspace is not initialized")
-        self._require_intact_chain()
+        self._require_intact_chain(base)
         if not access.may(role, action):
             self._record_alone(access.recorded_role(role), action, access.DENIED, {})
             raise AccessDenied(f"{access.recorded_role(role)} may not perform {action}")
@@ -208,8 +208,9 @@ class Workspace:
             self._record_alone(role, action, access.FAILED, {"tipo": type(error).__name__})
             raise
 
-    def _require_intact_chain(self) -> None:
-        if not audit.chain_heads(self.audit_records(), self._keys.signing).first().intacta:
+    def _require_intact_chain(self, base: Snapshot) -> None:
+        head = audit.chain_heads(self.audit_records(), self._keys.signing).first()
+        if not head.intacta or head.seq < base.number:
             raise IntegrityError("the audit chain fails verification, so no call is served")
 
     def _record_alone(self, role: str, action: str, status: str, details: dict[str, Any]) -> None:

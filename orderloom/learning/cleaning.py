@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import iso_date
 from orderloom.functions.numbers import is_missing_number, parse_count, parse_number
 from orderloom.functions.text import folded, matches
-from orderloom.operators.dedup import sole_version_per_key
+from orderloom.operators.dedup import distinct_versions, sole_version_per_key
 from orderloom.operators.rules import SEPARATOR, Rules, broken_rules, rule_names
-from orderloom.operators.skew import lookup_join
 from orderloom.runtime import union_all, with_columns_once
 from orderloom.sources.tables import RAW_ORDERS, Table
 
@@ -52,62 +51,45 @@ def typed_orders(accepted: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Each distinct row that is not clean, unchanged, with all its reasons in ``motivo``."""
-    return screen(distinct_rows(raw), raw).where("motivo != ''").select(QUARANTINE.columns)
+    return screen(raw).where("motivo != ''").select(QUARANTINE.columns)
 
 
-def distinct_rows(raw: DataFrame) -> DataFrame:
-    """Each distinct raw row once, with the number of times it occurs in ``copias``."""
-    RAW_ORDERS.require_columns(raw.columns)
-    return raw.groupBy(raw.columns).agg(F.count("*").alias("copias"))
+def screen(raw: DataFrame) -> DataFrame:
+    """Each distinct raw row once, with its number of ``copias`` and its ``motivo``.
 
+    That is every reason against the row, each followed by ``;``, so it is empty for a clean one.
+    """
+    RAW_ORDERS.require_columns(raw.columns)
+    return screen_with(raw, F.count("*").alias("copias"))
 
-def screen(distinct: DataFrame, shaped_like: DataFrame) -> DataFrame:
-    """Add ``motivo`` to distinct raw rows: each reason followed by ``;``, empty for a clean row.
 
-    A placeholder id may be shared by very many rows, so conflicts are counted apart and looked up
-    rather than found with a window. ``shaped_like`` is scanned for such ids.
-    """
-    key = id_key()
-    conflicts = distinct.groupBy(key).agg(F.count("*").alias("_versions")).where("_versions > 1")
-    matched = lookup_join(
-        distinct.select("*", key),
-        conflicts,
-        ["_id"],
-        "left",
-        spread_by=RAW_ORDERS.columns,
-        shaped_like=shaped_like.select(key),
-    )
-    return _with_reasons(matched, conflicting=F.col("_versions").isNotNull())
+def screen_with(rows: DataFrame, per_copy: Column) -> DataFrame:
+    """Like ``screen``, for rows with further columns and any aggregate over a row's copies."""
+    distinct = distinct_versions(rows, RAW_ORDERS.columns, "pedido_id", per_copy)
+    return _with_reasons(distinct, conflicting=F.col("versoes") > 1)
 
 
-def id_key() -> Column:
-    """The id as the join key ``_id``. Wrapped in a struct, a null id equals other null ids."""
-    return F.struct("pedido_id").alias("_id")
+def triage(raw: DataFrame) -> DataFrame:
+    """Clean and quarantined rows from one pass: typed columns, and a rejected row's text."""
+    rejected = F.when(F.col("motivo") != "", F.struct(*QUARANTINE.columns))
+    both = screen(raw).withColumns({**_typed(), "rejeitada": rejected})
+    return both.select(*CLEAN_ORDERS.columns, "copias", "rejeitada")
 
 
-def missing_counts(counted: str = "true") -> list[Column]:
-    """Aggregates for the values that clean orders still lack, named ``ausentes_<column>``."""
+def quality_counts() -> list[Column]:
+    """Aggregates over ``triage`` that account for every raw order, and for values still missing."""
     return [
-        F.expr(f"count_if({counted} AND {column} IS NULL) AS ausentes_{column}")
-        for column in _REPORTED_IF_MISSING
+        F.expr("coalesce(sum(copias), 0) AS linhas_brutas"),
+        F.expr("coalesce(sum(copias - 1), 0) AS duplicatas_exatas_removidas"),
+        F.expr("count(rejeitada) AS registros_rejeitados"),
+        F.expr("count_if(rejeitada IS NULL) AS linhas_validas"),
+        *[
+            F.expr(f"count_if(rejeitada IS NULL AND {column} IS NULL) AS ausentes_{column}")
+            for column in _REPORTED_IF_MISSING
+        ],
     ]
 
 
-def quality_report(raw: DataFrame) -> DataFrame:
-    """One row that accounts for every raw order: a removed copy, rejected, or valid."""
-    return (
-        screen(distinct_rows(raw), raw)
-        .withColumns(_typed())
-        .agg(
-            F.expr("coalesce(sum(copias), 0) AS linhas_brutas"),
-            F.expr("coalesce(sum(copias - 1), 0) AS duplicatas_exatas_removidas"),
-            F.expr("count_if(motivo != '') AS registros_rejeitados"),
-            F.expr("count_if(motivo = '') AS linhas_validas"),
-            *missing_counts("motivo = ''"),
-        )
-    )
-
-
 def reason_counts(quarantined: DataFrame) -> DataFrame:
     """Per reason, the quarantined rows that have it, and those that have no other."""
     listed = quarantined.select(rule_names("motivo").alias("reasons"))
@@ -120,10 +102,10 @@ def reason_counts(quarantined: DataFrame) -> DataFrame:
 
 def duplicate_ids(raw: DataFrame) -> DataFrame:
     """The ids of more than one row, with how many are exact copies and whether any differ."""
-    versions = distinct_rows(raw.where("pedido_id IS NOT NULL"))
+    versions = raw.where("pedido_id IS NOT NULL").groupBy(raw.columns).count()
     return (
         versions.groupBy("pedido_id")
-        .agg(F.sum("copias").alias("linhas"), F.count("*").alias("versoes"))
+        .agg(F.sum("count").alias("linhas"), F.count("*").alias("versoes"))
         .where("linhas > 1")
         .selectExpr("*", "linhas - versoes AS copias_exatas", "versoes > 1 AS conflitante")
     )
@@ -135,8 +117,10 @@ def category_spellings(history: DataFrame, new: DataFrame) -> DataFrame:
         rows.withColumn("is_new", F.lit(is_new)).unpivot("is_new", CATEGORIES, "coluna", "grafia")
         for rows, is_new in ((history, False), (new, True))
     )
-    counted = spellings.where("grafia IS NOT NULL").groupBy("coluna", "grafia").agg(
-        F.expr("count_if(NOT is_new) AS linhas_historico"), F.expr("count_if(is_new) AS linhas_novos")
+    present = spellings.where("grafia IS NOT NULL")
+    counted = present.groupBy("coluna", "grafia").agg(
+        F.expr("count_if(NOT is_new) AS linhas_historico"),
+        F.expr("count_if(is_new) AS linhas_novos"),
     )
     category = folded("grafia").alias("categoria")
     return counted.select("coluna", "grafia", category, "linhas_historico", "linhas_novos")

@@ -44,10 +44,6 @@ SCORED_ORDERS = Table(
     },
 )
 
-# Tight, because the weight of a rare category hardly moves the mean loss over many rows.
-_TOLERANCE = 1e-10
-_MAX_ITERATIONS = 500
-
 
 @dataclass(frozen=True)
 class DelayModel:
@@ -63,14 +59,9 @@ class DelayModel:
 
         Spark minimizes the mean loss, so the penalty is divided by the number of rows.
         """
-        regression = LogisticRegression(
-            labelCol=LABEL,
-            regParam=1 / transformer.train_rows,
-            standardization=False,
-            tol=_TOLERANCE,
-            maxIter=_MAX_ITERATIONS,
-        )
-        examples = train_matrix.select(LABEL, array_to_vector(transformer.vector()).alias("features"))
+        penalty = 1 / transformer.train_rows
+        regression = LogisticRegression(labelCol=LABEL, regParam=penalty, standardization=False)
+        examples = train_matrix.withColumn("features", array_to_vector(transformer.vector()))
         fitted, (delay_rate,) = concurrently(
             train_matrix.sparkSession,
             lambda: regression.fit(examples),
@@ -93,7 +84,7 @@ class DelayModel:
 
     def probability(self) -> Column:
         """The probability of a delay for a row of the matrix, as a built-in expression."""
-        terms = [F.col(column) * self.weights[column] for column in self.transformer.numeric_columns]
+        terms = [F.col(name) * self.weights[name] for name in self.transformer.numeric_columns]
         for column, categories in self.transformer.vocabulary.items():
             # Position 0 is that of an unseen category, which contributes nothing.
             by_position = F.lit([0.0, *[self.weights[f"{column}={c}"] for c in categories]])
@@ -102,7 +93,8 @@ class DelayModel:
 
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Each labelled order with its probability and its predicted class, ``previsao``."""
-        scored = matrix.select("pedido_id", "data_pedido", LABEL, self.probability().alias(PROBABILITY))
+        probability = self.probability().alias(PROBABILITY)
+        scored = matrix.select("pedido_id", "data_pedido", LABEL, probability)
         return scored.withColumn("previsao", metrics.predicted_class(PROBABILITY))
 
     def score(self, orders: DataFrame) -> DataFrame:

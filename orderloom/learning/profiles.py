@@ -4,13 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.learning.cleaning import LABEL
-from orderloom.learning.features import NUMERIC, QUANTILES, NumericScale, category_values
+from orderloom.learning.features import (
+    NUMERIC,
+    QUANTILES,
+    NumericScale,
+    category_values,
+    fit_vocabulary,
+)
 from orderloom.learning.splitting import PARTITIONS, TRAIN, only
 from orderloom.operators.metrics import predicted_class
+from orderloom.runtime import literal_rows
 
 # A value counts as clipped only if it is further than this from its bound.
 _CLIP_MARGIN = 1e-9
@@ -21,13 +28,14 @@ def vocabulary_report(assigned: DataFrame) -> DataFrame:
     counts = [F.expr(f"count_if(particao = '{name}') AS linhas_{name}") for name in PARTITIONS]
     values = category_values(only(assigned, *PARTITIONS), "particao")
     categories = values.groupBy("coluna", "categoria").agg(*counts)
-    in_train = F.col(f"linhas_{TRAIN}") > 0
-    # Unseen categories need no rank, so each is a window of its own.
-    vocabulary = Window.partitionBy("coluna", F.when(~in_train, F.col("categoria")))
-    position = F.when(in_train, F.row_number().over(vocabulary.orderBy("categoria")) - 1)
-    return categories.select(
-        "coluna", "categoria", position.alias("posicao"), *[f"linhas_{p}" for p in PARTITIONS]
-    )
+    positions = [
+        {"coluna": column, "categoria": category, "posicao": position}
+        for column, vocabulary in fit_vocabulary(only(assigned, TRAIN)).items()
+        for position, category in enumerate(vocabulary)
+    ]
+    schema = "coluna string, categoria string, posicao int"
+    known = literal_rows(values.sparkSession, schema, positions)
+    return known.join(categories, ["coluna", "categoria"], "right")
 
 
 def clip_report(assigned: DataFrame, scales: Sequence[NumericScale]) -> DataFrame:

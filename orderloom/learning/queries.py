@@ -45,7 +45,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the accounts of the cleaning as JSON and return them."""
-    report = cleaning.quality_report(RAW_ORDERS.read(spark, data_dir))
+    report = cleaning.triage(RAW_ORDERS.read(spark, data_dir)).agg(*cleaning.quality_counts())
     document = scratch_folder(spark, "quality-report") / stages.QUALITY_FILE
     document.write_json(report.first().asDict())
     return document.scan_json(report.schema.toDDL())
@@ -108,7 +108,8 @@ def fit_numeric_params(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @empty_when_refused(
-    "atributo string, valores bigint, limite_inferior double, mediana double, limite_superior double"
+    "atributo string, valores bigint, limite_inferior double, mediana double, "
+    "limite_superior double"
 )
 def approximate_clip_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the train bounds and medians in a single pass."""

@@ -113,7 +113,8 @@ _FIT = f"""
         FROM long_form JOIN bounds USING (atributo)
     ),
     medians AS (
-        SELECT atributo, median(bounded) AS mediana FROM clipped WHERE particao = 'treino' GROUP BY 1
+        SELECT atributo, median(bounded) AS mediana
+        FROM clipped WHERE particao = 'treino' GROUP BY 1
     ),
     treated AS (SELECT *, coalesce(bounded, mediana) AS filled FROM clipped NATURAL JOIN medians),
     scales AS (

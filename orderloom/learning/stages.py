@@ -45,6 +45,11 @@ STAGES = {
     SCORING: TRAINING,
 }
 
+# Clean and quarantined rows are two partitions of one table, so that one job writes both.
+TRIAGE = Table(
+    "triagem", {**CLEAN_ORDERS.types, "rejeitada": f"struct<{QUARANTINE.ddl}>", "aceita": "boolean"}
+)
+
 _ORDER = {"pedido_id": "string", "data_pedido": "date"}
 MATRIX = Table("matriz", {**_ORDER, "particao": "string", **MATRIX_TYPES, LABEL: "int"})
 PREDICTIONS = Table(
@@ -83,7 +88,8 @@ class LearningStages:
     def preprocess(self) -> Stage:
         """Clean and split the snapshot, fit the transformer on train, and write the matrices."""
         with self.chain.build(PREPROCESSING) as (stage, earlier):
-            clean, quality = self._write_cleaned(earlier[INGESTION], stage.folder)
+            quality = _write_triage(read_table(earlier[INGESTION].folder, RAW_ORDERS), stage.folder)
+            clean = clean_rows(stage)
             split = TemporalSplit.fit(clean)
             orders = split.assign(clean)
             train = with_features(only(orders, TRAIN))
@@ -102,7 +108,8 @@ class LearningStages:
         """Fit the regression and the baseline on train, and measure both on validation."""
         with self.chain.build(TRAINING) as (stage, earlier):
             prepared = earlier[PREPROCESSING].folder
-            transformer = FeatureTransformer.from_document((prepared / TRANSFORMER_FILE).read_json())
+            learned = (prepared / TRANSFORMER_FILE).read_json()
+            transformer = FeatureTransformer.from_document(learned)
             matrix = read_table(prepared, MATRIX)
             model = DelayModel.fit(only(matrix, TRAIN), transformer)
             (stage.folder / MODEL_FILE).write_json(model.as_document())
@@ -139,30 +146,28 @@ class LearningStages:
         """The saved model, once it and everything it was built on are verified."""
         return _saved_model(self.chain.open(TRAINING)[TRAINING])
 
-    def _write_cleaned(self, ingestion: Stage, folder: Location) -> tuple[DataFrame, dict[str, int]]:
-        raw = read_table(ingestion.folder, RAW_ORDERS)
-        clean, quarantined = concurrently(
-            self._spark,
-            lambda: write_table(
-                cleaning.clean_orders(raw), folder / CLEAN_ORDERS.name, *cleaning.missing_counts()
-            ),
-            lambda: write_table(cleaning.quarantine(raw), folder / QUARANTINE.name),
-        )
-        total = ingestion.facts["linhas"]
-        return clean.rows, {
-            "linhas_brutas": total,
-            "duplicatas_exatas_removidas": total - clean.count - quarantined.count,
-            "registros_rejeitados": quarantined.count,
-            "linhas_validas": clean.count,
-            **clean.metrics,
-        }
-
 
 def read_raw_csv(source: Location) -> DataFrame:
     """Raw orders from CSV with the declared header. An empty field is null, quoted or not."""
     return read_delivered_csv(source, RAW_ORDERS).replace("", None)
 
 
+def clean_rows(preprocessing: Stage) -> DataFrame:
+    """The clean orders that the preprocessing has written."""
+    return read_table(preprocessing.folder, TRIAGE).where("aceita").select(CLEAN_ORDERS.columns)
+
+
+def quarantined_rows(preprocessing: Stage) -> DataFrame:
+    """The raw rows that the preprocessing has set aside, with their reasons."""
+    return read_table(preprocessing.folder, TRIAGE).where("NOT aceita").select("rejeitada.*")
+
+
+def _write_triage(raw: DataFrame, folder: Location) -> dict[str, int]:
+    rows = cleaning.triage(raw).withColumn("aceita", F.isnull("rejeitada"))
+    counts = cleaning.quality_counts()
+    return write_table(rows, folder / TRIAGE.name, *counts, partition_by=["aceita"]).metrics
+
+
 def _write_matrix(orders: DataFrame, transformer: FeatureTransformer, folder: Location) -> None:
     matrix = transformer.transform(with_features(orders)).select(MATRIX.columns)
     unusable = F.count_if(~transformer.is_finite()).alias("unusable")

@@ -11,21 +11,36 @@ ADDED = "adicionado"
 REMOVED = "removido"
 CHANGED = "alterado"
 
+AGREEMENT = "tabela string, iguais bigint, ausentes bigint, extras bigint, diferentes bigint"
+
 
 def align(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Match two tables that have the same columns and unique, non-null keys.
+    """Match two tables that have unique, non-null keys, on the columns of the first.
 
     Each key gets its other columns as the structs ``antes`` and ``depois``, null where the row is
     absent, and ``mudanca``, which is null if both rows are equal. Null equals null.
     """
-    content = f"struct({', '.join(column for column in before.columns if column not in keys)})"
-    pairs = before.selectExpr(*keys, f"{content} AS antes").join(
-        after.selectExpr(*keys, f"{content} AS depois"), list(keys), "full"
+    content = F.struct(*before.drop(*keys).columns)
+    kind = (
+        F.when(F.isnull("antes"), ADDED)
+        .when(F.isnull("depois"), REMOVED)
+        .when(F.col("antes") != F.col("depois"), CHANGED)
+    )
+    return (
+        before.select(*keys, content.alias("antes"))
+        .join(after.select(*keys, content.alias("depois")), list(keys), "full")
+        .withColumn("mudanca", kind)
     )
-    return pairs.selectExpr(
-        "*",
-        f"CASE WHEN antes IS NULL THEN '{ADDED}' WHEN depois IS NULL THEN '{REMOVED}' "
-        f"WHEN antes != depois THEN '{CHANGED}' END AS mudanca",
+
+
+def agreement(name: str, expected: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for a named table: how many rows are equal, missing, extra or different."""
+    return align(expected, found, keys).agg(
+        F.lit(name).alias("tabela"),
+        F.count_if(F.isnull("mudanca")).alias("iguais"),
+        F.count_if(F.col("mudanca") == REMOVED).alias("ausentes"),
+        F.count_if(F.col("mudanca") == ADDED).alias("extras"),
+        F.count_if(F.col("mudanca") == CHANGED).alias("diferentes"),
     )
 
 
@@ -41,18 +56,16 @@ def reconcile(
         only_left: "depois IS NULL",
         only_right: "antes IS NULL",
         "igual": "mudanca IS NULL",
-    } | {
-        column: f"mudanca = '{CHANGED}' AND NOT antes.{column} <=> depois.{column}"
-        for column in left.columns
-        if column != key
     }
+    for column in left.drop(key).columns:
+        findings[column] = f"mudanca = '{CHANGED}' AND NOT antes.{column} <=> depois.{column}"
     tallies = ", ".join(
         f"struct('{name}' AS achado, count_if({test}) AS chaves, "
         f"min(if({test}, {key}, NULL)) AS primeira_chave)"
         for name, test in findings.items()
     )
     totals = align(left, right, [key]).selectExpr(f"array({tallies}) AS findings")
-    return totals.selectExpr("inline(findings)")
+    return totals.select(F.inline("findings"))
 
 
 def fingerprint(rows: DataFrame, text: Column, *groups: Column) -> DataFrame:
@@ -63,4 +76,4 @@ def fingerprint(rows: DataFrame, text: Column, *groups: Column) -> DataFrame:
     """
     number = F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("bigint")
     total = F.sum(number.cast("decimal(28, 0)")).cast("string")
-    return rows.groupBy(*groups).agg(F.expr("count(1) AS linhas"), total.alias("impressao"))
+    return rows.groupBy(*groups).agg(F.count("*").alias("linhas"), total.alias("impressao"))

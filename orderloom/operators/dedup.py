@@ -1,19 +1,23 @@
-"""Choosing one row per key. These are aggregates, so a hot key shrinks before the shuffle."""
+"""Copies and versions of a key. All of it aggregates, so a hot key shrinks before the shuffle."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import measure
+
 
 def latest_per_key(rows: DataFrame, key: str, order: str, **extra: Column) -> DataFrame:
     """The row with the greatest ``order`` of each key, plus ``extra`` aggregates of the key."""
-    return _pick("max_by", rows, key, order, extra)
+    return _pick(F.max_by, rows, key, order, extra)
 
 
 def earliest_per_key(rows: DataFrame, key: str, order: str, **extra: Column) -> DataFrame:
     """The row with the lowest ``order`` of each key, plus ``extra`` aggregates of the key."""
-    return _pick("min_by", rows, key, order, extra)
+    return _pick(F.min_by, rows, key, order, extra)
 
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
@@ -35,10 +39,29 @@ def sole_version_per_key(rows: DataFrame, key: str) -> DataFrame:
     return extremes.where("low = high").select(key, "low.*")
 
 
+def distinct_versions(
+    rows: DataFrame, columns: Sequence[str], key: str, extra: Column
+) -> DataFrame:
+    """The rows that differ in ``columns``, each with an ``extra`` aggregate of its exact copies.
+
+    ``versoes`` counts the distinct rows of the same key, null being a key like any other. An
+    ordinary key is shuffled to one task, which does both steps. The rows of a hot key are spread
+    by content instead, and get their count from a list with one entry per hot key.
+    """
+    shape = measure(rows, [key])
+    ordinary = rows.where(~shape.is_hot()).repartition(key).groupBy(*columns).agg(extra)
+    counted = ordinary.withColumn("versoes", F.count("*").over(Window.partitionBy(key)))
+    if not shape.hot:
+        return counted
+    hot = rows.where(shape.is_hot()).groupBy(*columns).agg(extra)
+    counts = hot.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("versoes"))
+    same_key = F.col(key).eqNullSafe(F.col("_key"))
+    return counted.unionByName(hot.join(F.broadcast(counts), same_key).drop("_key"))
+
+
 def _pick(
-    aggregate: str, rows: DataFrame, key: str, order: str, extra: dict[str, Column]
+    pick: Callable[..., Column], rows: DataFrame, key: str, order: str, extra: dict[str, Column]
 ) -> DataFrame:
-    # One aggregate per column lets Spark prune the columns that nothing downstream reads.
-    # They all pick the same row, because ``order`` is unique within a key.
-    picked = [F.expr(f"{aggregate}({c}, {order}) AS {c}") for c in rows.columns if c != key]
-    return rows.groupBy(key).agg(*picked, *[value.alias(name) for name, value in extra.items()])
+    row = pick(F.struct(*rows.drop(key).columns), order).alias("_row")
+    picked = rows.groupBy(key).agg(row, *[value.alias(name) for name, value in extra.items()])
+    return picked.select(key, "_row.*", *extra)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -43,6 +44,33 @@ class _Place(NamedTuple):
             return self.cell.low
         return self.cell.high if self.rank == self.cell.rows else None
 
+    def among(self, finer: Iterable[Cell]) -> _Place:
+        """The same place, in terms of those finer cells that divide its own."""
+        return _locate((c for c in finer if self.cell.low <= c.low <= self.cell.high), self.rank)
+
+
+class _Integers(NamedTuple):
+    """The values of an integer column in the rows that count."""
+
+    rows: DataFrame
+    column: str
+    counted: Column
+
+    def divide(self, ranges: Sequence[Cell]) -> list[Cell]:
+        """Divide the ranges in one pass, which the scan can limit to them."""
+        widest = max(high - low for low, high, _ in ranges)
+        cell = F.shiftright("valor", max(widest.bit_length() - _CELL_BITS, 0))
+        inside = " OR ".join(f"{self.column} BETWEEN {low}L AND {high}L" for low, high, _ in ranges)
+        values = self.rows.where(inside).where(self.counted).selectExpr(f"{self.column} AS valor")
+        return _cells_by(values, F.lit(self.column), cell)[self.column]
+
+    def pin_down(self, places: list[_Place]) -> list[int]:
+        """Narrow the places until each gives its value away."""
+        while unknown := [place.cell for place in places if place.value is None]:
+            finer = self.divide(unknown)
+            places = [place.among(finer) if place.value is None else place for place in places]
+        return [place.value for place in places]
+
 
 def extent(rows: DataFrame, column: str) -> Cell:
     """The one cell that holds a whole column; its ends are None if there are no values."""
@@ -55,21 +83,28 @@ def nth_smallest(rows: DataFrame, column: str, rank: int, within: Cell) -> int |
     The first pass looks only as far as the range's density suggests, and every range is pushed
     down to the scan, so a low rank in a long table reads little of it.
     """
-    low = within.low
+    integers, low = _Integers(rows, column, F.lit(True)), within.low
     reach = 2 * rank * (within.high - low + 1) // within.rows
     while low <= within.high:
         end = min(within.high, low + reach)
-        cells = _integer_cells(rows, column, low, end)
+        cells = integers.divide([Cell(low, end, within.rows)])
         if rank <= _count(cells):
-            return _pin_down(rows, column, _locate(cells, rank))
+            return integers.pin_down([_locate(cells, rank)])[0]
         low, reach, rank = end + 1, 16 * reach + 1, rank - _count(cells)
     return None
 
 
-def lower_median(rows: DataFrame, column: str, within: Cell) -> int | None:
-    """The integer that ends the first half of the rows, an odd row included; None without rows."""
-    cells = _integer_cells(rows, column, within.low, within.high) if within.rows else []
-    return _pin_down(rows, column, _locate(cells, (_count(cells) + 1) // 2)) if cells else None
+def integers_at_shares(
+    rows: DataFrame, column: str, shares: Sequence[Fraction], counted: Column
+) -> list[int]:
+    """The integers that end the given shares of the ``counted`` rows; empty without such rows.
+
+    ``counted`` may be costly: after the first pass it is evaluated only near the wanted values.
+    """
+    integers, whole = _Integers(rows, column, counted), extent(rows, column)
+    cells = integers.divide([whole]) if whole.rows else []
+    ranks = [math.ceil(share * _count(cells)) for share in shares] if cells else []
+    return integers.pin_down([_locate(cells, rank) for rank in ranks])
 
 
 def exact_quantiles(
@@ -92,7 +127,7 @@ def exact_quantiles(
     while unknown := {at: place for at, place in places.items() if place.value is None}:
         finer = _divide(values, {(column, place.cell) for (column, _), place in unknown.items()})
         for (column, index), place in unknown.items():
-            places[column, index] = _locate(finer[column, place.cell], place.rank)
+            places[column, index] = place.among(finer[column, place.cell])
 
     def interpolate(column: str, position: float) -> float:
         below = places[column, math.floor(position)].value
@@ -121,18 +156,6 @@ def _locate(cells: Iterable[Cell], rank: int) -> _Place:
     raise RuntimeError("the input changed between two passes over it")
 
 
-def _pin_down(rows: DataFrame, column: str, place: _Place) -> int:
-    while place.value is None:
-        place = _locate(_integer_cells(rows, column, place.cell.low, place.cell.high), place.rank)
-    return place.value
-
-
-def _integer_cells(rows: DataFrame, column: str, low: int, high: int) -> list[Cell]:
-    shift = max((high - low).bit_length() - _CELL_BITS, 0)
-    inside = rows.where(F.col(column).between(low, high)).selectExpr(f"{column} AS valor")
-    return _cells_by(inside, F.lit(column), F.shiftright("valor", shift))[column]
-
-
 def _divide(values: DataFrame, ranges: set[tuple[str, Cell]]) -> dict[tuple[str, Cell], list[Cell]]:
     """Divide several disjoint ranges of doubles, each of a named column, in one pass."""
     numbered = dict(enumerate(ranges))

@@ -46,7 +46,8 @@ def new_sales(accepted: DataFrame, stored: DataFrame) -> DataFrame:
 def delivery_report(lines: DataFrame, stored: DataFrame, products: DataFrame) -> DataFrame:
     """What a load would do with each file: refuse it, or insert and ignore how many lines."""
     files = materialize(file_verdicts(lines, products), "file-verdicts")
-    accepted = accepted_lines(lines, files.where("NOT aceito"))
+    keys = lines.select("linha", "arquivo", "venda_id")
+    accepted = accepted_lines(keys, files.where("NOT aceito"))
     known = lookup_join(
         accepted, stored.select("venda_id"), ["venda_id"], "left_semi", ["linha"], lines
     )

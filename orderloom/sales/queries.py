@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import AMOUNTS, COST, PROFIT, REVENUE, in_currency_units
+from orderloom.operators.compare import AGREEMENT
 from orderloom.period import Period
 from orderloom.plans.sales import SalesFlow
 from orderloom.runtime import empty_when_refused
@@ -48,6 +49,16 @@ def analyze_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.analysis_indicators(report.analyze())
 
 
+@empty_when_refused(AGREEMENT)
+def reconcile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export and analyse the quarter, then check the written files against the tables."""
+    sales, products = SALES.read(spark, data_dir), PRODUCTS.read(spark, data_dir)
+    report = reporting.SalesReport(scratch_folder(spark, "reconciled-report"))
+    report.extract(sales, products, QUARTER)
+    report.analyze()
+    return report.reconcile(sales, products)
+
+
 @empty_when_refused(_LEVELS)
 def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the deliveries, then report the quarter in total, by category and by month."""

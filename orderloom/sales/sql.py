@@ -1,5 +1,7 @@
 """The sales results stated as plain DuckDB SQL, which the tests compare the jobs with."""
 
+from orderloom.functions.sql import agreeing
+
 _BAD_AMOUNTS = """
     quantidade <= 0 OR preco_centavos < 0 OR custo_centavos < 0 OR desconto_centavos < 0
     OR desconto_centavos > quantidade::hugeint * preco_centavos
@@ -103,6 +105,15 @@ MONTH_SUMMARY = f"""
     )
 """
 
+AGREEING_REPORT = f"""
+    FROM (
+        {agreeing("vendas_extraidas", PERIOD_EXTRACT)}
+        UNION ALL {agreeing("resumo_categoria", CATEGORY_SUMMARY)}
+        UNION ALL {agreeing("resumo_mensal", MONTH_SUMMARY)}
+    )
+    WHERE NOT EXISTS (SELECT 1 FROM vendas {_OF_QUARTER} AND ({_BAD_AMOUNTS}))
+"""
+
 PERIOD_FIGURES = f"""
     WITH periods(inicio, fim) AS (
         VALUES (DATE '2026-01-01', DATE '2026-03-31'), (DATE '2026-01-01', DATE '2026-01-31'),

@@ -6,15 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-# Results do not depend on these settings; speed and memory use do.
+# Results do not depend on these settings; speed does.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # A flow repeats the same plans run after run, and has more of them than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Without per-session class loaders, streams and batch jobs share that compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site costs several JVM calls for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

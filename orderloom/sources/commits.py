@@ -61,14 +61,15 @@ class Snapshot:
         """The current rows of a table."""
         return _current_rows(self.root, table, self.parts.get(table.name, []))
 
-    def read_matching(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``rows``; all others are dropped before merging."""
+    def read_matching(self, table: StoredTable, rows: DataFrame, *columns: str) -> DataFrame:
+        """Key and ``columns`` of the current rows whose key occurs in ``rows``.
+
+        All other rows and columns are dropped before the parts are merged.
+        """
         parts = self.parts.get(table.name, [])
-        keys = rows.select(table.key).distinct()
-        if len(parts) < 2:
-            return _scan(self.root, table, parts).join(keys, table.key, "left_semi")
-        matching = _numbered_scan(self.root, table, parts).join(keys, table.key, "left_semi")
-        return latest_per_key(matching, table.key, "_part").drop("_part")
+        stored = _numbered_scan(self.root, table, parts).select(table.key, *columns, "_part")
+        matching = stored.join(rows.select(table.key).distinct(), table.key, "left_semi")
+        return _last_of_parts(matching, table, parts)
 
 
 class Transaction:
@@ -175,10 +176,15 @@ def _scan(root: Location, table: StoredTable, parts: list[Part]) -> DataFrame:
 
 
 def _numbered_scan(root: Location, table: StoredTable, parts: list[Part]) -> DataFrame:
-    scans = [_scan(root, table, [part]) for part in parts]
+    scans = [_scan(root, table, [part]) for part in parts] or [_scan(root, table, [])]
     return union_all(rows.withColumn("_part", F.lit(n)) for n, rows in enumerate(scans))
 
 
+def _last_of_parts(numbered: DataFrame, table: StoredTable, parts: list[Part]) -> DataFrame:
+    merged = latest_per_key(numbered, table.key, "_part") if len(parts) > 1 else numbered
+    return merged.drop("_part")
+
+
 def _current_rows(root: Location, table: StoredTable, parts: list[Part]) -> DataFrame:
     if table.key is None or len(parts) < 2:
         return _scan(root, table, parts)
@@ -186,5 +192,4 @@ def _current_rows(root: Location, table: StoredTable, parts: list[Part]) -> Data
     # takes no shuffle while they are few.
     oldest, later = _scan(root, table, parts[:1]), _numbered_scan(root, table, parts[1:])
     unchanged = oldest.join(later.select(table.key), table.key, "left_anti")
-    changed = later if len(parts) == 2 else latest_per_key(later, table.key, "_part")
-    return unchanged.unionByName(changed.drop("_part")).select(table.columns)
+    return unchanged.unionByName(_last_of_parts(later, table, parts[1:])).select(table.columns)

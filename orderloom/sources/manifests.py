@@ -88,12 +88,12 @@ def file_report(folders: Mapping[str, tuple[Location, Manifest]]) -> DataFrame:
         for name, digest in manifest[DIGESTS].items()
     ]
     schema = "pasta string, arquivo string, sha256_manifesto string"
-    files = literal_rows(found.sparkSession, schema, entries).join(found, ["pasta", "arquivo"], "full")
+    listed = literal_rows(found.sparkSession, schema, entries)
     verdict = """
         CASE WHEN sha256_atual IS NULL THEN 'ausente' WHEN sha256_manifesto IS NULL THEN 'extra'
              WHEN sha256_atual != sha256_manifesto THEN 'alterado' ELSE 'OK' END
     """
-    return files.withColumn("situacao", F.expr(verdict))
+    return listed.join(found, ["pasta", "arquivo"], "full").withColumn("situacao", F.expr(verdict))
 
 
 def _scan_digests(folders: Mapping[str, Location]) -> DataFrame:

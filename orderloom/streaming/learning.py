@@ -76,11 +76,11 @@ class ScoringStream(Stream):
 
 def _new_verdicts(portion: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Screen the portion together with the known rows of its ids, and keep what has changed."""
-    ids = portion.select(cleaning.id_key()).distinct()
-    keyed = verdicts.select("*", cleaning.id_key())
-    known = lookup_join(keyed, ids, ["_id"], "left_semi", RAW_ORDERS.columns)
+    # Wrapped in a struct, a null id equals other null ids.
+    key = F.struct("pedido_id").alias("_id")
+    ids = portion.select(key).distinct()
+    known = lookup_join(verdicts.select("*", key), ids, ["_id"], "left_semi", RAW_ORDERS.columns)
     rows = union_all([portion, known.select(QUARANTINE.columns)])
     # A later verdict only ever adds a reason, so the longest one is the last.
     last_verdict = F.max_by("motivo", F.length("motivo")).alias("motivo_anterior")
-    distinct = rows.groupBy(RAW_ORDERS.columns).agg(last_verdict)
-    return cleaning.screen(distinct, rows).where("NOT motivo <=> motivo_anterior")
+    return cleaning.screen_with(rows, last_verdict).where("NOT motivo <=> motivo_anterior")
