@@ -11,8 +11,8 @@ from orderloom.changelog import facts
 from orderloom.changelog.rules import valid_events, with_broken_rules
 from orderloom.functions.money import AMOUNT_TYPES, AMOUNTS, sums
 from orderloom.operators.compare import agreement
-from orderloom.operators.dedup import newer_than_stored
-from orderloom.runtime import concurrently, use_all_cores
+from orderloom.operators.dedup import absent_from, newer_than_stored
+from orderloom.runtime import concurrently
 from orderloom.sources.commits import Snapshot, StoredTable, Transaction
 from orderloom.sources.parquet import Written, write_table
 from orderloom.sources.tables import EVENTS, Table
@@ -85,8 +85,7 @@ def keep_extracted(transaction: Transaction, events: DataFrame) -> Written:
     """
     folder = transaction.new_folder(EXTRACTED_EVENTS)
     transaction.entry[EXTRACTED_EVENTS] = folder.name
-    judged = with_broken_rules(use_all_cores(events, "event_seq"))
-    return write_table(judged, folder, F.expr("count_if(regras = '') AS valid"))
+    return write_table(with_broken_rules(events), folder, F.expr("count_if(regras = '') AS valid"))
 
 
 def apply_events(transaction: Transaction, extracted: Written) -> int:
@@ -101,7 +100,7 @@ def apply_events(transaction: Transaction, extracted: Written) -> int:
         if valid < extracted.count:
             invalid = extracted.rows.where("regras != ''").distinct()
             known = transaction.base.read(REJECTED_EVENTS)
-            transaction.append(REJECTED_EVENTS, invalid.join(known, "event_seq", "left_anti"))
+            transaction.append(REJECTED_EVENTS, absent_from(invalid, known, "event_seq"))
 
     changed, _ = concurrently(extracted.folder.spark, load_valid, set_invalid_aside)
     return changed

@@ -15,7 +15,7 @@ from orderloom.changelog.extraction import Batch, next_batch
 from orderloom.changelog.history import FAILED, SUCCEEDED, Run, RunHistory
 from orderloom.errors import CommitConflict, IntegrityError, InvalidArgument, Refused
 from orderloom.operators.rules import require_valid
-from orderloom.runtime import literal_rows
+from orderloom.runtime import literal_rows, use_all_cores
 from orderloom.sources.commits import Store, Transaction
 from orderloom.sources.files import Location
 
@@ -128,7 +128,9 @@ class Loader:
         run.checkpoint_antes = Picture(transaction.base).checkpoint
         batch = _claim_batch(transaction, log, options)
         run.topo = batch.top
-        extracted = keep_extracted(transaction, batch.events)
+        is_range = run.checkpoint_antes > 0 or batch.last < batch.top
+        events = use_all_cores(batch.events, "event_seq", is_range=is_range)
+        extracted = keep_extracted(transaction, events)
         if options.strict and extracted.count:
             require_valid(extracted.rows, F.col("regras"), "event_seq", "change log")
         run.eventos_lidos = extracted.metrics["valid"]

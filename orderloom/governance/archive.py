@@ -32,12 +32,11 @@ from orderloom.operators.ordered import last_before, with_preceding_in_slices
 from orderloom.runtime import union_all, use_all_cores, with_columns_once
 from orderloom.sources.csv import with_csv_records
 from orderloom.sources.files import Location
-from orderloom.sources.manifests import DIGESTS, MANIFEST
+from orderloom.sources.manifests import DIGESTS, INTACT, MANIFEST
 from orderloom.sources.parquet import write_table
 from orderloom.sources.tables import Table
 
 VERSION = ["pasta_id", "versao"]
-INTACT = "OK"
 
 # The files that the manifest of an archived version must name.
 DATA_FILE = "dados.csv"

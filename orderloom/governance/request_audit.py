@@ -1,4 +1,9 @@
-"""Recording a log of requests in signed audit chains, one chain per workspace."""
+"""Recording a log of requests in signed audit chains, one chain per workspace.
+
+A signature is an input of the next one, so one chain cannot be signed in parallel by any means.
+Everything else is: different chains, the payloads, and the verification. A very long chain is
+signed in bounded stretches, each committed before the next one starts.
+"""
 
 from __future__ import annotations
 
@@ -15,9 +20,12 @@ from orderloom.functions.dates import utc_text
 from orderloom.functions.documents import row_json
 from orderloom.governance import access
 from orderloom.governance.audit import FIRST_LINK, chain_heads
+from orderloom.operators.dedup import absent_from, latest_per_key
 from orderloom.operators.skew import lookup_join
-from orderloom.sources.commits import Store, StoredTable, Transaction
-from orderloom.sources.files import Location
+from orderloom.runtime import literal_rows
+from orderloom.sources.commits import Snapshot, Store, StoredTable
+from orderloom.sources.files import Location, scratch_folder
+from orderloom.sources.parquet import materialize, write_table
 
 CHAINS = StoredTable(
     "cadeias",
@@ -30,20 +38,16 @@ CHAINS = StoredTable(
         "assinatura": "string",
     },
 )
-
-# Where each chain ended when it was last verified.
-VERIFIED_HEADS = StoredTable(
-    "pontas_verificadas",
-    {"pasta_id": "bigint", "seq": "bigint", "assinatura": "string", "intacta": "boolean"},
-)
+_HEADS = CHAINS.without("solicitacao_id", "payload", "anterior")
 
 
 class RequestAudit:
-    """An append-only table of chains, stored under ``root``."""
+    """An append-only table of chains. No task signs more than ``stretch`` records of one chain."""
 
-    def __init__(self, root: Location, key: SecretKey) -> None:
+    def __init__(self, root: Location, key: SecretKey, stretch: int = 2_000_000) -> None:
         self._store = Store(root)
         self._key = key
+        self._stretch = stretch
 
     def append(self, requests: DataFrame) -> int:
         """Add a record for each request not recorded yet, denied ones too, and count them.
@@ -51,27 +55,49 @@ class RequestAudit:
         Each chain goes on from its last record, so appending in consecutive portions gives the
         same records as in one go. Nothing is added if a stored chain fails verification.
         """
-        with self._store.transaction() as transaction:
-            stored = transaction.base.read(CHAINS)
-            if transaction.base.number:
-                self._verify(transaction, stored)
-            heads = transaction.preview().read(VERIFIED_HEADS)
-            decided = access.decide(requests.drop("versao"))
-            unrecorded = decided.join(stored, "solicitacao_id", "left_anti")
-            placed = lookup_join(
-                unrecorded, heads, ["pasta_id"], "left", ["solicitacao_id"], shaped_like=requests
-            )
-            return transaction.append(CHAINS, _sign(_with_payload_halves(placed), self._key)).count
+        base, added, latest = self._store.snapshot(), 0, None
+        recorded, heads = base.read(CHAINS), self._verified_heads(base)
+        for portion in _in_stretches(requests, self._stretch):
+            if latest is not None:
+                ends = heads.unionByName(latest.rows.select(_HEADS.columns))
+                heads = materialize(latest_per_key(ends, "pasta_id", "seq"), "chain-heads")
+            news = absent_from(access.decide(portion.drop("versao")), recorded, "solicitacao_id")
+            placed = lookup_join(news, heads, ["pasta_id"], "left", ["solicitacao_id"], portion)
+            with self._store.transaction(base) as transaction:
+                latest = transaction.append(CHAINS, _sign(_with_payload_halves(placed), self._key))
+            base, added = transaction.preview(), added + latest.count
+        return added
 
     def records(self) -> DataFrame:
         """All records of all chains."""
         return self._store.snapshot().read(CHAINS)
 
-    def _verify(self, transaction: Transaction, stored: DataFrame) -> None:
-        heads = chain_heads(stored, self._key, ["pasta_id"])
-        broken = F.expr("count_if(NOT intacta) AS broken")
-        if count := transaction.replace(VERIFIED_HEADS, heads, broken).metrics["broken"]:
-            raise IntegrityError(f"{count} audit chains fail verification", cadeias=count)
+    def _verified_heads(self, base: Snapshot) -> DataFrame:
+        spark = base.root.spark
+        if not base.number:
+            return literal_rows(spark, _HEADS.ddl)
+        heads = write_table(
+            chain_heads(base.read(CHAINS), self._key, ["pasta_id"]),
+            scratch_folder(spark, "chain-heads"),
+            F.expr("count_if(NOT intacta) AS broken"),
+        )
+        if broken := heads.metrics["broken"]:
+            raise IntegrityError(f"{broken} audit chains fail verification", cadeias=broken)
+        return heads.rows.select(_HEADS.columns)
+
+
+def _in_stretches(requests: DataFrame, stretch: int) -> Iterator[DataFrame]:
+    """Halve the range of ids until no workspace has more than ``stretch`` requests in a part."""
+    number = "solicitacao_id"
+    size = F.struct(F.count_distinct(number), F.min(number), F.max(number)).alias("size")
+    (largest,) = requests.groupBy("pasta_id").agg(size).agg(F.max("size")).first()
+    count, low, high = largest or (0, 0, 0)
+    if count <= stretch:
+        yield requests
+    else:
+        is_older = F.col(number) <= (low + high) // 2
+        yield from _in_stretches(requests.where(is_older), stretch)
+        yield from _in_stretches(requests.where(~is_older), stretch)
 
 
 def _with_payload_halves(decided: DataFrame) -> DataFrame:
@@ -89,8 +115,7 @@ def _with_payload_halves(decided: DataFrame) -> DataFrame:
 def _sign(unsigned: DataFrame, key: SecretKey) -> DataFrame:
     """Number, link and sign requests, each of which carries the head of its chain, if any.
 
-    A signature is an input of the next one, so a chain cannot be signed in parallel by any means.
-    Different chains are, and a task streams through its sorted rows holding one signature.
+    A task streams through its sorted rows and remembers only the last signature.
     """
     secret, columns = key.material, CHAINS.columns
 
@@ -98,15 +123,16 @@ def _sign(unsigned: DataFrame, key: SecretKey) -> DataFrame:
         chain = None
         for batch in batches:
             records = []
-            for workspace, request, opening, closing, *head in zip(*batch.to_pydict().values()):
+            for row in zip(*batch.to_pydict().values()):
+                workspace, request, opening, closing, head_seq, head_signature = row
                 if workspace != chain:
-                    chain, seq, link = workspace, head[0] or 0, head[1] or FIRST_LINK
+                    chain, seq, link = workspace, head_seq or 0, head_signature or FIRST_LINK
                 seq += 1
                 payload = f"{opening}{seq}{closing}"
                 signature = hmac.digest(secret, (link + payload).encode(), "sha256").hex()
                 records.append((workspace, seq, request, payload, link, signature))
                 link = signature
-            yield pa.record_batch(list(map(pa.array, zip(*records))), names=columns)
+            yield pa.record_batch([pa.array(values) for values in zip(*records)], names=columns)
 
     return (
         unsigned.select("pasta_id", "solicitacao_id", "opening", "closing", "seq", "assinatura")

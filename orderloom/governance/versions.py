@@ -69,7 +69,8 @@ class Dataset:
 class Selection:
     """Which orders to publish. Without a period, all dates are.
 
-    One invalid order of any status refuses the publication, unless ``skip_invalid`` is set.
+    One invalid order of any status refuses the publication, unless ``skip_invalid`` is set. A
+    repeated id always does.
     """
 
     period: Period | None = None
@@ -80,11 +81,9 @@ class Selection:
         ORDERS.require_columns(orders.columns)
         if self.period:
             orders = orders.where(F.col("data_venda").between(*self.period.as_text().values()))
-        broken = broken_order_rules()
-        if self.skip_invalid:
-            orders, broken = valid_orders(orders), F.lit("")
-        require_valid(orders, broken, "pedido_id", "publication")
-        return orders
+        blocking = F.lit("") if self.skip_invalid else broken_order_rules()
+        require_valid(orders, blocking, "pedido_id", "publication")
+        return valid_orders(orders) if self.skip_invalid else orders
 
     def as_facts(self) -> dict[str, Any]:
         """The selection as the manifest records it."""

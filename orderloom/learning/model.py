@@ -114,10 +114,8 @@ class DelayModel:
         scored = matrix.withColumns(models).unpivot(
             ["particao", LABEL], list(models), "modelo", PROBABILITY
         )
-        groups = ["particao", "modelo"]
         return (
-            metrics.threshold_metrics(scored, groups, PROBABILITY, LABEL)
-            .join(metrics.roc_auc(scored, groups, PROBABILITY, LABEL), groups)
+            metrics.all_metrics(scored, ["particao", "modelo"], PROBABILITY, LABEL)
             .selectExpr("*", "positivos + negativos AS linhas", "positivos AS atrasados_reais")
             .select(METRICS.columns)
         )

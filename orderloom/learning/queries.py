@@ -23,6 +23,7 @@ from orderloom.runtime import empty_when_refused
 from orderloom.sources.csv import read_csv
 from orderloom.sources.files import Location, scratch_folder
 from orderloom.sources.parquet import materialize, read_table, write_table
+from orderloom.sources.stages import FILE_REPORT
 from orderloom.sources.tables import NEW_ORDERS, RAW_ORDERS
 
 EXAMPLE_ORDERS = 5
@@ -201,9 +202,7 @@ def score_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(flow.run_through(stages.SCORING).folder, SCORED_ORDERS)
 
 
-@empty_when_refused(
-    "etapa string, arquivo string, sha256_manifesto string, sha256_atual string, situacao string"
-)
+@empty_when_refused(FILE_REPORT.ddl)
 def stage_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recheck the digest of every file, from the evaluation back to the raw snapshot."""
     flow = _flow(spark, data_dir)

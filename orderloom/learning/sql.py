@@ -278,7 +278,8 @@ FEATURE_ROC_AUC = f"""
         count(*) FILTER (label = 0) AS negativos,
         (sum(midrank) FILTER (label = 1) - positivos * (positivos + 1) / 2)
             / nullif(positivos * negativos, 0) AS roc_auc
-    FROM ranked GROUP BY 1
+    FROM (SELECT unnest({_NUMERIC_FEATURES}) AS atributo) LEFT JOIN ranked USING (atributo)
+    GROUP BY 1
 """
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import measure
+from orderloom.runtime import fits_broadcast
 
 
 def latest_per_key(rows: DataFrame, key: str, order: str, **extra: Column) -> DataFrame:
@@ -20,6 +21,18 @@ def earliest_per_key(rows: DataFrame, key: str, order: str, **extra: Column) ->
     return _pick(F.min_by, rows, key, order, extra)
 
 
+def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows, one per key, whose key is not stored yet.
+
+    Spark can broadcast only the stored side of such a join. So if just the new keys are few enough,
+    they first pick their matches out of the stored table, which is then scanned but not shuffled.
+    """
+    wanted, known = rows.select(key), stored.select(key)
+    if not fits_broadcast(known) and fits_broadcast(wanted):
+        known = known.join(F.broadcast(wanted), key, "left_semi")
+    return rows.join(known, key, "left_anti")
+
+
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:
     """The incoming rows that win an upsert: their key is new or their ``order`` strictly greater.
 

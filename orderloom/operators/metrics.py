@@ -49,12 +49,21 @@ def threshold_metrics(
         F.expr(f"count_if({label} = {truth} AND _predicted = {predicted}) AS {name}")
         for name, (truth, predicted) in CONFUSION.items()
     ]
-    return (
-        scored.withColumn("_predicted", predicted_class(probability))
-        .groupBy(*groups)
-        .agg(*counts)
-        .selectExpr("*", *[f"coalesce({ratio}, 0D) AS {name}" for name, ratio in RATIOS.items()])
-    )
+    predictions = scored.withColumn("_predicted", predicted_class(probability))
+    return _with_ratios(predictions.groupBy(*groups).agg(*counts))
+
+
+def all_metrics(
+    scored: DataFrame, groups: Sequence[str], probability: str, label: str
+) -> DataFrame:
+    """The columns of ``threshold_metrics`` and of ``roc_auc``, from one aggregation."""
+    steps = _sliced_steps(scored, groups, probability, label)
+    predicted = predicted_class(probability)
+    cells = {
+        name: F.when(predicted == guess, F.col("positivos" if truth else "negativos"))
+        for name, (truth, guess) in CONFUSION.items()
+    }
+    return _with_ratios(_area_over_slices(steps.withColumns(cells), groups, probability))
 
 
 def roc_auc(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
@@ -63,10 +72,7 @@ def roc_auc(scored: DataFrame, groups: Sequence[str], score: str, label: str) ->
     No pairs are formed. Rows are counted per distinct score, scores are merged into slices, and
     slices into their group. Null scores are ignored; one class alone gives null.
     """
-    known = scored.where(F.col(score).isNotNull())
-    steps = _tied_steps(known, [*groups, score], label)
-    sliced = with_slice(steps, score, measure(known, order=score))
-    return _as_area(_merge_steps(_merge_steps(sliced, [*groups, SLICE], score), groups, SLICE))
+    return _area_over_slices(_sliced_steps(scored, groups, score, label), groups, score)
 
 
 def roc_auc_by_column(rows: DataFrame, scores: Sequence[str], label: str) -> DataFrame:
@@ -95,6 +101,22 @@ def approximate_roc_auc_by_column(rows: DataFrame, scores: Sequence[str], label:
     return _for_every_score(_as_area(merged), scores)
 
 
+def _with_ratios(confusion: DataFrame) -> DataFrame:
+    ratios = [f"coalesce({ratio}, 0D) AS {name}" for name, ratio in RATIOS.items()]
+    return confusion.selectExpr("*", *ratios)
+
+
+def _sliced_steps(scored: DataFrame, groups: Sequence[str], score: str, label: str) -> DataFrame:
+    known = scored.where(F.col(score).isNotNull())
+    steps = _tied_steps(known, [*groups, score], label)
+    return with_slice(steps, score, measure(known, order=score))
+
+
+def _area_over_slices(steps: DataFrame, groups: Sequence[str], score: str) -> DataFrame:
+    slices = _merge_steps(steps, [*groups, SLICE], score)
+    return _as_area(_merge_steps(slices, groups, SLICE))
+
+
 def _tied_steps(rows: DataFrame, step: Sequence[str], label: str) -> DataFrame:
     """Class counts of rows with equal scores. A pair earns one point if tied and two if won."""
     counts = rows.groupBy(*step).agg(
@@ -110,7 +132,7 @@ def _merge_steps(steps: DataFrame, groups: Sequence[str], order: str) -> DataFra
     return (
         steps.withColumn("points", F.col("points") + _pairs(2 * beaten))
         .groupBy(*groups)
-        .agg(*sums("positivos", "negativos", "points"))
+        .agg(*sums(*steps.drop(*groups, order).columns))
     )
 
 

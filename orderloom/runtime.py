@@ -45,17 +45,17 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
-def use_all_cores(rows: DataFrame, *key: str) -> DataFrame:
+def use_all_cores(rows: DataFrame, *key: str, is_range: bool = False) -> DataFrame:
     """Spread an input that is too small to give every core a split, ahead of costly row work.
 
-    A larger input is returned as it is, so the shuffle never grows with the data.
+    ``is_range`` says that the rows are one stretch of a sorted table, and so lie in only some of
+    its splits. A table that fills every core is returned as it is, so the shuffle never grows
+    with the data.
     """
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    if estimated_bytes(rows) >= cores * smallest_split:
-        return rows
-    return rows.repartition(cores, *key)
+    cores, conf = spark.sparkContext.defaultParallelism, spark._jsparkSession.sessionState().conf()
+    split_bytes = conf.filesMaxPartitionBytes() if is_range else conf.filesOpenCostInBytes()
+    return rows.repartition(cores, *key) if estimated_bytes(rows) < cores * split_bytes else rows
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import sums
 from orderloom.operators.compare import reconcile
-from orderloom.operators.dedup import earliest_per_key
+from orderloom.operators.dedup import absent_from, earliest_per_key
 from orderloom.operators.ordered import count_before, first_before, last_before, with_preceding
 from orderloom.operators.rules import rule_names
 from orderloom.operators.skew import lookup_join
@@ -40,7 +40,7 @@ def accepted_lines(lines: DataFrame, refused_files: DataFrame) -> DataFrame:
 
 def new_sales(accepted: DataFrame, stored: DataFrame) -> DataFrame:
     """The first accepted line of each sale that is not stored yet."""
-    return earliest_per_key(accepted, "venda_id", "linha").join(stored, "venda_id", "left_anti")
+    return absent_from(earliest_per_key(accepted, "venda_id", "linha"), stored, "venda_id")
 
 
 def delivery_report(lines: DataFrame, stored: DataFrame, products: DataFrame) -> DataFrame:

@@ -9,12 +9,11 @@ from __future__ import annotations
 import hashlib
 import json
 import platform
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderloom import __version__
 from orderloom.errors import IntegrityError
@@ -23,6 +22,7 @@ from orderloom.sources.files import Location, json_bytes
 
 MANIFEST = "manifesto.json"
 DIGESTS = "arquivos_sha256"
+INTACT = "OK"
 
 Manifest = Mapping[str, Any]
 
@@ -55,14 +55,6 @@ def read_manifest(folder: Location, digest: str) -> dict[str, Any]:
     return json.loads(content)
 
 
-def require_same_files(manifest: Manifest, found: Mapping[str, str]) -> None:
-    """Refuse missing and altered files, and extra ones, which a folder scan would read too."""
-    if differences := manifest[DIGESTS].items() ^ found.items():
-        name, _ = min(differences)
-        fault = "is missing or altered" if name in manifest[DIGESTS] else "is not in the manifest"
-        raise IntegrityError(f"{name} {fault}")
-
-
 def digests_of(folder: Location) -> dict[str, str]:
     """The digest of each readable file of a folder, by relative name."""
     return file_digests({folder.name: folder})[folder.name]
@@ -71,47 +63,36 @@ def digests_of(folder: Location) -> dict[str, str]:
 def file_digests(folders: Mapping[str, Location]) -> dict[str, dict[str, str]]:
     """``digests_of`` several titled folders, from one Spark job."""
     digests: dict[str, dict[str, str]] = {title: {} for title in folders}
-    for title, name, digest in _scan_digests(folders).collect():
-        digests[title][name] = digest
+    prefixes = {title: f"{folder.qualified()}/" for title, folder in folders.items()}
+    for path, digest in _scan_digests(list(folders.values())).collect():
+        title = next(title for title, prefix in prefixes.items() if path.startswith(prefix))
+        digests[title][path.removeprefix(prefixes[title])] = digest
+    for found in digests.values():
+        found.pop(MANIFEST, None)
     return digests
 
 
-def file_report(folders: Mapping[str, tuple[Location, Manifest]]) -> DataFrame:
-    """Every listed or present file of several titled folders, with both digests and a verdict.
-
-    ``situacao`` is ``OK``, ``ausente`` (missing or unreadable), ``alterado`` or ``extra``.
-    """
-    found = _scan_digests({title: folder for title, (folder, _) in folders.items()})
-    entries = [
-        {"pasta": title, "arquivo": name, "sha256_manifesto": digest}
-        for title, (_, manifest) in folders.items()
-        for name, digest in manifest[DIGESTS].items()
-    ]
-    schema = "pasta string, arquivo string, sha256_manifesto string"
-    listed = literal_rows(found.sparkSession, schema, entries)
-    verdict = """
-        CASE WHEN sha256_atual IS NULL THEN 'ausente' WHEN sha256_manifesto IS NULL THEN 'extra'
-             WHEN sha256_atual != sha256_manifesto THEN 'alterado' ELSE 'OK' END
-    """
-    return listed.join(found, ["pasta", "arquivo"], "full").withColumn("situacao", F.expr(verdict))
-
-
-def _scan_digests(folders: Mapping[str, Location]) -> DataFrame:
-    spark = next(iter(folders.values())).spark
-    present = {title: folder for title, folder in folders.items() if folder.exists()}
+def compare_files(manifest: Manifest, found: Mapping[str, str]) -> dict[str, str]:
+    """Call each file ``OK``, ``ausente`` (missing or unreadable), ``alterado`` or ``extra``."""
+    listed = manifest[DIGESTS]
+    verdicts = dict.fromkeys(found, "extra") | dict.fromkeys(listed, "ausente")
+    for name in listed.keys() & found.keys():
+        verdicts[name] = INTACT if listed[name] == found[name] else "alterado"
+    return dict(sorted(verdicts.items()))
+
+
+def require_same_files(manifest: Manifest, found: Mapping[str, str]) -> None:
+    """Refuse missing and altered files, and extra ones, which a folder scan would read too."""
+    for name, verdict in compare_files(manifest, found).items():
+        if verdict != INTACT:
+            raise IntegrityError(f"{name} differs from the manifest ({verdict})")
+
+
+def _scan_digests(folders: Sequence[Location]) -> DataFrame:
+    spark = folders[0].spark
+    present = [folder.path for folder in folders if folder.exists()]
     if not present:
-        return literal_rows(spark, "pasta string, arquivo string, sha256_atual string")
-    files = spark.read.format("binaryFile").load(
-        [folder.path for folder in present.values()],
-        recursiveFileLookup=True,
-        ignoreCorruptFiles=True,
-    )
-    places = []
-    for title, folder in present.items():
-        prefix = f"{folder.qualified()}/"
-        name = F.substr("path", F.lit(len(prefix) + 1))
-        place = F.struct(F.lit(title).alias("pasta"), name.alias("arquivo"))
-        places.append(F.when(F.col("path").startswith(prefix), place))
-    located = files.withColumn("place", F.coalesce(*places))
-    digests = located.select("place.*", F.sha2("content", 256).alias("sha256_atual"))
-    return digests.where(F.col("arquivo") != MANIFEST)
+        return literal_rows(spark, "path string, digest string")
+    reader = spark.read.format("binaryFile")
+    files = reader.load(present, recursiveFileLookup=True, ignoreCorruptFiles=True)
+    return files.selectExpr("path", "sha2(content, 256) AS digest")

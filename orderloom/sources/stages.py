@@ -17,6 +17,12 @@ from orderloom.errors import IntegrityError
 from orderloom.sources import manifests
 from orderloom.sources.commits import Snapshot, Store
 from orderloom.sources.files import Location
+from orderloom.sources.tables import Table
+
+FILE_REPORT = Table(
+    "arquivos.json",
+    dict.fromkeys(["etapa", "arquivo", "sha256_manifesto", "sha256_atual", "situacao"], "string"),
+)
 
 
 @dataclass(frozen=True)
@@ -65,10 +71,17 @@ class StageChain:
             return None
 
     def file_report(self, name: str) -> DataFrame:
-        """One row for each file of a stage and of all before it, with both its digests."""
+        """Recheck every file of a stage and of all before it, and write and return the findings."""
         stages = self._follow(self._store.snapshot(), name)
-        listings = {title: (stage.folder, stage.facts) for title, stage in stages.items()}
-        return manifests.file_report(listings).withColumnRenamed("pasta", "etapa")
+        found = manifests.file_digests({title: stage.folder for title, stage in stages.items()})
+        findings = [
+            (title, file, stage.facts[manifests.DIGESTS].get(file), found[title].get(file), verdict)
+            for title, stage in stages.items()
+            for file, verdict in manifests.compare_files(stage.facts, found[title]).items()
+        ]
+        report = (self._store.root / "verificacoes").unique_child(name) / FILE_REPORT.name
+        report.write_json([dict(zip(FILE_REPORT.columns, finding)) for finding in findings])
+        return report.scan_json(FILE_REPORT.ddl)
 
     def _follow(self, snapshot: Snapshot, name: str) -> dict[str, Stage]:
         """Read the manifests from the first stage to ``name`` and check the links between them."""

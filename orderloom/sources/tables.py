@@ -41,10 +41,10 @@ class Table:
         return rows.selectExpr([f"CAST({c} AS {kind}) AS {c}" for c, kind in self.types.items()])
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Open ``<data_dir>/<name>.parquet``, a file or a folder, and check its columns."""
+        """Open ``<data_dir>/<name>.parquet``, a file or a folder, with the declared columns."""
         rows = spark.read.parquet(f"{data_dir}/{self.name}.parquet")
         self.require_columns(rows.columns)
-        return rows
+        return rows if dict(rows.dtypes) == self.types else self.conform(rows)
 
 
 PRODUCTS = Table("produtos", {"produto_id": "bigint", "produto": "string", "categoria": "string"})

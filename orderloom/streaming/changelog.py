@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.changelog import rules
 from orderloom.changelog.destination import Picture, apply_events, keep_extracted
+from orderloom.runtime import use_all_cores
 from orderloom.sources.commits import StoredTable, Transaction
 from orderloom.streaming.portions import AggregateStream, StoredStream
 
@@ -22,7 +23,7 @@ class OrderStream(StoredStream):
         return Picture(self.store.snapshot())
 
     def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
-        apply_events(transaction, keep_extracted(transaction, portion))
+        apply_events(transaction, keep_extracted(transaction, use_all_cores(portion, "event_seq")))
 
 
 class EventAlertStream(AggregateStream):

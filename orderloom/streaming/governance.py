@@ -9,7 +9,7 @@ from orderloom.functions.dates import utc_day
 from orderloom.functions.money import sums
 from orderloom.governance import access
 from orderloom.governance.source import STORED_ORDERS, OrderSource, apply_batches
-from orderloom.operators.dedup import earliest_per_key
+from orderloom.operators.dedup import absent_from, earliest_per_key
 from orderloom.runtime import concurrently, union_all
 from orderloom.sources.batches import APPLIED_BATCHES, rows_of
 from orderloom.sources.commits import StoredTable, Transaction
@@ -47,7 +47,7 @@ class BatchStream(StoredStream):
         now, opening = self.store.snapshot(), self.store.snapshot(1)
         received, applied = now.read(RECEIVED_ROWS), now.read(APPLIED_BATCHES)
         first_rows = earliest_per_key(rows_of(received, applied), "pedido_id", "linha")
-        created = first_rows.join(opening.read(STORED_ORDERS), "pedido_id", "left_anti")
+        created = absent_from(first_rows, opening.read(STORED_ORDERS), "pedido_id")
         standing = now.read(STORED_ORDERS).groupBy("lote").count().toDF("lote", "pedidos_vigentes")
         tallies = [
             received.selectExpr("entrega", "lote", "1L AS linhas"),
@@ -83,7 +83,7 @@ class AccessStream(StoredStream):
     def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
         day = utc_day("enviada_utc").alias("dia")
         decided = access.decide(portion.select("solicitacao_id", day, "perfil", "acao"))
-        unseen = decided.join(transaction.base.read(DECISIONS), "solicitacao_id", "left_anti")
+        unseen = absent_from(decided, transaction.base.read(DECISIONS), "solicitacao_id")
         added = transaction.append(DECISIONS, unseen).rows.selectExpr(
             "dia",
             "perfil",

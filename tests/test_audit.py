@@ -110,10 +110,12 @@ class TestAppending:
 
     @pytest.mark.usefixtures("without_broadcasts")
     def test_portions_give_the_records_of_one_by_one_appends(self, spark, folder, keys, requests):
-        log, chains = frame(spark, REQUESTS, requests), RequestAudit(folder, keys.signing)
+        log = frame(spark, REQUESTS, requests)
+        chains = RequestAudit(folder, keys.signing, stretch=100)
         with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
             added = [chains.append(log.where(F.col("solicitacao_id") < n)) for n in (40, 300, 300)]
         assert added == [40, 260, 0]
+        assert len(files_in(folder / "commits")) > len(added)
         assert tuples(chains.records()) == sorted(audit_chains(requests, keys.signing.material))
 
     def test_nothing_is_appended_after_a_record_was_deleted(self, spark, folder, keys, requests):

@@ -132,6 +132,13 @@ def test_the_latest_and_earliest_row_keep_their_nulls(spark):
     assert tuples(dedup.earliest_per_key(rows, "key", "at")) == [(1, 1, "a"), (2, 3, "b")]
 
 
+def test_few_new_keys_are_looked_up_in_a_large_table_by_broadcast(spark):
+    new = table_of(spark, [(-1,), (5,)], id="bigint")
+    absent = dedup.absent_from(new, spark.range(2_000_000), "id")
+    assert "BroadcastHashJoin LeftSemi" in plan_of(absent)
+    assert tuples(absent) == [(-1,)]
+
+
 def test_only_strictly_newer_rows_win_an_upsert(spark):
     stored = table_of(spark, [(1, 5), (2, 5), (3, 5)], key="int", at="int")
     incoming = table_of(spark, [(1, 4), (2, 5), (3, 6), (4, 1)], key="int", at="int")
