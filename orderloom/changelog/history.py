@@ -50,9 +50,9 @@ class Run:
         self._started = time.monotonic()
 
     @property
-    def found_events(self) -> bool:
-        """Whether the run got through any events, valid or not."""
-        return self.eventos_lidos + self.eventos_rejeitados > 0
+    def was_idle(self) -> bool:
+        """Whether the run got through no event at all, valid or not."""
+        return self.eventos_lidos + self.eventos_rejeitados == 0
 
     def end(self, status: str, totals: dict[str, int]) -> None:
         """Note the outcome, the time, and the state in which the run leaves the destination."""

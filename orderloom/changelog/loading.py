@@ -82,18 +82,21 @@ class Loader:
         options: LoadOptions,
         repetitions: int,
         interval_seconds: float = 0,
+        until_idle: bool = False,
     ) -> list[Run]:
-        """Run on a schedule, which ends early with a refused run or one that finds nothing new.
+        """Run on a schedule, which a refused run ends, and with ``until_idle`` one without news.
 
         The log is opened anew for each run, so that it shows the events added in between.
         """
         if repetitions < 1 or interval_seconds < 0:
             raise InvalidArgument("a schedule needs at least one run, and no negative interval")
-        runs = [self.try_load(open_log(), options)]
-        while len(runs) < repetitions and runs[-1].found_events:
+        runs: list[Run] = []
+        while True:
+            run = self.try_load(open_log(), options)
+            runs.append(run)
+            if len(runs) == repetitions or run.status == FAILED or (until_idle and run.was_idle):
+                return runs
             time.sleep(interval_seconds)
-            runs.append(self.try_load(open_log(), options))
-        return runs
 
     def report(self, runs: Sequence[Run]) -> DataFrame:
         """The stored history of the given runs, numbered from 1 in ``execucao``."""

@@ -62,7 +62,7 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     log = EVENTS.read(spark, data_dir)
     loader = Loader(scratch_folder(spark, "scheduled-load"))
     options = LoadOptions(limit=max(math.ceil(log.count() / SCHEDULED_RUNS), 1), strict=True)
-    runs = loader.load_repeatedly(lambda: log, options, SCHEDULED_RUNS + 1)
+    runs = loader.load_repeatedly(lambda: log, options, SCHEDULED_RUNS + 1, until_idle=True)
     return loader.report(runs).select(
         "execucao",
         "status",

@@ -181,7 +181,7 @@ class Workspace:
         return figures.select(
             F.lit(active).alias("ativa"),
             F.lit(len(published)).alias("versoes"),
-            _source(snapshot).agg(F.count("*")).scalar().alias("pedidos_origem"),
+            snapshot.read(source.STORED_ORDERS).agg(F.count("*")).scalar().alias("pedidos_origem"),
             F.col("pedidos_concluidos").alias("linhas"),
             REVENUE,
         )
@@ -245,6 +245,8 @@ class Workspace:
 
 
 def _source(snapshot: Snapshot) -> DataFrame:
+    if source.STORED_ORDERS.name not in snapshot.parts:
+        raise InvalidArgument("the workspace stores no source, so the orders must be given")
     return snapshot.read(source.STORED_ORDERS).select(ORDERS.columns)
 
 

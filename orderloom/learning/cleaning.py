@@ -18,7 +18,6 @@ from orderloom.sources.tables import RAW_ORDERS, Table
 
 LABEL = "atrasou"
 CATEGORIES = ("canal", "regiao")
-CONFLICT = "id_conflitante"
 
 CLEAN_ORDERS = Table(
     "pedidos_limpos",
@@ -40,40 +39,45 @@ _REPORTED_IF_MISSING = ("valor_pedido", "quantidade", "distancia_km", *CATEGORIE
 def clean_orders(raw: DataFrame) -> DataFrame:
     """The valid orders, typed and with normalized categories. Outliers stay."""
     RAW_ORDERS.require_columns(raw.columns)
-    screened = _with_reasons(sole_version_per_key(raw, "pedido_id"), conflicting=F.lit(False))
-    return screened.where("motivo = ''").withColumns(_typed()).select(CLEAN_ORDERS.columns)
-
-
-def typed_orders(accepted: DataFrame) -> DataFrame:
-    """Raw rows that are known to be clean, typed and with normalized categories."""
-    return _with_parsed(accepted).withColumns(_typed()).select(CLEAN_ORDERS.columns)
+    judged = with_reasons(sole_version_per_key(raw, "pedido_id"), conflicting=F.lit(False))
+    return with_types(judged.where("motivo = ''")).select(CLEAN_ORDERS.columns)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Each distinct row that is not clean, unchanged, with all its reasons in ``motivo``."""
-    return screen(raw).where("motivo != ''").select(QUARANTINE.columns)
+    return _distinct_with_reasons(raw).where("motivo != ''").select(QUARANTINE.columns)
 
 
-def screen(raw: DataFrame) -> DataFrame:
-    """Each distinct raw row once, with its number of ``copias`` and its ``motivo``.
+def triage(raw: DataFrame) -> DataFrame:
+    """Clean and quarantined rows from one pass: typed columns, and a rejected row's text."""
+    rejected = F.when(F.col("motivo") != "", F.struct(*QUARANTINE.columns))
+    both = with_types(_distinct_with_reasons(raw).withColumn("rejeitada", rejected))
+    return both.select(*CLEAN_ORDERS.columns, "copias", "rejeitada")
 
-    That is every reason against the row, each followed by ``;``, so it is empty for a clean one.
-    """
-    RAW_ORDERS.require_columns(raw.columns)
-    return screen_with(raw, F.count("*").alias("copias"))
 
+def with_reasons(rows: DataFrame, conflicting: Column) -> DataFrame:
+    """Add ``motivo``: every reason against a raw row, each followed by ``;``; empty if it is clean.
 
-def screen_with(rows: DataFrame, per_copy: Column) -> DataFrame:
-    """Like ``screen``, for rows with further columns and any aggregate over a row's copies."""
-    distinct = distinct_versions(rows, RAW_ORDERS.columns, "pedido_id", per_copy)
-    return _with_reasons(distinct, conflicting=F.col("versoes") > 1)
+    Each parsed value is kept for ``with_types``, under its column's name with an underscore.
+    """
+    numbers = {f"_{column}": parse_number(column) for column in _NUMBERS}
+    parsed = with_columns_once(rows, {"_data_pedido": iso_date("data_pedido"), **numbers})
+    named = with_columns_once(parsed, {"_names": broken_rules(_rules(conflicting))})
+    return named.withColumn("motivo", F.expr(f"if(_names = '', '', _names || '{SEPARATOR}')"))
 
 
-def triage(raw: DataFrame) -> DataFrame:
-    """Clean and quarantined rows from one pass: typed columns, and a rejected row's text."""
-    rejected = F.when(F.col("motivo") != "", F.struct(*QUARANTINE.columns))
-    both = screen(raw).withColumns({**_typed(), "rejeitada": rejected})
-    return both.select(*CLEAN_ORDERS.columns, "copias", "rejeitada")
+def with_types(judged: DataFrame) -> DataFrame:
+    """Replace the texts of rows from ``with_reasons`` by typed values and normalized categories."""
+    return judged.withColumns(
+        {
+            "data_pedido": F.col("_data_pedido"),
+            "valor_pedido": F.col("_valor_pedido"),
+            "quantidade": parse_count("quantidade", "_quantidade"),
+            "distancia_km": F.col("_distancia_km"),
+            LABEL: F.col(f"_{LABEL}").try_cast("int"),
+            **{column: folded(column) for column in CATEGORIES},
+        }
+    )
 
 
 def quality_counts() -> list[Column]:
@@ -126,20 +130,14 @@ def category_spellings(history: DataFrame, new: DataFrame) -> DataFrame:
     return counted.select("coluna", "grafia", category, "linhas_historico", "linhas_novos")
 
 
-def _with_parsed(rows: DataFrame) -> DataFrame:
-    """Add each parsed value under its column's name with a leading underscore."""
-    numbers = {f"_{column}": parse_number(column) for column in _NUMBERS}
-    return with_columns_once(rows, {"_data_pedido": iso_date("data_pedido"), **numbers})
-
-
-def _with_reasons(rows: DataFrame, conflicting: Column) -> DataFrame:
-    named = with_columns_once(_with_parsed(rows), {"_names": broken_rules(_rules(conflicting))})
-    return named.withColumn("motivo", F.expr(f"if(_names = '', '', _names || '{SEPARATOR}')"))
+def _distinct_with_reasons(raw: DataFrame) -> DataFrame:
+    RAW_ORDERS.require_columns(raw.columns)
+    return with_reasons(distinct_versions(raw, "pedido_id"), conflicting=F.col("versoes") > 1)
 
 
 def _rules(conflicting: Column) -> Rules:
     rules: dict[str, Column | str] = {
-        CONFLICT: conflicting,
+        "id_conflitante": conflicting,
         "id_invalido": F.isnull("pedido_id") | ~matches("pedido_id", "PED[0-9]+"),
         "data_invalida": "_data_pedido IS NULL",
     }
@@ -150,16 +148,5 @@ def _rules(conflicting: Column) -> Rules:
         "quantidade_invalida": parse_count("quantidade", "_quantidade").isNull(),
         "valor_invalido": "_valor_pedido <= 0",
         "distancia_invalida": "_distancia_km < 0",
-        "alvo_invalido": f"_{LABEL} IS NULL OR _{LABEL} != 0 AND _{LABEL} != 1",
-    }
-
-
-def _typed() -> dict[str, Column]:
-    return {
-        "data_pedido": F.col("_data_pedido"),
-        "valor_pedido": F.col("_valor_pedido"),
-        "quantidade": parse_count("quantidade", "_quantidade"),
-        "distancia_km": F.col("_distancia_km"),
-        LABEL: F.col(f"_{LABEL}").try_cast("int"),
-        **{column: folded(column) for column in CATEGORIES},
+        "alvo_invalido": f"_{LABEL} IS NULL OR (_{LABEL} != 0 AND _{LABEL} != 1)",
     }

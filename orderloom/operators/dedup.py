@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,21 +52,19 @@ def sole_version_per_key(rows: DataFrame, key: str) -> DataFrame:
     return extremes.where("low = high").select(key, "low.*")
 
 
-def distinct_versions(
-    rows: DataFrame, columns: Sequence[str], key: str, extra: Column
-) -> DataFrame:
-    """The rows that differ in ``columns``, each with an ``extra`` aggregate of its exact copies.
+def distinct_versions(rows: DataFrame, key: str) -> DataFrame:
+    """Each distinct row once, with the number of its exact ``copias``.
 
     ``versoes`` counts the distinct rows of the same key, null being a key like any other. An
     ordinary key is shuffled to one task, which does both steps. The rows of a hot key are spread
     by content instead, and get their count from a list with one entry per hot key.
     """
-    shape = measure(rows, [key])
-    ordinary = rows.where(~shape.is_hot()).repartition(key).groupBy(*columns).agg(extra)
+    shape, copies = measure(rows, [key]), F.count("*").alias("copias")
+    ordinary = rows.where(~shape.is_hot()).repartition(key).groupBy(rows.columns).agg(copies)
     counted = ordinary.withColumn("versoes", F.count("*").over(Window.partitionBy(key)))
     if not shape.hot:
         return counted
-    hot = rows.where(shape.is_hot()).groupBy(*columns).agg(extra)
+    hot = rows.where(shape.is_hot()).groupBy(rows.columns).agg(copies)
     counts = hot.groupBy(F.col(key).alias("_key")).agg(F.count("*").alias("versoes"))
     same_key = F.col(key).eqNullSafe(F.col("_key"))
     return counted.unionByName(hot.join(F.broadcast(counts), same_key).drop("_key"))

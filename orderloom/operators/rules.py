@@ -46,7 +46,7 @@ def require_valid(rows: DataFrame, broken: Column, key: str, subject: str) -> in
     total, invalid, repeated = rows.agg(*counts).first()
     if invalid or repeated:
         raise QualityError(
-            f"{subject}: of {total} rows, {invalid} break a rule and {repeated} repeat a {key}",
+            f"{subject}: of {total} rows, {invalid} break a rule, {repeated} repeat their {key}",
             linhas=total,
             invalidas=invalid,
             repetidas=repeated,

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import iso_date
 from orderloom.sources.files import Location
 from orderloom.sources.parquet import ROWS_PER_FILE
 from orderloom.sources.tables import Table
@@ -42,14 +43,19 @@ def read_csv(source: Location, table: Table, line_end: str = "\n") -> DataFrame:
 def read_delivered_csv(source: Location, table: Table) -> DataFrame:
     """Read CSV from another system, refusing a wrong header before any row is processed.
 
-    The first file also shows whether lines end in LF or CRLF. Spark compares the headers of the
-    remaining files while it reads them.
+    The first file also shows whether lines end in LF or CRLF; Spark compares the headers of the
+    remaining files while it reads them. A value that does not fit its type becomes null, so that
+    the rules refuse its row or file rather than the whole job failing.
     """
     first_line = source.spark.read.text(source.path, lineSep="\n").first()
     header = first_line.value if first_line else ""
     names = header.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r").split(",")
     table.require_columns([name.strip('"') for name in names])
-    return read_csv(source, table, "\r\n" if header.endswith("\r") else "\n")
+    as_text = Table(table.name, dict.fromkeys(table.columns, "string"))
+    texts = read_csv(source, as_text, "\r\n" if header.endswith("\r") else "\n")
+    return texts.withColumns(
+        {c: iso_date(c) if t == "date" else F.col(c).try_cast(t) for c, t in table.types.items()}
+    )
 
 
 def with_csv_records(rows: DataFrame, content: Column | str, table: Table) -> DataFrame:

@@ -9,15 +9,14 @@ from __future__ import annotations
 import hashlib
 import json
 import platform
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame
 
 from orderloom import __version__
 from orderloom.errors import IntegrityError
-from orderloom.runtime import literal_rows, utc_now
+from orderloom.runtime import utc_now
 from orderloom.sources.files import Location, json_bytes
 
 MANIFEST = "manifesto.json"
@@ -34,7 +33,8 @@ def describe(folder: Location, **facts: Any) -> dict[str, Any]:
         "python": platform.python_version(),
         "spark": folder.spark.version,
     }
-    return {**facts, "criada_utc": utc_now(), "software": software, DIGESTS: digests_of(folder)}
+    digests = digests_of(folder, skip_unreadable=False)
+    return {**facts, "criada_utc": utc_now(), "software": software, DIGESTS: digests}
 
 
 def write_manifest(folder: Location, manifest: Manifest) -> str:
@@ -55,20 +55,25 @@ def read_manifest(folder: Location, digest: str) -> dict[str, Any]:
     return json.loads(content)
 
 
-def digests_of(folder: Location) -> dict[str, str]:
-    """The digest of each readable file of a folder, by relative name."""
-    return file_digests({folder.name: folder})[folder.name]
+def digests_of(folder: Location, skip_unreadable: bool = True) -> dict[str, str]:
+    """The digest of each file of a folder, by relative name."""
+    return file_digests({folder.name: folder}, skip_unreadable)[folder.name]
 
 
-def file_digests(folders: Mapping[str, Location]) -> dict[str, dict[str, str]]:
+def file_digests(
+    folders: Mapping[str, Location], skip_unreadable: bool = True
+) -> dict[str, dict[str, str]]:
     """``digests_of`` several titled folders, from one Spark job."""
     digests: dict[str, dict[str, str]] = {title: {} for title in folders}
-    prefixes = {title: f"{folder.qualified()}/" for title, folder in folders.items()}
-    for path, digest in _scan_digests(list(folders.values())).collect():
-        title = next(title for title, prefix in prefixes.items() if path.startswith(prefix))
-        digests[title][path.removeprefix(prefixes[title])] = digest
-    for found in digests.values():
-        found.pop(MANIFEST, None)
+    present = {f"{f.qualified()}/": title for title, f in folders.items() if f.exists()}
+    if not present:
+        return digests
+    reader = next(iter(folders.values())).spark.read.format("binaryFile")
+    files = reader.load(list(present), recursiveFileLookup=True, ignoreCorruptFiles=skip_unreadable)
+    for path, digest in files.selectExpr("path", "sha2(content, 256)").collect():
+        prefix = next(filter(path.startswith, present))
+        if (name := path.removeprefix(prefix)) != MANIFEST:
+            digests[present[prefix]][name] = digest
     return digests
 
 
@@ -86,13 +91,3 @@ def require_same_files(manifest: Manifest, found: Mapping[str, str]) -> None:
     for name, verdict in compare_files(manifest, found).items():
         if verdict != INTACT:
             raise IntegrityError(f"{name} differs from the manifest ({verdict})")
-
-
-def _scan_digests(folders: Sequence[Location]) -> DataFrame:
-    spark = folders[0].spark
-    present = [folder.path for folder in folders if folder.exists()]
-    if not present:
-        return literal_rows(spark, "path string, digest string")
-    reader = spark.read.format("binaryFile")
-    files = reader.load(present, recursiveFileLookup=True, ignoreCorruptFiles=True)
-    return files.selectExpr("path", "sha2(content, 256) AS digest")

@@ -10,52 +10,54 @@ from orderloom.learning import cleaning
 from orderloom.learning.cleaning import CLEAN_ORDERS, QUARANTINE
 from orderloom.learning.model import SCORED_ORDERS, DelayModel
 from orderloom.operators.skew import lookup_join
-from orderloom.runtime import concurrently, union_all
 from orderloom.sources.commits import StoredTable, Transaction
 from orderloom.sources.files import Location
 from orderloom.sources.parquet import read_table
 from orderloom.sources.tables import RAW_ORDERS
 from orderloom.streaming.portions import StoredStream, Stream
 
-# Each verdict on a distinct raw row; a row gets a second one when a conflict turns up.
-VERDICTS = StoredTable("vereditos", {**QUARANTINE.types, "motivo_anterior": "string"})
-STORED_CLEAN = StoredTable(
-    CLEAN_ORDERS.name, {**CLEAN_ORDERS.types, "retirado": "boolean"}, key="pedido_id"
-)
-STORED_QUARANTINE = StoredTable(
-    QUARANTINE.name, {"linha": f"struct<{RAW_ORDERS.ddl}>", "motivo": "string"}, key="linha"
+_RAW_ROW = f"struct<{RAW_ORDERS.ddl}>"
+
+# The first row seen of each id, typed and judged. In a struct, a null id equals other null ids.
+SEEN_ORDERS = StoredTable(
+    "pedidos_vistos",
+    {
+        "chave": "struct<pedido_id string>",
+        "linha": _RAW_ROW,
+        "conflitante": "boolean",
+        "motivo": "string",
+        **CLEAN_ORDERS.types,
+    },
+    key="chave",
 )
+STORED_QUARANTINE = StoredTable(QUARANTINE.name, {"linha": _RAW_ROW, "motivo": "string"}, "linha")
 
 
 class CleaningStream(StoredStream):
     """Keeps the clean orders and the quarantine equal to a batch cleaning of all rows so far.
 
     A copy changes nothing, however late. A differing row with a known id withdraws that order.
+    One row and one flag per id tell the two apart, however many rows share the id.
     """
 
     def clean_orders(self) -> DataFrame:
         """The orders that are clean as things stand."""
-        return self.store.snapshot().read(STORED_CLEAN).where("NOT retirado").drop("retirado")
+        seen = self.store.snapshot().read(SEEN_ORDERS)
+        return seen.where("motivo = ''").select(CLEAN_ORDERS.columns)
 
     def quarantine(self) -> DataFrame:
         """The invalid, conflicting and withdrawn rows with their reasons."""
         return self.store.snapshot().read(STORED_QUARANTINE).select("linha.*", "motivo")
 
     def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
-        news = _new_verdicts(portion, transaction.base.read(VERDICTS))
-        verdicts = transaction.append(VERDICTS, news).rows
-        accepted = cleaning.typed_orders(verdicts.where("motivo = ''"))
-        withdrawn = verdicts.where("motivo_anterior = ''")
-        clean = [
-            accepted.selectExpr("*", "false AS retirado"),
-            withdrawn.selectExpr("pedido_id", "true AS retirado"),
-        ]
-        rejected = verdicts.where("motivo != ''").withColumn("linha", F.struct(*RAW_ORDERS.columns))
-        concurrently(
-            self.root.spark,
-            lambda: transaction.append(STORED_CLEAN, union_all(clean)),
-            lambda: transaction.append(STORED_QUARANTINE, rejected),
-        )
+        arrived = portion.select(F.struct("pedido_id").alias("chave"), F.struct("*").alias("linha"))
+        known = transaction.base.read_matching(SEEN_ORDERS, arrived, "linha", "conflitante")
+        judged = cleaning.with_types(_judged(_first_rows(arrived, known)))
+        seen = transaction.append(SEEN_ORDERS, judged).rows
+
+        rejected = seen.where("motivo != ''").select("chave", "linha", "conflitante")
+        others = lookup_join(arrived, rejected.drop("linha"), ["chave"], "inner", ["linha"])
+        transaction.append(STORED_QUARANTINE, _judged(rejected.unionByName(others).distinct()))
 
 
 class ScoringStream(Stream):
@@ -74,13 +76,16 @@ class ScoringStream(Stream):
         return writer.option("path", (self.root / SCORED_ORDERS.name).path)
 
 
-def _new_verdicts(portion: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Screen the portion together with the known rows of its ids, and keep what has changed."""
-    # Wrapped in a struct, a null id equals other null ids.
-    key = F.struct("pedido_id").alias("_id")
-    ids = portion.select(key).distinct()
-    known = lookup_join(verdicts.select("*", key), ids, ["_id"], "left_semi", RAW_ORDERS.columns)
-    rows = union_all([portion, known.select(QUARANTINE.columns)])
-    # A later verdict only ever adds a reason, so the longest one is the last.
-    last_verdict = F.max_by("motivo", F.length("motivo")).alias("motivo_anterior")
-    return cleaning.screen_with(rows, last_verdict).where("NOT motivo <=> motivo_anterior")
+def _first_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
+    """For each arrived id, its first row, and whether any other row has differed from that one."""
+    low, high = F.min("linha").alias("low"), F.max("linha").alias("high")
+    extremes = arrived.groupBy("chave").agg(low, high)
+    return extremes.join(known, "chave", "left").selectExpr(
+        "chave",
+        "coalesce(linha, low) AS linha",
+        "low != high OR coalesce(conflitante OR linha != low, false) AS conflitante",
+    )
+
+
+def _judged(rows: DataFrame) -> DataFrame:
+    return cleaning.with_reasons(rows.select("*", "linha.*"), F.col("conflitante"))

@@ -95,10 +95,15 @@ class TestLoading:
         assert totals(loader) == AFTER_ALL
 
     def test_a_schedule_moves_the_checkpoint_to_the_last_event_read(self, loader, short_log):
-        runs = loader.load_repeatedly(lambda: short_log, LoadOptions(limit=2), repetitions=9)
+        runs = loader.load_repeatedly(lambda: short_log, LoadOptions(limit=2), 9, until_idle=True)
         cursors = loader.report(runs).select("execucao", "checkpoint", "pendentes")
         assert tuples(cursors) == [(1, 2, 4), (2, 4, 2), (3, 6, 0), (4, 6, 0)]
 
+    def test_a_schedule_outlasts_a_lull(self, loader, short_log, log):
+        views = iter([short_log, short_log, log])
+        runs = loader.load_repeatedly(lambda: next(views), LoadOptions(), repetitions=3)
+        assert [run.eventos_lidos for run in runs] == [6, 0, 5]
+
     @pytest.mark.parametrize("fault", [event(7, 7, quantidade=-1), event(-1, 7), event(6, 7)])
     def test_a_strict_run_loads_nothing_of_a_faulty_batch(self, spark, folder, loader, fault):
         with pytest.raises(QualityError):
@@ -163,7 +168,7 @@ class TestLoading:
     def test_a_stretch_of_invalid_events_does_not_stall_a_schedule(self, spark, loader):
         invalid = [event(position, 1, quantidade=0) for position in (2, 3, 4)]
         log = frame(spark, EVENTS, [event(1, 1), *invalid, event(5, 2)])
-        loader.load_repeatedly(lambda: log, LoadOptions(limit=2), repetitions=9)
+        loader.load_repeatedly(lambda: log, LoadOptions(limit=2), 9, until_idle=True)
         assert (loader.picture().checkpoint, loader.picture().rejected_events().count()) == (5, 3)
 
 

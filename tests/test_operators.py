@@ -149,7 +149,7 @@ def test_only_strictly_newer_rows_win_an_upsert(spark):
 def test_versions_and_copies_of_hot_ordinary_and_null_keys(skewed, skewed_rows):
     copies = Counter((key, value) for key, _, value in skewed_rows)
     versions = Counter(key for key, _ in copies)
-    found = dedup.distinct_versions(skewed, ["key", "value"], "key", F.count("*"))
+    found = dedup.distinct_versions(skewed.drop("position"), "key")
     assert tuples(found) == in_order((k, v, n, versions[k]) for (k, v), n in copies.items())
     sole = dedup.sole_version_per_key(skewed.drop("position"), "key")
     assert tuples(sole) == in_order(row for row in copies if versions[row[0]] == 1)

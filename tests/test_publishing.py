@@ -119,6 +119,15 @@ class TestPublishing:
         ]
 
 
+def test_publishing_needs_a_workspace_and_a_source(folder, keys):
+    workspace = Workspace(folder, keys)
+    with pytest.raises(InvalidArgument, match="not initialized"):
+        workspace.publish("admin")
+    workspace.initialize()
+    with pytest.raises(InvalidArgument, match="no source"):
+        workspace.publish("admin")
+
+
 class TestVersions:
     def test_compare_and_restore(self, spark, workspace, folder):
         first_files = {path: path.read_bytes() for path in files_in(folder / "versoes")}

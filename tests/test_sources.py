@@ -18,6 +18,7 @@ from orderloom.sources.commits import Store, StoredTable
 from orderloom.sources.files import fresh_folder, scratch_folder
 from orderloom.sources.parquet import write_table
 from orderloom.sources.stages import StageChain
+from orderloom.sources.tables import Table
 from tests.support import files_in, frame, tamper, tuples
 
 NOTES = StoredTable("notes", {"id": "bigint", "text": "string"}, key="id")
@@ -49,12 +50,26 @@ def test_another_header_is_refused(folder, content):
         csv.read_delivered_csv(folder / "a.csv", NOTES)
 
 
-def test_a_malformed_csv_value_fails_the_job(folder):
+def test_a_malformed_value_fails_a_strict_read_and_is_null_in_a_delivery(folder):
     (folder / "a.csv").write_bytes(b"id,text\n1.5,a\n")
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        csv.read_csv(folder / "a.csv", NOTES).collect()
+    assert tuples(csv.read_delivered_csv(folder / "a.csv", NOTES)) == [(None, "a")]
+
+
+def test_a_delivered_line_with_another_number_of_fields_fails_the_job(folder):
+    (folder / "a.csv").write_bytes(b"id,text\n1,a,b\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         csv.read_delivered_csv(folder / "a.csv", NOTES).collect()
 
 
+def test_delivered_numbers_may_be_spelled_as_other_tools_do(folder):
+    (folder / "a.csv").write_bytes(b'x,day\nnan,2026-01-05\n-inf,2026\n"",""\n')
+    rows = csv.read_delivered_csv(folder / "a.csv", Table("a", {"x": "double", "day": "date"}))
+    expected = [("NaN", "2026-01-05"), ("-Infinity", None), (None, None)]
+    assert rows.selectExpr("string(x)", "string(day)").collect() == expected
+
+
 def test_csv_held_in_a_column_is_parsed_line_by_line(spark):
     files = frame(spark, NOTES, [(1, 'id,text\r\n5,"a,""b"""\r\n6, c\r\n'), (2, "id,text\n")])
     records = csv.with_csv_records(files, "text", NOTES).select("registro.*")
