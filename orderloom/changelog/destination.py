@@ -113,7 +113,7 @@ def upsert(transaction: Transaction, events: DataFrame) -> Written:
     order. Only changed facts are written; the stored ones are looked up, never rewritten.
     """
     before = Picture(transaction.base)
-    stored = before.snapshot.read_matching(STORED_FACTS, events, *_REPLACED.columns)
+    stored = before.snapshot.read_for(STORED_FACTS, events, *_REPLACED.columns)
     winners = newer_than_stored(facts.current_orders(events), stored, "pedido_id", "event_seq")
     changes = transaction.append(
         STORED_FACTS,

@@ -112,6 +112,7 @@ class Loader:
             run.end(FAILED, self.picture().totals)
             self.history.record_failure(run, error)
             raise
+        logger.info("committed %s", run.as_record())
 
     def _attempt_until_committed(self, run: Run, log: DataFrame, options: LoadOptions) -> None:
         while True:

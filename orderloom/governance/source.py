@@ -30,7 +30,7 @@ def apply_batches(transaction: Transaction, batches: DataFrame) -> int:
     rows = claim_new_batches(transaction, batches)
     if rows is None:
         return 0
-    stored = transaction.base.read_matching(STORED_ORDERS, rows, "linha")
+    stored = transaction.base.read_for(STORED_ORDERS, rows, "linha")
     latest = latest_per_key(rows.select(STORED_ORDERS.columns), "pedido_id", "linha")
     winners = newer_than_stored(latest, stored.where("linha IS NOT NULL"), "pedido_id", "linha")
     return transaction.append(STORED_ORDERS, winners).count

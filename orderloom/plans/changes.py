@@ -12,7 +12,7 @@ from orderloom.changelog.history import Run
 from orderloom.changelog.loading import Loader, LoadOptions
 from orderloom.sources.files import Location
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class ChangeFlow:
@@ -42,7 +42,7 @@ class ChangeFlow:
         try:
             self.export()
         except Exception:
-            log.exception("run %s is committed, but its export failed", run.run_id)
+            logger.exception("run %s is committed, but its export failed", run.run_id)
         return run
 
     def export(self) -> Location:

@@ -18,7 +18,7 @@ from orderloom.governance.workspace import INITIALIZE, Workspace
 from orderloom.period import Period
 from orderloom.sources.files import Location
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 _BACKFILL = (
     "mes string, linhas_origem bigint, invalidas bigint, versao string, "
@@ -60,7 +60,7 @@ class PublishingFlow:
         try:
             self.call(role, action, **arguments)
         except Refused as refusal:
-            log.warning("%s was refused: %s", action, refusal)
+            logger.warning("%s was refused: %s", action, refusal)
             return access.DENIED if isinstance(refusal, AccessDenied) else access.FAILED
         return access.SUCCEEDED
 
@@ -86,7 +86,7 @@ class PublishingFlow:
         try:
             facts = self.workspace.publish(role, Selection(month), orders).facts
         except QualityError as refusal:
-            log.warning("the month from %s was refused: %s", month.start, refusal)
+            logger.warning("the month from %s was refused: %s", month.start, refusal)
             counts = refusal.details
             return {"linhas_origem": counts["linhas"], "invalidas": counts["invalidas"]}
         published = {name: facts[name] for name in ("linhas_origem", "versao", "linhas_publicadas")}

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.errors import QualityError
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -100,7 +100,7 @@ def empty_when_refused(schema: str) -> Callable[[Query], Query]:
             try:
                 return query(spark, data_dir)
             except QualityError as refusal:
-                log.warning("%s was refused: %s", query.__name__, refusal)
+                logger.warning("%s was refused: %s", query.__name__, refusal)
                 return literal_rows(spark, schema)
 
         return guarded

@@ -18,7 +18,7 @@ from orderloom.sources.files import Location
 from orderloom.sources.parquet import materialize
 from orderloom.sources.tables import DELIVERED_SALES, PRODUCTS, SALES
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 CATALOG = StoredTable(PRODUCTS.name, PRODUCTS.types)
 STORED_SALES = StoredTable(SALES.name, {**SALES.types, "arquivo": "string"})
@@ -66,7 +66,7 @@ class SalesStore:
             accepted = accepted_lines(lines, refused.rows)
             stored = transaction.base.read(STORED_SALES)
             inserted = transaction.append(STORED_SALES, new_sales(accepted, stored))
-        log.info("inserted %d sales and refused %d files", inserted.count, refused.count)
+        logger.info("inserted %d sales and refused %d files", inserted.count, refused.count)
         return LoadResult(inserted.count, refused.count)
 
     def load_csv(self, products: Location, lines: Location) -> LoadResult:

@@ -19,12 +19,13 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import CommitConflict
 from orderloom.operators.dedup import latest_per_key
-from orderloom.runtime import literal_rows, union_all
+from orderloom.runtime import estimated_bytes, literal_rows, union_all
 from orderloom.sources.files import Draft, Location
 from orderloom.sources.parquet import Written, write_table
 from orderloom.sources.tables import Table
 
 MAX_PARTS = 12
+_MUCH_LARGER = 8
 
 
 @dataclass(frozen=True)
@@ -61,15 +62,16 @@ class Snapshot:
         """The current rows of a table."""
         return _current_rows(self.root, table, self.parts.get(table.name, []))
 
-    def read_matching(self, table: StoredTable, rows: DataFrame, *columns: str) -> DataFrame:
-        """Key and ``columns`` of the current rows whose key occurs in ``rows``.
+    def read_for(self, table: StoredTable, rows: DataFrame, *columns: str) -> DataFrame:
+        """Key and ``columns`` of at least those current rows whose key occurs in ``rows``.
 
-        All other rows and columns are dropped before the parts are merged.
+        If the table is much larger than ``rows``, the other keys are dropped as it is scanned.
         """
-        parts = self.parts.get(table.name, [])
+        parts, keys = self.parts.get(table.name, []), rows.select(table.key)
         stored = _numbered_scan(self.root, table, parts).select(table.key, *columns, "_part")
-        matching = stored.join(rows.select(table.key).distinct(), table.key, "left_semi")
-        return _last_of_parts(matching, table, parts)
+        if estimated_bytes(stored.select(table.key)) > _MUCH_LARGER * estimated_bytes(keys):
+            stored = stored.join(keys.distinct(), table.key, "left_semi")
+        return _last_of_parts(stored, table, parts)
 
 
 class Transaction:

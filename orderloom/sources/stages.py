@@ -6,6 +6,7 @@ how a later stage notices both a damaged input and one that was since produced a
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from orderloom.sources.commits import Snapshot, Store
 from orderloom.sources.files import Location
 from orderloom.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 FILE_REPORT = Table(
     "arquivos.json",
     dict.fromkeys(["etapa", "arquivo", "sha256_manifesto", "sha256_atual", "situacao"], "string"),
@@ -55,6 +58,7 @@ class StageChain:
             stage.facts.update(manifests.describe(stage.folder, etapa=name, anterior=built_on))
             digest = manifests.write_manifest(stage.folder, stage.facts)
             transaction.state[name] = {"folder": stage.folder.name, "manifest": digest}
+        logger.info("stage %s is finished in %s", name, stage.folder.path)
 
     def open(self, *names: str) -> dict[str, Stage]:
         """The named stages and all before them, verified; a refusal names the stage to rerun."""

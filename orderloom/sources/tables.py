@@ -41,14 +41,20 @@ class Table:
         return rows.selectExpr([f"CAST({c} AS {kind}) AS {c}" for c, kind in self.types.items()])
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Open ``<data_dir>/<name>.parquet``, a file or a folder, with the declared columns."""
-        rows = spark.read.parquet(f"{data_dir}/{self.name}.parquet")
+        """Open ``<data_dir>/<name>.parquet``."""
+        return self.read_path(spark, f"{data_dir}/{self.name}.parquet")
+
+    def read_path(self, spark: SparkSession, path: str) -> DataFrame:
+        """Open a Parquet file or folder with the declared types, refusing other columns."""
+        rows = spark.read.parquet(path)
         self.require_columns(rows.columns)
         return rows if dict(rows.dtypes) == self.types else self.conform(rows)
 
 
+# The product catalog.
 PRODUCTS = Table("produtos", {"produto_id": "bigint", "produto": "string", "categoria": "string"})
 
+# Stored sales, each of one product.
 SALES = Table(
     "vendas",
     {
@@ -63,8 +69,10 @@ SALES = Table(
     },
 )
 
+# Lines of delivered sales files, with their arrival position and file name.
 DELIVERED_SALES = Table("vendas_recebidas", {"linha": "bigint", "arquivo": "string", **SALES.types})
 
+# The order history as untrusted text. ``atrasou``, the label, tells whether delivery was late.
 RAW_ORDERS = Table(
     "pedidos_brutos",
     {
@@ -80,6 +88,7 @@ RAW_ORDERS = Table(
     },
 )
 
+# Orders whose outcome is not known yet.
 NEW_ORDERS = Table(
     "pedidos_novos",
     {
@@ -93,6 +102,7 @@ NEW_ORDERS = Table(
     },
 )
 
+# The append-only change log: a full image of an order at each position ``event_seq``.
 EVENTS = Table(
     "eventos",
     {
@@ -109,6 +119,7 @@ EVENTS = Table(
     },
 )
 
+# The history of load runs.
 RUNS = Table(
     "execucoes",
     {
@@ -126,6 +137,7 @@ RUNS = Table(
     },
 )
 
+# The source for publishing. Client and contact are restricted.
 ORDERS = Table(
     "pedidos",
     {
@@ -142,6 +154,7 @@ ORDERS = Table(
     },
 )
 
+# New and changed orders, with their arrival position, delivery number and batch name.
 ORDER_BATCHES = Table(
     "pedidos_lotes",
     {
@@ -153,11 +166,13 @@ ORDER_BATCHES = Table(
     },
 )
 
+# The files of archived versions: workspace, version, file name and whole content.
 ARCHIVED_FILES = Table(
     "arquivos_versao",
     {"pasta_id": "bigint", "versao": "string", "nome": "string", "conteudo": "string"},
 )
 
+# Requests to those workspaces in order of arrival. A null version means the active one.
 REQUESTS = Table(
     "solicitacoes",
     {
@@ -170,6 +185,7 @@ REQUESTS = Table(
     },
 )
 
+# A signed chain. ``anterior`` repeats the signature of the record before.
 AUDIT_RECORDS = Table(
     "auditoria",
     {"seq": "bigint", "payload": "string", "anterior": "string", "assinatura": "string"},

@@ -51,7 +51,7 @@ class CleaningStream(StoredStream):
 
     def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
         arrived = portion.select(F.struct("pedido_id").alias("chave"), F.struct("*").alias("linha"))
-        known = transaction.base.read_matching(SEEN_ORDERS, arrived, "linha", "conflitante")
+        known = transaction.base.read_for(SEEN_ORDERS, arrived, "linha", "conflitante")
         judged = cleaning.with_types(_judged(_first_rows(arrived, known)))
         seen = transaction.append(SEEN_ORDERS, judged).rows
 

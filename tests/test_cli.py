@@ -9,6 +9,7 @@ import pytest
 from orderloom import cli
 from orderloom.sources import tables
 from orderloom.sources.csv import write_csv
+from orderloom.streaming.changelog import OrderStream
 from tests import samples
 from tests.support import frame
 
@@ -30,6 +31,14 @@ def run(spark, folder, capsys):
     return run_command
 
 
+@pytest.mark.parametrize("command", cli.COMMANDS)
+def test_the_help_explains_every_step(capsys, command):
+    with pytest.raises(SystemExit):
+        cli.main([command, "--help"])
+    printed = capsys.readouterr().out
+    assert all(purpose in printed for purpose in cli.COMMANDS[command].STEPS.values())
+
+
 def test_sales(run):
     assert "after its end" in run("sales run --start 2026-02-01 --end 2026-01-01", status=1)
     assert "needs --products" in run("sales load", status=1)
@@ -39,6 +48,9 @@ def test_sales(run):
         deliveries=(tables.SALES, samples.SALE_ROWS),
     )
     assert json.loads(run("sales extract --start 2026-01-05 --end 2026-01-15"))["linhas"] == 3
+    assert "older extracao" in run("sales reconcile", status=1)
+    assert "14300" in run("sales analyze")
+    assert "invalidas" in run("sales refused")
 
 
 def test_learning(run):
@@ -48,12 +60,15 @@ def test_learning(run):
 
 
 def test_changes(run):
-    assert "57500" in run("changes run", log=(tables.EVENTS, samples.FIRST_EVENTS))
+    assert "57500" in run("changes run", opening=(tables.EVENTS, samples.FIRST_EVENTS))
     faulty = (tables.EVENTS, [*samples.ALL_EVENTS, samples.event(12, 0)])
     schedule = "changes schedule --strict --limit 5 --repetitions 3"
     assert "1 break a rule" in run(schedule, status=1, log=faulty)
     history = run("changes history")
     assert (history.count("sucesso"), history.count("falha")) == (2, 1)
+    assert "com_retentativa" in run("changes health")
+    assert "resumo_diario" in run("changes reconcile", log=faulty)
+    assert "relatorio" in run("changes export")
 
 
 def test_publishing(run):
@@ -61,12 +76,18 @@ def test_publishing(run):
     assert "may not perform" in run("publishing publicar", status=1)
     assert json.loads(run("publishing publicar --role admin"))["versao"] == "v0001"
     assert json.loads(run("publishing consultar --role analista"))["faturamento_centavos"] == 57500
+    batches = (tables.ORDER_BATCHES, samples.BATCH_ROWS)
+    assert json.loads(run("publishing simular-lote --role admin", batches=batches)) == 5
+    assert "104500" in run("publishing publicar --role admin --months 2026-01")
+    assert "47000" in run("publishing comparar --role auditor --earlier v0001 --version v0002")
+    assert json.loads(run("publishing restaurar --role admin --version v0001")) == "v0001"
+    assert json.loads(run("publishing verificar --role auditor"))["linhas_publicadas"] == 4
 
 
 def test_stream(spark, folder, run):
     frame(spark, tables.EVENTS, samples.ALL_EVENTS).write.parquet((folder / "inbox").path)
     run(f"stream orders --inbox {folder.path}/inbox")
-    assert cli.OrderStream(folder / "store").picture().checkpoint == 11
+    assert OrderStream(folder / "store").picture().checkpoint == 11
 
 
 def test_query(spark, folder, sample_tables):

@@ -165,7 +165,8 @@ class TestStore:
         assert tuples(last.read(NOTES)) == sorted(current.items())
         assert tuples(last.read(LOG)) == sorted(appended)
         wanted = frame(spark, NOTES, [(0,), (0,), (50,), (500,)])
-        assert tuples(last.read_matching(NOTES, wanted, "text")) == [(0, "step 5"), (50, "step 0")]
+        assert tuples(last.read_for(NOTES, wanted, "text")) == [(0, "step 5"), (50, "step 0")]
+        assert tuples(last.read_for(NOTES, last.read(LOG), "text")) == sorted(current.items())
         assert len(last.parts["notes"]) <= 3
         assert last.parts["notes"][0] == first.parts["notes"][0]
         assert first.read(NOTES).where("text = 'step 0'").count() == 100
