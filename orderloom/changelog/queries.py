@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.changelog import diagnostics, extraction, facts, history, rules
-from orderloom.changelog.destination import STORED_SUMMARY, upsert
+from orderloom.changelog.destination import STORED_SUMMARY, Picture, upsert
 from orderloom.changelog.export import export_report, exported_indicators
 from orderloom.changelog.feeding import EventSource
 from orderloom.changelog.loading import Loader, LoadOptions
+from orderloom.errors import Refused
 from orderloom.operators.selection import extent
 from orderloom.plans.changes import ChangeFlow
 from orderloom.sources.commits import Store
@@ -24,6 +25,8 @@ BACKFILL_RUNS = 3
 SCHEDULED_RUNS = 5
 HALF = Fraction(1, 2)
 
+_AFTER_A_RUN = ["checkpoint", "pedidos_no_destino", "pedidos_concluidos", "faturamento_centavos"]
+
 
 def event_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid event, with all the rules that it breaks."""
@@ -75,6 +78,24 @@ def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rehearse a restart: load half, call off a run before its commit, start afresh, run again."""
+
+    def call_off(_pending: Picture) -> None:
+        raise Refused("called off between upsert and commit")
+
+    log, root = EVENTS.read(spark, data_dir), scratch_folder(spark, "restart-drill")
+    (halfway,) = extraction.positions_at(log, HALF)
+    stopped, restarted = Loader(root), Loader(root)
+    runs = [
+        stopped.load(log, LoadOptions(up_to=halfway)),
+        stopped.try_load(log, LoadOptions(before_commit=call_off)),
+        restarted.load(log),
+        restarted.load(log),
+    ]
+    return restarted.report(runs).select("execucao", "status", "pedidos_alterados", *_AFTER_A_RUN)
+
+
 def report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole log, export the destination, and return the exported indicators."""
     root = scratch_folder(spark, "order-report")
@@ -108,15 +129,8 @@ def feed_and_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
         flow.run(batches=batches),
         flow.run(batches=batches),
     ]
-    return flow.loader.report(runs).select(
-        "execucao",
-        "eventos_lidos",
-        "pedidos_alterados",
-        "checkpoint",
-        "pedidos_no_destino",
-        "pedidos_concluidos",
-        "faturamento_centavos",
-    )
+    report = flow.loader.report(runs)
+    return report.select("execucao", "eventos_lidos", "pedidos_alterados", *_AFTER_A_RUN)
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,6 +165,24 @@ STRICT_SCHEDULE = f"""
     pedidos_no_destino, faturamento_centavos
 """)
 
+RESTARTED_RUNS = f"""
+    WITH {judged_log()},
+    marks AS (SELECT {HALFWAY} AS half, coalesce(max(event_seq), 0) AS whole FROM valid),
+    runs AS (
+        SELECT *, before_run AS read_after, after_run AS read_to
+        FROM (
+            SELECT unnest([1, 2, 3, 4]) AS execucao,
+                unnest(['sucesso', 'falha', 'sucesso', 'sucesso']) AS status,
+                unnest([0, half, half, whole]) AS before_run,
+                unnest([half, half, whole, whole]) AS after_run
+            FROM marks
+        )
+    )
+""" + run_outcomes("""
+    execucao, status, pedidos_alterados, "checkpoint", pedidos_no_destino, pedidos_concluidos,
+    faturamento_centavos
+""")
+
 FED_EVENTS = """
     SELECT (SELECT coalesce(max(event_seq), 0) FROM eventos) + row_number() OVER (ORDER BY linha)
         AS event_seq, * EXCLUDE (linha)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,12 @@ def with_json_object(rows: DataFrame, name: str, text: str) -> DataFrame:
     """Parse column ``text`` into a variant that is null unless it is one complete JSON object.
 
     Spark's parsers stop after the first value and overlook what follows it. The text is
-    therefore parsed as the first element of an array whose second element is the text's own
-    digest: the parser gets there only if nothing else comes in between. An object that repeats a
+    therefore parsed as the first element of an array whose second is a mark that no input can
+    guess: the parser gets there only if nothing else comes in between. An object that repeats a
     key is ambiguous and counts as invalid.
     """
-    end_mark = F.md5(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_mark, F.lit('"]')))
+    end_mark = secrets.token_hex(8)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{end_mark}"]')))
     complete = F.try_variant_get("_wrapped", "$[1]", "string") == end_mark
     is_object = F.col(text).rlike(r"\A\s*+\{")
     document = F.when(complete & is_object, value_at("_wrapped", "$[0]"))
@@ -31,8 +32,8 @@ def value_at(document: str, path: str) -> Column:
 
 def text_at(document: str, path: str) -> Column:
     """The text at a JSON path; null if it is absent or of another type."""
-    is_text = F.schema_of_variant(value_at(document, path)) == "STRING"
-    return F.when(is_text, F.try_variant_get(document, path, "string"))
+    # Any JSON value can be read as a string, but only a text as bytes.
+    return F.try_variant_get(document, path, "binary").cast("string")
 
 
 def number_at(document: str, path: str, kind: str = "double") -> Column:

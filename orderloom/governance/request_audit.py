@@ -24,8 +24,8 @@ from orderloom.operators.dedup import absent_from, latest_per_key
 from orderloom.operators.skew import lookup_join
 from orderloom.runtime import literal_rows
 from orderloom.sources.commits import Snapshot, Store, StoredTable
-from orderloom.sources.files import Location, scratch_folder
-from orderloom.sources.parquet import materialize, write_table
+from orderloom.sources.files import Location, temporary_folder
+from orderloom.sources.parquet import write_table
 
 CHAINS = StoredTable(
     "cadeias",
@@ -55,37 +55,38 @@ class RequestAudit:
         Each chain goes on from its last record, so appending in consecutive portions gives the
         same records as in one go. Nothing is added if a stored chain fails verification.
         """
-        base, added, latest = self._store.snapshot(), 0, None
-        recorded, heads = base.read(CHAINS), self._verified_heads(base)
-        for portion in _in_stretches(requests, self._stretch):
-            if latest is not None:
-                ends = heads.unionByName(latest.rows.select(_HEADS.columns))
-                heads = materialize(latest_per_key(ends, "pasta_id", "seq"), "chain-heads")
-            news = absent_from(access.decide(portion.drop("versao")), recorded, "solicitacao_id")
-            placed = lookup_join(news, heads, ["pasta_id"], "left", ["solicitacao_id"], portion)
-            with self._store.transaction(base) as transaction:
-                latest = transaction.append(CHAINS, _sign(_with_payload_halves(placed), self._key))
-            base, added = transaction.preview(), added + latest.count
+        base, added = self._store.snapshot(), 0
+        recorded = base.read(CHAINS)
+        with temporary_folder(requests.sparkSession, "chain-heads") as scratch:
+            heads, written = self._verified_heads(base, scratch / "verified"), None
+            for portion in _in_stretches(requests, self._stretch):
+                if written is not None:
+                    heads = _moved_on(heads, written.rows, scratch / str(base.number))
+                records = _sign(_unsigned(portion, recorded, heads), self._key)
+                with self._store.transaction(base) as transaction:
+                    written = transaction.append(CHAINS, records)
+                base, added = transaction.preview(), added + written.count
         return added
 
     def records(self) -> DataFrame:
         """All records of all chains."""
         return self._store.snapshot().read(CHAINS)
 
-    def _verified_heads(self, base: Snapshot) -> DataFrame:
-        spark = base.root.spark
+    def _verified_heads(self, base: Snapshot, folder: Location) -> DataFrame:
         if not base.number:
-            return literal_rows(spark, _HEADS.ddl)
-        heads = write_table(
-            chain_heads(base.read(CHAINS), self._key, ["pasta_id"]),
-            scratch_folder(spark, "chain-heads"),
-            F.expr("count_if(NOT intacta) AS broken"),
-        )
+            return literal_rows(folder.spark, _HEADS.ddl)
+        verdicts = chain_heads(base.read(CHAINS), self._key, ["pasta_id"])
+        heads = write_table(verdicts, folder, F.expr("count_if(NOT intacta) AS broken"))
         if broken := heads.metrics["broken"]:
             raise IntegrityError(f"{broken} audit chains fail verification", cadeias=broken)
         return heads.rows.select(_HEADS.columns)
 
 
+def _moved_on(heads: DataFrame, records: DataFrame, folder: Location) -> DataFrame:
+    ends = heads.unionByName(records.select(_HEADS.columns))
+    return write_table(latest_per_key(ends, "pasta_id", "seq"), folder).rows
+
+
 def _in_stretches(requests: DataFrame, stretch: int) -> Iterator[DataFrame]:
     """Halve the range of ids until no workspace has more than ``stretch`` requests in a part."""
     number = "solicitacao_id"
@@ -100,9 +101,11 @@ def _in_stretches(requests: DataFrame, stretch: int) -> Iterator[DataFrame]:
         yield from _in_stretches(requests.where(~is_older), stretch)
 
 
-def _with_payload_halves(decided: DataFrame) -> DataFrame:
-    """Add the payload's text before and after its ``seq``, which is known only when signing."""
-    fields = decided.withColumns({"detalhes": F.struct(), "utc": utc_text("enviada_utc")})
+def _unsigned(requests: DataFrame, recorded: DataFrame, heads: DataFrame) -> DataFrame:
+    """The new requests with their chain's head, and their payload's text around its ``seq``."""
+    news = absent_from(access.decide(requests.drop("versao")), recorded, "solicitacao_id")
+    placed = lookup_join(news, heads, ["pasta_id"], "left", ["solicitacao_id"], requests)
+    fields = placed.withColumns({"detalhes": F.struct(), "utc": utc_text("enviada_utc")})
     before, after = row_json(["acao", "detalhes", "perfil"]), row_json(["status", "utc"])
     return fields.withColumns(
         {

@@ -10,7 +10,6 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import month_of
 from orderloom.learning import cleaning, profiles, stages
 from orderloom.learning.cleaning import CATEGORIES, LABEL
 from orderloom.learning.features import FEATURES, NUMERIC, fit_scales, with_features
@@ -148,14 +147,6 @@ def baseline_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.baseline_report(orders)
 
 
-def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly metrics of a rule of thumb: a delay is certain at 1,000 km, and even if unknown."""
-    rule_of_thumb = F.expr("if(distancia_km IS NULL, 0.5D, least(distancia_km / 1000, 1))")
-    columns = {"mes": month_of("data_pedido"), "probability": rule_of_thumb}
-    scored = _clean(spark, data_dir).withColumns(columns)
-    return metrics.threshold_metrics(scored, ["mes"], "probability", LABEL)
-
-
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC-AUC of each numeric feature, taken on its own as a score for delay."""
     return metrics.roc_auc_by_column(_stored(spark, data_dir, *NUMERIC, LABEL), NUMERIC, LABEL)

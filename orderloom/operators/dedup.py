@@ -6,9 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from orderloom.operators.selection import extent
 from orderloom.operators.skew import measure
-from orderloom.runtime import fits_broadcast
+from orderloom.runtime import estimated_bytes, fits_broadcast
+
+_MUCH_LARGER = 8
 
 
 def latest_per_key(rows: DataFrame, key: str, order: str, **extra: Column) -> DataFrame:
@@ -21,16 +25,24 @@ def earliest_per_key(rows: DataFrame, key: str, order: str, **extra: Column) ->
     return _pick(F.min_by, rows, key, order, extra)
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """The rows, one per key, whose key is not stored yet.
+def narrowed_to(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """At least those stored rows whose key occurs in ``rows``, ready to be joined to them.
 
-    Spark can broadcast only the stored side of such a join. So if just the new keys are few enough,
-    they first pick their matches out of the stored table, which is then scanned but not shuffled.
+    A much larger table is filtered as it is scanned, so that the join need not shuffle it. The
+    range of integer keys also reaches the scan, which can then skip the files of older keys.
     """
-    wanted, known = rows.select(key), stored.select(key)
-    if not fits_broadcast(known) and fits_broadcast(wanted):
-        known = known.join(F.broadcast(wanted), key, "left_semi")
-    return rows.join(known, key, "left_anti")
+    keys, known = rows.select(key), stored.select(key)
+    if fits_broadcast(stored) or estimated_bytes(known) <= _MUCH_LARGER * estimated_bytes(keys):
+        return stored
+    if isinstance(keys.schema[key].dataType, IntegralType):
+        low, high, _ = extent(keys, key)
+        stored = stored.where(F.col(key).between(low, high))
+    return stored.join(keys.distinct(), key, "left_semi")
+
+
+def absent_from(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows, one per key, whose key is not stored yet."""
+    return rows.join(narrowed_to(stored.select(key), rows, key), key, "left_anti")
 
 
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: str, order: str) -> DataFrame:

@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import CommitConflict
-from orderloom.operators.dedup import latest_per_key
-from orderloom.runtime import estimated_bytes, literal_rows, union_all
+from orderloom.operators.dedup import latest_per_key, narrowed_to
+from orderloom.runtime import literal_rows, union_all
 from orderloom.sources.files import Draft, Location
 from orderloom.sources.parquet import Written, write_table
 from orderloom.sources.tables import Table
 
 MAX_PARTS = 12
-_MUCH_LARGER = 8
 
 
 @dataclass(frozen=True)
@@ -63,15 +62,10 @@ class Snapshot:
         return _current_rows(self.root, table, self.parts.get(table.name, []))
 
     def read_for(self, table: StoredTable, rows: DataFrame, *columns: str) -> DataFrame:
-        """Key and ``columns`` of at least those current rows whose key occurs in ``rows``.
-
-        If the table is much larger than ``rows``, the other keys are dropped as it is scanned.
-        """
-        parts, keys = self.parts.get(table.name, []), rows.select(table.key)
+        """Key and ``columns`` of at least those current rows whose key occurs in ``rows``."""
+        parts = self.parts.get(table.name, [])
         stored = _numbered_scan(self.root, table, parts).select(table.key, *columns, "_part")
-        if estimated_bytes(stored.select(table.key)) > _MUCH_LARGER * estimated_bytes(keys):
-            stored = stored.join(keys.distinct(), table.key, "left_semi")
-        return _last_of_parts(stored, table, parts)
+        return _last_of_parts(narrowed_to(stored, rows, table.key), table, parts)
 
 
 class Transaction:

@@ -133,10 +133,22 @@ def fresh_folder(parent: Location, prefix: str) -> Iterator[Location]:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
-    """A new folder under ``spark.checkpoint.dir``, which all executors share.
+    """A new folder that all executors share. It stays, since a result may still read from it."""
+    return _shared_folder(spark).unique_child(purpose)
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
-    """
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
+    """Like ``scratch_folder``, but removed when the block ends."""
+    draft = Draft(_shared_folder(spark), purpose)
+    try:
+        yield draft.location
+    finally:
+        draft.discard()
+
+
+def _shared_folder(spark: SparkSession) -> Location:
+    """``spark.checkpoint.dir``. Only a local session may leave it out, and then gets its own."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -144,4 +156,4 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Location:
             raise InvalidArgument("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
         shared = context.getCheckpointDir()
-    return Location(spark, shared).unique_child(purpose)
+    return Location(spark, shared)

@@ -24,7 +24,14 @@ logger = logging.getLogger(__name__)
 
 FILE_REPORT = Table(
     "arquivos.json",
-    dict.fromkeys(["etapa", "arquivo", "sha256_manifesto", "sha256_atual", "situacao"], "string"),
+    {
+        "etapa": "string",
+        "etapa_anterior": "string",
+        "arquivo": "string",
+        "sha256_manifesto": "string",
+        "sha256_atual": "string",
+        "situacao": "string",
+    },
 )
 
 
@@ -79,12 +86,19 @@ class StageChain:
         stages = self._follow(self._store.snapshot(), name)
         found = manifests.file_digests({title: stage.folder for title, stage in stages.items()})
         findings = [
-            (title, file, stage.facts[manifests.DIGESTS].get(file), found[title].get(file), verdict)
+            {
+                "etapa": title,
+                "etapa_anterior": self._inputs[title],
+                "arquivo": file,
+                "sha256_manifesto": stage.facts[manifests.DIGESTS].get(file),
+                "sha256_atual": found[title].get(file),
+                "situacao": verdict,
+            }
             for title, stage in stages.items()
             for file, verdict in manifests.compare_files(stage.facts, found[title]).items()
         ]
         report = (self._store.root / "verificacoes").unique_child(name) / FILE_REPORT.name
-        report.write_json([dict(zip(FILE_REPORT.columns, finding)) for finding in findings])
+        report.write_json(findings)
         return report.scan_json(FILE_REPORT.ddl)
 
     def _follow(self, snapshot: Snapshot, name: str) -> dict[str, Stage]:

@@ -136,11 +136,18 @@ def test_only_one_complete_object_is_a_document(spark):
 
 
 def test_document_values_must_have_the_right_type(spark):
-    rows = table_of(spark, [('{"n":12.5,"q":"3","l":[1,[2],null]}',)], x="string")
-    values = [documents.number_at("d", f"$.{key}") for key in "nql"]
-    lengths = [documents.length_at("d", f"$.{key}") for key in "nql"]
-    found = documents.with_json_object(rows, "d", "x").select(*values, *lengths).first()
-    assert found == (12.5, None, None, None, None, 3)
+    expected = {
+        "12.5": (None, 12.5, None),
+        "7": (None, 7.0, None),
+        '"3é"': ("3é", None, None),
+        '"3"': ("3", None, None),
+        "[1,[2],null]": (None, None, 3),
+    } | dict.fromkeys(["true", "null", '{"b":"x"}'], (None, None, None))
+    rows = table_of(spark, [(v, f'{{"a":{v}}}') for v in expected], value="string", x="string")
+    readers = (documents.text_at, documents.number_at, documents.length_at)
+    values = F.struct(*[read("document", "$.a") for read in readers])
+    found = documents.with_json_object(rows, "document", "x").select("value", values)
+    assert dict(found.collect()) == expected
 
 
 def test_rows_become_canonical_json(spark):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import InvalidArgument, QualityError
 from orderloom.operators import compare, dedup, metrics, ordered, rules, selection, skew
+from orderloom.sources.parquet import write_table
 from tests.brute_force import pairwise_auc
 from tests.support import assert_same_rows, in_order, plan_of, table_of, tuples
 
@@ -132,11 +133,15 @@ def test_the_latest_and_earliest_row_keep_their_nulls(spark):
     assert tuples(dedup.earliest_per_key(rows, "key", "at")) == [(1, 1, "a"), (2, 3, "b")]
 
 
-def test_few_new_keys_are_looked_up_in_a_large_table_by_broadcast(spark):
-    new = table_of(spark, [(-1,), (5,)], id="bigint")
-    absent = dedup.absent_from(new, spark.range(2_000_000), "id")
-    assert "BroadcastHashJoin LeftSemi" in plan_of(absent)
-    assert tuples(absent) == [(-1,)]
+@pytest.mark.usefixtures("without_broadcasts")
+def test_a_few_new_keys_narrow_the_scan_of_a_large_table(spark, folder):
+    stored = write_table(spark.range(10_000), folder / "stored").rows
+    new = table_of(spark, [(9_990,), (10_005,)], id="bigint")
+    absent = dedup.absent_from(new, stored, "id")
+    assert "GreaterThanOrEqual(id,9990), LessThanOrEqual(id,10005)" in plan_of(absent)
+    assert tuples(absent) == [(10_005,)]
+    assert tuples(dedup.narrowed_to(stored, new, "id")) == [(9_990,)]
+    assert dedup.absent_from(new.limit(0), stored, "id").count() == 0
 
 
 def test_only_strictly_newer_rows_win_an_upsert(spark):

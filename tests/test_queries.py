@@ -52,10 +52,10 @@ STATED_IN_SQL = {
     learning.category_vocabulary: learning_sql.CATEGORY_VOCABULARY,
     learning.clip_report: learning_sql.CLIP_REPORT,
     learning.baseline_prior: learning_sql.BASELINE_ACCURACY,
-    learning.binary_metrics: learning_sql.MONTHLY_METRICS,
     learning.roc_auc: learning_sql.FEATURE_ROC_AUC,
     changelog.load_orders: changelog_sql.CURRENT_FACTS,
     changelog.scheduled_runs: changelog_sql.STRICT_SCHEDULE,
+    changelog.restart_drill: changelog_sql.RESTARTED_RUNS,
     changelog.report_export: changelog_sql.DESTINATION_INDICATORS,
     changelog.source_feed: changelog_sql.FED_EVENTS,
     changelog.feed_and_load_run: changelog_sql.FEED_AND_LOAD_RUNS,

@@ -15,7 +15,7 @@ from orderloom.period import Period
 from orderloom.settings import required_setting
 from orderloom.sources import commits, csv, sealed
 from orderloom.sources.commits import Store, StoredTable
-from orderloom.sources.files import fresh_folder, scratch_folder
+from orderloom.sources.files import fresh_folder, scratch_folder, temporary_folder
 from orderloom.sources.parquet import write_table
 from orderloom.sources.stages import StageChain
 from orderloom.sources.tables import Table
@@ -113,6 +113,13 @@ def test_scratch_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert Path(first.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_temporary_folder_is_gone_after_its_block(spark):
+    with temporary_folder(spark, "job") as temporary:
+        (temporary / "a.json").write_json({})
+        assert temporary.exists()
+    assert not temporary.exists()
+
+
 def test_settings_come_from_spark_or_the_environment(spark, monkeypatch):
     with pytest.raises(InvalidArgument, match="ORDERLOOM_SOME_NAME"):
         required_setting(spark, "some.name")
@@ -151,6 +158,7 @@ class TestStore:
         assert tuples(store.snapshot().read(NOTES)) == [(1, "faster")]
         assert len(files_in(folder, "*.parquet")) == 1
 
+    @pytest.mark.usefixtures("without_broadcasts")
     def test_later_parts_win_and_are_folded_without_loss(self, spark, folder, monkeypatch):
         monkeypatch.setattr(commits, "MAX_PARTS", 3)
         store, current, appended = Store(folder), {}, []
