@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from pyspark.sql import functions as F
 from orderloom.functions.crypto import SecretKey
 from orderloom.functions.documents import number_at, text_at, with_json_object
 from orderloom.operators.ordered import last_before, with_preceding
-from orderloom.runtime import use_all_cores
-from orderloom.sources.files import Location
+from orderloom.runtime import use_all_cores, utc_now
+from orderloom.sources.files import Location, json_bytes
 
 # What the first record of a chain links to.
 FIRST_LINK = "0" * 64
@@ -40,6 +41,16 @@ class AuditExport:
     first_fault: int | None
 
 
+def next_record(
+    last: dict[str, Any] | None, call: dict[str, Any], key: SecretKey
+) -> dict[str, Any]:
+    """The signed record of one call made just now, continuing the chain that ends in ``last``."""
+    seq, link = (last["seq"] + 1, last["assinatura"]) if last else (1, FIRST_LINK)
+    payload = json_bytes({"seq": seq, "utc": utc_now(), **call})
+    signature = key.sign(link.encode() + payload)
+    return {"seq": seq, "payload": payload.decode(), "anterior": link, "assinatura": signature}
+
+
 def chain_faults(records: DataFrame, key: SecretKey) -> DataFrame:
     """Every record of one chain with a gap, a broken link, a bad signature or a wrong inner seq.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,10 +22,10 @@ from orderloom.governance.comparison import Comparison
 from orderloom.governance.keys import Keys
 from orderloom.governance.privacy import PUBLISHED
 from orderloom.governance.versions import NAME_PATTERN, Dataset, Selection, Version, indicators
-from orderloom.runtime import concurrently, utc_now
+from orderloom.runtime import concurrently
 from orderloom.sources.commits import Snapshot, Store, Transaction
 from orderloom.sources.csv import write_csv
-from orderloom.sources.files import Location, json_bytes
+from orderloom.sources.files import Location
 from orderloom.sources.parquet import read_table
 from orderloom.sources.tables import AUDIT_RECORDS, ORDERS, Table
 
@@ -34,15 +34,7 @@ BOOTSTRAP = "bootstrap"
 INITIALIZE = "inicializar"
 
 VERSIONS = Table(
-    "versoes",
-    {
-        "versao": "string",
-        "criada_utc": "string",
-        "linhas": "bigint",
-        REVENUE: "bigint",
-        "pasta": "string",
-        "manifesto_sha256": "string",
-    },
+    "versoes", {"versao": "string", "criada_utc": "string", "linhas": "bigint", REVENUE: "bigint"}
 )
 
 _EXPORTS = "exportacoes"
@@ -75,11 +67,10 @@ class Workspace:
         if base.number:
             self._require_intact_chain(base)
             return
-        with self._store.transaction(base) as transaction:
+        with self._audited(base, BOOTSTRAP, INITIALIZE, access.SUCCEEDED, {}) as transaction:
             if orders is not None:
                 source.take_over(transaction, orders)
             transaction.state.update(ativa=None, publicacoes={})
-            self._record(transaction, BOOTSTRAP, INITIALIZE, access.SUCCEEDED, {})
 
     def publish(
         self, role: str, selection: Selection = Selection(), orders: DataFrame | None = None
@@ -97,11 +88,9 @@ class Workspace:
                 "criada_utc": version.facts["criada_utc"],
                 "linhas": version.facts["linhas_publicadas"],
                 REVENUE: version.facts["indicadores"][REVENUE],
-                "pasta": folder.name,
-                "manifesto_sha256": version.manifest_digest,
             }
-            commit = transaction.preview().number
-            transaction.state.update(ativa=name, publicacoes={**published, name: commit})
+            place = {"pasta": folder.name, "manifesto_sha256": version.manifest_digest}
+            transaction.state.update(ativa=name, publicacoes={**published, name: place})
             details.update(versao=name, ativa=name)
         return version
 
@@ -199,11 +188,10 @@ class Workspace:
         if not access.may(role, action):
             self._record_alone(access.recorded_role(role), action, access.DENIED, {})
             raise AccessDenied(f"{access.recorded_role(role)} may not perform {action}")
+        details: dict[str, Any] = {}
         try:
-            with self._store.transaction(base) as transaction:
-                details: dict[str, Any] = {}
+            with self._audited(base, role, action, access.SUCCEEDED, details) as transaction:
                 yield transaction, details
-                self._record(transaction, role, action, access.SUCCEEDED, details)
         except Exception as error:
             self._record_alone(role, action, access.FAILED, {"tipo": type(error).__name__})
             raise
@@ -214,23 +202,21 @@ class Workspace:
             raise IntegrityError("the audit chain fails verification, so no call is served")
 
     def _record_alone(self, role: str, action: str, status: str, details: dict[str, Any]) -> None:
-        with self._store.transaction() as transaction:
-            self._record(transaction, role, action, status, details)
-
-    def _record(
-        self, transaction: Transaction, role: str, action: str, status: str, details: dict[str, Any]
-    ) -> None:
-        start = {"seq": 0, "assinatura": audit.FIRST_LINK}
-        head = transaction.base.entry.get(AUDIT_RECORDS.name, start)
-        seq, link = head["seq"] + 1, head["assinatura"]
-        call = {"perfil": role, "acao": action, "status": status, "detalhes": details}
-        payload = json_bytes({"seq": seq, "utc": utc_now(), **call})
-        transaction.entry[AUDIT_RECORDS.name] = {
-            "seq": seq,
-            "payload": payload.decode(),
-            "anterior": link,
-            "assinatura": self._keys.signing.sign(link.encode() + payload),
-        }
+        with self._audited(self._store.snapshot(), role, action, status, details):
+            pass
+
+    def _audited(
+        self, base: Snapshot, role: str, action: str, status: str, details: dict[str, Any]
+    ) -> AbstractContextManager[Transaction]:
+        """A transaction that commits with the signed record of a call."""
+
+        def sign(transaction: Transaction) -> None:
+            call = {"perfil": role, "acao": action, "status": status, "detalhes": details}
+            last = transaction.base.entry.get(AUDIT_RECORDS.name)
+            record = audit.next_record(last, call, self._keys.signing)
+            transaction.entry[AUDIT_RECORDS.name] = record
+
+        return self._store.transaction(base, finish=sign)
 
     def _open(self, snapshot: Snapshot, version: str | None) -> Version:
         name = _well_formed(snapshot.state["ativa"] if version is None else version)
@@ -240,8 +226,8 @@ class Workspace:
     def _locate(self, snapshot: Snapshot, name: str) -> tuple[Location, str]:
         if name not in snapshot.state["publicacoes"]:
             raise InvalidArgument(f"there is no version {name}")
-        entry = self._store.snapshot(snapshot.state["publicacoes"][name]).entry[VERSIONS.name]
-        return snapshot.root / VERSIONS.name / entry["pasta"], entry["manifesto_sha256"]
+        place = snapshot.state["publicacoes"][name]
+        return snapshot.root / VERSIONS.name / place["pasta"], place["manifesto_sha256"]
 
 
 def _source(snapshot: Snapshot) -> DataFrame:

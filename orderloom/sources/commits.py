@@ -2,14 +2,14 @@
 
 Plain Parquet has no transactions. A job therefore writes into a folder of its own and then adds
 one numbered JSON document that names the folders making up each table. Readers start from the
-last document, so they see all of a job's output or none of it. Two jobs that started from the
-same state compete for the same number, and the slower one is refused. Like a streaming
-checkpoint, this relies on a file system whose rename is atomic.
+last document, so they see all of a job's output or none of it. Of two jobs that change the
+same state, the slower one finds its number taken and is refused. Like a streaming checkpoint,
+this relies on a file system whose rename is atomic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, TypedDict
@@ -105,6 +105,15 @@ class Transaction:
         for draft in self._drafts:
             draft.discard()
 
+    @contextmanager
+    def discarded_on_failure(self) -> Iterator[None]:
+        """Call ``discard`` if the block raises."""
+        try:
+            yield
+        except BaseException:
+            self.discard()
+            raise
+
     def _write(
         self, table: StoredTable, kept: list[Part], rows: DataFrame, *metrics: Column
     ) -> Written:
@@ -145,21 +154,38 @@ class Store:
         return commits.where(f"entry.{table.name} IS NOT NULL").select(f"entry.{table.name}.*")
 
     @contextmanager
-    def transaction(self, base: Snapshot | None = None) -> Iterator[Transaction]:
-        """Commit the block's writes together, or none of them if it fails or is overtaken."""
+    def transaction(
+        self,
+        base: Snapshot | None = None,
+        finish: Callable[[Transaction], None] = lambda transaction: None,
+    ) -> Iterator[Transaction]:
+        """Commit the block's writes together, or none of them if it fails or is overtaken.
+
+        Commits that only add an entry overtake nothing: the transaction takes the next number
+        after them. ``finish`` is called before each try, for entries that depend on the last one.
+        """
         transaction = Transaction(base or self.snapshot())
-        try:
+        with transaction.discarded_on_failure():
             yield transaction
-            result = transaction.preview()
-            document = transaction.new_folder(self._commits.name, ".draft")
-            document.write_json(dict(parts=result.parts, state=result.state, entry=result.entry))
-        except BaseException:
-            transaction.discard()
-            raise
+        while not self._try_commit(transaction, finish):
+            latest = self.snapshot()
+            if (latest.parts, latest.state) != (transaction.base.parts, transaction.base.state):
+                transaction.discard()
+                raise CommitConflict(f"another run has changed {self.root.path} in the meantime")
+            transaction.base = latest
+
+    def _try_commit(self, transaction: Transaction, finish: Callable[[Transaction], None]) -> bool:
+        draft = Draft(self._commits, ".draft")
+        with transaction.discarded_on_failure():
+            finish(transaction)
+            commit = transaction.preview()
+            document = {"parts": commit.parts, "state": commit.state, "entry": commit.entry}
+            draft.location.write_json(document)
         # If the move itself fails, it may still have gone through, so the files must stay.
-        if not document.move_to(self._file(result.number)):
-            transaction.discard()
-            raise CommitConflict(f"another run wrote commit {result.number} first")
+        if draft.location.move_to(self._file(commit.number)):
+            return True
+        draft.discard()
+        return False
 
     def _file(self, number: int) -> Location:
         return self._commits / f"{number:012d}.json"

@@ -69,7 +69,11 @@ class Location:
     def move_to(self, target: Location) -> bool:
         """Rename in one step; return false, moving nothing, if ``target`` is taken."""
         with _MOVE_LOCK:
-            return not target.exists() and self._fs.rename(self._hadoop_path, target._hadoop_path)
+            if not target.exists() and self._fs.rename(self._hadoop_path, target._hadoop_path):
+                return True
+        if not target.exists():
+            raise OSError(f"{self.path} could not be moved to {target.path}")
+        return False
 
     def read_bytes(self) -> bytes:
         """The content of a small file, such as a manifest."""

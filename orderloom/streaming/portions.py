@@ -15,6 +15,8 @@ from orderloom.sources.commits import Store, StoredTable, Transaction
 from orderloom.sources.files import Location
 from orderloom.sources.tables import Table
 
+_STATE_PARTITIONS = 4
+
 
 def arriving_files(inbox: Location, table: Table, per_portion: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under ``inbox``, with declared columns."""
@@ -74,6 +76,19 @@ class AggregateStream(StoredStream):
 
     table: ClassVar[StoredTable]
 
+    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Start with few state partitions, each of which writes a file for every portion.
+
+        A stream copies the session's settings as it starts, so they are put back at once.
+        """
+        conf, partitions = arrivals.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = conf.get(partitions)
+        conf.set(partitions, min(int(usual), _STATE_PARTITIONS))
+        try:
+            return super().start(arrivals, interval)
+        finally:
+            conf.set(partitions, usual)
+
     def result(self) -> DataFrame:
         """The aggregate over everything that has been processed."""
         return self.store.snapshot().read(self.table)

@@ -108,6 +108,19 @@ class TestPublishing:
             workspace.publish("admin", JANUARY)
         assert files_in(folder / "versoes") == before
 
+    def test_a_reader_does_not_overtake_a_running_publication(self, flow, workspace, monkeypatch):
+        write_manifest = manifests.write_manifest
+
+        def write_after_a_reader(*arguments):
+            assert workspace.verify("auditor").name == "v0001"
+            return write_manifest(*arguments)
+
+        monkeypatch.setattr(manifests, "write_manifest", write_after_a_reader)
+        workspace.publish("admin", JANUARY)
+        assert workspace.verify("auditor").name == "v0002"
+        calls = tuples(flow.audit_trail().where("seq > 2").select("seq", "acao"))
+        assert calls == [(3, "verificar"), (4, "publicar"), (5, "verificar")]
+
     def test_a_refused_month_uses_no_number_and_an_empty_one_is_published(self, spark, flow):
         invalid = order(1, data_venda="2026-02-01", quantidade=0)
         orders = [invalid, order(2, data_venda="2026-04-30")]
