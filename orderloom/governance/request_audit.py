@@ -10,7 +10,7 @@ from __future__ import annotations
 import hmac
 from collections.abc import Iterator
 
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,6 +109,8 @@ def _unsigned(requests: DataFrame, recorded: DataFrame, heads: DataFrame) -> Dat
     before, after = row_json(["acao", "detalhes", "perfil"]), row_json(["status", "utc"])
     return fields.withColumns(
         {
+            "seq": F.zeroifnull("seq"),
+            "assinatura": F.coalesce("assinatura", F.lit(FIRST_LINK)),
             "opening": F.regexp_replace(before, r"\}\z", ',"seq":'),
             "closing": F.overlay(after, F.lit(","), 1),
         }
@@ -116,30 +118,29 @@ def _unsigned(requests: DataFrame, recorded: DataFrame, heads: DataFrame) -> Dat
 
 
 def _sign(unsigned: DataFrame, key: SecretKey) -> DataFrame:
-    """Number, link and sign requests, each of which carries the head of its chain, if any.
+    """Number, link and sign requests, each of which carries the head of its chain.
 
     A task streams through its sorted rows and remembers only the last signature.
     """
     secret, columns = key.material, CHAINS.columns
 
-    def sign_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sign_in_order(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         chain = None
         for batch in batches:
             records = []
-            for row in zip(*batch.to_pydict().values()):
-                workspace, request, opening, closing, head_seq, head_signature = row
-                if workspace != chain:
-                    chain, seq, link = workspace, head_seq or 0, head_signature or FIRST_LINK
+            for row in batch.itertuples():
+                if row.pasta_id != chain:
+                    chain, seq, link = row.pasta_id, row.seq, row.assinatura
                 seq += 1
-                payload = f"{opening}{seq}{closing}"
+                payload = f"{row.opening}{seq}{row.closing}"
                 signature = hmac.digest(secret, (link + payload).encode(), "sha256").hex()
-                records.append((workspace, seq, request, payload, link, signature))
+                records.append((chain, seq, row.solicitacao_id, payload, link, signature))
                 link = signature
-            yield pa.record_batch([pa.array(values) for values in zip(*records)], names=columns)
+            yield pd.DataFrame(records, columns=columns)
 
     return (
         unsigned.select("pasta_id", "solicitacao_id", "opening", "closing", "seq", "assinatura")
         .repartition("pasta_id")
         .sortWithinPartitions("pasta_id", "solicitacao_id")
-        .mapInArrow(sign_in_order, CHAINS.ddl)
+        .mapInPandas(sign_in_order, CHAINS.ddl)
     )

@@ -25,6 +25,7 @@ from orderloom.sources.parquet import Written, write_table
 from orderloom.sources.tables import Table
 
 MAX_PARTS = 12
+_MAX_BROADCAST_KEYS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -211,7 +212,10 @@ def _current_rows(root: Location, table: StoredTable, parts: list[Part]) -> Data
     if table.key is None or len(parts) < 2:
         return _scan(root, table, parts)
     # The oldest part is usually by far the largest. It is only filtered by the later keys, which
-    # takes no shuffle while they are few.
+    # takes no shuffle while they are few. Their exact count says so better than file sizes do.
     oldest, later = _scan(root, table, parts[:1]), _numbered_scan(root, table, parts[1:])
-    unchanged = oldest.join(later.select(table.key), table.key, "left_anti")
+    replaced = later.select(table.key)
+    if sum(part["rows"] for part in parts[1:]) > _MAX_BROADCAST_KEYS:
+        replaced = replaced.hint("merge")
+    unchanged = oldest.join(replaced, table.key, "left_anti")
     return unchanged.unionByName(_last_of_parts(later, table, parts[1:])).select(table.columns)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from orderloom.changelog import queries as changelog
@@ -16,9 +18,10 @@ from orderloom.learning import queries as learning
 from orderloom.learning import sql as learning_sql
 from orderloom.sales import queries as sales
 from orderloom.sales import sql as sales_sql
-from orderloom.sources.tables import NEW_ORDERS
+from orderloom.sources import tables
+from tests import samples
 from tests.brute_force import ExactModel, audit_chains, pairwise_auc
-from tests.support import assert_matches_sql, compact, run_sql, tuples
+from tests.support import assert_matches_sql, compact, frame, run_sql, tuples
 
 STATED_IN_SQL = {
     sales.extract_period: sales_sql.PERIOD_EXTRACT,
@@ -130,6 +133,13 @@ def test_a_query_equals_its_sql(result_of, data_dir, query):
     assert_matches_sql(result_of(query), STATED_IN_SQL[query], data_dir)
 
 
+def test_clean_orders_are_written_in_order_of_date_and_id(result_of):
+    files = sorted(urlparse(uri).path for uri in result_of(learning.clean_orders).inputFiles())
+    written = pq.read_table(files, columns=["data_pedido", "pedido_id"]).to_pydict()
+    keys = list(zip(*written.values()))
+    assert keys and keys == sorted(keys)
+
+
 def test_the_trained_weights_are_optimal(result_of, exact):
     weights = [row.coeficiente for row in result_of(learning.train_model).collect()]
     np.testing.assert_allclose(weights, exact.weights, atol=1e-3)
@@ -150,7 +160,8 @@ def test_the_model_beats_the_baseline(result_of, partitions, exact):
 
 
 def test_new_orders_get_the_scores_of_the_optimal_model(result_of, exact):
-    normalized = result_of(NEW_ORDERS.read).withColumns({c: folded(c) for c in ("canal", "regiao")})
+    orders = result_of(tables.NEW_ORDERS.read)
+    normalized = orders.withColumns({column: folded(column) for column in ("canal", "regiao")})
     found = [row.probabilidade_atraso for row in result_of(learning.score_new_orders).collect()]
     expected = exact.probabilities(normalized.collect())
     np.testing.assert_allclose(sorted(found), sorted(expected), atol=1e-4)
@@ -194,3 +205,44 @@ def test_the_encrypted_copy_holds_every_order(result_of, rows_of):
 def test_the_audit_chains_equal_those_appended_one_by_one(result_of, rows_of, keys):
     expected = audit_chains(rows_of("FROM solicitacoes"), keys.signing.material)
     assert tuples(result_of(governance.audit_append)) == sorted(expected)
+
+
+@pytest.fixture(scope="module")
+def faulty_tables(spark, tmp_path_factory):
+    """An invalid sale, an invalid order, and too few days for a split."""
+    folder = tmp_path_factory.mktemp("faulty")
+    for table, rows in [
+        (tables.PRODUCTS, samples.PRODUCT_ROWS),
+        (tables.SALES, [*samples.SALE_ROWS, samples.sale(13, quantidade=0)]),
+        (tables.ORDERS, [*samples.ORDER_ROWS, samples.order(9, status="lost")]),
+        (tables.RAW_ORDERS, samples.order_history(days=59)),
+    ]:
+        pq.write_table(frame(spark, table, rows).toArrow(), folder / f"{table.name}.parquet")
+    return folder
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        sales.extract_period,
+        sales.analyze_extract,
+        learning.temporal_split,
+        learning.split_report,
+        learning.fit_numeric_params,
+        learning.category_vocabulary,
+        learning.clip_report,
+        learning.baseline_prior,
+        learning.preprocess_run,
+        governance.publish_version,
+    ],
+)
+def test_a_refused_query_returns_no_rows(spark, faulty_tables, query):
+    result = query(spark, str(faulty_tables))
+    assert result.count() == 0
+    assert_matches_sql(result, STATED_IN_SQL[query], faulty_tables)
+
+
+def test_calls_after_a_refused_publication_are_audited_as_failed(spark, faulty_tables):
+    trail = governance.publish_run(spark, str(faulty_tables))
+    assert trail.where("status = 'falha'").count() == 4
+    assert_matches_sql(trail, governance_sql.PUBLICATION_TRAIL, faulty_tables)
