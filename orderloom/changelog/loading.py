@@ -159,7 +159,7 @@ def _claim_batch(transaction: Transaction, log: DataFrame, options: LoadOptions)
     start = read_to if options.replay_from is None else options.replay_from
     # From the very start, so that events with a position below 1 are judged rather than missed.
     batch = next_batch(log, start or None, options.limit, options.up_to)
-    if checkpoint and batch.top < checkpoint:
-        raise IntegrityError(f"the source ends at {batch.top}, behind checkpoint {checkpoint}")
+    if read_to and batch.top < read_to:
+        raise IntegrityError(f"the source ends at {batch.top}, but was once read to {read_to}")
     transaction.state["lido_ate"] = max(read_to, batch.last)
     return batch

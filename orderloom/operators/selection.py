@@ -16,8 +16,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A pass makes about 2 ** _CELL_BITS cells of each range that it looks into.
-_CELL_BITS = 12
+# A pass divides a range into up to 2 ** 10 cells for integers, whose later passes read little of
+# a sorted table, and into more for doubles, where every pass is a full scan.
+_INTEGER_CELL_BITS = 10
+_DOUBLE_CELLS = 4096
 
 # Cells per factor of e in the first pass over doubles; all doubles fit into 91,000 such cells.
 _CELLS_PER_LOG_UNIT = 64
@@ -59,7 +61,7 @@ class _Integers(NamedTuple):
     def divide(self, ranges: Sequence[Cell]) -> list[Cell]:
         """Divide the ranges in one pass, which the scan can limit to them."""
         widest = max(high - low for low, high, _ in ranges)
-        cell = F.shiftright("valor", max(widest.bit_length() - _CELL_BITS, 0))
+        cell = F.shiftright("valor", max(widest.bit_length() - _INTEGER_CELL_BITS, 0))
         inside = " OR ".join(f"{self.column} BETWEEN {low}L AND {high}L" for low, high, _ in ranges)
         values = self.rows.where(inside).where(self.counted).selectExpr(f"{self.column} AS valor")
         return _cells_by(values, F.lit(self.column), cell)[self.column]
@@ -165,7 +167,7 @@ def _divide(values: DataFrame, ranges: set[tuple[str, Cell]]) -> dict[tuple[str,
         for number, (column, (low, high, _)) in numbered.items()
     )
     inside = values.selectExpr("valor", f"CASE {choices} END AS range").where("range IS NOT NULL")
-    cells = _cells_by(inside, "range.number", F.floor(F.col("range.share") * 2**_CELL_BITS))
+    cells = _cells_by(inside, "range.number", F.floor(F.col("range.share") * _DOUBLE_CELLS))
     return {key: cells[number] for number, key in numbered.items()}
 
 

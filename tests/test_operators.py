@@ -197,6 +197,11 @@ def test_threshold_metrics(spark):
         ("one class", 1, 0, 0, 0, 1, 1, 0, 0, 0),
     ]
     assert_same_rows(tuples(metrics.threshold_metrics(scored, ["name"], "p", "label")), expected)
+    together = metrics.all_metrics(scored, ["name"], "p", "label")
+    assert_same_rows(tuples(together.select("name", *metrics.CONFUSION, *metrics.RATIOS)), expected)
+    _, labels, scores = zip(*rows[:-1])
+    areas = [("both", pairwise_auc(scores, labels)), ("one class", None)]
+    assert_same_rows(tuples(together.select("name", "roc_auc")), areas)
 
 
 @pytest.mark.parametrize(
