@@ -20,6 +20,12 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.showConsoleProgress": "false",
+    # A local file is cheap to open, so smaller splits pay off.
+    "spark.sql.files.openCostInBytes": "1m",
+}
+
 
 def build_session(
     name: str = "orderloom",
@@ -29,9 +35,6 @@ def build_session(
     """Return a session; without ``local_cores``, master and sizes come from ``spark-submit``."""
     builder = SparkSession.builder.appName(name).config(map=SETTINGS)
     if local_cores is not None:
-        builder = (
-            builder.master(f"local[{local_cores}]")
-            .config("spark.sql.shuffle.partitions", local_cores)
-            .config("spark.ui.showConsoleProgress", "false")
-        )
+        builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
+        builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
