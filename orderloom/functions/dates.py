@@ -26,15 +26,15 @@ def is_zoned_time(column: str) -> Column:
 def instant_micros(column: str) -> Column:
     """Microseconds since 1970 of a text that passes ``is_zoned_time``.
 
-    The offset is applied by hand because Spark's parser stops at 18 hours.
+    Spark's parser stops at offsets of 18 hours, so a larger one is applied by hand.
     """
-    zone_length = f"if(endswith({column}, 'Z'), 1, 6)"
-    clock = f"try_cast(left({column}, length({column}) - {zone_length}) || 'Z' AS timestamp)"
+    clock = f"try_cast(left({column}, length({column}) - 6) || 'Z' AS timestamp)"
     sign = f"if(substr({column}, -6, 1) = '-', -1, 1)"
     hours = f"try_cast(substr({column}, -5, 2) AS bigint)"
     minutes = f"try_cast(substr({column}, -2) AS bigint)"
-    offset = f"if(endswith({column}, 'Z'), 0, {sign} * ({hours} * 60 + {minutes}))"
-    return F.expr(f"unix_micros({clock}) - {offset} * 60000000")
+    offset = f"{sign} * ({hours} * 60 + {minutes})"
+    by_hand = F.expr(f"unix_micros({clock}) - {offset} * 60000000")
+    return F.coalesce(F.unix_micros(F.col(column).try_cast("timestamp")), by_hand)
 
 
 def month_of(column: str) -> Column:
