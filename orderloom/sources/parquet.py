@@ -31,6 +31,8 @@ class Written:
     def rows(self) -> DataFrame:
         """The table as read back from its files."""
         stored = self.folder.spark.read.schema(self.schema).parquet(self.folder.path)
+        if stored.columns == self.schema.names:
+            return stored
         return stored.selectExpr(self.schema.names)
 
 
