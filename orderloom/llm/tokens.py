@@ -8,6 +8,7 @@ from array import array
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -33,7 +34,8 @@ class Encoder:
     """Gives the ids of ``Tokenizer.encode`` without added special tokens.
 
     A byte-level tokenizer never merges across the borders of a word. Its texts are cut there, and
-    each distinct word is encoded once. Any other tokenizer gets whole texts.
+    each distinct word is encoded once. Any other tokenizer gets whole texts, and so does this one
+    where a text spells out one of its added tokens.
     """
 
     def __init__(self, tokenizer: Tokenizer) -> None:
@@ -42,13 +44,17 @@ class Encoder:
         self._tokenizer = tokenizer
         self._memo = WordMemo(self._encode_all)
         self._cuts_words = _never_merges_words(tokenizer)
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offset of each text and of the end."""
         content, text_offsets = buffers(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         if self._cuts_words:
-            is_cut[_word_borders(content)] = True
+            is_cut[_word_borders(content, text_offsets)] = True
+        for token in self._added:
+            for text in pc.indices_nonzero(pc.match_substring(texts, token)).to_pylist():
+                is_cut[text_offsets[text] : text_offsets[text + 1]] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
@@ -68,9 +74,11 @@ def worker_encoder(definition: str) -> Encoder:
     return Encoder(Tokenizer.from_str(definition))
 
 
-def _word_borders(content: np.ndarray) -> np.ndarray:
+def _word_borders(content: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Offsets at which the byte-level split pattern is sure to cut, whatever surrounds them."""
-    before_word = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
+    is_gap = (content == ord(" ")) | (content == ord("\n"))
+    is_gap[text_offsets[text_offsets > 0] - 1] = False
+    before_word = np.flatnonzero(is_gap)
     before_word = before_word[_STARTS_A_WORD[content[before_word + 1]]]
     # A space belongs to the word after it, whereas a line break stands alone.
     line_starts = before_word[content[before_word] == ord("\n")] + 1
@@ -80,11 +88,10 @@ def _word_borders(content: np.ndarray) -> np.ndarray:
 
 
 def _never_merges_words(tokenizer: Tokenizer) -> bool:
-    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
+    splitter = tokenizer.pre_tokenizer
     return (
         tokenizer.normalizer is None
         and isinstance(splitter, ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
-        and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
