@@ -2,27 +2,70 @@
 
 from __future__ import annotations
 
+import json
 import secrets
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from orderloom.runtime import with_columns_once
 
-def with_json_object(rows: DataFrame, name: str, text: str) -> DataFrame:
+# How documents are written, so that equal content gives equal bytes.
+JSON_STYLE = {
+    "sort_keys": True,
+    "separators": (",", ":"),
+    "ensure_ascii": False,
+    "allow_nan": False,
+}
+
+
+def with_json_object(rows: DataFrame, name: str, text: str, is_own: bool = False) -> DataFrame:
     """Parse column ``text`` into a variant that is null unless it is one complete JSON object.
 
     Spark's parsers stop after the first value and overlook what follows it. The text is
     therefore parsed as the first element of an array whose second is a mark that no input can
-    guess: the parser gets there only if nothing else comes in between. An object that repeats a
-    key is ambiguous and counts as invalid.
+    guess: the parser gets there only if nothing else comes in between.
+
+    Of a repeated key the last value counts. Spark refuses such objects, so only the texts that it
+    refuses get a second reading in Python. ``is_own`` skips that for what this library has written.
     """
     end_mark = secrets.token_hex(8)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{end_mark}"]')))
     complete = F.try_variant_get("_wrapped", "$[1]", "string") == end_mark
     is_object = F.col(text).rlike(r"\A\s*+\{")
     document = F.when(complete & is_object, value_at("_wrapped", "$[0]"))
-    return rows.withColumn("_wrapped", wrapped).withColumn(name, document).drop("_wrapped")
+    if not is_own:
+        refused = F.when(F.isnull("_wrapped") & is_object, F.col(text))
+        document = F.coalesce(document, F.try_parse_json(sorted_json(refused)))
+    parsed = with_columns_once(rows, {"_wrapped": wrapped})
+    return parsed.withColumn(name, document).drop("_wrapped")
+
+
+def sorted_json(text: Column, *path: str) -> Column:
+    """The value at a path of keys in a JSON text, compact and with sorted keys; else null.
+
+    These are the bytes that get signed. Spark's own writer would respell numbers such as ``30.0``.
+    """
+
+    def rewrite(document: bytes) -> bytes | None:
+        try:
+            value = json.loads(document.decode())
+            for key in path:
+                value = value[key]
+            return json.dumps(value, **JSON_STYLE).encode()
+        except (ValueError, LookupError, TypeError, RecursionError):
+            return None
+
+    # Nested, so that it is sent by value and executors need not import this package.
+    @F.arrow_udf(StringType())
+    def rewrite_all(batch: pa.Array) -> pa.Array:
+        documents = batch.to_numpy(zero_copy_only=False)
+        return pa.array([document and rewrite(document) for document in documents], pa.string())
+
+    return rewrite_all(text.cast("binary"))
 
 
 def value_at(document: str, path: str) -> Column:
@@ -47,10 +90,7 @@ def length_at(document: str, path: str) -> Column:
 
 
 def canonical_json(value: Column) -> Column:
-    """Compact JSON with nulls and non-ASCII text kept, and only the required escapes.
-
-    A variant's keys come out sorted; a struct's fields keep their order.
-    """
+    """A struct as compact JSON with nulls and non-ASCII kept, and only the required escapes."""
     text = F.to_json(value, {"ignoreNullFields": "false"})
     # Spark spells the hex digits of control characters in upper case, RFC 8785 in lower case.
     lowered = text

@@ -74,6 +74,30 @@ def fingerprint(rows: DataFrame, text: Column, *groups: Column) -> DataFrame:
     A sum does not depend on row order or file layout, so two sites can compare copies by
     exchanging one number per group.
     """
-    number = F.conv(F.substring(F.sha2(text, 256), 1, 15), 16, 10).cast("bigint")
-    total = F.sum(number.cast("decimal(28, 0)")).cast("string")
-    return rows.groupBy(*groups).agg(F.count("*").alias("linhas"), total.alias("impressao"))
+    total = digest_sum(text).alias("impressao")
+    return rows.groupBy(*groups).agg(F.count("*").alias("linhas"), total)
+
+
+def digest_sum(text: Column) -> Column:
+    """The aggregate behind ``fingerprint``, in decimal digits; 0 without rows."""
+    return hex_sums(F.sha2(text, 256), lanes=1)
+
+
+def hex_sums(digest: Column, lanes: int = 4) -> Column:
+    """An aggregate that sums each of the first ``lanes`` runs of 15 hex digits of a digest.
+
+    Over keyed digests, it identifies a set of rows against anyone who lacks the key.
+    """
+    numbers = [F.conv(F.substring(digest, 1 + 15 * lane, 15), 16, 10) for lane in range(lanes)]
+    totals = [F.sum(number.cast("bigint").cast("decimal(28, 0)")) for number in numbers]
+    return F.concat_ws(" ", *[F.coalesce(total.cast("string"), F.lit("0")) for total in totals])
+
+
+def row_hash(columns: Sequence[str]) -> Column:
+    """A fast 64-bit hash of some columns that, unlike Spark's own, also tells where nulls are."""
+    return F.expr(f"xxhash64({', '.join(f'{column} IS NULL, {column}' for column in columns)})")
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """An aggregate that changes when the rows do, whatever their order. It is not forge-proof."""
+    return F.coalesce(F.sum(row_hash(columns).cast("decimal(28, 0)")).cast("string"), F.lit("0"))

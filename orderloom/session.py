@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import functools
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from orderloom.errors import InvalidArgument
+
 # Results do not depend on these settings; speed does.
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -38,3 +42,18 @@ def build_session(
         builder.master(f"local[{local_cores}]").config(map=LOCAL_SETTINGS)
         builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(settings or {})).getOrCreate()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``. Only a local session may leave it out, and then gets its own."""
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise InvalidArgument("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_folder()
+
+
+@functools.cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="orderloom-")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import tempfile
 import threading
 import uuid
 from collections.abc import Iterator
@@ -15,8 +14,9 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.errors import InvalidArgument
+from orderloom.functions.documents import JSON_STYLE
 from orderloom.runtime import literal_rows
+from orderloom.session import shared_folder
 
 # A local rename replaces its target, so threads of one application take turns to test and move.
 _MOVE_LOCK = threading.Lock()
@@ -103,15 +103,12 @@ class Location:
         """The JSON documents of this folder as rows; none if the folder is not there yet."""
         if not self.exists():
             return literal_rows(self.spark, schema)
-        return self.spark.read.schema(schema).json(self.path)
+        return self.spark.read.schema(schema).json(self.path, recursiveFileLookup=True)
 
 
 def json_bytes(document: Any) -> bytes:
     """A document on one line with sorted keys, so that equal content gives equal bytes."""
-    encoder = json.JSONEncoder(
-        sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False
-    )
-    return encoder.encode(document).encode()
+    return json.dumps(document, **JSON_STYLE).encode()
 
 
 class Draft:
@@ -138,26 +135,14 @@ def fresh_folder(parent: Location, prefix: str) -> Iterator[Location]:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder that all executors share. It stays, since a result may still read from it."""
-    return _shared_folder(spark).unique_child(purpose)
+    return Location(spark, shared_folder(spark)).unique_child(purpose)
 
 
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[Location]:
     """Like ``scratch_folder``, but removed when the block ends."""
-    draft = Draft(_shared_folder(spark), purpose)
+    draft = Draft(Location(spark, shared_folder(spark)), purpose)
     try:
         yield draft.location
     finally:
         draft.discard()
-
-
-def _shared_folder(spark: SparkSession) -> Location:
-    """``spark.checkpoint.dir``. Only a local session may leave it out, and then gets its own."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise InvalidArgument("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderloom-"))
-        shared = context.getCheckpointDir()
-    return Location(spark, shared)

@@ -1,7 +1,8 @@
 """Manifests: the SHA-256 of every file in a folder, computed and rechecked by executors.
 
-Only names and digests come back to the application, one entry per file, which is less than the
-file listing that Spark keeps there to plan a scan of the same folder.
+The digests are a table beside the files. A manifest holds only their number and one root digest
+over them, so it stays small however many files there are. A check recomputes the root, and joins
+the files to the table only if it has to say what differs.
 """
 
 from __future__ import annotations
@@ -10,31 +11,51 @@ import hashlib
 import json
 import platform
 from collections.abc import Mapping
-from typing import Any
+from typing import Any, TypedDict
 
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from orderloom import __version__
 from orderloom.errors import IntegrityError
-from orderloom.runtime import utc_now
+from orderloom.runtime import literal_rows, union_all, utc_now
 from orderloom.sources.files import Location, json_bytes
+from orderloom.sources.parquet import write_table
 
 MANIFEST = "manifesto.json"
-DIGESTS = "arquivos_sha256"
+DIGEST_TABLE = "digestos"
+FILES = "arquivos"
 INTACT = "OK"
 
+# The reasons that a refusal gives in its ``motivo``.
+MANIFEST_DIFFERS = "manifesto_divergente"
+FILE_DIFFERS = "arquivo_alterado"
+
 Manifest = Mapping[str, Any]
 
+_DIGEST = "arquivo string, sha256 string"
+
+
+class FileSummary(TypedDict):
+    """How many files there are, and the root digest over their names and digests."""
+
+    total: int
+    raiz_sha256: str
+
+
+_NO_FILES = FileSummary(total=0, raiz_sha256=hashlib.sha256().hexdigest())
+
 
 def describe(folder: Location, **facts: Any) -> dict[str, Any]:
-    """A manifest of the folder as it is now: ``facts``, time, software and file digests."""
+    """Record the folder's files, and return its manifest: ``facts``, time, software and files."""
     software = {
         "orderloom": __version__,
         "python": platform.python_version(),
         "spark": folder.spark.version,
     }
-    digests = digests_of(folder, skip_unreadable=False)
-    return {**facts, "criada_utc": utc_now(), "software": software, DIGESTS: digests}
+    files = record_files(folder, folder / DIGEST_TABLE)
+    return {**facts, "criada_utc": utc_now(), "software": software, FILES: files}
 
 
 def write_manifest(folder: Location, manifest: Manifest) -> str:
@@ -49,45 +70,90 @@ def read_manifest(folder: Location, digest: str) -> dict[str, Any]:
     try:
         content = (folder / MANIFEST).read_bytes()
     except Py4JJavaError as error:
-        raise IntegrityError(f"{MANIFEST} is missing or unreadable") from error
+        raise IntegrityError(f"{MANIFEST} cannot be read", motivo=MANIFEST_DIFFERS) from error
     if hashlib.sha256(content).hexdigest() != digest:
-        raise IntegrityError(f"{MANIFEST} was altered")
+        raise IntegrityError(f"{MANIFEST} was altered", motivo=MANIFEST_DIFFERS)
     return json.loads(content)
 
 
-def digests_of(folder: Location, skip_unreadable: bool = True) -> dict[str, str]:
-    """The digest of each file of a folder, by relative name."""
-    return file_digests({folder.name: folder}, skip_unreadable)[folder.name]
+def digests_of(source: Location, skip_unreadable: bool = True) -> DataFrame:
+    """``arquivo`` and ``sha256`` of a file, or of a folder's files but for its own records."""
+    if not source.exists():
+        return literal_rows(source.spark, _DIGEST)
+    reader, path = source.spark.read.format("binaryFile"), source.qualified()
+    files = reader.load(path, recursiveFileLookup=True, ignoreCorruptFiles=skip_unreadable)
+    below = f"nullif(substring(path, {len(path) + 2}), '')"
+    name = f"coalesce({below}, substring_index(path, '/', -1)) AS arquivo"
+    return files.selectExpr(name, "sha2(content, 256) AS sha256").where(
+        f"arquivo != '{MANIFEST}' AND arquivo NOT LIKE '{DIGEST_TABLE}/%'"
+    )
 
 
-def file_digests(
-    folders: Mapping[str, Location], skip_unreadable: bool = True
-) -> dict[str, dict[str, str]]:
-    """``digests_of`` several titled folders, from one Spark job."""
-    digests: dict[str, dict[str, str]] = {title: {} for title in folders}
-    present = {f"{f.qualified()}/": title for title, f in folders.items() if f.exists()}
-    if not present:
-        return digests
-    reader = next(iter(folders.values())).spark.read.format("binaryFile")
-    files = reader.load(list(present), recursiveFileLookup=True, ignoreCorruptFiles=skip_unreadable)
-    for path, digest in files.selectExpr("path", "sha2(content, 256)").collect():
-        prefix = next(filter(path.startswith, present))
-        if (name := path.removeprefix(prefix)) != MANIFEST:
-            digests[present[prefix]][name] = digest
-    return digests
+def record_files(source: Location, table: Location) -> FileSummary:
+    """Write the digests of a file or folder into ``table``, and return their summary."""
+    branches = _branches(digests_of(source, skip_unreadable=False))
+    return FileSummary(**write_table(branches, table, *_summary()).metrics)
 
 
-def compare_files(manifest: Manifest, found: Mapping[str, str]) -> dict[str, str]:
-    """Call each file ``OK``, ``ausente`` (missing or unreadable), ``alterado`` or ``extra``."""
-    listed = manifest[DIGESTS]
-    verdicts = dict.fromkeys(found, "extra") | dict.fromkeys(listed, "ausente")
-    for name in listed.keys() & found.keys():
-        verdicts[name] = INTACT if listed[name] == found[name] else "alterado"
-    return dict(sorted(verdicts.items()))
+def summaries(digests: DataFrame, group: str) -> DataFrame:
+    """The columns of a ``FileSummary`` for each group of digests."""
+    return _branches(digests, group).groupBy(group).agg(*_summary())
 
 
-def require_same_files(manifest: Manifest, found: Mapping[str, str]) -> None:
+def summarize(*sources: Location) -> list[FileSummary]:
+    """The summary of each file or folder as it is now, from one pass over them all."""
+    digests = union_all(digests_of(s).withColumn("source", F.lit(n)) for n, s in enumerate(sources))
+    found = {
+        source: FileSummary(total=total, raiz_sha256=root)
+        for source, total, root in summaries(digests, "source").collect()
+    }
+    return [found.get(number, _NO_FILES) for number in range(len(sources))]
+
+
+def compare_files(source: Location, table: Location) -> DataFrame:
+    """Call each file ``OK``, ``ausente`` (missing or unreadable), ``alterado`` or ``extra``."""
+    listed = literal_rows(source.spark, _DIGEST)
+    if table.exists():
+        reader = source.spark.read.schema(f"{FILES} array<struct<{_DIGEST}>>")
+        listed = reader.load(table.path, "parquet", ignoreCorruptFiles=True).select(F.inline(FILES))
+    verdict = (
+        F.when(F.isnull("sha256_atual"), "ausente")
+        .when(F.isnull("sha256_manifesto"), "extra")
+        .when(F.col("sha256_atual") != F.col("sha256_manifesto"), "alterado")
+        .otherwise(INTACT)
+    )
+    return (
+        listed.toDF("arquivo", "sha256_manifesto")
+        .join(digests_of(source).toDF("arquivo", "sha256_atual"), "arquivo", "full")
+        .withColumn("situacao", verdict)
+    )
+
+
+def difference(source: Location, table: Location) -> IntegrityError:
+    """The refusal for files whose summary has changed. It names the first one that differs."""
+    faults = compare_files(source, table).where(F.col("situacao") != INTACT)
+    first = faults.orderBy("arquivo").first()
+    name, verdict = (first.arquivo, first.situacao) if first else (table.name, "alterado")
+    return IntegrityError(f"{name} differs from the manifest ({verdict})", motivo=FILE_DIFFERS)
+
+
+def require_same_files(folder: Location, manifest: Manifest) -> None:
     """Refuse missing and altered files, and extra ones, which a folder scan would read too."""
-    for name, verdict in compare_files(manifest, found).items():
-        if verdict != INTACT:
-            raise IntegrityError(f"{name} differs from the manifest ({verdict})")
+    if summarize(folder) != [manifest[FILES]]:
+        raise difference(folder, folder / DIGEST_TABLE)
+
+
+def _branches(digests: DataFrame, *groups: str) -> DataFrame:
+    """The middle level of the digest tree: the files in 4,096 branches, each with its digest."""
+    return (
+        digests.groupBy(*groups, F.expr("left(sha2(arquivo, 256), 3) AS ramo"))
+        .agg(F.expr(f"sort_array(collect_list(struct(arquivo, sha256))) AS {FILES}"))
+        .selectExpr("*", f"sha2(to_json({FILES}), 256) AS sha256")
+    )
+
+
+def _summary() -> list[Column]:
+    return [
+        F.expr(f"coalesce(sum(size({FILES})), 0) AS total"),
+        F.expr("sha2(array_join(sort_array(collect_list(sha256)), ''), 256) AS raiz_sha256"),
+    ]

@@ -1,7 +1,7 @@
-"""Outputs of consecutive stages, tied together by their manifests.
+"""Outputs of consecutive stages, tied to each other and to their source files by manifests.
 
-A stage's manifest lists its files and the digest of the manifest that it was built on. That is
-how a later stage notices both a damaged input and one that was since produced anew.
+A stage's manifest covers its files, the manifest that it was built on, and any source files that
+it read. That is how a later stage notices both a damaged input and one that has changed since.
 """
 
 from __future__ import annotations
@@ -10,20 +10,27 @@ import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.errors import IntegrityError
+from orderloom.runtime import union_all
 from orderloom.sources import manifests
 from orderloom.sources.commits import Snapshot, Store
 from orderloom.sources.files import Location
+from orderloom.sources.parquet import write_table
 from orderloom.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
+# What source files are called in a manifest and in the file report, and their table of digests.
+SOURCE = "origem"
+_SOURCE_DIGESTS = "digestos_da_origem"
+
 FILE_REPORT = Table(
-    "arquivos.json",
+    "arquivos",
     {
         "etapa": "string",
         "etapa_anterior": "string",
@@ -42,6 +49,26 @@ class Stage:
     folder: Location
     facts: dict[str, Any]
 
+    def record_source(self, source: Location) -> None:
+        """Tie the stage to a file or folder, so that it is refused once that has changed."""
+        files = manifests.record_files(source, self.folder / _SOURCE_DIGESTS)
+        self.facts[SOURCE] = {"caminho": source.qualified(), manifests.FILES: files}
+
+    def was_built_from(self, source: Location) -> bool:
+        """Whether this is the stage's recorded source, and still as it was."""
+        (files,) = manifests.summarize(source)
+        return self.facts.get(SOURCE) == {"caminho": source.qualified(), manifests.FILES: files}
+
+
+class _Covered(NamedTuple):
+    """Files that a stage's manifest vouches for: its own, or those of its source."""
+
+    stage: str
+    is_source: bool
+    files: Location
+    table: Location
+    summary: manifests.FileSummary
+
 
 class StageChain:
     """The stages stored under one folder; ``inputs`` names the stage that each is built on."""
@@ -58,7 +85,7 @@ class StageChain:
         """
         source = self._inputs[name]
         with self._store.transaction() as transaction:
-            earlier = _verified(self._follow(transaction.base, source)) if source else {}
+            earlier = self._verified(transaction.base, source) if source else {}
             stage = Stage(transaction.new_folder(name), {})
             yield stage, earlier
             built_on = transaction.state[source]["manifest"] if source else None
@@ -68,59 +95,67 @@ class StageChain:
         logger.info("stage %s is finished in %s", name, stage.folder.path)
 
     def open(self, *names: str) -> dict[str, Stage]:
-        """The named stages and all before them, verified; a refusal names the stage to rerun."""
-        snapshot, stages = self._store.snapshot(), {}
-        for name in names:
-            stages |= self._follow(snapshot, name)
-        return _verified(stages)
+        """The named stages and all before them, verified; a refusal names the first to rerun."""
+        return self._verified(self._store.snapshot(), *names)
 
     def finished(self, name: str) -> Stage | None:
         """The stage, if it was built on the current earlier stages. Reads manifests only."""
         try:
-            return self._follow(self._store.snapshot(), name)[name]
+            return dict(self._follow(self._store.snapshot(), name))[name]
         except IntegrityError:
             return None
 
     def file_report(self, name: str) -> DataFrame:
-        """Recheck every file of a stage and of all before it, and write and return the findings."""
-        stages = self._follow(self._store.snapshot(), name)
-        found = manifests.file_digests({title: stage.folder for title, stage in stages.items()})
-        findings = [
-            {
-                "etapa": title,
-                "etapa_anterior": self._inputs[title],
-                "arquivo": file,
-                "sha256_manifesto": stage.facts[manifests.DIGESTS].get(file),
-                "sha256_atual": found[title].get(file),
-                "situacao": verdict,
-            }
-            for title, stage in stages.items()
-            for file, verdict in manifests.compare_files(stage.facts, found[title]).items()
-        ]
-        report = (self._store.root / "verificacoes").unique_child(name) / FILE_REPORT.name
-        report.write_json(findings)
-        return report.scan_json(FILE_REPORT.ddl)
-
-    def _follow(self, snapshot: Snapshot, name: str) -> dict[str, Stage]:
+        """Recheck every file from a stage back to the source, and write and return the findings."""
+        stages, findings = dict(self._follow(self._store.snapshot(), name)), []
+        for title, is_source, files, table, _ in _covered(stages):
+            before = self._inputs[title] or (SOURCE if SOURCE in stages[title].facts else None)
+            place = (SOURCE, None) if is_source else (title, before)
+            labels = dict(zip(FILE_REPORT.columns, map(F.lit, place)))
+            findings.append(manifests.compare_files(files, table).withColumns(labels))
+        folder = (self._store.root / "verificacoes").unique_child(name)
+        return write_table(union_all(map(FILE_REPORT.conform, findings)), folder).rows
+
+    def _verified(self, snapshot: Snapshot, *names: str) -> dict[str, Stage]:
+        stages: dict[str, Stage] = {}
+        try:
+            for name in names:
+                stages.update(self._follow(snapshot, name))
+        finally:
+            # A fault in the files before a broken link comes first, and so is the one to report.
+            _require_same_files(stages)
+        return stages
+
+    def _follow(self, snapshot: Snapshot, name: str) -> Iterator[tuple[str, Stage]]:
         """Read the manifests from the first stage to ``name`` and check the links between them."""
-        source = self._inputs[name]
-        earlier = self._follow(snapshot, source) if source else {}
+        if source := self._inputs[name]:
+            yield from self._follow(snapshot, source)
         with _naming(name):
             if name not in snapshot.state:
                 raise IntegrityError("there is no output yet")
             folder = snapshot.root / name / snapshot.state[name]["folder"]
             facts = manifests.read_manifest(folder, snapshot.state[name]["manifest"])
             if source and facts["anterior"] != snapshot.state[source]["manifest"]:
-                raise IntegrityError(f"the output was built on an older {source}")
-        return {**earlier, name: Stage(folder, facts)}
+                raise IntegrityError(f"it was built on an older {source}/{manifests.MANIFEST}")
+        yield name, Stage(folder, facts)
 
 
-def _verified(stages: dict[str, Stage]) -> dict[str, Stage]:
-    found = manifests.file_digests({name: stage.folder for name, stage in stages.items()})
+def _covered(stages: Mapping[str, Stage]) -> Iterator[_Covered]:
     for name, stage in stages.items():
-        with _naming(name):
-            manifests.require_same_files(stage.facts, found[name])
-    return stages
+        folder, facts = stage.folder, stage.facts
+        if source := facts.get(SOURCE):
+            files = Location(folder.spark, source["caminho"])
+            yield _Covered(name, True, files, folder / _SOURCE_DIGESTS, source[manifests.FILES])
+        yield _Covered(name, False, folder, folder / manifests.DIGEST_TABLE, facts[manifests.FILES])
+
+
+def _require_same_files(stages: Mapping[str, Stage]) -> None:
+    if not (expected := list(_covered(stages))):
+        return
+    for covered, found in zip(expected, manifests.summarize(*[c.files for c in expected])):
+        if found != covered.summary:
+            with _naming(covered.stage):
+                raise manifests.difference(covered.files, covered.table)
 
 
 @contextmanager

@@ -40,9 +40,13 @@ class Table:
         """Exactly the declared columns of ``rows``, in order and with the declared types."""
         return rows.selectExpr([f"CAST({c} AS {kind}) AS {c}" for c, kind in self.types.items()])
 
+    def path_in(self, data_dir: str) -> str:
+        """Where a folder of Parquet tables has this one."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Open ``<data_dir>/<name>.parquet``."""
-        return self.read_path(spark, f"{data_dir}/{self.name}.parquet")
+        """Open the table in a folder of Parquet tables."""
+        return self.read_path(spark, self.path_in(data_dir))
 
     def read_path(self, spark: SparkSession, path: str) -> DataFrame:
         """Open a Parquet file or folder with the declared types, refusing other columns."""

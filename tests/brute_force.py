@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC
 
@@ -23,12 +24,12 @@ def pairwise_auc(scores: Sequence[float | None], labels: Sequence[int]) -> float
 class ExactModel:
     """The feature matrix and the optimal regression of clean train orders, by Newton's method."""
 
-    def __init__(self, train: Sequence[Mapping]) -> None:
+    def __init__(self, train: Sequence[Mapping], clipping: Sequence[float] = (0.01, 0.99)) -> None:
         numbers = _numbers(train)
-        self._bounds = np.nanquantile(numbers, [0.01, 0.99], axis=0)
+        self._bounds = np.nanquantile(numbers, clipping, axis=0)
         self._medians = np.nanmedian(numbers.clip(*self._bounds), axis=0)
         self._has_gaps = np.isnan(numbers).any(axis=0)
-        treated = self._treated(train)
+        treated = self.treated(train)
         self._means, self._spreads = treated.mean(axis=0), treated.std(axis=0)
         self._categories = sorted({pair for order in train for pair in _categories(order)})
 
@@ -41,7 +42,7 @@ class ExactModel:
             self.weights -= np.linalg.solve(curvature + penalty, slope + penalty @ self.weights)
 
     def matrix(self, orders: Sequence[Mapping]) -> np.ndarray:
-        scaled = (self._treated(orders) - self._means) / np.where(self._spreads, self._spreads, 1)
+        scaled = (self.treated(orders) - self._means) / np.where(self._spreads, self._spreads, 1)
         one_hot = [[pair in _categories(order) for pair in self._categories] for order in orders]
         return np.hstack([scaled, one_hot])
 
@@ -51,7 +52,7 @@ class ExactModel:
     def _with_intercept(self, orders: Sequence[Mapping]) -> np.ndarray:
         return np.hstack([np.ones((len(orders), 1)), self.matrix(orders)])
 
-    def _treated(self, orders: Sequence[Mapping]) -> np.ndarray:
+    def treated(self, orders: Sequence[Mapping]) -> np.ndarray:
         numbers = _numbers(orders)
         gaps = np.isnan(numbers)
         filled = np.where(gaps, self._medians, numbers.clip(*self._bounds))
@@ -80,6 +81,12 @@ def audit_chains(requests: Iterable[Mapping], key: bytes) -> list[tuple]:
     return records
 
 
+def fingerprint(rows: Iterable[Iterable]) -> str:
+    """The sum of the first 15 hex digits of each row's SHA-256."""
+    digests = [hashlib.sha256(",".join(map(str, row)).encode()).hexdigest() for row in rows]
+    return str(sum(int(digest[:15], 16) for digest in digests))
+
+
 def _numbers(orders: Sequence[Mapping]) -> np.ndarray:
     rows = []
     for order in orders:

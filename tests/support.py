@@ -5,6 +5,7 @@ from __future__ import annotations
 import hmac
 import json
 import math
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -81,6 +82,21 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+def work_of(spark: SparkSession, action: Callable[[], Any]) -> tuple[int, int]:
+    """The number of Spark jobs that an action runs, and the rows that they read from files."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as ``explain("formatted")`` prints it."""
     utilities = rows.sparkSession._jvm.PythonSQLUtils

@@ -135,6 +135,17 @@ def test_only_one_complete_object_is_a_document(spark):
     assert dict(parsed.select("x", documents.text_at("document", "$.a")).collect()) == expected
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    expected = {
+        '{"a":"x","a":"y"}': "y",
+        '{"a":"é","b":[{"c":1,"c":2}]}': "é",
+        '{"a":"x","a":"y"} x': None,
+        '{"a":"x","a":"y","b":NaN}': None,
+    }
+    parsed = documents.with_json_object(table_of(spark, zip(expected), x="string"), "document", "x")
+    assert dict(parsed.select("x", documents.text_at("document", "$.a")).collect()) == expected
+
+
 def test_document_values_must_have_the_right_type(spark):
     expected = {
         "12.5": (None, 12.5, None),
