@@ -16,7 +16,9 @@ from orderloom.sources.parquet import Written
 from orderloom.sources.tables import EVENTS, ORDER_BATCHES
 
 LOG = StoredTable(EVENTS.name, {"event_seq": "bigint", "lote": "string", **EVENTS.types})
-CURRENT_ORDERS = StoredTable("pedidos_atuais", EVENTS.types, key="pedido_id")
+CURRENT_ORDERS = StoredTable(
+    "pedidos_atuais", EVENTS.types, key="pedido_id", clustered_by="pedido_id"
+)
 INCOMPLETE_ROWS = StoredTable("linhas_incompletas", ORDER_BATCHES.types)
 
 

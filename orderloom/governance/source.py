@@ -11,7 +11,10 @@ from orderloom.sources.files import Location
 from orderloom.sources.tables import ORDER_BATCHES, ORDERS
 
 STORED_ORDERS = StoredTable(
-    ORDERS.name, {**ORDERS.types, "lote": "string", "linha": "bigint"}, key="pedido_id"
+    ORDERS.name,
+    {**ORDERS.types, "lote": "string", "linha": "bigint"},
+    key="pedido_id",
+    clustered_by="pedido_id",
 )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from orderloom.operators.selection import extent
+from orderloom.operators.compare import row_hash
+from orderloom.operators.ranges import touched_by
 from orderloom.operators.skew import measure
 from orderloom.runtime import estimated_bytes, fits_broadcast
 
@@ -25,18 +26,20 @@ def earliest_per_key(rows: DataFrame, key: str, order: str, **extra: Column) ->
     return _pick(F.min_by, rows, key, order, extra)
 
 
-def narrowed_to(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+def narrowed_to(
+    stored: DataFrame, rows: DataFrame, key: str, clustered_by: str | None = None
+) -> DataFrame:
     """At least those stored rows whose key occurs in ``rows``, ready to be joined to them.
 
-    A much larger table is filtered as it is scanned, so that the join need not shuffle it. The
-    range of integer keys also reaches the scan, which can then skip the files of older keys.
+    A much larger table is filtered as it is scanned, so that the join need not shuffle it. The scan
+    also skips the files and pages whose range of ``clustered_by`` the rows do not touch. That is an
+    integer column which follows from the key, by default the key itself.
     """
-    keys, known = rows.select(key), stored.select(key)
+    keys, known, column = rows.select(key), stored.select(key), clustered_by or key
     if fits_broadcast(stored) or estimated_bytes(known) <= _MUCH_LARGER * estimated_bytes(keys):
         return stored
-    if isinstance(keys.schema[key].dataType, IntegralType):
-        low, high, _ = extent(keys, key)
-        stored = stored.where(F.col(key).between(low, high))
+    if isinstance(rows.schema[column].dataType, IntegralType):
+        stored = stored.where(touched_by(rows, column))
     return stored.join(keys.distinct(), key, "left_semi")
 
 
@@ -57,11 +60,13 @@ def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: str, order: s
 def sole_version_per_key(rows: DataFrame, key: str) -> DataFrame:
     """One row of each key whose rows are all exact copies; keys with differing rows are left out.
 
-    Null equals null, in the key as well.
+    Null equals null, in the key as well. The rows of one key are compared by a 64-bit hash.
     """
-    content = F.struct(*rows.drop(key).columns)
-    extremes = rows.groupBy(key).agg(F.min(content).alias("low"), F.max(content).alias("high"))
-    return extremes.where("low = high").select(key, "low.*")
+    content = rows.drop(key).columns
+    are_copies = (F.min("_hash") == F.max("_hash")).alias("_are_copies")
+    keys = rows.withColumn("_hash", row_hash(content)).groupBy(key)
+    versions = keys.agg(F.any_value(F.struct(*content)).alias("_row"), are_copies)
+    return versions.where("_are_copies").select(key, "_row.*")
 
 
 def distinct_versions(rows: DataFrame, key: str) -> DataFrame:

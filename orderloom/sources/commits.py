@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import CommitConflict
 from orderloom.operators.dedup import latest_per_key, narrowed_to
+from orderloom.operators.ranges import clustered, touched_by
 from orderloom.runtime import literal_rows, union_all
 from orderloom.sources.files import Draft, Location
 from orderloom.sources.parquet import Written, write_table
@@ -26,6 +27,8 @@ from orderloom.sources.tables import Table
 
 MAX_PARTS = 12
 _MAX_BROADCAST_KEYS = 1_000_000
+# Commits lie in subfolders of this many, so that finding the last one lists little.
+COMMITS_PER_FOLDER = 1000
 
 
 @dataclass(frozen=True)
@@ -33,9 +36,12 @@ class StoredTable(Table):
     """A table that grows by appended parts, so that a job writes only the rows it changes.
 
     With a ``key``, which must be unique within a part, a row replaces that of earlier parts.
+    ``clustered_by`` is an integer column, never null, that follows from what rows are looked up by.
+    Parts are written in its order, so that a lookup reads only the files that it touches.
     """
 
     key: str | None = None
+    clustered_by: str | None = None
 
 
 class Part(TypedDict):
@@ -65,8 +71,9 @@ class Snapshot:
     def read_for(self, table: StoredTable, rows: DataFrame, *columns: str) -> DataFrame:
         """Key and ``columns`` of at least those current rows whose key occurs in ``rows``."""
         parts = self.parts.get(table.name, [])
-        stored = _numbered_scan(self.root, table, parts).select(table.key, *columns, "_part")
-        return _last_of_parts(narrowed_to(stored, rows, table.key), table, parts)
+        stored = _numbered_scan(self.root, table, parts)
+        narrowed = narrowed_to(stored, rows, table.key, table.clustered_by)
+        return _last_of_parts(narrowed.select(table.key, *columns, "_part"), table, parts)
 
 
 class Transaction:
@@ -119,7 +126,10 @@ class Transaction:
         self, table: StoredTable, kept: list[Part], rows: DataFrame, *metrics: Column
     ) -> Written:
         folder = self.new_folder(table.name)
-        written = write_table(table.conform(rows), folder, *metrics)
+        rows = table.conform(rows)
+        if table.clustered_by:
+            rows = clustered(rows, *dict.fromkeys(filter(None, (table.clustered_by, table.key))))
+        written = write_table(rows, folder, *metrics)
         part = Part(path=f"{table.name}/{folder.name}", rows=written.count)
         self._parts[table.name] = [*kept, part] if written.count else kept
         return written
@@ -143,8 +153,7 @@ class Store:
     def snapshot(self, number: int | None = None) -> Snapshot:
         """The state after the given commit, by default the last; without commits it is empty."""
         if number is None:
-            last = self._commits.last_match("[0-9]*.json")
-            number = int(last.name.removesuffix(".json")) if last else 0
+            number = self._last_number()
         if not number:
             return Snapshot(self.root, 0, parts={}, state={}, entry={})
         return Snapshot(self.root, number, **self._file(number).read_json())
@@ -182,14 +191,25 @@ class Store:
             commit = transaction.preview()
             document = {"parts": commit.parts, "state": commit.state, "entry": commit.entry}
             draft.location.write_json(document)
+            self._folder_of(commit.number).make_folder()
         # If the move itself fails, it may still have gone through, so the files must stay.
         if draft.location.move_to(self._file(commit.number)):
             return True
         draft.discard()
         return False
 
+    def _last_number(self) -> int:
+        if not (folder := self._commits.last_match("[0-9]*")):
+            return 0
+        # A folder is named after its first commit, and is made just before that one is.
+        last = folder.last_match("[0-9]*.json")
+        return int(last.name.removesuffix(".json")) if last else int(folder.name) - 1
+
+    def _folder_of(self, number: int) -> Location:
+        return self._commits / f"{number - (number - 1) % COMMITS_PER_FOLDER:012d}"
+
     def _file(self, number: int) -> Location:
-        return self._commits / f"{number:012d}.json"
+        return self._folder_of(number) / f"{number:012d}.json"
 
 
 def _scan(root: Location, table: StoredTable, parts: list[Part]) -> DataFrame:
@@ -213,9 +233,13 @@ def _current_rows(root: Location, table: StoredTable, parts: list[Part]) -> Data
         return _scan(root, table, parts)
     # The oldest part is usually by far the largest. It is only filtered by the later keys, which
     # takes no shuffle while they are few. Their exact count says so better than file sizes do.
+    # If they are many, only the ranges that they touch are shuffled.
     oldest, later = _scan(root, table, parts[:1]), _numbered_scan(root, table, parts[1:])
     replaced = later.select(table.key)
-    if sum(part["rows"] for part in parts[1:]) > _MAX_BROADCAST_KEYS:
-        replaced = replaced.hint("merge")
-    unchanged = oldest.join(replaced, table.key, "left_anti")
+    if sum(part["rows"] for part in parts[1:]) <= _MAX_BROADCAST_KEYS:
+        unchanged = oldest.join(replaced, table.key, "left_anti")
+    else:
+        is_near = touched_by(later, table.clustered_by) if table.clustered_by else F.lit(True)
+        near = oldest.where(is_near).join(replaced.hint("merge"), table.key, "left_anti")
+        unchanged = oldest.where(~is_near).unionByName(near)
     return unchanged.unionByName(_last_of_parts(later, table, parts[1:])).select(table.columns)

@@ -138,7 +138,8 @@ def test_a_few_new_keys_narrow_the_scan_of_a_large_table(spark, folder):
     stored = write_table(spark.range(10_000), folder / "stored").rows
     new = table_of(spark, [(9_990,), (10_005,)], id="bigint")
     absent = dedup.absent_from(new, stored, "id")
-    assert "GreaterThanOrEqual(id,9990), LessThanOrEqual(id,10005)" in plan_of(absent)
+    for key in (9990, 10005):
+        assert f"And(GreaterThanOrEqual(id,{key}),LessThanOrEqual(id,{key}))" in plan_of(absent)
     assert tuples(absent) == [(10_005,)]
     assert tuples(dedup.narrowed_to(stored, new, "id")) == [(9_990,)]
     assert dedup.absent_from(new.limit(0), stored, "id").count() == 0
