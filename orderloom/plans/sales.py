@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from orderloom.period import Period
+from orderloom.sales.lineage import judged_deliveries
 from orderloom.sales.loading import LoadResult, SalesStore
 from orderloom.sales.reporting import SalesReport, analysis_levels
 from orderloom.sources.files import Location
@@ -45,9 +46,11 @@ class SalesFlow:
             self.store.initialize(opening_sales)
         return self.store.load(products, lines)
 
-    def extract(self, period: Period) -> Stage:
-        """Extract the completed sales of a period from the loaded tables."""
-        return self.report.extract(self.store.sales(), self.store.products(), period)
+    def extract(self, period: Period, lines: DataFrame | None = None) -> Stage:
+        """Extract the completed sales of a period, tracing them to the ``lines`` last loaded."""
+        store = self.store
+        deliveries = None if lines is None else judged_deliveries(lines, store.refused_files())
+        return self.report.extract(store.sales(), store.products(), period, deliveries=deliveries)
 
     def analyze(self) -> DataFrame:
         """Analyse the current extract and return its total, categories and months."""

@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.rules import any_of, broken_rules, require_valid
-from orderloom.operators.skew import lookup_join
-from orderloom.runtime import concurrently, literal_rows
+from orderloom.runtime import concurrently, union_all
 from orderloom.sales.deliveries import accepted_lines, file_verdicts, new_sales
 from orderloom.sources.commits import Store, StoredTable, Transaction
-from orderloom.sources.csv import read_delivered_csv
-from orderloom.sources.files import Location
-from orderloom.sources.parquet import materialize
+from orderloom.sources.csv import read_delivered_csv, read_separate_files
+from orderloom.sources.files import Location, temporary_folder
+from orderloom.sources.parquet import materialize, write_table
 from orderloom.sources.tables import DELIVERED_SALES, PRODUCTS, SALES
 
 logger = logging.getLogger(__name__)
@@ -26,8 +25,6 @@ REFUSED_FILES = StoredTable(
     "remessas_recusadas", {"arquivo": "string", "linhas": "bigint", "invalidas": "bigint"}
 )
 
-_LINES_PER_FILE = 2**33
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -88,23 +85,20 @@ class SalesStore:
         return self._store.snapshot().read(REFUSED_FILES)
 
 
-def read_delivery_files(folder: Location) -> DataFrame:
+def read_delivery_files(folder: Location, splittable: bool = False) -> DataFrame:
     """Delivered lines from plain CSV files of sales, each file being one delivery.
 
+    A malformed line or a missing header gives a line of nulls, which gets just that file refused.
     Files count as having arrived in the order of their names. The lines are stored once, so that
     every later step sees the same positions.
     """
-    sales = read_delivered_csv(folder, SALES)
-    # A file is read by a single task, and the low bits of this id count that task's rows.
-    place_in_task = F.monotonically_increasing_id() % _LINES_PER_FILE
-    lines = sales.select(place_in_task.alias("linha"), "_metadata.file_name", "*")
-    stored = materialize(lines.toDF(*DELIVERED_SALES.columns), "delivered-lines")
-    # One name per file, as in the listing that Spark has made to plan the scan.
-    names = sorted(name for (name,) in stored.select("arquivo").distinct().collect())
-    starts = [{"arquivo": name, "start": n * _LINES_PER_FILE} for n, name in enumerate(names)]
-    files = literal_rows(folder.spark, "arquivo string, start bigint", starts)
-    placed = lookup_join(stored, files, ["arquivo"], "inner", ["linha"])
-    return placed.withColumn("linha", F.expr("start + linha")).select(DELIVERED_SALES.columns)
+    with temporary_folder(folder.spark, "parsed-lines") as scratch:
+        parsed = write_table(read_separate_files(folder, SALES, splittable), scratch).rows
+        headed = F.min_by("is_header", "place").alias("is_header")
+        headless = parsed.groupBy("file_name").agg(headed)
+        lines = union_all([parsed, headless]).where("NOT is_header").orderBy("file_name", "place")
+        numbered = lines.select(F.monotonically_increasing_id(), "file_name", *SALES.columns)
+        return materialize(numbered.toDF(*DELIVERED_SALES.columns), "delivered-lines")
 
 
 def _add_products(transaction: Transaction, products: DataFrame) -> None:

@@ -12,9 +12,10 @@ from orderloom.operators.compare import AGREEMENT
 from orderloom.period import Period
 from orderloom.plans.sales import SalesFlow
 from orderloom.runtime import empty_when_refused
-from orderloom.sales import deliveries, indicators, reporting
+from orderloom.sales import deliveries, indicators, lineage, reporting
 from orderloom.sales.rules import with_broken_rules
 from orderloom.sources.files import scratch_folder
+from orderloom.sources.parquet import read_table
 from orderloom.sources.tables import DELIVERED_SALES, PRODUCTS, SALES
 
 QUARTER = Period(date(2026, 1, 1), date(2026, 3, 31))
@@ -70,6 +71,15 @@ def report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_when_refused(lineage.DELIVERIES.ddl)
+def extract_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load and extract the quarter, and return each delivery's digest and what it supplied."""
+    flow = SalesFlow(scratch_folder(spark, "sales-flow"))
+    lines = DELIVERED_SALES.read(spark, data_dir)
+    flow.load(PRODUCTS.read(spark, data_dir), lines, SALES.read(spark, data_dir))
+    return read_table(flow.extract(QUARTER, lines).folder, lineage.DELIVERIES)
+
+
 def summary_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue, cost, profit and margin of the quarter's completed sales, per category."""
     margin = F.try_divide(100.0 * F.col(PROFIT), REVENUE).alias("margem_bruta_percentual")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import iso_date
@@ -18,6 +20,10 @@ _DIALECT = {
 
 # Spark reads a field that equals its null marker as null, which by default includes "".
 _NULL_MARKER = "\0absent\0"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# Everything up to the next line end that is not inside quotes.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 
 
 def write_csv(rows: DataFrame, folder: Location) -> None:
@@ -29,41 +35,91 @@ def write_csv(rows: DataFrame, folder: Location) -> None:
     writer.csv(folder.path, header=True, lineSep="\n")
 
 
-def read_csv(source: Location, table: Table, line_end: str = "\n") -> DataFrame:
+def read_csv(
+    source: Location, table: Table, line_end: str = "\n", splittable: bool = False
+) -> DataFrame:
     """Read a file or folder with the declared types; a malformed line or header fails the job.
 
     An empty field is null, a quoted empty field is empty text. The line end is stated rather than
     detected, because detection rewrites the line breaks inside quoted fields.
+
+    A file is read by one task, unless the caller declares it ``splittable``: free of line breaks
+    inside quoted fields.
     """
-    reader = source.spark.read.schema(table.ddl).options(**_DIALECT, nullValue=_NULL_MARKER)
-    reader.options(header=True, enforceSchema=False, multiLine=True, lineSep=line_end)
-    return reader.csv(source.path, mode="FAILFAST")
+    reader = _reader(source, table.ddl, line_end, splittable)
+    return reader.csv(source.path, header=True, enforceSchema=False, mode="FAILFAST")
 
 
-def read_delivered_csv(source: Location, table: Table) -> DataFrame:
-    """Read CSV from another system, refusing a wrong header before any row is processed.
+def read_delivered_csv(source: Location, table: Table, splittable: bool = False) -> DataFrame:
+    """Read one table from another system's CSV, refusing a wrong header before any row is read.
 
     The first file also shows whether lines end in LF or CRLF; Spark compares the headers of the
     remaining files while it reads them. A value that does not fit its type becomes null, so that
-    the rules refuse its row or file rather than the whole job failing.
+    the rules refuse its row rather than the whole job failing. A line with another number of fields
+    does fail the job; ``read_separate_files`` is for files that stand or fall alone.
     """
     first_line = source.spark.read.text(source.path, lineSep="\n").first()
     header = first_line.value if first_line else ""
-    names = header.removeprefix("\N{BYTE ORDER MARK}").removesuffix("\r").split(",")
+    names = header.removeprefix(_BYTE_ORDER_MARK).removesuffix("\r").split(",")
     table.require_columns([name.strip('"') for name in names])
-    as_text = Table(table.name, dict.fromkeys(table.columns, "string"))
-    texts = read_csv(source, as_text, "\r\n" if header.endswith("\r") else "\n")
-    return texts.withColumns(
-        {c: iso_date(c) if t == "date" else F.col(c).try_cast(t) for c, t in table.types.items()}
+    line_end = "\r\n" if header.endswith("\r") else "\n"
+    return read_csv(source, _as_text(table), line_end, splittable).withColumns(_typed(table))
+
+
+def read_separate_files(folder: Location, table: Table, splittable: bool = False) -> DataFrame:
+    """Every line of every CSV file in a folder, whatever is wrong with it or with other files.
+
+    A line with another number of fields is all nulls, and a blank one is skipped. Besides the
+    table's columns there are the ``file_name``, a ``place`` that orders the lines of a file, and
+    ``is_header``, true for a line that names the declared columns. Lines may end in LF or CRLF.
+    """
+    first, last = table.columns[0], table.columns[-1]
+    reader = _reader(folder, f"{_as_text(table).ddl}, _malformed string", "\n", splittable)
+    lines = reader.csv(folder.path, mode="PERMISSIVE", columnNameOfCorruptRecord="_malformed")
+    # A split is read by one task, in which this id rises from row to row.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
+    texts = lines.select("_metadata.file_name", place.alias("place"), "*")
+    texts = texts.where("_malformed IS DISTINCT FROM ''")
+    texts = texts.withColumn(first, F.ltrim(first, F.lit(_BYTE_ORDER_MARK)))
+    texts = texts.withColumn(last, F.rtrim(last, F.lit("\r")))
+    is_whole = F.isnull("_malformed")
+    return texts.select(
+        "file_name",
+        "place",
+        (is_whole & F.array(*table.columns).eqNullSafe(F.lit(table.columns))).alias("is_header"),
+        *[F.when(is_whole, value).alias(column) for column, value in _typed(table).items()],
     )
 
 
+def csv_line(columns: Sequence[str]) -> Column:
+    """A row as CSV with its line break. Nulls are empty; only fields that need it are quoted."""
+    fields = []
+    for text in (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in columns):
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        fields.append(F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text))
+    return F.concat(F.concat_ws(",", *fields), F.lit("\n"))
+
+
 def with_csv_records(rows: DataFrame, content: Column | str, table: Table) -> DataFrame:
     """One row per record of the CSV file in ``content``, parsed into the struct ``registro``.
 
-    The file has a header and one record per line.
+    The file has a header, and quoted fields may hold line breaks.
     """
-    lines = rows.select("*", F.posexplode(F.split(content, "\r?\n")).alias("_number", "_line"))
+    found = F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    lines = rows.select("*", F.posexplode(found).alias("_number", "_line"))
     record = F.from_csv("_line", table.ddl, {**_DIALECT, "mode": "FAILFAST"})
-    records = lines.where("_number > 0 AND _line != ''").withColumn("registro", record)
+    records = lines.where("_number > 0").withColumn("registro", record)
     return records.drop("_number", "_line")
+
+
+def _reader(source: Location, schema: str, line_end: str, splittable: bool) -> DataFrameReader:
+    reader = source.spark.read.schema(schema).options(**_DIALECT, nullValue=_NULL_MARKER)
+    return reader.options(multiLine=not splittable, lineSep=line_end)
+
+
+def _as_text(table: Table) -> Table:
+    return Table(table.name, dict.fromkeys(table.columns, "string"))
+
+
+def _typed(table: Table) -> dict[str, Column]:
+    return {c: iso_date(c) if t == "date" else F.col(c).try_cast(t) for c, t in table.types.items()}

@@ -77,6 +77,28 @@ class TestLoading:
         found = read_delivery_files(folder).orderBy("linha").select("arquivo", "venda_id").collect()
         assert found == [("a.csv", 9), ("a.csv", 8), ("b.csv", 5), ("b.csv", 4), ("b.csv", 3)]
 
+    @pytest.mark.parametrize("splittable", [False, True])
+    def test_a_good_file_loads_beside_broken_ones(self, folder, products, splittable):
+        def record(number):
+            return ",".join(map(str, sale(number).values()))
+
+        # The faults are made up for the test.
+        header, quoted = ",".join(SALES.columns), record(2).replace("concluida", '"concluida"')
+        files = {
+            "good.csv": f"{header}\n{record(1)}\n",
+            "windows.csv": f"\N{BYTE ORDER MARK}{header}\r\n{quoted}\r\n{record(3)}\r\n\r\n",
+            "short.csv": f"{header}\n{record(4)}\n5,2026-01-05\n",
+            "long.csv": f"{header}\n{record(6)},more\n",
+            "renamed.csv": f"{header.upper()}\n{record(7)}\n",
+            "headless.csv": f"{record(8)}\n",
+        }
+        for name, content in files.items():
+            (folder / "inbox" / name).write_bytes(content.encode())
+        store = SalesStore(folder / "store")
+        store.load(products, read_delivery_files(folder / "inbox", splittable))
+        assert {row.arquivo for row in store.refused_files().collect()} == set(list(files)[2:])
+        assert tuples(store.sales().select("venda_id")) == [(1,), (2,), (3,)]
+
 
 @pytest.mark.usefixtures("without_broadcasts")
 class TestDeliveryChecks:

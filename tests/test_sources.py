@@ -19,7 +19,7 @@ from orderloom.sources.files import fresh_folder, scratch_folder, temporary_fold
 from orderloom.sources.parquet import write_table
 from orderloom.sources.stages import StageChain
 from orderloom.sources.tables import Table
-from tests.support import files_in, frame, tamper, tuples
+from tests.support import files_in, frame, setting, tamper, tuples
 
 NOTES = StoredTable("notes", {"id": "bigint", "text": "string"}, key="id")
 LOG = StoredTable("log", NOTES.types)
@@ -57,12 +57,22 @@ def test_a_malformed_value_fails_a_strict_read_and_is_null_in_a_delivery(folder)
     assert tuples(csv.read_delivered_csv(folder / "a.csv", NOTES)) == [(None, "a")]
 
 
-def test_a_delivered_line_with_another_number_of_fields_fails_the_job(folder):
+def test_a_line_with_another_number_of_fields_fails_a_table_that_is_read_as_one(folder):
     (folder / "a.csv").write_bytes(b"id,text\n1,a,b\n")
     with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
         csv.read_delivered_csv(folder / "a.csv", NOTES).collect()
 
 
+def test_a_large_file_is_shared_by_tasks_if_it_is_declared_splittable(spark, folder):
+    rows = [(number, f"a,{number}") for number in range(5000)]
+    lines = ["id,text\r\n", *[f'{number},"{text}"\r\n' for number, text in rows]]
+    (folder / "a.csv").write_bytes("".join(lines).encode())
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "20k"):
+        found = csv.read_delivered_csv(folder / "a.csv", NOTES, splittable=True)
+        assert found.select(F.spark_partition_id()).distinct().count() > 3
+        assert tuples(found) == rows
+
+
 def test_delivered_numbers_may_be_spelled_as_other_tools_do(folder):
     (folder / "a.csv").write_bytes(b'x,day\nnan,2026-01-05\n-inf,2026\n"",""\n')
     rows = csv.read_delivered_csv(folder / "a.csv", Table("a", {"x": "double", "day": "date"}))
@@ -76,6 +86,13 @@ def test_csv_held_in_a_column_is_parsed_line_by_line(spark):
     assert tuples(records) == [(5, 'a,"b"'), (6, " c")]
 
 
+def test_csv_held_in_a_column_keeps_quoted_line_breaks(spark):
+    rows = list(enumerate(filter(None, AWKWARD)))
+    lines = frame(spark, NOTES, rows).select(csv.csv_line(NOTES.columns)).collect()
+    files = frame(spark, NOTES, [(1, "id,text\n" + "".join(line for (line,) in lines))])
+    assert tuples(csv.with_csv_records(files, "text", NOTES).select("registro.*")) == rows
+
+
 def test_sealed_blocks_open_only_unchanged_and_with_their_key(spark, keys):
     blocks = sealed.seal(frame(spark, NOTES, enumerate(AWKWARD)), keys.encryption)
     assert tuples(sealed.unseal(blocks, keys.encryption, NOTES)) == list(enumerate(AWKWARD))
@@ -179,6 +196,25 @@ class TestStore:
         assert last.parts["notes"][0] == first.parts["notes"][0]
         assert first.read(NOTES).where("text = 'step 0'").count() == 100
 
+    def test_the_last_commit_is_found_across_subfolders(self, folder, monkeypatch):
+        monkeypatch.setattr(commits, "COMMITS_PER_FOLDER", 2)
+        store = Store(folder)
+        for number in range(1, 5):
+            with store.transaction() as transaction:
+                transaction.entry[LOG.name] = {"id": number}
+        (folder / "commits" / f"{5:012d}").make_folder()
+        assert store.snapshot().number == store.entries(LOG).count() == 4
+
+    def test_many_replaced_keys_give_the_same_rows(self, spark, folder, monkeypatch):
+        monkeypatch.setattr(commits, "_MAX_BROADCAST_KEYS", 1)
+        store, table = Store(folder), StoredTable("notes", NOTES.types, "id", clustered_by="id")
+        replaced = [-9, 7, 8, 2**63 - 1]
+        versions = [dict.fromkeys(range(-9, 500), "old"), dict.fromkeys(replaced, "new")]
+        for rows in versions:
+            with store.transaction() as transaction:
+                transaction.append(table, frame(spark, table, rows.items()))
+        assert tuples(store.snapshot().read(table)) == sorted((versions[0] | versions[1]).items())
+
 
 class TestStages:
     @pytest.fixture
