@@ -1,34 +1,107 @@
-"""The feature transformation as a ``pyspark.ml`` stage, to try it with other classifiers."""
+"""The feature transformation as a ``pyspark.ml`` stage, to combine it with any classifier."""
 
 from __future__ import annotations
 
-import json
-
-from pyspark.ml import Estimator, Model
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import DataFrame
 
-from orderloom.learning.features import FeatureTransformer, with_features
+from orderloom.learning.cleaning import CATEGORIES
+from orderloom.learning.features import (
+    CLIPPING,
+    INDICATORS,
+    FeatureTransformer,
+    position_of,
+    with_features,
+)
+from orderloom.learning.model import regression
+from orderloom.sources.files import Location, scratch_folder
+
+
+class _Clipping(Params):
+    lowerQuantile = Param(
+        Params._dummy(), "lowerQuantile", "quantile of the lower bound", TypeConverters.toFloat
+    )
+    upperQuantile = Param(
+        Params._dummy(), "upperQuantile", "quantile of the upper bound", TypeConverters.toFloat
+    )
+
+    def __init__(self) -> None:
+        super().__init__()
+        self._setDefault(lowerQuantile=CLIPPING[0], upperQuantile=CLIPPING[1])
 
+    @property
+    def clipping(self) -> tuple[float, float]:
+        """Both quantiles."""
+        return self.getOrDefault(self.lowerQuantile), self.getOrDefault(self.upperQuantile)
 
-class OrderFeaturesModel(Model, DefaultParamsReadable, DefaultParamsWritable):
-    """Transforms clean orders by what was learned, and adds the vector column ``features``."""
 
-    learned = Param(Params._dummy(), "learned", "the transformer as JSON", TypeConverters.toString)
+class OrderFeaturesModel(Model, _Clipping, MLReadable, MLWritable):
+    """Clips and fills the numeric features in place, and adds the vector column ``features``."""
+
+    transformer: FeatureTransformer
+
+    def write(self) -> DefaultParamsWriter:
+        """Saves the quantiles, the learned statistics and the vocabulary."""
+        return _Writer(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        """Loads what ``write`` has saved."""
+        return _Reader(cls)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        transformer = FeatureTransformer.from_document(json.loads(self.getOrDefault(self.learned)))
-        matrix = transformer.transform(with_features(dataset))
-        return matrix.withColumn("features", array_to_vector(transformer.vector()))
+        learned = self.transformer
+        treated = {f"_{scale.atributo}": scale.treated() for scale in learned.scales}
+        return (
+            learned.transform(with_features(dataset).withColumns(treated))
+            .withColumn("features", learned.vector())
+            .drop(*learned.numeric_columns, *INDICATORS, *map(position_of, CATEGORIES))
+            .withColumnsRenamed({name: name.removeprefix("_") for name in treated})
+        )
 
 
-class OrderFeatures(Estimator, DefaultParamsReadable, DefaultParamsWritable):
+class OrderFeatures(Estimator, _Clipping, DefaultParamsReadable, DefaultParamsWritable):
     """Learns clipping, filling, scaling and the vocabulary from the given clean orders."""
 
+    def __init__(
+        self, lowerQuantile: float = CLIPPING[0], upperQuantile: float = CLIPPING[1]
+    ) -> None:
+        super().__init__()
+        self._set(lowerQuantile=lowerQuantile, upperQuantile=upperQuantile)
+
     def _fit(self, dataset: DataFrame) -> OrderFeaturesModel:
-        transformer = FeatureTransformer.fit(with_features(dataset), dataset.count())
-        model = OrderFeaturesModel()
-        model.set(model.learned, json.dumps(transformer.as_document()))
+        folder = scratch_folder(dataset.sparkSession, "order-features")
+        model = self._copyValues(OrderFeaturesModel())
+        model.transformer = FeatureTransformer.fit(
+            with_features(dataset), dataset.count(), folder, self.clipping
+        )
+        return model
+
+
+def delay_pipeline(train_rows: int, clipping: tuple[float, float] = CLIPPING) -> Pipeline:
+    """Preparation and regression as one estimator that takes clean orders as they are."""
+    # Nothing centres the category weights afterwards, so the optimizer has to go all the way.
+    classifier = regression(train_rows).setTol(1e-10).setMaxIter(500)
+    return Pipeline(stages=[OrderFeatures(*clipping), classifier])
+
+
+class _Writer(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.transformer.save(Location(self.sparkSession, path))
+
+
+class _Reader(DefaultParamsReader):
+    def load(self, path: str) -> OrderFeaturesModel:
+        model = super().load(path)
+        model.transformer = FeatureTransformer.load(Location(self.sparkSession, path))
         return model

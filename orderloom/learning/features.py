@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict, dataclass
-from typing import Any
+from itertools import accumulate, pairwise, starmap
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.errors import QualityError, Refused
+from orderloom.errors import InvalidArgument, QualityError
 from orderloom.functions.numbers import clip, is_finite, nan_as_null
 from orderloom.learning.cleaning import CATEGORIES
+from orderloom.operators.ordered import count_before, with_preceding_in_slices
 from orderloom.operators.selection import exact_quantiles
+from orderloom.operators.skew import lookup_join
 from orderloom.runtime import concurrently
+from orderloom.sources.files import Location
+from orderloom.sources.parquet import read_table, write_table
+from orderloom.sources.tables import Table
 
 # Only what is known when an order is placed; never its id, its label or its delivery time.
 NUMERIC = ("valor_pedido", "quantidade", "distancia_km", "valor_por_item", "dia_semana")
@@ -21,21 +28,26 @@ FEATURES = (*NUMERIC, *CATEGORIES)
 
 # The numeric features that a clean order may lack.
 OPTIONAL = ("valor_pedido", "distancia_km", "valor_por_item")
+INDICATORS = tuple(f"falta_{feature}" for feature in OPTIONAL)
 
-# The lower clipping bound, the median and the upper clipping bound.
-QUANTILES = (0.01, 0.5, 0.99)
+# The usual quantiles of the clipping bounds, and those with the median between them.
+CLIPPING = (0.01, 0.99)
+QUANTILES = (CLIPPING[0], 0.5, CLIPPING[1])
 
 # What a missing channel or region is called in the vocabulary.
 UNKNOWN = "desconhecido"
 
-# Each category is a matrix column and a model weight; far more of them means free text.
-MAX_CATEGORIES = 100_000
+TRANSFORMER_FILE = "transformador.json"
+VOCABULARY = Table("vocabulario", {"coluna": "string", "categoria": "string", "posicao": "int"})
 
-MATRIX_TYPES = {
-    **dict.fromkeys(NUMERIC, "double"),
-    **{f"falta_{feature}": "double" for feature in OPTIONAL},
-    **{f"{column}_onehot": "array<int>" for column in CATEGORIES},
-}
+
+def position_of(column: str) -> str:
+    """The matrix column with the place of a category in its vocabulary; null if it is unseen."""
+    return f"{column}_posicao"
+
+
+NUMERIC_TYPES = dict.fromkeys([*NUMERIC, *INDICATORS], "double")
+MATRIX_TYPES = NUMERIC_TYPES | dict.fromkeys(map(position_of, CATEGORIES), "int")
 
 
 def with_features(orders: DataFrame) -> DataFrame:
@@ -72,55 +84,88 @@ class NumericScale:
         return (self.treated() - self.media) / (self.desvio or 1.0)
 
 
-def fit_scales(train: DataFrame) -> list[NumericScale]:
+def fit_scales(train: DataFrame, clipping: tuple[float, float] = CLIPPING) -> list[NumericScale]:
     """Exact bounds and medians, then mean and population deviation, of each numeric feature."""
-    quantiles = exact_quantiles(train, NUMERIC, QUANTILES)
+    lower, upper = clipping
+    if not 0 <= lower < upper <= 1:
+        raise InvalidArgument(f"clipping quantiles must rise from 0 to 1, unlike {clipping}")
+    quantiles = exact_quantiles(train, NUMERIC, (lower, min(max(lower, 0.5), upper), upper))
     if absent := [feature for feature in NUMERIC if feature not in quantiles]:
         raise QualityError(f"the train partition has no value at all for {', '.join(absent)}")
     treated = train.withColumns({f"_{f}": _treated(f, *quantiles[f]) for f in NUMERIC})
     moments = [f"struct(count_if({f} IS NULL), avg(_{f}), stddev_pop(_{f}))" for f in NUMERIC]
     scales = []
     for feature, (missing, mean, deviation) in zip(NUMERIC, treated.selectExpr(moments).first()):
+        low, median, high = quantiles[feature]
+        if low == high:
+            # Merged partial sums leave rounding noise, which scaling would blow up.
+            mean, deviation = low, 0.0
         if not math.isfinite(mean + deviation):
             raise QualityError(f"the values of {feature} are too large to be scaled")
-        low, median, high = quantiles[feature]
         scales.append(NumericScale(feature, missing, low, high, median, mean, deviation))
     return scales
 
 
-def fit_vocabulary(train: DataFrame) -> dict[str, list[str]]:
-    """All train categories of each categorical feature, in code point order."""
-    found = category_values(train).distinct().take(MAX_CATEGORIES + 1)
-    if len(found) > MAX_CATEGORIES:
-        raise Refused(f"over {MAX_CATEGORIES} categories are too many to encode one by one")
-    return {c: sorted(value for column, value in found if column == c) for c in CATEGORIES}
+def with_positions(categories: DataFrame, *within: str) -> DataFrame:
+    """Add ``posicao``, the place of each distinct ``categoria`` in code point order, from 0."""
+    slices = F.substring("categoria", 1, 3)
+    ranked = with_preceding_in_slices(
+        categories, "categoria", slices, within, posicao=count_before()
+    )
+    return ranked.withColumn("posicao", F.col("posicao").cast("int"))
 
 
 @dataclass(frozen=True)
 class FeatureTransformer:
-    """Turns features into the model's matrix. It is a plain projection, so it also streams."""
+    """Turns features into the model's matrix.
+
+    The vocabulary is a table, and a row holds only the positions of its own categories, so neither
+    the application nor a row grows with the number of categories. ``sizes`` counts them.
+    """
 
     train_rows: int
     scales: list[NumericScale]
-    vocabulary: dict[str, list[str]]
+    sizes: dict[str, int]
+    vocabulary: DataFrame
 
     @classmethod
-    def fit(cls, train: DataFrame, train_rows: int) -> FeatureTransformer:
-        """Learn every statistic from ``train``, which has the features and that many rows."""
-        learned = concurrently(
-            train.sparkSession, lambda: fit_scales(train), lambda: fit_vocabulary(train)
+    def fit(
+        cls,
+        train: DataFrame,
+        train_rows: int,
+        folder: Location,
+        clipping: tuple[float, float] = CLIPPING,
+    ) -> FeatureTransformer:
+        """Learn from ``train``, which has the features and that many rows, and save in a folder."""
+        vocabulary = with_positions(category_values(train).distinct(), "coluna")
+        sizes = [F.expr(f"count_if(coluna = '{column}') AS {column}") for column in CATEGORIES]
+        scales, written = concurrently(
+            train.sparkSession,
+            lambda: fit_scales(train, clipping),
+            lambda: write_table(vocabulary, folder / VOCABULARY.name, *sizes),
         )
-        return cls(train_rows, *learned)
+        transformer = cls(train_rows, scales, written.metrics, written.rows)
+        transformer.save_statistics(folder)
+        return transformer
 
     @classmethod
-    def from_document(cls, document: dict[str, Any]) -> FeatureTransformer:
-        """The transformer that ``as_document`` describes."""
+    def load(cls, folder: Location) -> FeatureTransformer:
+        """The transformer that was saved in a folder."""
+        document = (folder / TRANSFORMER_FILE).read_json()
         scales = [NumericScale(**scale) for scale in document["scales"]]
-        return cls(document["train_rows"], scales, document["vocabulary"])
+        vocabulary = read_table(folder, VOCABULARY)
+        return cls(document["train_rows"], scales, document["sizes"], vocabulary)
 
-    def as_document(self) -> dict[str, Any]:
-        """All learned parameters, ready to be stored as JSON."""
-        return asdict(self)
+    def save(self, folder: Location) -> None:
+        """Write everything that was learned into another folder."""
+        write_table(self.vocabulary, folder / VOCABULARY.name)
+        self.save_statistics(folder)
+
+    def save_statistics(self, folder: Location) -> None:
+        """Write everything but the vocabulary."""
+        scales = list(map(asdict, self.scales))
+        document = {"train_rows": self.train_rows, "scales": scales, "sizes": self.sizes}
+        (folder / TRANSFORMER_FILE).write_json(document)
 
     @property
     def numeric_columns(self) -> list[str]:
@@ -129,29 +174,54 @@ class FeatureTransformer:
         return [*NUMERIC, *[f"falta_{feature}" for feature in lacking]]
 
     @property
-    def matrix_columns(self) -> list[str]:
-        """The name of every entry of ``vector``."""
-        categories = [f"{c}={value}" for c in CATEGORIES for value in self.vocabulary[c]]
-        return [*self.numeric_columns, *categories]
+    def spans(self) -> dict[str, range]:
+        """The entries of ``vector`` that stand for the categories of each categorical feature."""
+        sizes = [self.sizes[column] for column in CATEGORIES]
+        edges = accumulate(sizes, initial=len(self.numeric_columns))
+        return dict(zip(CATEGORIES, starmap(range, pairwise(edges))))
+
+    @property
+    def width(self) -> int:
+        """The number of entries of ``vector``."""
+        return len(self.numeric_columns) + sum(self.sizes.values())
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Standardize the numeric features in place, and add indicators and one-hot arrays.
+        """Standardize the numeric features in place, and add indicators and category positions.
 
-        An indicator that is no part of the matrix is null. An unseen category gives all zeros.
+        An indicator that is no part of the matrix is null.
         """
-        matrix = {f"falta_{feature}": F.lit(None).cast("double") for feature in OPTIONAL}
+        matrix = dict.fromkeys(INDICATORS, F.lit(None).cast("double"))
         for scale in self.scales:
             matrix[scale.atributo] = scale.standardized()
             if share := scale.ausentes / self.train_rows:
                 missing = F.isnull(scale.atributo).cast("double")
                 matrix[f"falta_{scale.atributo}"] = (missing - share) / math.sqrt(share - share**2)
-        for column, categories in self.vocabulary.items():
-            matrix[f"{column}_onehot"] = _one_hot(F.coalesce(column, F.lit(UNKNOWN)), categories)
-        return rows.withColumns(matrix)
+        placed = rows
+        for column in CATEGORIES:
+            category = {"_category": F.coalesce(column, F.lit(UNKNOWN))}
+            known = self.vocabulary.where(F.col("coluna") == column)
+            known = known.selectExpr("categoria AS _category", f"posicao AS {position_of(column)}")
+            keyed, shape = placed.withColumns(category), rows.withColumns(category)
+            placed = lookup_join(keyed, known, ["_category"], "left", NUMERIC, shape)
+        return placed.drop("_category").withColumns(matrix)
 
     def vector(self) -> Column:
-        """A transformed row as one array of doubles."""
-        return F.concat(F.array(*self.numeric_columns), *[f"{c}_onehot" for c in CATEGORIES])
+        """A transformed row as a sparse ``pyspark.ml`` vector. An unseen category has no entry."""
+        numbers = self.numeric_columns
+        hot = [f"{span.start} + {position_of(column)}" for column, span in self.spans.items()]
+        indices = f"array_compact(array({', '.join([*map(str, range(len(numbers))), *hot])}))"
+        values = f"slice(array({', '.join([*numbers, *['1D'] * len(hot)])}), 1, size({indices}))"
+        fields = f"0Y AS type, {self.width} AS size, {indices} AS indices, {values} AS values"
+        # Spark has no function that makes a sparse vector, but its JSON reader knows the type.
+        document = F.expr(f"to_json(struct(struct({fields}) AS vector))")
+        return F.from_json(document, StructType().add("vector", VectorUDT()))["vector"]
+
+    def one_hot(self, column: str) -> Column:
+        """A transformed row's category as one 0/1 entry for each category of train."""
+        size, position = self.sizes[column], position_of(column)
+        # Each row's array is cut out of one constant run of zeros with a single 1 in its middle.
+        run = f"concat(array_repeat(0, {size}), array(1), array_repeat(0, {size}))"
+        return F.expr(f"slice({run}, {size + 1} - coalesce({position}, -1), {size})")
 
     def is_finite(self) -> Column:
         """True for a transformed row without null, NaN or infinity."""
@@ -160,11 +230,3 @@ class FeatureTransformer:
 
 def _treated(feature: str, low: float, median: float, high: float) -> Column:
     return F.coalesce(clip(F.col(feature).cast("double"), low, high), F.lit(median))
-
-
-def _one_hot(value: Column, categories: list[str]) -> Column:
-    """Cut each row's array out of one constant run of zeros with a single 1 in its middle."""
-    size = len(categories)
-    zeros = F.array_repeat(F.lit(0), size)
-    position = F.array_position(F.lit(categories), value).cast("int")
-    return F.slice(F.concat(zeros, F.lit([1]), zeros), size + 2 - position, size)

@@ -3,19 +3,27 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from statistics import fmean
-from typing import Any
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import folded
 from orderloom.learning.cleaning import CATEGORIES, LABEL
-from orderloom.learning.features import FeatureTransformer, with_features
+from orderloom.learning.features import (
+    NUMERIC,
+    VOCABULARY,
+    FeatureTransformer,
+    position_of,
+    with_features,
+)
 from orderloom.operators import metrics
-from orderloom.runtime import concurrently
+from orderloom.operators.skew import lookup_join
+from orderloom.runtime import concurrently, literal_rows
+from orderloom.sources.files import Location
+from orderloom.sources.parquet import read_table, write_table
 from orderloom.sources.tables import NEW_ORDERS, Table
 
 PROBABILITY = "probabilidade_atraso"
@@ -23,6 +31,11 @@ INTERCEPT = "intercepto"
 REGRESSION = "regressao_logistica"
 BASELINE = "baseline_prior"
 
+MODEL_FILE = "modelo.json"
+COEFFICIENTS = "termo string, coeficiente double, linhas_treino bigint"
+# A saved model's vocabulary also holds the weight of each category.
+CATEGORY_WEIGHTS = Table(VOCABULARY.name, {**VOCABULARY.types, "coeficiente": "double"})
+
 METRICS = Table(
     "metricas.json",
     {
@@ -45,75 +58,106 @@ SCORED_ORDERS = Table(
 )
 
 
+def regression(train_rows: int) -> LogisticRegression:
+    """Minimizes the summed log loss plus half the squared weights; the intercept is free.
+
+    Spark minimizes the mean loss, so the penalty is divided by the number of rows.
+    """
+    return LogisticRegression(labelCol=LABEL, regParam=1 / train_rows, standardization=False)
+
+
 @dataclass(frozen=True)
 class DelayModel:
-    """A fitted transformer, one weight per matrix column plus the intercept, and the baseline."""
+    """A fitted transformer, the weights, and the baseline.
+
+    ``weights`` has the intercept and the numeric columns. Those of the categories are a table.
+    """
 
     transformer: FeatureTransformer
     weights: dict[str, float]
+    category_weights: DataFrame
     delay_rate: float
 
     @classmethod
-    def fit(cls, train_matrix: DataFrame, transformer: FeatureTransformer) -> DelayModel:
-        """Minimize the summed log loss plus half the squared weights; the intercept is free.
-
-        Spark minimizes the mean loss, so the penalty is divided by the number of rows.
-        """
-        penalty = 1 / transformer.train_rows
-        regression = LogisticRegression(labelCol=LABEL, regParam=penalty, standardization=False)
-        examples = train_matrix.withColumn("features", array_to_vector(transformer.vector()))
+    def fit(
+        cls, train_matrix: DataFrame, transformer: FeatureTransformer, folder: Location
+    ) -> DelayModel:
+        """Fit on sparse vectors, and save the model with its transformer in a folder."""
+        spark = train_matrix.sparkSession
+        examples = train_matrix.withColumn("features", transformer.vector())
         fitted, (delay_rate,) = concurrently(
-            train_matrix.sparkSession,
-            lambda: regression.fit(examples),
+            spark,
+            lambda: regression(transformer.train_rows).fit(examples),
             train_matrix.agg(F.avg(LABEL)).first,
         )
-        weights = dict(zip(transformer.matrix_columns, fitted.coefficients.toArray().tolist()))
-        centred = _centred({INTERCEPT: fitted.intercept, **weights}, transformer.vocabulary)
-        return cls(transformer, centred, delay_rate)
+        coefficients = fitted.coefficients.toArray()
+        shift, by_position = _centred(coefficients, transformer.spans)
+        numeric = dict(zip(transformer.numeric_columns, coefficients.tolist()))
+        weights = {INTERCEPT: fitted.intercept + shift, **numeric}
+        place = ["coluna", "posicao"]
+        named = transformer.vocabulary.join(spark.createDataFrame(by_position), place)
+        write_table(CATEGORY_WEIGHTS.conform(named), folder / CATEGORY_WEIGHTS.name)
+        transformer.save_statistics(folder)
+        (folder / MODEL_FILE).write_json({"weights": weights, "delay_rate": delay_rate})
+        return cls.load(folder)
 
     @classmethod
-    def from_document(cls, document: dict[str, Any]) -> DelayModel:
-        """The model that ``as_document`` describes."""
-        transformer = FeatureTransformer.from_document(document["transformer"])
-        return cls(transformer, document["weights"], document["delay_rate"])
-
-    def as_document(self) -> dict[str, Any]:
-        """Transformer, weights and baseline together, ready to be stored as JSON."""
-        transformer = self.transformer.as_document()
-        return {"transformer": transformer, "weights": self.weights, "delay_rate": self.delay_rate}
-
-    def probability(self) -> Column:
-        """The probability of a delay for a row of the matrix, as a built-in expression."""
+    def load(cls, folder: Location) -> DelayModel:
+        """The model that was saved in a folder."""
+        saved, table = (folder / MODEL_FILE).read_json(), read_table(folder, CATEGORY_WEIGHTS)
+        return cls(FeatureTransformer.load(folder), saved["weights"], table, saved["delay_rate"])
+
+    def coefficients(self) -> DataFrame:
+        """Every term with its weight: the intercept, then the entries of the vector in order."""
+        terms = enumerate([INTERCEPT, *self.transformer.numeric_columns])
+        numeric = literal_rows(
+            self.category_weights.sparkSession,
+            CATEGORY_WEIGHTS.ddl,
+            [{"categoria": t, "posicao": n, "coeficiente": self.weights[t]} for n, t in terms],
+        )
+        return (
+            numeric.unionByName(self.category_weights)
+            .orderBy("coluna", "posicao")
+            .selectExpr(
+                "concat_ws('=', coluna, categoria) AS termo",
+                "coeficiente",
+                f"{self.transformer.train_rows}L AS linhas_treino",
+            )
+        )
+
+    def with_probability(self, matrix: DataFrame) -> DataFrame:
+        """Add the probability of a delay. An unseen category contributes nothing to it."""
         terms = [F.col(name) * self.weights[name] for name in self.transformer.numeric_columns]
-        for column, categories in self.transformer.vocabulary.items():
-            # Position 0 is that of an unseen category, which contributes nothing.
-            by_position = F.lit([0.0, *[self.weights[f"{column}={c}"] for c in categories]])
-            terms.append(F.get(by_position, F.array_position(f"{column}_onehot", 1).cast("int")))
-        return 1 / (1 + F.exp(-sum(terms, F.lit(self.weights[INTERCEPT]))))
+        rows = matrix
+        for column in CATEGORIES:
+            own = self.category_weights.where(F.col("coluna") == column)
+            own = own.selectExpr(f"posicao AS {position_of(column)}", f"coeficiente AS _{column}")
+            rows = lookup_join(rows, own, [position_of(column)], "left", NUMERIC, matrix)
+            terms.append(F.zeroifnull(f"_{column}"))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(self.weights[INTERCEPT]))))
+        return rows.select(*matrix.columns, probability.alias(PROBABILITY))
 
     def predict(self, matrix: DataFrame) -> DataFrame:
         """Each labelled order with its probability and its predicted class, ``previsao``."""
-        probability = self.probability().alias(PROBABILITY)
-        scored = matrix.select("pedido_id", "data_pedido", LABEL, probability)
+        scored = self.with_probability(matrix)
+        scored = scored.select("pedido_id", "data_pedido", LABEL, PROBABILITY)
         return scored.withColumn("previsao", metrics.predicted_class(PROBABILITY))
 
     def score(self, orders: DataFrame) -> DataFrame:
-        """Score unlabelled orders row by row, rejecting none. Works on a stream as well."""
+        """Score unlabelled orders row by row, rejecting none."""
         NEW_ORDERS.require_columns(orders.columns)
         normalized = orders.withColumns({column: folded(column) for column in CATEGORIES})
         return (
-            self.transformer.transform(with_features(normalized))
-            .withColumn(PROBABILITY, self.probability())
+            self.with_probability(self.transformer.transform(with_features(normalized)))
             .withColumn("previsao_atraso", metrics.predicted_class(PROBABILITY))
             .select(SCORED_ORDERS.columns)
         )
 
     def evaluate(self, matrix: DataFrame) -> DataFrame:
         """All metrics of the regression and of the baseline, for each partition in the matrix."""
-        models = {REGRESSION: self.probability(), BASELINE: F.lit(self.delay_rate)}
-        scored = matrix.withColumns(models).unpivot(
-            ["particao", LABEL], list(models), "modelo", PROBABILITY
-        )
+        models = {REGRESSION: F.col(PROBABILITY), BASELINE: F.lit(self.delay_rate)}
+        both = self.with_probability(matrix).withColumns(models)
+        scored = both.unpivot(["particao", LABEL], list(models), "modelo", PROBABILITY)
         return (
             metrics.all_metrics(scored, ["particao", "modelo"], PROBABILITY, LABEL)
             .selectExpr("*", "positivos + negativos AS linhas", "positivos AS atrasados_reais")
@@ -121,16 +165,21 @@ class DelayModel:
         )
 
 
-def _centred(weights: dict[str, float], vocabulary: dict[str, list[str]]) -> dict[str, float]:
-    """Move the mean weight of each one-hot group into the intercept.
+def _centred(coefficients: np.ndarray, spans: dict[str, range]) -> tuple[float, pa.Table]:
+    """The category weights less the mean of their group, and what that adds to the intercept.
 
     Every train row has one category per group, so this keeps the loss and minimizes the penalty.
     The optimizer is slow along exactly that direction, which decides how unseen categories score.
     """
-    centred = dict(weights)
-    for column, categories in vocabulary.items():
-        terms = [f"{column}={category}" for category in categories]
-        mean = fmean(weights[term] for term in terms)
-        centred |= {term: weights[term] - mean for term in terms}
-        centred[INTERCEPT] += mean
-    return centred
+    groups = {column: coefficients[span.start : span.stop] for column, span in spans.items()}
+    tables = [
+        pa.table(
+            {
+                "coluna": pa.repeat(column, len(weights)),
+                "posicao": np.arange(len(weights), dtype=np.int32),
+                "coeficiente": weights - weights.mean(),
+            }
+        )
+        for column, weights in groups.items()
+    ]
+    return float(sum(weights.mean() for weights in groups.values())), pa.concat_tables(tables)

@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.learning.cleaning import LABEL
-from orderloom.learning.features import NUMERIC, QUANTILES, NumericScale, category_values
+from orderloom.learning.features import (
+    NUMERIC,
+    QUANTILES,
+    NumericScale,
+    category_values,
+    with_positions,
+)
 from orderloom.learning.splitting import PARTITIONS, TRAIN, only
 from orderloom.operators.metrics import predicted_class
-from orderloom.operators.ordered import count_before, with_preceding_in_slices
 
 # A value counts as clipped only if it is further than this from its bound.
 _CLIP_MARGIN = 1e-9
@@ -22,14 +27,9 @@ def vocabulary_report(assigned: DataFrame) -> DataFrame:
     counts = [F.expr(f"count_if(particao = '{name}') AS linhas_{name}") for name in PARTITIONS]
     values = category_values(only(assigned, *PARTITIONS), "particao")
     categories = values.groupBy("coluna", "categoria").agg(*counts)
-    ranked = with_preceding_in_slices(
-        categories.withColumn("in_train", F.col(f"linhas_{TRAIN}") > 0),
-        "categoria",
-        slices=F.substring("categoria", 1, 3),
-        within=["coluna", "in_train"],
-        earlier=count_before(),
-    )
-    position = "if(in_train, int(earlier), NULL) AS posicao"
+    marked = categories.withColumn("in_train", F.col(f"linhas_{TRAIN}") > 0)
+    ranked = with_positions(marked, "coluna", "in_train")
+    position = "if(in_train, posicao, NULL) AS posicao"
     return ranked.selectExpr("coluna", "categoria", position, *[f"linhas_{p}" for p in PARTITIONS])
 
 

@@ -6,26 +6,40 @@ A query whose split or fit is refused logs the reason and returns no rows.
 from __future__ import annotations
 
 from dataclasses import asdict
+from functools import partial
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.learning import cleaning, profiles, stages
 from orderloom.learning.cleaning import CATEGORIES, LABEL
-from orderloom.learning.features import FEATURES, NUMERIC, fit_scales, with_features
-from orderloom.learning.model import METRICS, SCORED_ORDERS
-from orderloom.learning.splitting import TRAIN, TemporalSplit, only
+from orderloom.learning.estimator import delay_pipeline
+from orderloom.learning.features import CLIPPING, FEATURES, NUMERIC, fit_scales, with_features
+from orderloom.learning.model import COEFFICIENTS, METRICS, PROBABILITY, SCORED_ORDERS, DelayModel
+from orderloom.learning.splitting import TRAIN, VALIDATION, TemporalSplit, only
 from orderloom.operators import metrics
 from orderloom.operators.ordered import top_ranked
 from orderloom.plans.learning import LearningFlow
-from orderloom.runtime import empty_when_refused
+from orderloom.runtime import concurrently, empty_when_refused, union_all
 from orderloom.sources.csv import read_csv
-from orderloom.sources.files import Location, scratch_folder
+from orderloom.sources.files import Location, scratch_folder, temporary_folder
 from orderloom.sources.parquet import materialize, read_table, write_table
 from orderloom.sources.stages import FILE_REPORT
-from orderloom.sources.tables import NEW_ORDERS, RAW_ORDERS
+from orderloom.sources.tables import NEW_ORDERS, RAW_ORDERS, Table
 
 EXAMPLE_ORDERS = 5
+CLIPPINGS = {"padrao": CLIPPING, "estreito": (0.05, 0.95)}
+
+_VARIANT_SCORES = Table(
+    "ajustes",
+    {
+        **dict.fromkeys(["ajuste", "pedido_id"], "string"),
+        **dict.fromkeys([*NUMERIC, PROBABILITY], "double"),
+        "previsao_atraso": "int",
+    },
+)
 
 _SCALES = (
     "atributo string, ausentes bigint, limite_inferior double, limite_superior double, "
@@ -35,7 +49,9 @@ _SCALES = (
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean, typed orders in order of date and id, and return them."""
-    return materialize(_clean(spark, data_dir).orderBy("data_pedido", "pedido_id"), "clean-orders")
+    with temporary_folder(spark, "unsorted-orders") as folder:
+        orders = write_table(_clean(spark, data_dir), folder).rows
+        return materialize(orders.orderBy("data_pedido", "pedido_id"), "clean-orders")
 
 
 def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,18 +174,35 @@ def approximate_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approximate_roc_auc_by_column(orders, NUMERIC, LABEL)
 
 
-@empty_when_refused(stages.MATRIX.without("data_pedido").ddl)
+@empty_when_refused(stages.ONE_HOT_MATRIX.ddl)
 def preprocess_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest and preprocess, and return the train, validation and test matrices."""
-    folder = _run_through(spark, data_dir, stages.PREPROCESSING)
-    return read_table(folder, stages.MATRIX.without("data_pedido"))
+    return stages.one_hot_matrix(_flow(spark, data_dir).run_through(stages.PREPROCESSING))
 
 
-@empty_when_refused(stages.COEFFICIENTS.ddl)
+@empty_when_refused(COEFFICIENTS)
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the delay model, and return its weights."""
-    folder = _run_through(spark, data_dir, stages.TRAINING)
-    return (folder / stages.COEFFICIENTS.name).scan_json(stages.COEFFICIENTS.ddl)
+    return DelayModel.load(_run_through(spark, data_dir, stages.TRAINING)).coefficients()
+
+
+@empty_when_refused(_VARIANT_SCORES.ddl)
+def estimator_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit, save and reload one pipeline per choice of clipping, and score validation with each."""
+    split, orders = _split(spark, data_dir, *NEW_ORDERS.columns)
+
+    def scores(name: str) -> DataFrame:
+        saved = scratch_folder(spark, f"pipeline-{name}").path
+        delay_pipeline(split.sizes[TRAIN], CLIPPINGS[name]).fit(only(orders, TRAIN)).save(saved)
+        return (
+            PipelineModel.load(saved)
+            .transform(only(orders, VALIDATION))
+            .withColumns({"ajuste": F.lit(name), PROBABILITY: vector_to_array("probability")[1]})
+            .withColumn("previsao_atraso", metrics.predicted_class(PROBABILITY))
+            .select(_VARIANT_SCORES.columns)
+        )
+
+    return union_all(concurrently(spark, *[partial(scores, name) for name in CLIPPINGS]))
 
 
 @empty_when_refused(METRICS.ddl)
@@ -195,7 +228,7 @@ def score_new_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_when_refused(FILE_REPORT.ddl)
 def stage_manifests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recheck the digest of every file, from the evaluation back to the raw snapshot."""
+    """Recheck the digest of every file, from the evaluation back to the raw input."""
     flow = _flow(spark, data_dir)
     flow.run_through(stages.EVALUATION)
     return flow.stages.chain.file_report(stages.EVALUATION)
@@ -217,8 +250,9 @@ def _split(spark: SparkSession, data_dir: str, *columns: str) -> tuple[TemporalS
 
 
 def _flow(spark: SparkSession, data_dir: str, new_orders: DataFrame | None = None) -> LearningFlow:
-    raw = RAW_ORDERS.read(spark, data_dir)
-    return LearningFlow(scratch_folder(spark, "delay-model"), raw, new_orders)
+    source = Location(spark, RAW_ORDERS.path_in(data_dir))
+    raw = RAW_ORDERS.read_path(spark, source.path)
+    return LearningFlow(scratch_folder(spark, "delay-model"), raw, new_orders, source)
 
 
 def _run_through(spark: SparkSession, data_dir: str, stage: str) -> Location:

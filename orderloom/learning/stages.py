@@ -6,13 +6,18 @@ manifest. Only the evaluation reads the test partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import IntegrityError, QualityError
 from orderloom.learning import cleaning
-from orderloom.learning.cleaning import CLEAN_ORDERS, LABEL, QUARANTINE
-from orderloom.learning.features import MATRIX_TYPES, FeatureTransformer, with_features
+from orderloom.learning.cleaning import CATEGORIES, CLEAN_ORDERS, LABEL, QUARANTINE
+from orderloom.learning.features import (
+    MATRIX_TYPES,
+    NUMERIC_TYPES,
+    FeatureTransformer,
+    with_features,
+)
 from orderloom.learning.model import METRICS, PROBABILITY, SCORED_ORDERS, DelayModel
 from orderloom.learning.splitting import (
     EMBARGO,
@@ -23,6 +28,7 @@ from orderloom.learning.splitting import (
     TemporalSplit,
     only,
 )
+from orderloom.operators.compare import checksum
 from orderloom.runtime import concurrently
 from orderloom.sources.csv import read_delivered_csv, write_csv
 from orderloom.sources.files import Location
@@ -55,12 +61,20 @@ MATRIX = Table("matriz", {**_ORDER, "particao": "string", **MATRIX_TYPES, LABEL:
 PREDICTIONS = Table(
     "previsoes_teste", {**_ORDER, LABEL: "int", PROBABILITY: "double", "previsao": "int"}
 )
-COEFFICIENTS = Table(
-    "coeficientes.json", {"termo": "string", "coeficiente": "double", "linhas_treino": "bigint"}
+ONE_HOT_MATRIX = Table(
+    MATRIX.name,
+    {
+        "pedido_id": "string",
+        "particao": "string",
+        **NUMERIC_TYPES,
+        **{f"{column}_onehot": "array<int>" for column in CATEGORIES},
+        LABEL: "int",
+    },
 )
 
-TRANSFORMER_FILE = "transformador.json"
-MODEL_FILE = "modelo.json"
+# The fact by which a stage that takes rows from outside recognizes them again.
+INPUT_CHECKSUM = "soma_da_entrada"
+
 QUALITY_FILE = "qualidade.json"
 COLUMNS_FILE = "colunas.json"
 
@@ -72,17 +86,21 @@ class LearningStages:
         self._spark = root.spark
         self.chain = StageChain(root, STAGES)
 
-    def ingest(self, raw: DataFrame) -> Stage:
+    def ingest(self, raw: DataFrame, source: Location | None = None) -> Stage:
         """Store the raw orders untouched, as a snapshot that replaces the previous one.
 
-        It takes effect only if as many rows are read back as the source has.
+        It takes effect only if as many rows are read back as the source has. ``source`` is the file
+        or folder that they come from; later stages are refused once it has changed.
         """
         RAW_ORDERS.require_columns(raw.columns)
         with self.chain.build(INGESTION) as (stage, _):
-            written = write_table(raw, stage.folder / RAW_ORDERS.name)
+            # Digested first, so that a change during the ingestion is noticed afterwards.
+            if source is not None:
+                stage.record_source(source)
+            written = write_table(raw, stage.folder / RAW_ORDERS.name, input_checksum(raw))
             if (stored := written.rows.count()) != written.count:
                 raise IntegrityError(f"{stored} of the source's {written.count} rows were stored")
-            stage.facts["linhas"] = stored
+            stage.facts.update(written.metrics, linhas=stored)
         return stage
 
     def preprocess(self) -> Stage:
@@ -95,12 +113,12 @@ class LearningStages:
             train = with_features(only(orders, TRAIN))
             transformer, _ = concurrently(
                 self._spark,
-                lambda: FeatureTransformer.fit(train, split.sizes[TRAIN]),
+                lambda: FeatureTransformer.fit(train, split.sizes[TRAIN], stage.folder),
                 lambda: write_table(only(orders, EMBARGO), stage.folder / EMBARGO),
             )
             _write_matrix(only(orders, *PARTITIONS), transformer, stage.folder)
-            (stage.folder / TRANSFORMER_FILE).write_json(transformer.as_document())
-            (stage.folder / COLUMNS_FILE).write_json(transformer.matrix_columns)
+            columns = {"numericas": transformer.numeric_columns, "vocabulario": transformer.sizes}
+            (stage.folder / COLUMNS_FILE).write_json(columns | {"total": transformer.width})
             (stage.folder / QUALITY_FILE).write_json(quality | {"divisao": split.as_document()})
         return stage
 
@@ -108,24 +126,16 @@ class LearningStages:
         """Fit the regression and the baseline on train, and measure both on validation."""
         with self.chain.build(TRAINING) as (stage, earlier):
             prepared = earlier[PREPROCESSING].folder
-            learned = (prepared / TRANSFORMER_FILE).read_json()
-            transformer = FeatureTransformer.from_document(learned)
             matrix = read_table(prepared, MATRIX)
-            model = DelayModel.fit(only(matrix, TRAIN), transformer)
-            (stage.folder / MODEL_FILE).write_json(model.as_document())
-            (stage.folder / COEFFICIENTS.name).write_json(
-                [
-                    {"termo": term, "coeficiente": weight, "linhas_treino": transformer.train_rows}
-                    for term, weight in model.weights.items()
-                ]
-            )
+            transformer = FeatureTransformer.load(prepared)
+            model = DelayModel.fit(only(matrix, TRAIN), transformer, stage.folder)
             _write_metrics(model, only(matrix, VALIDATION), stage.folder)
         return stage
 
     def evaluate(self) -> Stage:
         """Measure the saved model on validation and test, and write the test predictions."""
         with self.chain.build(EVALUATION) as (stage, earlier):
-            model = _saved_model(earlier[TRAINING])
+            model = DelayModel.load(earlier[TRAINING].folder)
             matrix = read_table(earlier[PREPROCESSING].folder, MATRIX)
             predictions = model.predict(only(matrix, TEST))
             concurrently(
@@ -138,18 +148,28 @@ class LearningStages:
     def score(self, orders: DataFrame) -> Stage:
         """Score unlabelled orders with the saved model and write them."""
         with self.chain.build(SCORING) as (stage, earlier):
-            scored = _saved_model(earlier[TRAINING]).score(orders)
-            stage.facts["linhas"] = write_table(scored, stage.folder / SCORED_ORDERS.name).count
+            scored = DelayModel.load(earlier[TRAINING].folder).score(orders)
+            written, given = concurrently(
+                self._spark,
+                lambda: write_table(scored, stage.folder / SCORED_ORDERS.name),
+                orders.agg(input_checksum(orders)).first,
+            )
+            stage.facts.update(given.asDict(), linhas=written.count)
         return stage
 
     def model(self) -> DelayModel:
         """The saved model, once it and everything it was built on are verified."""
-        return _saved_model(self.chain.open(TRAINING)[TRAINING])
+        return DelayModel.load(self.chain.open(TRAINING)[TRAINING].folder)
+
+
+def input_checksum(rows: DataFrame) -> Column:
+    """The aggregate that a stage records as ``INPUT_CHECKSUM``."""
+    return checksum(rows.columns).alias(INPUT_CHECKSUM)
 
 
-def read_raw_csv(source: Location) -> DataFrame:
+def read_raw_csv(source: Location, splittable: bool = False) -> DataFrame:
     """Raw orders from CSV with the declared header. An empty field is null, quoted or not."""
-    return read_delivered_csv(source, RAW_ORDERS).replace("", None)
+    return read_delivered_csv(source, RAW_ORDERS, splittable).replace("", None)
 
 
 def clean_rows(preprocessing: Stage) -> DataFrame:
@@ -162,6 +182,24 @@ def quarantined_rows(preprocessing: Stage) -> DataFrame:
     return read_table(preprocessing.folder, TRIAGE).where("NOT aceita").select("rejeitada.*")
 
 
+def one_hot_matrix(preprocessing: Stage) -> DataFrame:
+    """The written matrices with each category spelled out as 0/1 entries, for other tools."""
+    transformer = FeatureTransformer.load(preprocessing.folder)
+    arrays = {f"{column}_onehot": transformer.one_hot(column) for column in CATEGORIES}
+    matrix = read_table(preprocessing.folder, MATRIX)
+    return matrix.withColumns(arrays).select(ONE_HOT_MATRIX.columns)
+
+
+def label_counts(stage: Stage) -> tuple[int, int]:
+    """The snapshot rows, clean orders or train orders that a stage holds, and how many are late."""
+    if stage.facts["etapa"] == TRAINING:
+        model = DelayModel.load(stage.folder)
+        return model.transformer.train_rows, round(model.delay_rate * model.transformer.train_rows)
+    is_raw = stage.facts["etapa"] == INGESTION
+    rows = read_table(stage.folder, RAW_ORDERS) if is_raw else clean_rows(stage)
+    return tuple(rows.selectExpr("count(1)", f"count_if(string({LABEL}) = '1')").first())
+
+
 def _write_triage(raw: DataFrame, folder: Location) -> dict[str, int]:
     rows = cleaning.triage(raw).withColumn("aceita", F.isnull("rejeitada"))
     counts = cleaning.quality_counts()
@@ -179,7 +217,3 @@ def _write_matrix(orders: DataFrame, transformer: FeatureTransformer, folder: Lo
 def _write_metrics(model: DelayModel, matrix: DataFrame, folder: Location) -> None:
     rows = sorted(model.evaluate(matrix).collect())
     (folder / METRICS.name).write_json([row.asDict() for row in rows])
-
-
-def _saved_model(training: Stage) -> DelayModel:
-    return DelayModel.from_document((training.folder / MODEL_FILE).read_json())

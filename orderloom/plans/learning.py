@@ -25,15 +25,24 @@ REPORT = Table(
 
 
 class LearningFlow:
-    """All stages in one folder. ``raw`` is needed to ingest, ``new_orders`` to score."""
+    """All stages in one folder. ``raw`` is needed to ingest, ``new_orders`` to score.
+
+    ``source`` is the file or folder that ``raw`` is read from, to which the stages are then tied.
+    """
 
     def __init__(
-        self, root: Location, raw: DataFrame | None = None, new_orders: DataFrame | None = None
+        self,
+        root: Location,
+        raw: DataFrame | None = None,
+        new_orders: DataFrame | None = None,
+        source: Location | None = None,
     ) -> None:
         self.stages = stages.LearningStages(root)
         self._reports = root / "relatorios"
+        self._source = source
+        self._inputs = {stages.INGESTION: raw, stages.SCORING: new_orders}
         self._steps = {
-            stages.INGESTION: lambda: self.stages.ingest(_given(raw, "raw orders")),
+            stages.INGESTION: lambda: self.stages.ingest(_given(raw, "raw orders"), source),
             stages.PREPROCESSING: self.stages.preprocess,
             stages.TRAINING: self.stages.train,
             stages.EVALUATION: self.stages.evaluate,
@@ -41,23 +50,19 @@ class LearningFlow:
         }
 
     def run_stage(self, name: str) -> Stage:
-        """Run one stage, finished or not. This is also how new input is taken in."""
-        if name not in self._steps:
-            raise InvalidArgument(f"the stages are {', '.join(self._steps)}; {name!r} is none")
-        return self._steps[name]()
+        """Run one stage, finished or not."""
+        return self._steps[_known(name)]()
 
     def run_through(self, name: str) -> Stage:
-        """Bring a stage up to date, running only what is unfinished or built on older input."""
-        if name in stages.STAGES and (finished := self.stages.chain.finished(name)):
-            return finished
-        if earlier := stages.STAGES.get(name):
+        """Bring a stage up to date, running only what is unfinished or built on other input."""
+        if earlier := stages.STAGES[_known(name)]:
             self.run_through(earlier)
-        return self.run_stage(name)
+        return self._bring_up_to_date(name)
 
     def run(self) -> DataFrame:
         """Bring all stages up to date, then write the final report and return its one row."""
         for name in stages.STAGES:
-            self.run_through(name)
+            self._bring_up_to_date(name)
         done = self.stages.chain.open(*stages.STAGES)
         prepared = done[stages.PREPROCESSING].folder
         quality = (prepared / stages.QUALITY_FILE).read_json()
@@ -70,13 +75,33 @@ class LearningFlow:
                 "duplicatas": quality["duplicatas_exatas_removidas"],
                 "rejeitados": quality["registros_rejeitados"],
                 **quality["divisao"]["linhas"],
-                "colunas_matriz": len((prepared / stages.COLUMNS_FILE).read_json()),
+                "colunas_matriz": (prepared / stages.COLUMNS_FILE).read_json()["total"],
                 "novos_pontuados": done[stages.SCORING].facts["linhas"],
                 "roc_auc_teste": areas[TEST, REGRESSION],
             }
         )
         return report.scan_json(REPORT.ddl)
 
+    def _bring_up_to_date(self, name: str) -> Stage:
+        finished = self.stages.chain.finished(name)
+        if finished and self._has_same_input(name, finished):
+            return finished
+        return self.run_stage(name)
+
+    def _has_same_input(self, name: str, stage: Stage) -> bool:
+        if (rows := self._inputs.get(name)) is None:
+            return True
+        if name == stages.INGESTION and self._source and not stage.was_built_from(self._source):
+            return False
+        (checksum,) = rows.agg(stages.input_checksum(rows)).first()
+        return checksum == stage.facts[stages.INPUT_CHECKSUM]
+
+
+def _known(name: str) -> str:
+    if name not in stages.STAGES:
+        raise InvalidArgument(f"the stages are {', '.join(stages.STAGES)}; {name!r} is none")
+    return name
+
 
 def _given(rows: DataFrame | None, what: str) -> DataFrame:
     if rows is None:

@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import IntegrityError, InvalidArgument, QualityError
 from orderloom.learning import profiles, stages
-from orderloom.learning.estimator import OrderFeatures
-from orderloom.learning.features import NUMERIC, QUANTILES, FeatureTransformer, with_features
-from orderloom.learning.model import METRICS, SCORED_ORDERS
+from orderloom.learning.estimator import OrderFeatures, delay_pipeline
+from orderloom.learning.features import (
+    NUMERIC,
+    QUANTILES,
+    FeatureTransformer,
+    fit_scales,
+    with_features,
+)
+from orderloom.learning.model import METRICS, MODEL_FILE, SCORED_ORDERS, DelayModel
 from orderloom.learning.splitting import TemporalSplit, only
 from orderloom.plans.learning import LearningFlow
 from orderloom.sources.csv import read_csv, write_csv
@@ -70,17 +76,16 @@ def copied_root(finished_root, folder):
 class TestFeatures:
     def test_all_partitions_are_transformed_by_train_statistics(self, done, orders, exact):
         prepared = done[stages.PREPROCESSING].folder
-        learned = (prepared / stages.TRANSFORMER_FILE).read_json()
-        vector = FeatureTransformer.from_document(learned).vector()
+        vector = FeatureTransformer.load(prepared).vector()
         found = read_table(prepared, stages.MATRIX).orderBy("pedido_id").select(vector).collect()
         in_use = orders.where("particao != 'embargo'").orderBy("pedido_id")
         expected = exact.matrix(in_use.collect())
-        np.testing.assert_allclose([values for (values,) in found], expected, atol=1e-9)
+        np.testing.assert_allclose([values.toArray() for (values,) in found], expected, atol=1e-9)
 
-    def test_the_outcome_is_no_feature(self, orders):
+    def test_the_outcome_is_no_feature(self, orders, folder):
         other_outcome = orders.withColumns({"atrasou": F.lit(1), "dias_entrega_real": F.lit("99")})
         train = with_features(only(orders, "treino"))
-        transformer = FeatureTransformer.fit(train, train.count())
+        transformer = FeatureTransformer.fit(train, train.count(), folder)
 
         def vectors(rows):
             matrix = transformer.transform(with_features(rows))
@@ -88,17 +93,30 @@ class TestFeatures:
 
         assert vectors(orders) == vectors(other_outcome)
 
-    def test_a_constant_complete_feature_is_centred_and_has_no_indicator(self, orders):
+    def test_a_constant_complete_feature_is_centred_and_has_no_indicator(self, orders, folder):
         train = with_features(orders.withColumn("distancia_km", F.lit(0.1)))
-        transformer = FeatureTransformer.fit(train, train.count())
+        transformer = FeatureTransformer.fit(train, train.count(), folder)
         row = transformer.transform(with_features(orders.where("distancia_km IS NULL"))).first()
         assert (row.distancia_km, row.falta_distancia_km) == (pytest.approx(0), None)
-        assert "falta_distancia_km" not in transformer.matrix_columns
-
-    def test_a_feature_without_any_value_refuses_the_fit(self, orders):
+        assert "falta_distancia_km" not in transformer.numeric_columns
+
+    @pytest.mark.parametrize("partitions", [1, 4, 7])
+    def test_a_constant_feature_is_zero_however_it_is_partitioned(self, spark, partitions):
+        # The last feature is constant only once it is clipped.
+        values = ["49.9D", "3L", "12.7D", "49.9D / 3", "if(id % 200 = 0, id, 0.1D)"]
+        train = spark.range(0, 50_000, 1, partitions).selectExpr(values).toDF(*NUMERIC)
+        scaled = train.select([scale.standardized() for scale in fit_scales(train)])
+        assert tuples(scaled.distinct()) == [(0.0,) * 5]
+
+    @pytest.mark.parametrize("clipping", [(0.5, 0.5), (-0.1, 0.9), (0.1, 1.1)])
+    def test_impossible_quantiles_are_refused(self, orders, clipping):
+        with pytest.raises(InvalidArgument):
+            fit_scales(with_features(orders), clipping)
+
+    def test_a_feature_without_any_value_refuses_the_fit(self, orders, folder):
         train = with_features(orders.where("distancia_km IS NULL"))
         with pytest.raises(QualityError, match="distancia_km"):
-            FeatureTransformer.fit(train, train.count())
+            FeatureTransformer.fit(train, train.count(), folder)
 
     def test_estimated_bounds_are_within_their_rank_error(self, orders):
         features = with_features(orders).select(*NUMERIC)
@@ -119,13 +137,41 @@ class TestFeatures:
         expected = exact.probabilities(test.collect())
         np.testing.assert_allclose([row.probability[1] for row in scored], expected, atol=1e-3)
 
+    def test_a_saved_pipeline_keeps_its_quantiles_and_scores_the_unseen(self, orders, folder):
+        train, clipping = only(orders, "treino"), (0.2, 0.7)
+        delay_pipeline(train.count(), clipping).fit(train).save((folder / "saved").path)
+        loaded = PipelineModel.load((folder / "saved").path)
+        test = only(orders, "teste").withColumn("canal", F.lit("unseen")).orderBy("pedido_id")
+        found = [row.probability[1] for row in loaded.transform(test).collect()]
+        expected = ExactModel(train.collect(), clipping).probabilities(test.collect())
+        np.testing.assert_allclose(found, expected, atol=1e-3)
+        assert loaded.stages[0].clipping == clipping
+
 
 class TestModel:
     def test_the_weights_are_optimal(self, finished_root, exact):
         model = stages.LearningStages(finished_root).model()
-        found = [model.weights[term] for term in ["intercepto", *model.transformer.matrix_columns]]
+        found = [row.coeficiente for row in model.coefficients().collect()]
         np.testing.assert_allclose(found, exact.weights, atol=1e-4)
 
+    @pytest.mark.usefixtures("without_broadcasts")
+    def test_over_a_hundred_thousand_categories_are_learned_and_scored(self, spark, folder):
+        orders = spark.range(165_000).selectExpr(
+            "string(id) AS pedido_id",
+            "DATE '2025-01-01' AS data_pedido",
+            *("9D AS valor_pedido", "1L AS quantidade", "5D AS distancia_km"),
+            "if(id % 3 = 0, 'hot', string(id)) AS canal",
+            "'sul' AS regiao",
+            "int(id % 3 = 1 OR id % 6 = 0) AS atrasou",
+        )
+        transformer = FeatureTransformer.fit(with_features(orders), 165_000, folder / "features")
+        model = DelayModel.fit(transformer.transform(with_features(orders)), transformer, folder)
+        assert transformer.sizes == {"canal": 110_001, "regiao": 1}
+        scored = model.score(orders.drop("atrasou"))
+        found = scored.selectExpr("pedido_id % 3", "round(probabilidade_atraso, 3)").distinct()
+        # One order with a penalty of 1 gives its category the weight w = 1 - sigmoid(w).
+        assert tuples(found) == [(0, 0.5), (1, 0.599), (2, 0.401)]
+
     def test_predictions_and_metrics_on_held_out_orders(self, done, orders, exact):
         evaluation = done[stages.EVALUATION].folder
         predictions = tuples(read_csv(evaluation / stages.PREDICTIONS.name, stages.PREDICTIONS))
@@ -166,7 +212,7 @@ class TestStages:
 
     def test_an_altered_model_is_not_used_until_it_is_trained_again(self, spark, copied_root):
         flow = LearningFlow(copied_root, new_orders=frame(spark, NEW_ORDERS, NEW_ROWS))
-        tamper(*files_in(copied_root, stages.MODEL_FILE), lambda model: model.replace(b"0.", b"1."))
+        tamper(*files_in(copied_root, MODEL_FILE), lambda model: model.replace(b"0.", b"1."))
         with pytest.raises(IntegrityError, match="run stage treinamento again"):
             flow.run_stage(stages.SCORING)
         flow.run_stage(stages.TRAINING)
@@ -181,6 +227,31 @@ class TestStages:
         expected = [(None, None, None)] + [("PED1", None, ' "a",\r\nb ')] * 2
         assert tuples(snapshot.select("pedido_id", "canal", "regiao")) == expected
 
+    def test_other_input_is_taken_in_and_the_same_is_not(self, spark, copied_root, done):
+        def snapshot_of(rows):
+            flow = LearningFlow(copied_root, frame(spark, RAW_ORDERS, rows))
+            return flow.run_through(stages.INGESTION).facts
+
+        fewer = LearningFlow(copied_root, new_orders=frame(spark, NEW_ORDERS, NEW_ROWS[:2]))
+        assert fewer.run().first().novos_pontuados == 2
+        assert snapshot_of(reversed(dirty_history())) == done[stages.INGESTION].facts
+        assert snapshot_of(dirty_history()[1:])["linhas"] == 1225
+
+    def test_a_changed_source_file_is_named_and_ingested_again(self, spark, folder):
+        source = folder / "orders.csv"
+        source.write_bytes(f"{','.join(RAW_ORDERS.columns)}\nPED1,,,,,,,,0\n".encode())
+
+        def flow():
+            return LearningFlow(folder / "model", stages.read_raw_csv(source), source=source)
+
+        flow().run_through(stages.INGESTION)
+        tamper(*files_in(folder, "orders.csv"), lambda content: content.replace(b",0", b",1"))
+        with pytest.raises(IntegrityError, match="run stage ingestao again: orders.csv differs"):
+            flow().run_stage(stages.TRAINING)
+        faults = flow().stages.chain.file_report(stages.INGESTION).where("situacao != 'OK'")
+        assert tuples(faults.select("etapa", "arquivo")) == [("origem", "orders.csv")]
+        assert stages.label_counts(flow().run_through(stages.INGESTION)) == (1, 1)
+
     def test_a_refused_stage_leaves_no_output(self, spark, folder):
         with pytest.raises(InvalidArgument, match="raw orders"):
             LearningFlow(folder).run()
