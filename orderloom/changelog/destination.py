@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.changelog import facts
-from orderloom.changelog.rules import valid_events, with_broken_rules
+from orderloom.changelog.evidence import RunFiles
+from orderloom.changelog.rules import valid_events
 from orderloom.functions.money import AMOUNT_TYPES, AMOUNTS, sums
 from orderloom.operators.compare import agreement
 from orderloom.operators.dedup import absent_from, newer_than_stored
 from orderloom.runtime import concurrently
 from orderloom.sources.commits import Snapshot, StoredTable, Transaction
-from orderloom.sources.parquet import Written, write_table
+from orderloom.sources.parquet import Written
 from orderloom.sources.tables import EVENTS, Table
 
 _REPLACED = Table("antes", {c: facts.FACTS.types[c] for c in ["event_seq", *facts.COUNTED_COLUMNS]})
@@ -24,10 +25,10 @@ STORED_FACTS = StoredTable(
     facts.FACTS.name,
     {**facts.FACTS.types, "eventos": "bigint", "antes": f"struct<{_REPLACED.ddl}>"},
     key="pedido_id",
+    clustered_by="pedido_id",
 )
 STORED_SUMMARY = StoredTable(facts.SUMMARY.name, facts.SUMMARY.types)
 REJECTED_EVENTS = StoredTable("eventos_rejeitados", {**EVENTS.types, "regras": "string"})
-EXTRACTED_EVENTS = "eventos_extraidos"
 
 TOTALS = Table(
     "totais",
@@ -78,43 +79,31 @@ class Picture:
         )
 
 
-def keep_extracted(transaction: Transaction, events: DataFrame) -> Written:
-    """Store the events of one run with their broken rules, and count the ``valid`` ones.
-
-    All later steps read this copy, so events are judged once and the run can be traced.
-    """
-    folder = transaction.new_folder(EXTRACTED_EVENTS)
-    transaction.entry[EXTRACTED_EVENTS] = folder.name
-    return write_table(with_broken_rules(events), folder, F.expr("count_if(regras = '') AS valid"))
-
-
-def apply_events(transaction: Transaction, extracted: Written) -> int:
-    """Upsert the valid extracted events, set the others aside, and count the changed orders."""
-    valid = extracted.metrics["valid"]
+def apply_events(transaction: Transaction, run: RunFiles) -> int:
+    """Upsert a run's orders, set its invalid events aside, and count the changed orders."""
 
     def load_valid() -> int:
-        events = extracted.rows.where("regras = ''").drop("regras")
-        return upsert(transaction, events).count if valid else 0
+        return upsert(transaction, run.transformed.rows).count if run.transformed.count else 0
 
     def set_invalid_aside() -> None:
-        if valid < extracted.count:
-            invalid = extracted.rows.where("regras != ''").distinct()
+        if run.rejected:
+            invalid = run.extracted.rows.where("regras != ''").distinct()
             known = transaction.base.read(REJECTED_EVENTS)
             transaction.append(REJECTED_EVENTS, absent_from(invalid, known, "event_seq"))
 
-    changed, _ = concurrently(extracted.folder.spark, load_valid, set_invalid_aside)
+    changed, _ = concurrently(run.folder.spark, load_valid, set_invalid_aside)
     return changed
 
 
-def upsert(transaction: Transaction, events: DataFrame) -> Written:
-    """Merge valid events into facts, summary and totals, and return the facts that changed.
+def upsert(transaction: Transaction, orders: DataFrame) -> Written:
+    """Merge ``facts.current_orders`` into facts, summary and totals, and return what changed.
 
     Only a strictly greater position replaces a stored fact, so events may come again or out of
-    order. Only changed facts are written; the stored ones are looked up, never rewritten.
+    order. Only changed facts are written, and only the files that hold their orders are read.
     """
     before = Picture(transaction.base)
-    stored = before.snapshot.read_for(STORED_FACTS, events, *_REPLACED.columns)
-    winners = newer_than_stored(facts.current_orders(events), stored, "pedido_id", "event_seq")
+    stored = before.snapshot.read_for(STORED_FACTS, orders, *_REPLACED.columns)
+    winners = newer_than_stored(orders, stored, "pedido_id", "event_seq")
     changes = transaction.append(
         STORED_FACTS,
         winners,

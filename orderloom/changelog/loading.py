@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.changelog.destination import Picture, apply_events, keep_extracted
+from orderloom.changelog.destination import Picture, apply_events
+from orderloom.changelog.evidence import RunFiles, recheck_runs
 from orderloom.changelog.extraction import Batch, next_batch
 from orderloom.changelog.history import FAILED, SUCCEEDED, Run, RunHistory
 from orderloom.errors import CommitConflict, IntegrityError, InvalidArgument, Refused
 from orderloom.operators.rules import require_valid
-from orderloom.runtime import literal_rows, use_all_cores
+from orderloom.runtime import concurrently, literal_rows, use_all_cores
 from orderloom.sources.commits import Store, Transaction
 from orderloom.sources.files import Location
 
@@ -104,6 +105,10 @@ class Loader:
         numbers = literal_rows(self._store.root.spark, "run_id string, execucao int", numbered)
         return self.history.runs().join(numbers, "run_id")
 
+    def recheck(self) -> DataFrame:
+        """The manifest of every committed run, and whether the run's files are still unchanged."""
+        return recheck_runs(self._store)
+
     def _execute(self, run: Run, log: DataFrame, options: LoadOptions) -> None:
         self.history.record_start(run)
         try:
@@ -134,12 +139,16 @@ class Loader:
         run.topo = batch.top
         is_range = run.checkpoint_antes > 0 or batch.last < batch.top
         events = use_all_cores(batch.events, "event_seq", is_range=is_range)
-        extracted = keep_extracted(transaction, events)
-        if options.strict and extracted.count:
-            require_valid(extracted.rows, F.col("regras"), "event_seq", "change log")
-        run.eventos_lidos = extracted.metrics["valid"]
-        run.eventos_rejeitados = extracted.count - run.eventos_lidos
-        run.pedidos_alterados = apply_events(transaction, extracted)
+        files = RunFiles.write(transaction, events)
+        if options.strict and files.extracted.count:
+            require_valid(files.extracted.rows, F.col("regras"), "event_seq", "change log")
+        run.eventos_rejeitados = files.rejected
+        run.eventos_lidos = files.extracted.count - files.rejected
+        run.pedidos_alterados, _ = concurrently(
+            log.sparkSession,
+            lambda: apply_events(transaction, files),
+            lambda: files.write_manifest(transaction, run.run_id, run.checkpoint_antes),
+        )
         pending = Picture(transaction.preview())
         if options.before_commit:
             options.before_commit(pending)

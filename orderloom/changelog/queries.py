@@ -148,10 +148,9 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     (halfway,) = extraction.positions_at(log, HALF)
     in_first_half = F.col("event_seq") <= halfway
     store = Store(scratch_folder(spark, "order-upsert"))
-    with store.transaction() as transaction:
-        upsert(transaction, rules.valid_events(log.where(in_first_half)))
-    with store.transaction() as transaction:
-        changes = upsert(transaction, rules.valid_events(log.where(~in_first_half)))
+    for half in (log.where(in_first_half), log.where(~in_first_half)):
+        with store.transaction() as transaction:
+            changes = upsert(transaction, facts.current_orders(rules.valid_events(half)))
     return facts.change_report(changes.rows)
 
 

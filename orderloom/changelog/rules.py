@@ -57,7 +57,7 @@ def invalid_events(events: DataFrame) -> DataFrame:
 
 
 def rule_alerts(events: DataFrame) -> DataFrame:
-    """Per broken rule, the number of events and their first and last position. Also streams."""
+    """Per broken rule, the number of events and their first and last position."""
     broken = with_broken_rules(events).withColumn("regra", F.explode(rule_names("regras")))
     return broken.groupBy("regra").agg(
         F.count("*").alias("eventos"),

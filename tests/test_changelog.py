@@ -6,6 +6,7 @@ import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.changelog import diagnostics, extraction, facts, history, rules
 from orderloom.changelog.export import export_report, exported_indicators
@@ -16,8 +17,9 @@ from orderloom.plans.changes import ChangeFlow
 from orderloom.sources import manifests
 from orderloom.sources.csv import read_csv
 from orderloom.sources.tables import EVENTS, ORDER_BATCHES
+from tests.brute_force import fingerprint
 from tests.samples import ALL_EVENTS, BATCH_ROWS, FIRST_EVENTS, batch_row, event, order
-from tests.support import files_in, frame, tuples
+from tests.support import files_in, frame, setting, tamper, tuples, work_of
 
 # Checkpoint, orders, completed orders, revenue, cost and profit.
 AFTER_FIRST = (6, 6, 4, 57500, 37000, 20500)
@@ -181,7 +183,8 @@ def test_an_export_is_one_picture_with_a_manifest(folder, loader, short_log, log
     assert read_csv(export / facts.FACTS.name, facts.FACTS).collect() == tuples(picture.facts())
     manifest = (export / manifests.MANIFEST).read_json()
     assert manifest["checkpoint"] == 6
-    assert manifest[manifests.DIGESTS] == manifests.digests_of(export)
+    assert [manifest[manifests.FILES]] == manifests.summarize(export)
+    assert manifest[manifests.FILES]["total"] == len(files_in(export, "*.csv")) + 1
 
 
 def test_a_batch_name_is_fed_once_and_positions_have_no_gaps(spark, folder, short_log):
@@ -249,3 +252,47 @@ def test_distinct_orders_are_estimated_closely_and_counted_once_in_total(spark):
         ("total", 20_200, pytest.approx(20_000, rel=0.03)),
     ]
     assert tuples(diagnostics.estimated_orders(log.limit(0))) == [("total", 0, 0)]
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_an_old_and_a_new_order_are_loaded_without_reading_most_facts(spark, folder, loader):
+    first = frame(spark, EVENTS, [event(1, 1)])
+    many = first.withColumn("event_seq", F.expr("explode(sequence(1L, 60000))"))
+    with (
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.shuffle.partitions", "30"),
+    ):
+        loader.load(many.withColumn("pedido_id", F.col("event_seq")))
+    assert len(files_in(folder / "destination" / facts.FACTS.name)) == 30
+    news = frame(spark, EVENTS, [event(60_001, 2, status="cancelado"), event(60_002, 70_000)])
+    _, rows_read = work_of(spark, lambda: loader.load(news))
+    assert 0 < rows_read < 6_000
+    totals = loader.picture().totals
+    assert (totals["pedidos_no_destino"], totals["pedidos_concluidos"]) == (60_001, 60_000)
+
+
+def test_a_recheck_tells_which_runs_are_unchanged(folder, loader, log):
+    for _ in range(4):
+        loader.load(log, LoadOptions(limit=4))
+    before = tuples(loader.picture().facts())
+    tamper(files_in(folder, "000001-*/extraidos/*")[0], lambda content: content + b" ")
+    files_in(folder, "000002-*/transformados/*")[0].unlink()
+    found = loader.recheck().orderBy("pasta").collect()
+    assert [(row.situacao, row.eventos_lidos, row.checkpoint_depois) for row in found] == [
+        ("arquivo_alterado", 4, 4),
+        ("arquivo_ausente", 4, 8),
+        ("OK", 3, 11),
+        ("OK", 0, 11),
+    ]
+    assert found[0].impressao_extraidos == fingerprint(tuples(log)[:4])
+    assert found[3].impressao_transformados == "0"
+    assert tuples(loader.picture().facts()) == before
+
+
+def test_a_manifest_that_cannot_be_written_does_not_undo_the_load(loader, log, monkeypatch):
+    def fail(*_arguments):
+        raise OSError("disk full")
+
+    monkeypatch.setattr(manifests, "write_manifest", fail)
+    assert loader.load(log).status == "sucesso"
+    assert (loader.picture().checkpoint, loader.recheck().count()) == (11, 0)
