@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderloom.changelog import rules
-from orderloom.changelog.destination import Picture, apply_events, keep_extracted
+from orderloom.changelog.destination import Picture, apply_events
+from orderloom.changelog.evidence import RunFiles
 from orderloom.runtime import use_all_cores
 from orderloom.sources.commits import StoredTable, Transaction
-from orderloom.streaming.portions import AggregateStream, StoredStream
+from orderloom.streaming.portions import AggregateStream, Stream
 
 
-class OrderStream(StoredStream):
+class OrderStream(Stream):
     """Keeps facts and daily summary current, with the same upsert as the batch load.
 
     An older event never replaces a newer one, a cancellation withdraws the order from its day,
@@ -23,7 +25,7 @@ class OrderStream(StoredStream):
         return Picture(self.store.snapshot())
 
     def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
-        apply_events(transaction, keep_extracted(transaction, use_all_cores(portion, "event_seq")))
+        apply_events(transaction, RunFiles.write(transaction, use_all_cores(portion, "event_seq")))
 
 
 class EventAlertStream(AggregateStream):
@@ -34,5 +36,12 @@ class EventAlertStream(AggregateStream):
         {"regra": "string", "eventos": "bigint", "primeira_seq": "bigint", "ultima_seq": "bigint"},
     )
 
-    def _aggregate(self, arrivals: DataFrame) -> DataFrame:
-        return rules.rule_alerts(arrivals)
+    def _aggregate(self, portion: DataFrame) -> DataFrame:
+        return rules.rule_alerts(portion)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("regra").agg(
+            F.sum("eventos").alias("eventos"),
+            F.min("primeira_seq").alias("primeira_seq"),
+            F.max("ultima_seq").alias("ultima_seq"),
+        )

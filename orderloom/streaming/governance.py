@@ -14,7 +14,7 @@ from orderloom.runtime import concurrently, union_all
 from orderloom.sources.batches import APPLIED_BATCHES, rows_of
 from orderloom.sources.commits import StoredTable, Transaction
 from orderloom.sources.files import Location
-from orderloom.streaming.portions import StoredStream
+from orderloom.streaming.portions import Stream
 
 RECEIVED_ROWS = StoredTable(
     "linhas_recebidas",
@@ -23,7 +23,9 @@ RECEIVED_ROWS = StoredTable(
 )
 
 DECISIONS = StoredTable(
-    "decisoes", {"solicitacao_id": "bigint", "dia": "date", "perfil": "string", "status": "string"}
+    "decisoes",
+    {"solicitacao_id": "bigint", "dia": "date", "perfil": "string", "status": "string"},
+    clustered_by="solicitacao_id",
 )
 ACCESS_COUNTS = StoredTable(
     "acessos_por_dia",
@@ -31,7 +33,7 @@ ACCESS_COUNTS = StoredTable(
 )
 
 
-class BatchStream(StoredStream):
+class BatchStream(Stream):
     """Upserts deliveries into the source orders, which start as ``opening_orders``.
 
     Deliveries must arrive whole and in order. A batch name is applied once, also across restarts.
@@ -69,7 +71,7 @@ class BatchStream(StoredStream):
         )
 
 
-class AccessStream(StoredStream):
+class AccessStream(Stream):
     """Allowed and denied requests per UTC day and role, each request counted once.
 
     The ids seen so far are a stored table. Spark's streaming deduplication would send every copy

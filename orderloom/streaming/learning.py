@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from orderloom.learning import cleaning
 from orderloom.learning.cleaning import CLEAN_ORDERS, QUARANTINE
@@ -12,28 +11,34 @@ from orderloom.learning.model import SCORED_ORDERS, DelayModel
 from orderloom.operators.skew import lookup_join
 from orderloom.sources.commits import StoredTable, Transaction
 from orderloom.sources.files import Location
-from orderloom.sources.parquet import read_table
 from orderloom.sources.tables import RAW_ORDERS
-from orderloom.streaming.portions import StoredStream, Stream
+from orderloom.streaming.portions import Stream
 
 _RAW_ROW = f"struct<{RAW_ORDERS.ddl}>"
 
-# The first row seen of each id, typed and judged. In a struct, a null id equals other null ids.
+# An id as a key that is never null, and its number, which keeps recent orders together on disk.
+_KEY = "coalesce('=' || pedido_id, '') AS chave"
+_NUMBER = "coalesce(try_cast(regexp_substr(chave, '[0-9]{1,18}') AS bigint), 0) AS numero"
+
+# The first row seen of each id, typed and judged.
 SEEN_ORDERS = StoredTable(
     "pedidos_vistos",
     {
-        "chave": "struct<pedido_id string>",
+        "chave": "string",
+        "numero": "bigint",
         "linha": _RAW_ROW,
         "conflitante": "boolean",
         "motivo": "string",
         **CLEAN_ORDERS.types,
     },
     key="chave",
+    clustered_by="numero",
 )
 STORED_QUARANTINE = StoredTable(QUARANTINE.name, {"linha": _RAW_ROW, "motivo": "string"}, "linha")
+STORED_SCORES = StoredTable(SCORED_ORDERS.name, SCORED_ORDERS.types)
 
 
-class CleaningStream(StoredStream):
+class CleaningStream(Stream):
     """Keeps the clean orders and the quarantine equal to a batch cleaning of all rows so far.
 
     A copy changes nothing, however late. A differing row with a known id withdraws that order.
@@ -50,13 +55,14 @@ class CleaningStream(StoredStream):
         return self.store.snapshot().read(STORED_QUARANTINE).select("linha.*", "motivo")
 
     def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
-        arrived = portion.select(F.struct("pedido_id").alias("chave"), F.struct("*").alias("linha"))
+        arrived = portion.selectExpr(_KEY, "struct(*) AS linha").selectExpr("*", _NUMBER)
         known = transaction.base.read_for(SEEN_ORDERS, arrived, "linha", "conflitante")
         judged = cleaning.with_types(_judged(_first_rows(arrived, known)))
         seen = transaction.append(SEEN_ORDERS, judged).rows
 
         rejected = seen.where("motivo != ''").select("chave", "linha", "conflitante")
-        others = lookup_join(arrived, rejected.drop("linha"), ["chave"], "inner", ["linha"])
+        flags = rejected.drop("linha")
+        others = lookup_join(arrived.drop("numero"), flags, ["chave"], "inner", ["linha"])
         transaction.append(STORED_QUARANTINE, _judged(rejected.unionByName(others).distinct()))
 
 
@@ -68,12 +74,11 @@ class ScoringStream(Stream):
         self._model = model
 
     def scores(self) -> DataFrame:
-        """All scored orders; the file sink's own log hides the files of unfinished portions."""
-        return read_table(self.root, SCORED_ORDERS)
+        """All scored orders."""
+        return self.store.snapshot().read(STORED_SCORES)
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        writer = self._model.score(arrivals).writeStream.format("parquet")
-        return writer.option("path", (self.root / SCORED_ORDERS.name).path)
+    def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
+        transaction.append(STORED_SCORES, self._model.score(portion))
 
 
 def _first_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
@@ -82,6 +87,7 @@ def _first_rows(arrived: DataFrame, known: DataFrame) -> DataFrame:
     extremes = arrived.groupBy("chave").agg(low, high)
     return extremes.join(known, "chave", "left").selectExpr(
         "chave",
+        _NUMBER,
         "coalesce(linha, low) AS linha",
         "low != high OR coalesce(conflitante OR linha != low, false) AS conflitante",
     )

@@ -9,14 +9,13 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.errors import IntegrityError
 from orderloom.sources.commits import Store, StoredTable, Transaction
 from orderloom.sources.files import Location
 from orderloom.sources.tables import Table
 
-_STATE_PARTITIONS = 4
-
 
 def arriving_files(inbox: Location, table: Table, per_portion: int | None = None) -> DataFrame:
     """A stream of the Parquet files that appear anywhere under ``inbox``, with declared columns."""
@@ -27,78 +26,59 @@ def arriving_files(inbox: Location, table: Table, per_portion: int | None = None
 
 
 class Stream(ABC):
-    """A streaming job that keeps its checkpoint and its results together under ``root``."""
+    """A streaming job that keeps its checkpoint and the tables of its results under ``root``."""
 
     def __init__(self, root: Location) -> None:
         self.root = root
+        self.store = Store(root)
 
     def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Go on from the checkpoint, every ``interval`` or, without one, until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        checkpoint = self.root / "checkpoint"
-        return self._writer(arrivals).trigger(**trigger).start(checkpointLocation=checkpoint.path)
+        writer = arrivals.writeStream.foreachBatch(self.commit_portion).trigger(**trigger)
+        return writer.start(checkpointLocation=(self.root / "checkpoint").path)
 
     def catch_up(self, arrivals: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
         self.start(arrivals).awaitTermination()
 
-    @abstractmethod
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        """The job's transformation and sink."""
-
-
-class StoredStream(Stream):
-    """A stream whose results are the tables of a store.
-
-    Spark delivers a portion again if it stopped between the store's commit and its own
-    checkpoint. Every job is therefore written so that a repeated portion changes nothing.
-    """
-
-    def __init__(self, root: Location) -> None:
-        super().__init__(root)
-        self.store = Store(root)
-
-    def commit_portion(self, portion: DataFrame) -> None:
-        """Apply one portion, whole or not at all."""
-        with self.store.transaction() as transaction:
-            self._apply(transaction, portion)
+    def commit_portion(self, portion: DataFrame, number: int) -> None:
+        """Apply one portion, whole or not at all, and commit its number with it.
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return arrivals.writeStream.foreachBatch(lambda portion, _: self.commit_portion(portion))
+        Spark delivers the last portion again if it stopped between that commit and its own
+        checkpoint. An even older number means that the checkpoint is not this store's.
+        """
+        base = self.store.snapshot()
+        last = base.state.get("porcao", -1)
+        if number < last:
+            raise IntegrityError(f"the checkpoint is at portion {number}, but the store at {last}")
+        if number > last:
+            with self.store.transaction(base) as transaction:
+                self._apply(transaction, portion)
+                transaction.state["porcao"] = number
 
     @abstractmethod
     def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
         """Write what one portion changes."""
 
 
-class AggregateStream(StoredStream):
-    """A running aggregate with few groups, held in Spark's state and stored after each portion."""
+class AggregateStream(Stream):
+    """A running aggregate. The stored result is its only state: each portion is merged into it."""
 
     table: ClassVar[StoredTable]
 
-    def start(self, arrivals: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Start with few state partitions, each of which writes a file for every portion.
-
-        A stream copies the session's settings as it starts, so they are put back at once.
-        """
-        conf, partitions = arrivals.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = conf.get(partitions)
-        conf.set(partitions, min(int(usual), _STATE_PARTITIONS))
-        try:
-            return super().start(arrivals, interval)
-        finally:
-            conf.set(partitions, usual)
-
     def result(self) -> DataFrame:
         """The aggregate over everything that has been processed."""
         return self.store.snapshot().read(self.table)
 
-    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
-        return super()._writer(self._aggregate(arrivals)).outputMode("complete")
-
     def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
-        transaction.replace(self.table, portion)
+        news = self.table.conform(self._aggregate(portion))
+        transaction.replace(self.table, self._merge(news.union(transaction.base.read(self.table))))
+
+    @abstractmethod
+    def _aggregate(self, portion: DataFrame) -> DataFrame:
+        """What one portion adds, as rows of the table; a group may have several."""
 
     @abstractmethod
-    def _aggregate(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming aggregation."""
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """One row for each group of such rows."""

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderloom.functions.money import AMOUNT_TYPES
+from orderloom.functions.money import AMOUNT_TYPES, sums
 from orderloom.sales import indicators
 from orderloom.sales.rules import COMPLETED
-from orderloom.sources.commits import StoredTable, Transaction
+from orderloom.sources.commits import StoredTable
 from orderloom.sources.files import Location
 from orderloom.streaming.portions import AggregateStream
 
@@ -15,7 +15,7 @@ from orderloom.streaming.portions import AggregateStream
 class SalesSummaryStream(AggregateStream):
     """Completed sales per month and category; a late sale counts in its own month.
 
-    The state is kept per product, so that a best seller is added up before it meets the catalog.
+    A portion is added up per product first, so that a best seller meets the catalog only once.
     """
 
     table = StoredTable(
@@ -27,10 +27,9 @@ class SalesSummaryStream(AggregateStream):
         super().__init__(root)
         self._products = products
 
-    def _aggregate(self, arrivals: DataFrame) -> DataFrame:
-        completed = arrivals.where(arrivals["status"] == COMPLETED)
-        return indicators.figures(completed, "produto_id", indicators.month())
+    def _aggregate(self, portion: DataFrame) -> DataFrame:
+        completed = portion.where(portion["status"] == COMPLETED)
+        return indicators.product_figures(completed, self._products, indicators.month())
 
-    def _apply(self, transaction: Transaction, portion: DataFrame) -> None:
-        by_product = portion.join(self._products, "produto_id")
-        super()._apply(transaction, indicators.roll_up(by_product, "mes", "categoria"))
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("mes", "categoria").agg(*sums("vendas", *AMOUNT_TYPES))

@@ -8,9 +8,10 @@ from datetime import UTC, date, datetime
 import pytest
 
 from orderloom.changelog import facts
+from orderloom.errors import IntegrityError
 from orderloom.learning import cleaning
 from orderloom.learning.features import NUMERIC, FeatureTransformer, NumericScale
-from orderloom.learning.model import DelayModel
+from orderloom.learning.model import CATEGORY_WEIGHTS, DelayModel
 from orderloom.sources import tables
 from orderloom.streaming.changelog import EventAlertStream, OrderStream
 from orderloom.streaming.governance import AccessStream, BatchStream
@@ -74,6 +75,15 @@ def test_alert_counts_run_on_across_restarts(folder, deliver):
     assert tuples(stream.result()) == [("id_invalido", 1, 9, 9), ("status_invalido", 2, 2, 9)]
 
 
+def test_a_portion_counts_once_and_a_foreign_checkpoint_is_refused(spark, folder):
+    stream, portion = EventAlertStream(folder), frame(spark, tables.EVENTS, [event(9, 0)])
+    for number in (0, 0, 1, 1):
+        stream.commit_portion(portion, number)
+    with pytest.raises(IntegrityError):
+        stream.commit_portion(portion, 0)
+    assert tuples(stream.result()) == [("id_invalido", 2, 9, 9)]
+
+
 def test_a_late_sale_counts_in_its_own_month(spark, folder, deliver):
     products = frame(spark, tables.PRODUCTS, samples.PRODUCT_ROWS)
     stream = SalesSummaryStream(folder / "stream", products)
@@ -105,9 +115,11 @@ def test_a_later_conflict_withdraws_an_order_for_good(spark, folder, deliver):
 
 def test_each_arriving_order_is_scored_exactly_once(spark, folder, deliver):
     scales = [NumericScale(feature, 0, 0.0, 9.0, 2.0, 3.0, 1.5) for feature in NUMERIC]
-    transformer = FeatureTransformer(10, scales, {"canal": ["app", "site"], "regiao": ["sul"]})
-    weights = dict.fromkeys(["intercepto", *transformer.matrix_columns], 0.1)
-    model = DelayModel(transformer, weights, delay_rate=0.5)
+    categories = [("canal", "app", 0, 0.2), ("canal", "site", 1, 0.3), ("regiao", "sul", 0, 0.4)]
+    vocabulary = frame(spark, CATEGORY_WEIGHTS, categories)
+    transformer = FeatureTransformer(10, scales, {"canal": 2, "regiao": 1}, vocabulary)
+    weights = dict.fromkeys(["intercepto", *transformer.numeric_columns], 0.1)
+    model = DelayModel(transformer, weights, vocabulary, delay_rate=0.5)
     rows = [("PED1", date(2026, 1, 1), 8.0, 2, 5.0, "Site", "norte"), (None,) * 7]
     stream = ScoringStream(folder / "stream", model)
     deliver(stream, tables.NEW_ORDERS, rows)
