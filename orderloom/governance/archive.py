@@ -6,14 +6,17 @@ are digested where they are scanned, so their contents are not shuffled to be ve
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.crypto import SecretKey
 from orderloom.functions.documents import (
-    canonical_json,
     length_at,
     number_at,
+    sorted_json,
     text_at,
     value_at,
     with_json_object,
@@ -24,23 +27,30 @@ from orderloom.governance.versions import (
     ALERT_FIELD,
     CATALOG_FILE,
     POLICY_FILE,
+    QUERY_FILE,
     SCHEMA_FILE,
     indicators,
 )
-from orderloom.operators.compare import align
+from orderloom.operators.compare import align, hex_sums
 from orderloom.operators.ordered import last_before, with_preceding_in_slices
 from orderloom.runtime import union_all, use_all_cores, with_columns_once
 from orderloom.sources.csv import with_csv_records
 from orderloom.sources.files import Location
-from orderloom.sources.manifests import DIGESTS, INTACT, MANIFEST
-from orderloom.sources.parquet import write_table
+from orderloom.sources.manifests import INTACT, MANIFEST
+from orderloom.sources.parquet import materialize, write_table
 from orderloom.sources.tables import Table
 
 VERSION = ["pasta_id", "versao"]
 
 # The files that the manifest of an archived version must name.
 DATA_FILE = "dados.csv"
-NAMED_FILES = (DATA_FILE, "origem.csv.enc", SCHEMA_FILE, CATALOG_FILE, POLICY_FILE, "consulta.sql")
+COPY_FILE = "origem.csv.enc"
+NAMED_FILES = (DATA_FILE, COPY_FILE, SCHEMA_FILE, CATALOG_FILE, POLICY_FILE, QUERY_FILE)
+DIGESTS = "arquivos_sha256"
+
+# Data and copy may go on in parts, such as ``dados.csv.1``. A manifest covers all of those by their
+# number and a keyed sum. If it says nothing of them, they are extra files and are never read.
+PARTS = "partes"
 
 ARCHIVED_ROWS = Table(DATA_FILE, {**PUBLISHED.types, "data_venda": "string"})
 
@@ -49,11 +59,14 @@ def verify_versions(files: DataFrame, key: SecretKey) -> DataFrame:
     """Each version's ``situacao``, and its missing, altered and extra files.
 
     The counts are null unless the manifest itself is sound. ``criada_utc`` and ``limite_alerta``
-    come from the manifest and the policy, and are null unless the version is intact.
+    come from the manifest and the policy, and are null unless the version is intact. ``em_partes``
+    says whether the manifest covers further parts; altered parts count as one file.
     """
-    versions = _per_version(files, manifest=MANIFEST, policy=POLICY_FILE)
+    documents = {"manifest": MANIFEST, "policy": POLICY_FILE}
+    versions = _with_documents(per_version(files, key, *documents.values()), documents)
     listed = F.try_variant_get("manifest", f"$.conteudo.{DIGESTS}", "map<string, string>")
-    read = with_columns_once(versions, {"listed": listed})
+    stated_parts = number_at("manifest", f"$.conteudo.{PARTS}.total", "bigint")
+    read = with_columns_once(versions, {"listed": listed, "stated_parts": stated_parts})
     judged = with_columns_once(read, {"manifest_fault": _manifest_fault(key)})
     counts = {
         name: F.when(F.isnull("manifest_fault"), count) for name, count in _file_counts().items()
@@ -71,6 +84,27 @@ def verify_versions(files: DataFrame, key: SecretKey) -> DataFrame:
         *counts,
         F.when(is_intact(), text_at("manifest", "$.conteudo.criada_utc")).alias("criada_utc"),
         F.when(is_intact(), number_at("policy", f"$.{ALERT_FIELD}")).alias("limite_alerta"),
+        F.isnotnull("stated_parts").alias("em_partes"),
+    )
+
+
+def per_version(files: DataFrame, key: SecretKey, *documents: str) -> DataFrame:
+    """One row per version with what a manifest vouches for, and the ``texts`` of some documents.
+
+    ``digests`` are those of ``NAMED_FILES``. ``parts`` and ``parts_sum`` stand for all further
+    parts, and ``unnamed`` counts those and any other files.
+    """
+    is_part = _is_part_of(DATA_FILE) | _is_part_of(COPY_FILE)
+    text = F.when(F.col("nome").isin(*documents), F.col("conteudo"))
+    mac = F.when(is_part, key.hmac(F.concat("nome", F.lit("\n"), "conteudo")))
+    digest = F.when(~is_part, F.sha2("conteudo", 256))
+    slim = with_columns_once(files, {"text": text, "digest": digest, "mac": mac})
+    return slim.groupBy(VERSION).agg(
+        _of_files(NAMED_FILES, "digest").alias("digests"),
+        F.count("mac").alias("parts"),
+        hex_sums(F.col("mac")).alias("parts_sum"),
+        F.count_if(~F.col("nome").isin(MANIFEST, *NAMED_FILES)).alias("unnamed"),
+        _of_files(documents, "text").alias("texts"),
     )
 
 
@@ -81,7 +115,11 @@ def is_intact() -> Column:
 
 def catalog(files: DataFrame) -> DataFrame:
     """What the documents of each version say, intact or not; null where they cannot be read."""
-    versions = _per_version(files, catalog=CATALOG_FILE, schema=SCHEMA_FILE, policy=POLICY_FILE)
+    documents = {"catalog": CATALOG_FILE, "schema": SCHEMA_FILE, "policy": POLICY_FILE}
+    text = F.when(F.col("nome").isin(*documents.values()), F.col("conteudo"))
+    slim = files.withColumn("text", text)
+    texts = slim.groupBy(VERSION).agg(_of_files(documents.values(), "text").alias("texts"))
+    versions = _with_documents(texts, documents)
     described = ("dataset", "dono_do_dado", "classificacao_publicacao")
     return versions.select(
         *VERSION,
@@ -95,7 +133,7 @@ def catalog(files: DataFrame) -> DataFrame:
 
 def published_orders(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The typed rows of every intact version, with their workspace and version."""
-    return _orders_of(files, verdicts.where(is_intact()).select(VERSION))
+    return _orders_of(files, verdicts.where(is_intact()).select(*VERSION, "em_partes"))
 
 
 def version_indicators(orders: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -118,44 +156,47 @@ def export_versions(files: DataFrame, verdicts: DataFrame, folder: Location) ->
 
 def neighbour_changes(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Compare each intact version with the intact one before it, under the later one's policy."""
-    intact = verdicts.where(is_intact()).selectExpr("pasta_id", "versao AS para", "limite_alerta")
+    intact = verdicts.where(is_intact()).selectExpr(
+        "pasta_id", "versao AS para", "limite_alerta", "struct(versao, em_partes) AS later"
+    )
     # Names that share their first three characters span a hundred version numbers.
-    neighbours = with_preceding_in_slices(
-        intact, "para", F.substring("para", 1, 3), ["pasta_id"], de=last_before("para")
-    ).where("de IS NOT NULL")
+    linked = with_preceding_in_slices(
+        intact, "para", F.substring("para", 1, 3), ["pasta_id"], earlier=last_before("later")
+    )
+    sides = materialize(linked.where("earlier IS NOT NULL"), "archive-neighbours")
+    neighbours = sides.selectExpr("pasta_id", "para", "earlier.versao AS de", "limite_alerta")
 
     def orders_of(side: str) -> DataFrame:
-        versions = neighbours.selectExpr("pasta_id", "para", f"{side} AS versao")
-        return _orders_of(files, versions).drop("versao")
+        return _orders_of(files, sides.select("pasta_id", "para", f"{side}.*")).drop("versao")
 
-    pairs = align(orders_of("de"), orders_of("para"), ["pasta_id", "para", "pedido_id"])
+    pairs = align(orders_of("earlier"), orders_of("later"), ["pasta_id", "para", "pedido_id"])
     carried = [F.max(column).alias(column) for column in ("de", "limite_alerta")]
     counts = count_changes(union_all([pairs, neighbours]), ["pasta_id", "para"], *carried)
     alerts = with_volume_alert(counts, F.col("limite_alerta"))
     return alerts.drop("limite_alerta", "linhas_de", "linhas_para")
 
 
-def _per_version(files: DataFrame, **documents: str) -> DataFrame:
-    """One row per version: its ``digests``, its number of ``extras``, and the parsed documents."""
+def _is_part_of(name: str) -> Column:
+    return F.col("nome").rlike(rf"\A{re.escape(name)}\.[0-9]+\z")
 
-    def of_file(name: str, column: str) -> Column:
-        return F.expr(f"max({column}) FILTER (WHERE nome = '{name}')")
 
-    text = F.when(F.col("nome").isin(*documents.values()), F.col("conteudo"))
-    slim = with_columns_once(files, {"text": text, "digest": F.sha2("conteudo", 256)})
-    versions = slim.groupBy(VERSION).agg(
-        F.array(*[of_file(name, "digest") for name in NAMED_FILES]).alias("digests"),
-        F.count_if(~F.col("nome").isin(MANIFEST, *NAMED_FILES)).alias("extras"),
-        *[of_file(name, "text").alias(f"{alias}_text") for alias, name in documents.items()],
-    )
-    for alias in documents:
+def _of_files(names: Iterable[str], column: str) -> Column:
+    """An aggregate for the value that each named file of a version has in a column."""
+    return F.array(*[F.expr(f"max({column}) FILTER (WHERE nome = '{name}')") for name in names])
+
+
+def _with_documents(versions: DataFrame, documents: Mapping[str, str]) -> DataFrame:
+    """Add each of ``texts`` as ``<alias>_text``, and parsed as ``<alias>``."""
+    for position, alias in enumerate(documents):
+        versions = versions.withColumn(f"{alias}_text", F.col("texts")[position])
         versions = with_json_object(versions, alias, f"{alias}_text")
     return versions
 
 
 def _manifest_fault(key: SecretKey) -> Column:
     content, stated = value_at("manifest", "$.conteudo"), "$.hmac_sha256"
-    signed = key.hmac(canonical_json(content)).eqNullSafe(text_at("manifest", stated))
+    signature = key.hmac(sorted_json(F.col("manifest_text"), "conteudo"))
+    signed = F.coalesce(signature == text_at("manifest", stated), F.lit(False))
     own = text_at("manifest", "$.conteudo.versao").eqNullSafe(F.col("versao"))
     complete = F.sort_array(F.map_keys("listed")).eqNullSafe(F.lit(sorted(NAMED_FILES)))
     return (
@@ -170,13 +211,19 @@ def _file_counts() -> dict[str, Column]:
     found = {name: f"digests[{position}]" for position, name in enumerate(NAMED_FILES)}
     missing = [f"int({digest} IS NULL)" for digest in found.values()]
     altered = [f"int({d} IS NOT NULL AND NOT {d} <=> listed['{n}'])" for n, d in found.items()]
+    lost_parts = F.expr("int(greatest(stated_parts - parts, 0))")
+    other_sum = ~text_at("manifest", f"$.conteudo.{PARTS}.soma").eqNullSafe(F.col("parts_sum"))
+    altered_parts = F.when(F.expr("parts >= stated_parts") & other_sum, 1).otherwise(0)
     return {
-        "ausentes": F.expr(" + ".join(missing)),
-        "alterados": F.expr(" + ".join(altered)),
-        "extras": F.col("extras").cast("int"),
+        "ausentes": F.expr(" + ".join(missing)) + lost_parts,
+        "alterados": F.expr(" + ".join(altered)) + altered_parts,
+        "extras": F.expr("int(unnamed - if(stated_parts IS NULL, 0, parts))"),
     }
 
 
 def _orders_of(files: DataFrame, versions: DataFrame) -> DataFrame:
-    data = use_all_cores(files.where(F.col("nome") == DATA_FILE), *VERSION).join(versions, VERSION)
-    return with_csv_records(data, "conteudo", ARCHIVED_ROWS).select(*versions.columns, "registro.*")
+    data = use_all_cores(files.where(F.col("nome").startswith(DATA_FILE)), *VERSION, "nome")
+    is_covered = (F.col("nome") == DATA_FILE) | (F.col("em_partes") & _is_part_of(DATA_FILE))
+    covered = data.join(versions, VERSION).where(is_covered)
+    records = with_csv_records(covered, "conteudo", ARCHIVED_ROWS)
+    return records.select(*versions.drop("em_partes").columns, "registro.*")

@@ -74,7 +74,7 @@ def chain_heads(records: DataFrame, key: SecretKey, chain: Sequence[str] = ()) -
     sound = (F.col("anterior") == expected) & ~F.expr("assinatura_invalida OR seq_interna_errada")
     last_seq = F.zeroifnull(F.max("seq"))
     return (
-        _with_own_faults(records, key)
+        _with_own_faults(records, key, is_own=True)
         .join(expected_links, [*chain, "seq"], "left")
         .groupBy(*chain)
         .agg(
@@ -121,11 +121,12 @@ def outcome_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def _with_own_faults(records: DataFrame, key: SecretKey) -> DataFrame:
+def _with_own_faults(records: DataFrame, key: SecretKey, is_own: bool = False) -> DataFrame:
     signature = key.hmac(F.concat("anterior", "payload"))
     inner_seq = number_at("document", "$.seq", "decimal(38, 18)")
     faults = {
         "assinatura_invalida": ~signature.eqNullSafe(F.col("assinatura")),
         "seq_interna_errada": ~inner_seq.eqNullSafe(F.col("seq")),
     }
-    return with_json_object(records, "document", "payload").withColumns(faults).drop("document")
+    parsed = with_json_object(records, "document", "payload", is_own)
+    return parsed.withColumns(faults).drop("document")

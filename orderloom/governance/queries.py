@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.governance import access, archive, audit, keys, privacy, rules, serving
+from orderloom.governance.archiving import VersionArchive
 from orderloom.governance.comparison import Comparison
 from orderloom.governance.keys import configured_key
 from orderloom.governance.request_audit import RequestAudit
 from orderloom.governance.source import OrderSource
 from orderloom.governance.versions import Selection
-from orderloom.governance.workspace import BOOTSTRAP, INITIALIZE
+from orderloom.governance.workspace import BOOTSTRAP, INITIALIZE, Workspace
 from orderloom.operators.compare import AGREEMENT
 from orderloom.operators.selection import extent
 from orderloom.period import Period
@@ -152,7 +153,7 @@ def leak_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def verify_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every archived version, with its missing, altered and extra files."""
     files, key = ARCHIVED_FILES.read(spark, data_dir), configured_key(spark, keys.SIGNING)
-    return archive.verify_versions(files, key).drop("criada_utc", "limite_alerta")
+    return archive.verify_versions(files, key).drop("criada_utc", "limite_alerta", "em_partes")
 
 
 def consult_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,6 +167,15 @@ def archive_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.neighbour_changes(*_verified_archive(spark, data_dir))
 
 
+def archive_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish before and after the batches, archive both versions, and report from the archive."""
+    workspace, names = _publish_around_batches(spark, data_dir)
+    stored = VersionArchive(scratch_folder(spark, "archive"), configured_key(spark, keys.SIGNING))
+    for name in names:
+        stored.add(1, workspace.verify(ADMIN, name))
+    return stored.report().drop("pasta_id")
+
+
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset, schema and policy metadata of every archived version."""
     return archive.catalog(ARCHIVED_FILES.read(spark, data_dir))
@@ -222,12 +232,17 @@ def _new_flow(spark: SparkSession) -> PublishingFlow:
 
 
 def _compare_around_batches(spark: SparkSession, data_dir: str) -> Comparison:
+    workspace, names = _publish_around_batches(spark, data_dir)
+    return workspace.compare(ADMIN, *names)
+
+
+def _publish_around_batches(spark: SparkSession, data_dir: str) -> tuple[Workspace, list[str]]:
     workspace = _new_flow(spark).workspace
     workspace.initialize(ORDERS.read(spark, data_dir))
     before = workspace.publish(ADMIN, ALL_VALID_ORDERS)
     workspace.apply_batches(ADMIN, ORDER_BATCHES.read(spark, data_dir))
     after = workspace.publish(ADMIN, ALL_VALID_ORDERS)
-    return workspace.compare(ADMIN, before.name, after.name)
+    return workspace, [before.name, after.name]
 
 
 def _verified_archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

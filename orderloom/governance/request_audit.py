@@ -1,8 +1,8 @@
 """Recording a log of requests in signed audit chains, one chain per workspace.
 
 A signature is an input of the next one, so one chain cannot be signed in parallel by any means.
-Everything else is: different chains, the payloads, and the verification. A very long chain is
-signed in bounded stretches, each committed before the next one starts.
+Everything else is: different chains, the payloads, and the verification. The task that signs a
+chain streams through it, so its memory does not depend on the chain's length.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from orderloom.functions.dates import utc_text
 from orderloom.functions.documents import row_json
 from orderloom.governance import access
 from orderloom.governance.audit import FIRST_LINK, chain_heads
-from orderloom.operators.dedup import absent_from, latest_per_key
+from orderloom.operators.dedup import absent_from
 from orderloom.operators.skew import lookup_join
 from orderloom.runtime import literal_rows
 from orderloom.sources.commits import Snapshot, Store, StoredTable
@@ -42,31 +42,26 @@ _HEADS = CHAINS.without("solicitacao_id", "payload", "anterior")
 
 
 class RequestAudit:
-    """An append-only table of chains. No task signs more than ``stretch`` records of one chain."""
+    """An append-only table of chains."""
 
-    def __init__(self, root: Location, key: SecretKey, stretch: int = 2_000_000) -> None:
+    def __init__(self, root: Location, key: SecretKey) -> None:
         self._store = Store(root)
         self._key = key
-        self._stretch = stretch
 
     def append(self, requests: DataFrame) -> int:
         """Add a record for each request not recorded yet, denied ones too, and count them.
 
         Each chain goes on from its last record, so appending in consecutive portions gives the
-        same records as in one go. Nothing is added if a stored chain fails verification.
+        same records as in one go. All records commit together, and none is added if a stored
+        chain fails verification.
         """
-        base, added = self._store.snapshot(), 0
-        recorded = base.read(CHAINS)
-        with temporary_folder(requests.sparkSession, "chain-heads") as scratch:
-            heads, written = self._verified_heads(base, scratch / "verified"), None
-            for portion in _in_stretches(requests, self._stretch):
-                if written is not None:
-                    heads = _moved_on(heads, written.rows, scratch / str(base.number))
-                records = _sign(_unsigned(portion, recorded, heads), self._key)
-                with self._store.transaction(base) as transaction:
-                    written = transaction.append(CHAINS, records)
-                base, added = transaction.preview(), added + written.count
-        return added
+        with (
+            temporary_folder(requests.sparkSession, "chain-heads") as scratch,
+            self._store.transaction() as transaction,
+        ):
+            heads = self._verified_heads(transaction.base, scratch)
+            unsigned = _unsigned(requests, transaction.base.read(CHAINS), heads)
+            return transaction.append(CHAINS, _sign(unsigned, self._key)).count
 
     def records(self) -> DataFrame:
         """All records of all chains."""
@@ -82,25 +77,6 @@ class RequestAudit:
         return heads.rows.select(_HEADS.columns)
 
 
-def _moved_on(heads: DataFrame, records: DataFrame, folder: Location) -> DataFrame:
-    ends = heads.unionByName(records.select(_HEADS.columns))
-    return write_table(latest_per_key(ends, "pasta_id", "seq"), folder).rows
-
-
-def _in_stretches(requests: DataFrame, stretch: int) -> Iterator[DataFrame]:
-    """Halve the range of ids until no workspace has more than ``stretch`` requests in a part."""
-    number = "solicitacao_id"
-    size = F.struct(F.count_distinct(number), F.min(number), F.max(number)).alias("size")
-    (largest,) = requests.groupBy("pasta_id").agg(size).agg(F.max("size")).first()
-    count, low, high = largest or (0, 0, 0)
-    if count <= stretch:
-        yield requests
-    else:
-        is_older = F.col(number) <= (low + high) // 2
-        yield from _in_stretches(requests.where(is_older), stretch)
-        yield from _in_stretches(requests.where(~is_older), stretch)
-
-
 def _unsigned(requests: DataFrame, recorded: DataFrame, heads: DataFrame) -> DataFrame:
     """The new requests with their chain's head, and their payload's text around its ``seq``."""
     news = absent_from(access.decide(requests.drop("versao")), recorded, "solicitacao_id")

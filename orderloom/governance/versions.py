@@ -10,18 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import IntegrityError
+from orderloom.functions.crypto import SecretKey
+from orderloom.functions.documents import row_json
 from orderloom.functions.money import AMOUNTS, sums
 from orderloom.governance.keys import Keys
 from orderloom.governance.privacy import PUBLISHED, published_rows
 from orderloom.governance.rules import broken_order_rules, valid_orders
-from orderloom.operators.compare import agreement
+from orderloom.operators.compare import agreement, hex_sums
 from orderloom.operators.rules import require_valid
 from orderloom.period import Period
-from orderloom.runtime import concurrently
+from orderloom.runtime import concurrently, with_columns_once
 from orderloom.sources import manifests
 from orderloom.sources.files import Location, json_bytes
 from orderloom.sources.parquet import read_table, write_table
-from orderloom.sources.sealed import BLOCKS, seal, unseal
+from orderloom.sources.sealed import BLOCKS, is_readable, seal, unseal
 from orderloom.sources.tables import ORDERS, Table
 
 NAME_PATTERN = "v[0-9]{4}"
@@ -31,10 +33,15 @@ SCHEMA_VERSION = "1.0"
 SCHEMA_FILE = "esquema.json"
 CATALOG_FILE = "catalogo.json"
 POLICY_FILE = "politicas.json"
+QUERY_FILE = "consulta.sql"
 ALERT_FIELD = "alerta_variacao_volume_percentual"
 
 SOURCE_COPY = Table("origem_cifrada", BLOCKS.types)
 
+# The reasons, besides those of any manifest, for which a version fails its check.
+COPY_UNREADABLE = "copia_indecifravel"
+SOURCE_DIFFERS = "origem_divergente"
+
 _KEY_CHECK = b"encryption key check"
 
 
@@ -85,6 +92,13 @@ class Selection:
         require_valid(orders, blocking, "pedido_id", "publication")
         return valid_orders(orders) if self.skip_invalid else orders
 
+    def as_query(self) -> str:
+        """The orders that are read from the source, as SQL for whoever audits a version."""
+        query = f"SELECT {', '.join(ORDERS.columns)} FROM {ORDERS.name}"
+        if self.period:
+            query += f" WHERE data_venda BETWEEN '{self.period.start}' AND '{self.period.end}'"
+        return query
+
     def as_facts(self) -> dict[str, Any]:
         """The selection as the manifest records it."""
         bounds = self.period.as_text() if self.period else {"inicio": None, "fim": None}
@@ -101,41 +115,51 @@ class Version:
 
     @classmethod
     def write(
-        cls, folder: Location, orders: DataFrame, dataset: Dataset, keys: Keys, **facts: Any
+        cls,
+        folder: Location,
+        source: DataFrame,
+        selection: Selection,
+        dataset: Dataset,
+        keys: Keys,
+        **facts: Any,
     ) -> Version:
-        """Write the published rows, an encrypted copy of ``orders``, documents and manifest."""
+        """Write the published rows, an encrypted copy of the selection, documents and manifest."""
+        orders = selection.extract(source)
         rows, blocks = published_rows(orders, keys.pseudonym), seal(orders, keys.encryption)
-        published, copy = concurrently(
+        published, copy, source_digest = concurrently(
             folder.spark,
             lambda: write_table(rows, folder / PUBLISHED.name, *indicators()),
             lambda: write_table(blocks, folder / SOURCE_COPY.name, *sums("linhas")),
+            lambda: _source_digest(orders, keys),
         )
+        (folder / QUERY_FILE).write_bytes(selection.as_query().encode())
         for name, document in dataset.documents().items():
             (folder / name).write_json(document)
         content = manifests.describe(
             folder,
             **facts,
+            **selection.as_facts(),
             versao_esquema=SCHEMA_VERSION,
             linhas_origem=copy.metrics["linhas"],
+            impressao_origem=source_digest,
             linhas_publicadas=published.count,
             indicadores=published.metrics,
             controle_da_chave=keys.encryption.sign(_KEY_CHECK),
         )
-        signed = {"conteudo": content, "hmac_sha256": keys.signing.sign(json_bytes(content))}
-        return cls(folder, content, manifests.write_manifest(folder, signed))
+        return cls(folder, content, manifests.write_manifest(folder, signed(content, keys.signing)))
 
     @classmethod
     def open(cls, folder: Location, name: str, manifest_digest: str, keys: Keys) -> Version:
         """The version, once its manifest, signature, encryption key and every file check out."""
-        signed = manifests.read_manifest(folder, manifest_digest)
-        content = signed["conteudo"]
-        if not hmac.compare_digest(signed["hmac_sha256"], keys.signing.sign(json_bytes(content))):
-            raise IntegrityError(f"the manifest of {name} was not signed with this key")
+        stored = manifests.read_manifest(folder, manifest_digest)
+        content, forged = stored["conteudo"], {"motivo": manifests.MANIFEST_DIFFERS}
+        if not hmac.compare_digest(stored["hmac_sha256"], keys.signing.sign(json_bytes(content))):
+            raise IntegrityError(f"the manifest of {name} was not signed with this key", **forged)
         if content["versao"] != name:
-            raise IntegrityError(f"the manifest of {name} belongs to {content['versao']}")
+            raise IntegrityError(f"the manifest of {name} belongs to {content['versao']}", **forged)
+        manifests.require_same_files(folder, content)
         if content["controle_da_chave"] != keys.encryption.sign(_KEY_CHECK):
-            raise IntegrityError(f"the source copy of {name} was encrypted with another key")
-        manifests.require_same_files(content, manifests.digests_of(folder))
+            raise IntegrityError(f"{name} was encrypted with another key", motivo=COPY_UNREADABLE)
         return cls(folder, content, manifest_digest)
 
     @property
@@ -151,6 +175,13 @@ class Version:
         """The orders that the version was made from, decrypted. They hold restricted values."""
         return unseal(read_table(self.folder, SOURCE_COPY), keys.encryption, ORDERS)
 
+    def require_source(self, keys: Keys) -> None:
+        """Decrypt the whole source copy, writing nothing, and refuse one that is not as signed."""
+        if not is_readable(read_table(self.folder, SOURCE_COPY), keys.encryption):
+            raise IntegrityError(f"the copy in {self.name} is unreadable", motivo=COPY_UNREADABLE)
+        if _source_digest(self.source_orders(keys), keys) != self.facts["impressao_origem"]:
+            raise IntegrityError(f"the copy in {self.name} holds other rows", motivo=SOURCE_DIFFERS)
+
     def reconcile(self, keys: Keys) -> DataFrame:
         """Compare the published rows with what the source copy gives when it is published again."""
         again = published_rows(self.source_orders(keys), keys.pseudonym)
@@ -161,6 +192,17 @@ class Version:
         return (self.folder / POLICY_FILE).read_json()[ALERT_FIELD]
 
 
+def signed(content: dict[str, Any], key: SecretKey) -> dict[str, Any]:
+    """A manifest with its signature."""
+    return {"conteudo": content, "hmac_sha256": key.sign(json_bytes(content))}
+
+
 def indicators() -> list[Column]:
     """Aggregates for the number of published orders and their three amounts."""
     return [F.count("pedido_id").alias("pedidos_concluidos"), *sums(*AMOUNTS)]
+
+
+def _source_digest(orders: DataFrame, keys: Keys) -> str:
+    """A digest of the plain rows in any order. It is keyed, so it confirms no guess at them."""
+    hashed = with_columns_once(orders, {"_mac": keys.encryption.hmac(row_json(ORDERS.columns))})
+    return keys.signing.sign(hashed.agg(hex_sums(F.col("_mac"))).first()[0].encode())

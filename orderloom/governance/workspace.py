@@ -79,10 +79,10 @@ class Workspace:
         with self._call(role, access.PUBLISH) as (transaction, details):
             published = transaction.state["publicacoes"]
             name = _well_formed(f"v{len(published) + 1:04d}")
-            selected = selection.extract(_source(transaction.base) if orders is None else orders)
+            orders = _source(transaction.base) if orders is None else orders
             folder = transaction.new_folder(VERSIONS.name, name)
-            facts = {"versao": name, "perfil_criador": role, **selection.as_facts()}
-            version = Version.write(folder, selected, self._dataset, self._keys, **facts)
+            facts = {"versao": name, "perfil_criador": role}
+            version = Version.write(folder, orders, selection, self._dataset, self._keys, **facts)
             transaction.entry[VERSIONS.name] = {
                 "versao": name,
                 "criada_utc": version.facts["criada_utc"],
@@ -101,10 +101,12 @@ class Workspace:
         return details["atualizacoes"]
 
     def verify(self, role: str, version: str | None = None) -> Version:
-        """Check a version against its signed manifest."""
+        """Check a version against its signed manifest, down to its decrypted source copy."""
         with self._call(role, access.VERIFY) as (transaction, details):
             verified = self._open(transaction.base, version)
-            details.update(versao=verified.name, integridade="OK")
+            verified.require_source(self._keys)
+            counts = {name: verified.facts[name] for name in ("linhas_origem", "linhas_publicadas")}
+            details.update(counts, versao=verified.name, integridade="OK")
         return verified
 
     def consult(self, role: str, version: str | None = None) -> Consultation:
@@ -193,7 +195,9 @@ class Workspace:
             with self._audited(base, role, action, access.SUCCEEDED, details) as transaction:
                 yield transaction, details
         except Exception as error:
-            self._record_alone(role, action, access.FAILED, {"tipo": type(error).__name__})
+            reason = error.details.get("motivo") if isinstance(error, IntegrityError) else None
+            details = {"tipo": type(error).__name__, "motivo": reason}
+            self._record_alone(role, action, access.FAILED, details)
             raise
 
     def _require_intact_chain(self, base: Snapshot) -> None:

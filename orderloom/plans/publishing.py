@@ -25,7 +25,7 @@ _BACKFILL = (
     f"linhas_publicadas bigint, {REVENUE} bigint"
 )
 _FIGURES = ", ".join(f"{name} bigint" for name in ("pedidos_concluidos", *AMOUNTS))
-_CALL = f"perfil string, acao string, status string, detalhes struct<versao string, {_FIGURES}>"
+_FINDINGS = "motivo string, linhas_origem bigint, linhas_publicadas bigint"
 
 
 class PublishingFlow:
@@ -79,7 +79,15 @@ class PublishingFlow:
 
     def audit_trail(self) -> DataFrame:
         """Every call so far, with the version it used and the indicators it was given."""
-        calls = self.workspace.audit_records().withColumn("made", F.from_json("payload", _CALL))
+        return self._calls(f"versao string, {_FIGURES}")
+
+    def checks(self) -> DataFrame:
+        """Every check of a version so far, with the reason that it failed or the rows it found."""
+        return self._calls(_FINDINGS).where(F.col("acao") == access.VERIFY).drop("acao")
+
+    def _calls(self, details: str) -> DataFrame:
+        call = f"perfil string, acao string, status string, detalhes struct<{details}>"
+        calls = self.workspace.audit_records().withColumn("made", F.from_json("payload", call))
         return calls.select("seq", "made.perfil", "made.acao", "made.status", "made.detalhes.*")
 
     def _try_month(self, role: str, month: Period, orders: DataFrame | None) -> dict[str, Any]:

@@ -33,6 +33,11 @@ def seal(rows: DataFrame, key: SecretKey) -> DataFrame:
     return rows.mapInArrow(pack, BLOCKS.ddl).withColumn("bloco", key.encrypt(F.col("bloco")))
 
 
+def is_readable(blocks: DataFrame, key: SecretKey) -> bool:
+    """Whether every block is unchanged and was sealed with this key."""
+    return not blocks.where(key.try_decrypt(F.col("bloco")).isNull()).count()
+
+
 def unseal(blocks: DataFrame, key: SecretKey, table: Table) -> DataFrame:
     """The rows given to ``seal``; the job fails on a wrong key or a changed block."""
 

@@ -21,7 +21,7 @@ from tests.support import compact, frame, mac, table_of, tuples
 SIGNING_KEY = SAMPLE_KEYS["signing"].encode()
 
 
-def version_files(name, revenues=(), alert=30, key=SIGNING_KEY, unlisted=None):
+def version_files(name, revenues=(), alert=30, key=SIGNING_KEY, unlisted=None, **facts):
     """The files of a version whose orders are given as pairs of id and revenue."""
     orders = [f'{n},2026-01-01,ab,"cama, 27""",1,{cents},10,{cents - 10}' for n, cents in revenues]
     files = dict.fromkeys(archive.NAMED_FILES, "opaque") | {
@@ -32,7 +32,7 @@ def version_files(name, revenues=(), alert=30, key=SIGNING_KEY, unlisted=None):
     }
     digests = {n: hashlib.sha256(text.encode()).hexdigest() for n, text in files.items()}
     digests.pop(unlisted, None)
-    content = {"versao": name, "criada_utc": "manhã", "arquivos_sha256": digests}
+    content = {"versao": name, "criada_utc": "manhã", "arquivos_sha256": digests, **facts}
     manifest = {"hmac_sha256": mac(key, compact(content)), "conteudo": content}
     return files | {"manifesto.json": json.dumps(manifest, indent=2)}
 
@@ -79,6 +79,34 @@ def test_each_kind_of_damage_gets_its_verdict(verdicts):
     ]
 
 
+def test_numbers_in_a_manifest_verify_as_they_were_signed(spark, keys):
+    signed = version_files("v0001", a=30.0, b={"z": [0.0, 1e-07, 30], "é": 12.5, "big": 10**40})
+    manifest = signed["manifesto.json"]
+    cases = [
+        (manifest, "OK"),
+        (manifest.replace('"a": 30.0', '"a": 1, "a": 30.0'), "OK"),
+        (manifest.replace('"a": 30.0', '"a": 30.0, "a": 1'), "hmac_invalido"),
+        (manifest.replace("30.0", "30"), "hmac_invalido"),
+        (manifest.replace("1e-07", "2e-07"), "hmac_invalido"),
+    ]
+    rows = [
+        (number, "v0001", *file)
+        for number, (text, _) in enumerate(cases)
+        for file in (signed | {"manifesto.json": text}).items()
+    ]
+    found = archive.verify_versions(frame(spark, ARCHIVED_FILES, rows), keys.signing)
+    assert [row[2] for row in tuples(found)] == [verdict for _, verdict in cases]
+
+
+def test_a_part_that_the_manifest_does_not_cover_is_never_read(spark, keys):
+    named = version_files("v0001", [(1, 100)])
+    rows = [(1, "v0001", *file) for file in (named | {"dados.csv.1": named["dados.csv"]}).items()]
+    files = frame(spark, ARCHIVED_FILES, rows)
+    verdicts = archive.verify_versions(files, keys.signing)
+    assert verdicts.first()[2:6] == ("OK", 0, 0, 1)
+    assert archive.published_orders(files, verdicts).count() == 1
+
+
 def test_the_catalog_reads_what_is_readable(files):
     found = {row[:2]: row[2:] for row in archive.catalog(files).collect()}
     assert found.keys() == VERSIONS.keys()

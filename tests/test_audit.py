@@ -9,14 +9,16 @@ from datetime import UTC, datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orderloom.errors import IntegrityError
 from orderloom.governance import access, audit
 from orderloom.governance.request_audit import CHAINS, RequestAudit
+from orderloom.sources.parquet import materialize
 from orderloom.sources.tables import AUDIT_RECORDS, REQUESTS
 from tests.brute_force import audit_chains
-from tests.support import compact, files_in, frame, mac, setting, table_of, tamper, tuples
+from tests.support import compact, files_in, frame, mac, setting, table_of, tamper, tuples, work_of
 
 
 def signed_chain(key, length, payloads=()):
@@ -111,13 +113,31 @@ class TestAppending:
     @pytest.mark.usefixtures("without_broadcasts")
     def test_portions_give_the_records_of_one_by_one_appends(self, spark, folder, keys, requests):
         log = frame(spark, REQUESTS, requests)
-        chains = RequestAudit(folder, keys.signing, stretch=100)
+        chains = RequestAudit(folder, keys.signing)
         with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
             added = [chains.append(log.where(F.col("solicitacao_id") < n)) for n in (40, 300, 300)]
         assert added == [40, 260, 0]
-        assert len(files_in(folder / "commits")) > len(added)
+        assert len(files_in(folder / "commits")) == len(added)
         assert tuples(chains.records()) == sorted(audit_chains(requests, keys.signing.material))
 
+    def test_a_failed_append_shows_nothing(self, spark, folder, keys, requests):
+        unreadable = F.expr("if(solicitacao_id = 299, raise_error('unreadable'), acao)")
+        log = materialize(frame(spark, REQUESTS, requests), "requests")
+        with pytest.raises(PySparkException):
+            RequestAudit(folder, keys.signing).append(log.withColumn("acao", unreadable))
+        assert files_in(folder) == []
+
+    def test_the_scans_do_not_grow_with_the_length_of_a_chain(self, spark, folder, keys, requests):
+        def scans(size):
+            one = frame(spark, REQUESTS, requests[:1])
+            many = one.withColumn("solicitacao_id", F.expr(f"explode(sequence(1L, {size}))"))
+            chains = RequestAudit(folder / str(size), keys.signing)
+            log = materialize(many, "requests")
+            jobs, rows_read = work_of(spark, lambda: chains.append(log))
+            return jobs, rows_read / size
+
+        assert scans(100) == scans(50_000)
+
     def test_nothing_is_appended_after_a_record_was_deleted(self, spark, folder, keys, requests):
         def without_first_record(content):
             rewritten = io.BytesIO()

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from orderloom.errors import AccessDenied, IntegrityError, InvalidArgument, QualityError
 from orderloom.functions.crypto import SecretKey
-from orderloom.governance import privacy, rules
+from orderloom.governance import archive, privacy, rules
+from orderloom.governance.archiving import VersionArchive
 from orderloom.governance.comparison import Comparison
 from orderloom.governance.keys import Keys
 from orderloom.governance.source import OrderSource
@@ -141,6 +142,49 @@ def test_publishing_needs_a_workspace_and_a_source(folder, keys):
         workspace.publish("admin")
 
 
+class TestChecks:
+    def test_a_check_decrypts_the_copy_and_records_what_it_found(self, flow, workspace, folder):
+        workspace.verify("auditor")
+        tamper(files_in(folder / "versoes", "consulta.sql")[0], bytes.lower)
+        flow.try_call("auditor", "verificar")
+        assert [row[1:] for row in tuples(flow.checks())] == [
+            ("auditor", "sucesso", None, len(ORDER_ROWS), 4),
+            ("auditor", "falha", "arquivo_alterado", None, None),
+        ]
+
+    def test_a_copy_with_other_rows_or_another_key_is_noticed(self, workspace, folder, keys):
+        version = workspace.verify("auditor")
+        block = max(files_in(folder, "origem_cifrada/*"), key=lambda path: path.stat().st_size)
+        shutil.copy(block, block.with_name("again.parquet"))
+        other_keys = replace(keys, encryption=keys.signing)
+        for tried, reason in [(keys, "origem_divergente"), (other_keys, "copia_indecifravel")]:
+            with pytest.raises(IntegrityError) as refusal:
+                version.require_source(tried)
+            assert refusal.value.details == {"motivo": reason}
+
+    def test_an_archived_version_is_scanned_and_compared(self, spark, workspace, folder, keys):
+        awkward = 'a,"b"\r\nc\\ demo_123@example.invalid'
+        orders = frame(spark, ORDERS, [order(n, categoria=awkward) for n in range(6, 26)])
+        versions = [workspace.verify("admin"), workspace.publish("admin", JANUARY, orders)]
+        versions.append(workspace.publish("admin", JANUARY, orders.limit(0)))
+        stored = VersionArchive(folder / "archive", keys.signing)
+        assert all(stored.add(7, version, rows_per_part=6) for version in versions)
+        assert not stored.add(7, versions[0])
+        assert [row[1:4] + row[5:] for row in tuples(stored.report())] == [
+            ("v0001", "OK", 4, "pedido_id", 8, 30.0, 0, 0, None, None, None, None),
+            ("v0002", "OK", 20, "pedido_id", 8, 30.0, 0, 20, 19, 3, 1, True),
+            ("v0003", "OK", 0, "pedido_id", 8, 30.0, 0, 0, 0, 20, 0, True),
+        ]
+
+        files = stored.files().where("versao = 'v0002'")
+        rows = archive.published_orders(files, archive.verify_versions(files, keys.signing))
+        assert tuples(privacy.PUBLISHED.conform(rows)) == tuples(versions[1].rows())
+        for content, verdict in [(None, "arquivo_ausente"), ("other", "arquivo_alterado")]:
+            changed = F.when(F.col("nome") == "dados.csv.2", content).otherwise(F.col("conteudo"))
+            damaged = files.withColumn("conteudo", changed)
+            assert archive.verify_versions(damaged, keys.signing).first().situacao == verdict
+
+
 class TestVersions:
     def test_compare_and_restore(self, spark, workspace, folder):
         first_files = {path: path.read_bytes() for path in files_in(folder / "versoes")}
