@@ -36,6 +36,11 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="orderloom", description=__doc__)
     parser.add_argument("--cores", type=int, help="run locally on this many cores")
+    parser.add_argument(
+        "--splittable",
+        action="store_true",
+        help="no CSV field holds a line break, so several tasks may read one file",
+    )
     subparsers = parser.add_subparsers(dest="command", required=True)
     for name, command in COMMANDS.items():
         subparser = subparsers.add_parser(

@@ -19,6 +19,7 @@ STEPS = {
     "schedule": "Load repeatedly; a refused run ends the schedule.",
     "export": "Export facts, daily summary and indicators with a manifest.",
     "reconcile": "Compare facts and summary with a full recomputation from the log.",
+    "recheck": "Show for each run whether the rows that it read and made are still unchanged.",
     "history": "Show the most recent runs.",
     "health": "Summarize all runs by day and status.",
 }
@@ -64,6 +65,8 @@ def run(request: Request) -> Any:
             return flow.export().path
         case "reconcile":
             return flow.loader.picture().reconcile(open_log())
+        case "recheck":
+            return flow.loader.recheck().orderBy("pasta")
         case "history":
             return recent_runs(flow.loader.history.runs())
         case "health":

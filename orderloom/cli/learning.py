@@ -11,7 +11,7 @@ from orderloom.plans.learning import LearningFlow
 from orderloom.sources.tables import NEW_ORDERS, RAW_ORDERS
 
 STEPS = {
-    "run": "Run every stage that is unfinished or built on older input, and report.",
+    "run": "Run every stage that is unfinished or built on other input, and report.",
     stages.INGESTION: "Store the raw orders as a new snapshot.",
     stages.PREPROCESSING: "Clean and split the snapshot, and write the feature matrices.",
     stages.TRAINING: "Fit the model and the baseline, and measure both on validation.",
@@ -23,8 +23,8 @@ STEPS = {
 def add_options(parser: ArgumentParser) -> None:
     """Declare the options of all steps."""
     parser.add_argument("--store", required=True, help="folder for the outputs of all stages")
-    parser.add_argument("--raw", help="the labelled order history, read only when ingesting")
-    parser.add_argument("--new", help="unlabelled orders, read only when scoring")
+    parser.add_argument("--raw", help="the labelled order history; a changed one is ingested anew")
+    parser.add_argument("--new", help="unlabelled orders; changed ones are scored anew")
 
 
 def run(request: Request) -> Any:
@@ -33,6 +33,7 @@ def run(request: Request) -> Any:
         request.location("store"),
         request.rows_if_given("raw", RAW_ORDERS),
         request.rows_if_given("new", NEW_ORDERS),
+        request.location("raw") if request.options.raw else None,
     )
     step = request.options.step
     return flow.run() if step == "run" else flow.run_stage(step).facts

@@ -7,6 +7,8 @@ from typing import Any
 
 from orderloom.cli.request import Request
 from orderloom.governance import access, workspace
+from orderloom.governance.archiving import VersionArchive
+from orderloom.governance.keys import SIGNING, configured_key
 from orderloom.governance.versions import Selection
 from orderloom.plans.publishing import PublishingFlow
 from orderloom.sources.tables import ORDER_BATCHES, ORDERS
@@ -17,11 +19,12 @@ STEPS = {
     access.APPLY_BATCHES: "Apply named batches to the stored source.",
     access.LIST: "List all versions and the active one.",
     access.CONSULT: "Verify a version, then export its rows and indicators.",
-    access.VERIFY: "Check a version against its signed manifest.",
+    access.VERIFY: "Check a version against its signed manifest, and decrypt its source copy.",
     access.COMPARE: "Summarize what changed from --earlier to --version.",
     access.RESTORE: "Make --version the active one.",
     access.AUDIT: "Export the audit chain.",
     access.CATALOG: "Show the schema, catalog and policy.",
+    "arquivar": "Check a version, add it to --archive, and report on all archived versions.",
 }
 
 
@@ -37,6 +40,8 @@ def add_options(parser: ArgumentParser) -> None:
     parser.add_argument("--skip-invalid", action="store_true", help="leave invalid orders out")
     parser.add_argument("--version", help="the version to use; when reading, by default the active")
     parser.add_argument("--earlier", help="the version to compare with")
+    parser.add_argument("--archive", help="the folder of an archive that workspaces share")
+    parser.add_argument("--id", type=int, default=1, help="this workspace's number in the archive")
 
 
 def run(request: Request) -> Any:
@@ -68,3 +73,8 @@ def run(request: Request) -> Any:
             return flow.workspace.export_audit(role).path
         case access.CATALOG:
             return flow.workspace.describe(role)
+        case "arquivar":
+            key = configured_key(request.spark, SIGNING)
+            archive = VersionArchive(request.location("archive"), key)
+            archive.add(given.id, flow.workspace.verify(role, given.version))
+            return archive.report()

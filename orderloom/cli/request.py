@@ -33,7 +33,9 @@ class Request:
         source = self.location(option)
         if not source.name.endswith(".csv"):
             return table.read_path(self.spark, source.path)
-        return read_raw_csv(source) if table is RAW_ORDERS else read_delivered_csv(source, table)
+        if table is RAW_ORDERS:
+            return read_raw_csv(source, self.options.splittable)
+        return read_delivered_csv(source, table, self.options.splittable)
 
     def rows_if_given(self, option: str, table: Table) -> DataFrame | None:
         """Like ``rows``, or None if the option was left out."""

@@ -10,8 +10,10 @@ from pyspark.sql import DataFrame
 
 from orderloom.cli.request import Request
 from orderloom.plans.sales import SalesFlow
+from orderloom.sales.lineage import DELIVERIES
 from orderloom.sales.loading import read_delivery_files
 from orderloom.sources.jdbc import Database
+from orderloom.sources.parquet import read_table
 from orderloom.sources.tables import PRODUCTS, SALES
 
 STEPS = {
@@ -19,6 +21,7 @@ STEPS = {
     "load": "Insert the new sales of every file that has no invalid line.",
     "refused": "Show the files that the last load refused.",
     "extract": "Write the completed sales of a period as CSV with a manifest.",
+    "trace": "Load and extract, and show the digest of each delivery and what it supplied.",
     "extract-database": "The same, from the database named in the settings.",
     "analyze": "Verify the extract, then write its summaries and indicators.",
     "reconcile": "Compare the written report with what the stored tables yield now.",
@@ -47,6 +50,10 @@ def run(request: Request) -> Any:
             return flow.store.refused_files()
         case "extract":
             return flow.extract(request.period()).facts
+        case "trace":
+            period, (products, lines, opening) = request.period(), _deliveries(request)
+            flow.load(products, lines, opening)
+            return read_table(flow.extract(period, lines).folder, DELIVERIES)
         case "extract-database":
             database = Database.from_settings(request.spark)
             return flow.report.extract_from_database(database, request.period()).facts
@@ -59,6 +66,6 @@ def run(request: Request) -> Any:
 def _deliveries(request: Request) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     return (
         request.rows("products", PRODUCTS),
-        read_delivery_files(request.location("deliveries")),
+        read_delivery_files(request.location("deliveries"), request.options.splittable),
         request.rows_if_given("opening", SALES),
     )

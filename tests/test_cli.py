@@ -51,11 +51,17 @@ def test_sales(run):
     assert "older extracao" in run("sales reconcile", status=1)
     assert "14300" in run("sales analyze")
     assert "invalidas" in run("sales refused")
+    assert "vendas_extraidas" in run(
+        "sales trace --start 2026-01-01 --end 2026-03-31",
+        products=(tables.PRODUCTS, samples.PRODUCT_ROWS),
+        deliveries=(tables.SALES, [samples.sale(99)]),
+    )
 
 
 def test_learning(run):
     assert "run stage ingestao again" in run("learning preprocessamento", status=1)
-    printed = run("learning ingestao", raw=(tables.RAW_ORDERS, samples.dirty_history()))
+    raw = (tables.RAW_ORDERS, samples.dirty_history())
+    printed = run("--splittable learning ingestao", raw=raw)
     assert json.loads(printed)["linhas"] == 1226
 
 
@@ -66,12 +72,13 @@ def test_changes(run):
     assert "1 break a rule" in run(schedule, status=1, log=faulty)
     history = run("changes history")
     assert (history.count("sucesso"), history.count("falha")) == (2, 1)
+    assert run("changes recheck").count("OK") == 2
     assert "com_retentativa" in run("changes health")
     assert "resumo_diario" in run("changes reconcile", log=faulty)
     assert "relatorio" in run("changes export")
 
 
-def test_publishing(run):
+def test_publishing(run, folder):
     run("publishing inicializar", orders=(tables.ORDERS, samples.ORDER_ROWS))
     assert "may not perform" in run("publishing publicar", status=1)
     assert json.loads(run("publishing publicar --role admin"))["versao"] == "v0001"
@@ -82,6 +89,7 @@ def test_publishing(run):
     assert "47000" in run("publishing comparar --role auditor --earlier v0001 --version v0002")
     assert json.loads(run("publishing restaurar --role admin --version v0001")) == "v0001"
     assert json.loads(run("publishing verificar --role auditor"))["linhas_publicadas"] == 4
+    assert "57500" in run(f"publishing arquivar --role auditor --archive {folder.path}/archive")
 
 
 def test_stream(spark, folder, run):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import csv
 import hashlib
+import io
+from collections import defaultdict
 from urllib.parse import urlparse
 
 import numpy as np
@@ -167,9 +170,35 @@ def test_new_orders_get_the_scores_of_the_optimal_model(result_of, exact):
     np.testing.assert_allclose(sorted(found), sorted(expected), atol=1e-4)
 
 
+def test_each_choice_of_clipping_gets_its_own_optimal_model(result_of, partitions):
+    found = tuples(result_of(learning.estimator_run))
+    for name, clipping in learning.CLIPPINGS.items():
+        exact, orders = ExactModel(partitions["treino"], clipping), partitions["validacao"]
+        values = np.array([row[2:8] for row in found if row[0] == name])
+        np.testing.assert_allclose(values[:, :5], exact.treated(orders)[:, :5])
+        np.testing.assert_allclose(values[:, 5], exact.probabilities(orders), atol=1e-4)
+
+
+def test_the_lineage_has_each_delivery_with_its_digest_and_share(result_of, rows_of):
+    texts, supplied = defaultdict(lambda: io.StringIO(newline="")), defaultdict(list)
+    for line in rows_of("FROM vendas_recebidas ORDER BY linha"):
+        csv.writer(texts[line["arquivo"]], lineterminator="\n").writerow(list(line.values())[2:])
+    extract = f"SELECT venda_id FROM ({sales_sql.PERIOD_EXTRACT})"
+    for sale in rows_of(f"FROM ({sales_sql.LOADED_SALES}) WHERE venda_id IN ({extract})"):
+        gross = sale["quantidade"] * sale["preco_centavos"]
+        supplied[sale["arquivo"]].append(gross - sale["desconto_centavos"])
+    header, expected = ",".join(tables.SALES.columns), []
+    for file in rows_of(sales_sql.DELIVERY_REPORT):
+        name, revenues = file["arquivo"], supplied[file["arquivo"]]
+        digest = hashlib.sha256(f"{header}\n{texts[name].getvalue()}".encode()).hexdigest()
+        expected.append((name, digest, file["aceito"], len(revenues), sum(revenues)))
+    assert tuples(result_of(sales.extract_lineage)) == sorted(expected)
+
+
 def test_all_stage_files_are_intact(result_of):
     files = result_of(learning.stage_manifests).collect()
-    assert len({file.etapa for file in files}) == 4
+    assert len({file.etapa for file in files}) == 5
+    assert [f.arquivo for f in files if f.etapa_anterior is None] == ["pedidos_brutos.parquet"]
     assert all(f.situacao == "OK" and f.sha256_atual == f.sha256_manifesto for f in files)
 
 
