@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
 
 
 def fit_weights(labelled: DataFrame) -> TokenWeights:
-    """Learn from pages with their ``html`` and right ``main_text``; those without one are skipped."""
+    """Learn from pages with their ``html`` and right ``main_text``, skipping those without one."""
     ship_package(labelled.sparkSession)
     counts = (
         labelled.select(_html(), F.make_valid_utf8(text_or_empty("main_text")))
@@ -112,14 +112,22 @@ def _places(tokens: Sequence[Token]) -> list[str]:
 
 
 def _weight(place: str, kind: str, content: int = 0, total: int = 0) -> float:
-    if place == _ANYWHERE:
-        prior = 0.1 if kind in _LAYOUT_TAGS or kind.startswith("link") else 0.8
-    else:
-        prior = 0.95 if place == _INSIDE else 0.05
-    share = (content + _PRIOR_TOKENS * prior) / (total + _PRIOR_TOKENS)
+    share = (content + _PRIOR_TOKENS * _prior(place, kind)) / (total + _PRIOR_TOKENS)
     return math.log(share) if kind.startswith("<") else share
 
 
+def _prior(place: str, kind: str) -> float:
+    """The share of content assumed before any label. Links outside running text are menus."""
+    what, _, holder = kind.partition(" in ")
+    if place == _OUTSIDE:
+        return 0.05
+    if what in ("link", "<a>") and holder not in ("p", *markup.HEADINGS):
+        return 0.1
+    if place == _INSIDE:
+        return 0.95
+    return 0.1 if kind in _LAYOUT_TAGS else 0.8
+
+
 def _extract_all(pages: pa.Array, weights: TokenWeights) -> pa.Array:
     texts = []
     for tokens in map(markup.tokenize, pages.to_pylist()):

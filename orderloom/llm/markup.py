@@ -22,6 +22,7 @@ FURNITURE = frozenset(
     "aside button dialog footer form label menu nav object select svg template".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_WHOLE_PAGE = ("html", "body")
 _BLOCKS = TEXT_BLOCKS | CONTAINERS | {"aside", "footer", "form", "nav"}
 _NAMED = _BLOCKS | {"a", "b", "br", "em", "i", "img", "span", "strong"}
 
@@ -45,6 +46,8 @@ _FURNITURE_WORDS = frozenset(
     subscribe
     """.split()
 )
+# Names that pages without a main element give to the one that stands for it.
+_CONTENT_NAME = re.compile(r"(?i)(article|content|entry|main|post|story)([-_]?(body|content))?")
 # A name such as ``has-sidebar`` describes an element's surroundings or topic, not the element.
 _QUALIFIERS = frozenset("category has no tag with without".split())
 
@@ -70,7 +73,7 @@ class Token(NamedTuple):
 
     ``kind`` is a tag such as ``<p>``, or names the element that a text stands in. ``block`` numbers
     the stretches between block-level tags. ``landmark`` is 2 inside an article, 1 elsewhere inside
-    the main element, else 0.
+    the main element or one named like it, else 0.
     """
 
     kind: str
@@ -155,10 +158,11 @@ class _Page:
         parent = self._open[-1]
         attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
         is_main = name == "main" or attributes.get("role") == "main"
+        is_content = is_main or any(map(_CONTENT_NAME.fullmatch, _names(name, attributes)))
         element = _Element(
             name,
             name if name in _BLOCKS else parent.holder,
-            2 if name == "article" else max(parent.landmark, int(is_main)),
+            2 if name == "article" else max(parent.landmark, int(is_content)),
             parent.in_link or name == "a",
             not is_main and (parent.is_furniture or _is_furniture(name, attributes, parent)),
         )
@@ -189,16 +193,22 @@ def _label(name: str) -> str:
     return name if name in _NAMED else "other"
 
 
+def _names(name: str, attributes: dict[str, str]) -> list[str]:
+    """What an element is called. The id of a heading only repeats its words."""
+    if not attributes or name in _WHOLE_PAGE:
+        return []
+    keys = ("class", "role") if name in HEADINGS else ("class", "role", "id")
+    return " ".join(attributes.get(key, "") for key in keys).split()
+
+
 def _is_furniture(name: str, attributes: dict[str, str], parent: _Element) -> bool:
     if name in FURNITURE or (name == "header" and not parent.landmark):
         return True
-    if not attributes or name in ("html", "body"):
+    if not attributes or name in _WHOLE_PAGE:
         return False
     if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
         return True
-    # The id of a heading repeats its words.
-    keys = ("class", "role") if name in HEADINGS else ("class", "role", "id")
-    for label in " ".join(attributes.get(key, "") for key in keys).split():
+    for label in _names(name, attributes):
         parts = {part.lower() for part in _NAME_PART.findall(label)}
         if parts & _FURNITURE_WORDS and not parts & _QUALIFIERS:
             return True

@@ -30,7 +30,8 @@ LAYOUTS = [
     (f"<title>x</title><SCRIPT>a='</p><p>no'</SCRIPT><!-- <p>no --><p title='a>b'>{A}<!-- no", A),
     (
         f"<header>{NOISE}</header><article><header><h1>Title</h1></header><p>{A}"
-        f"<div class='ad-slot'><div>{NOISE}</div></div><p class=share>Share<p>{B}<ul><li>x<li>y</ul>"
+        f"<div class='ad-slot'><div>{NOISE}</div></div><p class=share>Share"
+        f"<p>{B}<ul><li>x<li>y</ul>"
         f"<section id=userComments><article><p>{NOISE}</article></section></article><p>{NOISE}",
         f"Title {A} {B} x y",
     ),
@@ -42,6 +43,7 @@ LAYOUTS = [
     (f"<form><main><p>{A}<form>{NOISE}</form><p hidden>no</p></main>{NOISE}</form>", A),
     (f"<div><p>{A}<p>{B}</div><div><article>A teaser</article></div>", f"{A} {B}"),
     (f"<article><p>{A}<table><tr><td>1<td>2<tr><td>3</table></article>", f"{A} 1 2 3"),
+    (f"<div><p>{NOISE}</div><div id=mainContent>{MENU}<p>{A}{MENU}</div><div>{NOISE}</div>", A),
     (f"<nav>{NOISE}</nav><footer>{NOISE}", ""),
     ("<div>" * 20_000 + f"<p>{A}</p>" * 3000 + "</span>" * 20_000, " ".join([A] * 3000)),
     ("just words", "just words"),
@@ -69,7 +71,8 @@ def test_the_scan_finds_the_greatest_sum(scores):
 
 def test_words_score_for_a_region_and_tags_against_it(learned):
     assert learned.learned
-    assert all((weight < 0) == kind.startswith("<") for (_, kind), weight in learned.learned.items())
+    for (_, kind), weight in learned.learned.items():
+        assert (weight < 0) == kind.startswith("<")
 
 
 @pytest.mark.parametrize("is_trained", [False, True])
