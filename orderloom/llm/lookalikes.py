@@ -69,7 +69,8 @@ def spelled_like(mention: Column, kind: Column, identity: Column, surrogate: Col
 def _family_name(like: Column, seed: Column) -> Column:
     letters = F.lit(list(LETTERS["Latin"]))
     for script, alphabets in LETTERS.items():
-        letters = F.when(like.rlike(rf"\A\p{{Is{script}}}"), F.lit(list(alphabets))).otherwise(letters)
+        is_in_script = like.rlike(rf"\A\p{{Is{script}}}")
+        letters = F.when(is_in_script, F.lit(list(alphabets))).otherwise(letters)
     return _keeping(like, _ENDING, lambda rest: _word(rest, seed, letters))
 
 

@@ -166,7 +166,8 @@ def assemble_sequences(placed: DataFrame, capacity: int, pad_id: int) -> DataFra
     Sequences are padded to ``capacity``, except those whose length is a power of two, which batch
     well as they are. ``pieces`` tells where attention must not cross.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "token_ids")))
+    piece = F.struct("offset", "length", "doc_id", "start", "token_ids")
+    parts = F.sort_array(F.collect_list(piece))
     sequences = placed.groupBy("sequence_id").agg(
         parts.alias("parts"), F.sum("length").alias("n_tokens")
     )

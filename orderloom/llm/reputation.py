@@ -56,7 +56,9 @@ def judge_urls(
     be null or repeated; other columns are ignored.
     """
     url = F.col("url").cast("string")
-    parsed = pages.select("page_id", urls.host_of(url).alias("host"), urls.path_of(url).alias("path"))
+    parsed = pages.select(
+        "page_id", urls.host_of(url).alias("host"), urls.path_of(url).alias("path")
+    )
     reputation = materialize(host_reputation(parsed, outcomes, policy), "host-reputation")
     rule = urls.longest_rule(F.col("host"), F.col("path"), rules)
     is_bad = F.col("bad_share_bound") > policy.max_bad_share

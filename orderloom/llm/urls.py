@@ -41,7 +41,7 @@ class UrlRule:
 
 
 def host_of(url: Column) -> Column:
-    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A to Z lower-cased; else empty."""
+    """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
     host = F.regexp_extract(F.coalesce(url, F.lit("")), "://([^/?#]*)", 1)
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 

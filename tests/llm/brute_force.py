@@ -39,7 +39,7 @@ def kept_words(rows: list[Document], width: int) -> list[list[str]]:
             earliest[window] = min(earliest[window], rank)
     kept = []
     for rank, words in ranked:
-        later = [at for at, window in enumerate(windows_of(words, width)) if earliest[window] < rank]
+        later = [at for at, run in enumerate(windows_of(words, width)) if earliest[run] < rank]
         removed = {at + step for at in later for step in range(width)}
         kept.append([word for at, word in enumerate(words) if at not in removed])
     return kept
@@ -50,7 +50,8 @@ def kept_lines(texts_in_order: list[str], width: int) -> list[str]:
     seen, kept = set(), []
     for text in texts_in_order:
         lines, removed = text.split("\n"), set()
-        filled = [(at, line.strip(" \t\r\x0b\x0c")) for at, line in enumerate(lines) if words_of(line)]
+        bare = [line.strip(" \t\r\x0b\x0c") for line in lines]
+        filled = [(at, line) for at, line in enumerate(bare) if line]
         for window in windows_of(filled, width):
             numbers, contents = zip(*window)
             if contents in seen:

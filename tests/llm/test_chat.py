@@ -35,7 +35,8 @@ def expected_digests(rows):
 
 
 def test_each_reply_is_an_example_with_only_itself_trainable(spark):
-    said = [("user", "a"), ("assistant", "é\N{GRINNING FACE}"), ("user", "c"), ("assistant", "</s>")]
+    reply = "é\N{GRINNING FACE}"
+    said = [("user", "a"), ("assistant", reply), ("user", "c"), ("assistant", "</s>")]
     rows = [(1, turn, *content) for turn, content in enumerate([*said, ("user", "bye")])]
     found = expand_replies(turns_of(spark, reversed(rows))).orderBy("example").collect()
     first = "<|user|>\na</s>\n<|assistant|>\né\N{GRINNING FACE}</s>\n"
@@ -67,7 +68,8 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, template, turns_per
 
 
 def test_the_parts_of_a_long_conversation_add_up_to_the_same_examples(spark):
-    turns = turns_of(spark, [(1, n, "assistant" if n % 7 in (2, 3) else "user", str(n)) for n in range(40)])
+    rows = [(1, n, "assistant" if n % 7 in (2, 3) else "user", str(n)) for n in range(40)]
+    turns = turns_of(spark, rows)
 
     def examples(turns_per_part):
         texts, losses = defaultdict(str), {}

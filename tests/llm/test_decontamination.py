@@ -50,7 +50,7 @@ def test_what_counts_as_a_leak_whatever_the_filter(spark, benchmark, monkeypatch
 
 def test_only_leaking_rows_are_dropped(spark, benchmark, without_broadcasts):
     halves = [(8, QUESTION[:40]), (9, QUESTION[40:])]
-    leaking = [(None, QUESTION), (6, QUESTION), (6, QUESTION), (10, f"{prose(1, 200_000)} {QUESTION}")]
+    leaking = [(None, QUESTION), *[(6, QUESTION)] * 2, (10, f"{prose(1, 200_000)} {QUESTION}")]
     found = drop_contaminated(documents(spark, [*odd_documents(), *halves, *leaking]), benchmark)
     assert bag(found) == passed_on([*odd_documents(), *halves])
 

@@ -89,7 +89,8 @@ def test_places_do_not_depend_on_the_partitioning(spark):
 def test_the_query_fills_sequences_without_gaps(spark, sample_tables, tokenizer):
     rows = sample(sample_tables / "sf0.001", "documents", "doc_id", "text")
     whole = {i: np.array([*ids_of(tokenizer, text), 0], TOKEN_ID) for i, text in rows}
-    pieces = queries.packed_pieces(spark, str(sample_tables / "sf0.001")).orderBy("offset").collect()
+    packed = queries.packed_pieces(spark, str(sample_tables / "sf0.001"))
+    pieces = packed.orderBy("offset").collect()
     fills = defaultdict(int)
     for doc_id, start, length, checksum, doc_tokens, sequence_id, offset in pieces:
         assert checksum == zlib.crc32(whole[doc_id][start : start + length])

@@ -61,7 +61,8 @@ def test_hosts_are_placed_under_their_registered_domains(spark):
 
 
 def test_evidence_blocks_and_thin_evidence_leans_on_the_levels_above(spark, without_broadcasts):
-    counts = {f"h{h}.good{d}.{s}": (1 + h % 2, 20) for h in range(4) for d in range(5) for s in "xy"}
+    domains = [f"good{number}.{suffix}" for number in range(5) for suffix in "xy"]
+    counts = {f"h{h}.{domain}": (1 + h % 2, 20) for h in range(4) for domain in domains}
     counts |= {f"h{h}.spam.x": (18 + h % 2, 20) for h in range(6)}
     counts |= {"few.good0.x": (2, 2), "many.good1.x": (54, 60)}
     verdicts = {
@@ -72,7 +73,8 @@ def test_evidence_blocks_and_thin_evidence_leans_on_the_levels_above(spark, with
         "unseen.spam.x": "block",
         "unseen.unseen.z": "allow",
     }
-    pages = pages_of(spark, enumerate(f"http://{host}/" for host in [*verdicts, *["h0.spam.x"] * 50]))
+    hosts = [*verdicts, *["h0.spam.x"] * 50]
+    pages = pages_of(spark, enumerate(f"http://{host}/" for host in hosts))
     found = bag(judge_urls(pages, outcomes_of(spark, counts)), "host", "verdict")
     assert dict(found.keys()) == verdicts and found.total() == 56
 

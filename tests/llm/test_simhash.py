@@ -54,7 +54,7 @@ def test_the_query_equals_all_pairs(spark, sample_tables, tmp_path, without_broa
     links = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2]
     assert any(prints[a] != prints[b] for a, b in links)
     groups = smallest_reachable(list(prints), links)
-    expected = Counter((doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items())
+    expected = Counter((i, f"{value:016x}", groups[i]) for i, value in prints.items())
     assert bag(queries.near_duplicates(spark, str(tmp_path))) == expected
 
 

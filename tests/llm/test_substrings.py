@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -69,7 +69,7 @@ def test_a_table_without_words(spark, rows):
 def test_the_query_digests_the_kept_words(spark, sample_tables):
     rows = sample(sample_tables / "sf0.01", "documents", "doc_id", "text")
     expected = Counter(
-        (doc_id, len(words_of(text)) - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        (doc_id, len(words_of(text)) - len(kept), sha256(" ".join(kept).encode()).hexdigest())
         for (doc_id, text), kept in zip(rows, kept_words(rows, 50))
     )
     found = queries.substring_dedup(spark, str(sample_tables / "sf0.01"))
