@@ -121,7 +121,7 @@ def _prior(place: str, kind: str) -> float:
     what, _, holder = kind.partition(" in ")
     if place == _OUTSIDE:
         return 0.05
-    if what in ("link", "<a>") and holder not in ("p", *markup.HEADINGS):
+    if what in ("link", "<a>", "</a>") and holder not in ("p", *markup.HEADINGS):
         return 0.1
     if place == _INSIDE:
         return 0.95
