@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import InvalidArgument
-from orderloom.llm.rows import keyed, row_key, text_or_empty, texts_of
+from orderloom.llm.rows import row_key, text_or_empty, texts_of, with_edits
 from orderloom.operators.skew import lookup_join
 from orderloom.runtime import with_columns_once
 from orderloom.sources.files import temporary_folder
@@ -50,7 +50,7 @@ def without_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
 def _rewritten(documents: DataFrame, window: int) -> DataFrame:
     if window < 1:
         raise InvalidArgument("a window holds at least one line")
-    joined = keyed(documents).join(_covered_lines(documents, window), "key", "left")
+    joined = with_edits(documents, _covered_lines(documents, window))
     lines = F.col("lines")
     removed = F.coalesce("covered", F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)

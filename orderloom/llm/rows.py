@@ -36,3 +36,12 @@ def texts_of(documents: DataFrame) -> DataFrame:
 def keyed(documents: DataFrame) -> DataFrame:
     """Each row's ``key``, and the whole ``row`` as a struct in which no name can clash."""
     return documents.select(row_key().alias("key"), F.struct("*").alias("row"))
+
+
+def with_edits(documents: DataFrame, edits: DataFrame) -> DataFrame:
+    """The ``keyed`` documents with the columns of ``edits``, which has at most one row per key.
+
+    Edits grow with the corpus, so they are never broadcast. They are far smaller than the texts,
+    though, and hashing them spares the texts a sort.
+    """
+    return keyed(documents).join(edits.hint("shuffle_hash"), "key", "left")
