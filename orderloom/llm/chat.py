@@ -23,10 +23,14 @@ from pyspark.sql.types import StructType
 from orderloom.errors import InvalidArgument
 from orderloom.llm.rows import text_or_empty
 from orderloom.llm.workers import ship_package
+from orderloom.operators.skew import lookup_join
+from orderloom.sources.files import scratch_folder
+from orderloom.sources.parquet import write_table
 
 TURNS_PER_PART = 1024
 
 _LAST = 2**63 - 1
+_OPENING_CHARS = 64
 _DIGESTS = """
     conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
     formatted_chars bigint, n_examples bigint
@@ -98,9 +102,9 @@ def expand_replies(
 
     Returns ``conv_id``, ``example`` (from 0), ``is_last``, ``part`` (from 0), ``text``, and the
     trainable code points of that text from ``loss_start`` (from 0) up to ``loss_end``. An example
-    is its parts in order; it has one unless its turn numbers pass a multiple of ``turns_per_part``.
-    Parts that are only context have null bounds. Turns after the last reply are kept in one more
-    example that has no trainable text.
+    is its parts in order. It has one, unless its turn numbers pass a multiple of ``turns_per_part``
+    or more rows than that share such a stretch. Parts that are only context have null bounds. Turns
+    after the last reply are kept in one more example that has no trainable text.
 
     Every row is a turn, repeated or not. Turns are ordered by number, null last, then by role and
     text. A null role or text is empty, and rows without ``conv_id`` form one conversation. Other
@@ -108,14 +112,7 @@ def expand_replies(
     """
     if turns_per_part < 1:
         raise InvalidArgument("a part holds at least one turn")
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
-    stretch = F.call_function("div", number, F.lit(turns_per_part)).alias("stretch")
-    rows = turns.select(
-        F.struct(F.col("conv_id").cast("long").alias("conv_id"), stretch).alias("cell"),
-        number.alias("turn"),
-        text_or_empty("role").alias("role"),
-        text_or_empty().alias("text"),
-    )
+    rows = _in_cells(turns, turns_per_part)
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text")))
     reply_counts = F.transform(
         "turns", lambda turn, at: F.when(turn["role"] == template.trainable_role, at + 1)
@@ -179,13 +176,36 @@ def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     return ordered.drop("example", "part").mapInArrow(digest, schema)
 
 
+def _in_cells(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns with a ``cell``, which names a stretch of a conversation and sorts like its turns.
+
+    A stretch that repeated turn numbers have crowded is split by turn, role and opening words.
+    """
+    number = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST))
+    stretch = F.call_function("div", number, F.lit(turns_per_part)).alias("stretch")
+    rows = turns.select(
+        F.struct(F.col("conv_id").cast("long").alias("conv_id"), stretch).alias("cell"),
+        number.alias("turn"),
+        text_or_empty("role").alias("role"),
+        text_or_empty().alias("text"),
+    )
+    sizes = rows.groupBy("cell").count().where(F.col("count") > turns_per_part)
+    crowded = write_table(sizes, scratch_folder(turns.sparkSession, "crowded-stretches"))
+    if not crowded.count:
+        return rows
+    place = F.struct("turn", "role", F.substring("text", 1, _OPENING_CHARS).alias("opening"))
+    finer = F.col("cell").withField("place", F.when(F.isnotnull("count"), place))
+    marked = lookup_join(rows, crowded.rows, ["cell"], "left", ["turn", "text"])
+    return marked.withColumn("cell", finer).drop("count")
+
+
 def _numbering(rows: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Per stretch: its ``part`` number and the range of examples that it is in. Reads no text."""
+    """Per stretch: its ``part`` number and the range of examples that it is in."""
     is_reply = F.col("role") == template.trainable_role
     counts = rows.groupBy("cell").agg(
         F.count_if(is_reply).alias("replies"), F.max(F.struct("turn", "role")).alias("final")
     )
-    in_order = Window.partitionBy("cell.conv_id").orderBy("cell.stretch")
+    in_order = Window.partitionBy("cell.conv_id").orderBy("cell")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     is_answered = F.max("final").over(whole)["role"] == template.trainable_role
     return counts.select(

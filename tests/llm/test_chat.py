@@ -67,8 +67,9 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, template, turns_per
     assert not any(control in last for control in template.reserved)
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_the_same_examples(spark):
-    rows = [(1, n, "assistant" if n % 7 in (2, 3) else "user", str(n)) for n in range(40)]
+@pytest.mark.parametrize("numbers", [40, 3])
+def test_the_parts_of_a_long_conversation_add_up_to_the_same_examples(spark, numbers):
+    rows = [(1, n % numbers, "assistant" if n % 7 in (2, 3) else "user", str(n)) for n in range(40)]
     turns = turns_of(spark, rows)
 
     def examples(turns_per_part):
