@@ -183,8 +183,8 @@ def test_the_lineage_has_each_delivery_with_its_digest_and_share(result_of, rows
     texts, supplied = defaultdict(lambda: io.StringIO(newline="")), defaultdict(list)
     for line in rows_of("FROM vendas_recebidas ORDER BY linha"):
         csv.writer(texts[line["arquivo"]], lineterminator="\n").writerow(list(line.values())[2:])
-    extract = f"SELECT venda_id FROM ({sales_sql.PERIOD_EXTRACT})"
-    for sale in rows_of(f"FROM ({sales_sql.LOADED_SALES}) WHERE venda_id IN ({extract})"):
+    extracted = "status = 'concluida' AND data_venda BETWEEN '2026-01-01' AND '2026-03-31'"
+    for sale in rows_of(f"WITH {sales_sql.LOAD_STEPS} FROM loaded WHERE {extracted}"):
         gross = sale["quantidade"] * sale["preco_centavos"]
         supplied[sale["arquivo"]].append(gross - sale["desconto_centavos"])
     header, expected = ",".join(tables.SALES.columns), []
