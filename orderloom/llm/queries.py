@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.crypto import SecretKey
 from orderloom.llm import extraction, packing
+from orderloom.llm.chat import expand_replies
 from orderloom.llm.decontamination import find_leaks
 from orderloom.llm.lines import remove_repeated_lines
 from orderloom.llm.repetition import assess_repetition
@@ -39,9 +40,19 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One formatted training example for every assistant reply, with its trainable span."""
+    return expand_replies(read(spark, data_dir, "conversations"))
+
+
+def remaining_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-word passages that an earlier one has."""
+    return remove_repeated_passages(read(spark, data_dir, "documents"))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier 50-word passages, and a digest of the rest."""
-    return remove_repeated_passages(read(spark, data_dir, "documents")).select(
+    return remaining_texts(spark, data_dir).select(
         "doc_id",
         "n_words",
         "n_removed",
@@ -68,6 +79,12 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_index(read(spark, data_dir, "documents"))
 
 
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The packed sequences themselves, with their token ids."""
+    placed = packing.place_pieces(_pieces(read(spark, data_dir, "documents")), SEQUENCE_TOKENS)
+    return packing.assemble_sequences(placed, SEQUENCE_TOKENS, pad_id=END_OF_DOCUMENT)
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, in hexadecimal, and the smallest id of its group."""
     groups = near_duplicate_groups(read(spark, data_dir, "documents"))
@@ -100,10 +117,7 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_index(documents: DataFrame) -> DataFrame:
     """The placed pieces of the documents, each with a checksum in place of its token ids."""
-    pieces = packing.cut_documents(
-        documents, tokenizer_file(TOKENIZER), SEQUENCE_TOKENS, END_OF_DOCUMENT
-    )
-    checked = pieces.select(
+    checked = _pieces(documents).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens"
     )
     return packing.place_pieces(checked, SEQUENCE_TOKENS)
@@ -129,6 +143,11 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     return pages.select("url", content).join(judged, "content").select("url", "is_bad")
 
 
+def _pieces(documents: DataFrame) -> DataFrame:
+    tokenizer = tokenizer_file(TOKENIZER)
+    return packing.cut_documents(documents, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _words_digest(text: Column, flags: str = "") -> Column:
     """The SHA-256 of the words joined by one space."""
     return F.sha2(F.trim(F.regexp_replace(text, rf"{flags}\s(?:\s++|(?<! ))", " ")), 256)
