@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.crypto import SecretKey
 from orderloom.llm import entities, lookalikes
 from orderloom.llm.names import ALL_GIVEN_NAMES, GIVEN_NAMES, TITLES
-from orderloom.llm.rows import keyed, row_key, texts_of
+from orderloom.llm.rows import row_key, texts_of, with_edits
 from orderloom.operators.skew import lookup_join
 from orderloom.runtime import union_all, with_columns_once
 from orderloom.sources.files import Location, temporary_folder
@@ -45,15 +45,11 @@ def replace_entities(documents: DataFrame, key: SecretKey) -> DataFrame:
     text = F.col("row.text")
     gaps = F.split(text, entities.mention_pattern(entities.names_in(text)))
     pieces = F.zip_with(gaps, "edits.spelled", lambda gap, new: F.concat_ws("", gap, new))
-    return (
-        keyed(documents.select("doc_id", "text"))
-        .join(per_document, "key", "left")
-        .select(
-            "row.doc_id",
-            F.when(F.isnull("edits"), text).otherwise(F.array_join(pieces, "")).alias("text"),
-            F.coalesce(F.array_size("edits"), F.lit(0)).cast("long").alias("n_entities"),
-            F.concat_ws(",", F.sort_array(F.array_distinct("edits.kind"))).alias("kinds"),
-        )
+    return with_edits(documents.select("doc_id", "text"), per_document).select(
+        "row.doc_id",
+        F.when(F.isnull("edits"), text).otherwise(F.array_join(pieces, "")).alias("text"),
+        F.coalesce(F.array_size("edits"), F.lit(0)).cast("long").alias("n_entities"),
+        F.concat_ws(",", F.sort_array(F.array_distinct("edits.kind"))).alias("kinds"),
     )
 
 
@@ -63,7 +59,8 @@ def assign_surrogates(found: DataFrame, key: SecretKey, folder: Location) -> Dat
     settled = [_permuted_given_names(found.sparkSession, key)]
     waiting, draws = real.where(F.col("kind") != entities.GIVEN_NAME), range(1)
     while True:
-        taken = [real.selectExpr("identity AS surrogate"), *[s.select("surrogate") for s in settled]]
+        taken = [real.selectExpr("identity AS surrogate")]
+        taken += [table.select("surrogate") for table in settled]
         claims = _first_free_draw(waiting, draws, union_all(taken), key)
         winners = claims.groupBy("surrogate").agg(F.min(F.struct("kind", "identity")).alias("who"))
         outcome = waiting.join(winners.select("who.*", "surrogate"), ["kind", "identity"], "left")
@@ -78,7 +75,8 @@ def assign_surrogates(found: DataFrame, key: SecretKey, folder: Location) -> Dat
 
 def _mentions(documents: DataFrame) -> DataFrame:
     text, mention = F.col("text"), F.col("mention")
-    named = with_columns_once(texts_of(documents), {"key": row_key(), "names": entities.names_in(text)})
+    per_document = {"key": row_key(), "names": entities.names_in(text)}
+    named = with_columns_once(texts_of(documents), per_document)
     numbered = F.posexplode(entities.mentions_in(text, F.col("names"))).alias("number", "mention")
     typed = with_columns_once(named.select("key", numbered), {"kind": entities.kind_of(mention)})
     return typed.withColumn("identity", entities.identity_of(mention, F.col("kind")))
