@@ -2,7 +2,7 @@
 
 Large-star and small-star steps (Kiveris et al., "Connected Components in MapReduce and Beyond")
 turn every component into a star around its smallest node in a logarithmic number of passes. Both
-are an aggregate and a join, so no node's neighbours are ever gathered.
+are an aggregate and a salted join, so no node's neighbours are ever gathered.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.workers import ship_package
+from orderloom.operators.skew import lookup_join
 from orderloom.sources.files import temporary_folder
 from orderloom.sources.parquet import materialize, write_table
 
@@ -43,20 +44,20 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             forest = write_table(contracted, folder / f"forest-{step}").rows
             if _are_stars(forest):
                 return materialize(forest.distinct(), "components")
-            pending = _small_star(_large_star(forest))
+            pending = _small_star(write_table(_large_star(forest), folder / f"large-{step}").rows)
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the smallest node around it."""
     smallest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    moved = links.join(smallest, "root", "left")
+    moved = lookup_join(links, smallest, ["root"], "left", ["node"])
     return moved.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    return links.join(smallest, "node").selectExpr(
+    return lookup_join(links, smallest, ["node"], "inner", ["root"]).selectExpr(
         "if(root = smallest, node, root) AS node", "smallest AS root"
     )
 

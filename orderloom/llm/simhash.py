@@ -25,7 +25,8 @@ from orderloom.llm.words import as_bytes
 from orderloom.llm.workers import text_function
 from orderloom.operators.skew import lookup_join
 from orderloom.runtime import parallelism
-from orderloom.sources.parquet import materialize
+from orderloom.sources.files import temporary_folder
+from orderloom.sources.parquet import materialize, write_table
 
 BITS = 64
 SEED = 42
@@ -122,11 +123,12 @@ def _groups(members: DataFrame, radius: int) -> DataFrame:
         .join(roots, "fingerprint", "left")
         .withColumn("root", F.coalesce("root", "fingerprint"))
     )
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    groups = rooted.join(leaders, "root").selectExpr(
-        "fingerprint", "leader", "first = leader AS leads"
-    )
-    return materialize(groups, "near-duplicates")
+    with temporary_folder(members.sparkSession, "roots") as folder:
+        stored = write_table(rooted, folder).rows
+        leaders = stored.groupBy("root").agg(F.min("first").alias("leader"))
+        led = lookup_join(stored, leaders, ["root"], "inner", ["fingerprint"])
+        groups = led.selectExpr("fingerprint", "leader", "first = leader AS leads")
+        return materialize(groups, "near-duplicates")
 
 
 def _fingerprint_all(texts: pa.Array, shingle_words: int) -> pa.Array:
