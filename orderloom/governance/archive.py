@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.crypto import SecretKey
-from orderloom.functions.documents import (
-    length_at,
-    number_at,
-    sorted_json,
-    text_at,
-    value_at,
-    with_json_object,
-)
+from orderloom.functions.documents import length_at, number_at, sorted_json, text_at, value_at
 from orderloom.governance.comparison import count_changes, with_volume_alert
 from orderloom.governance.privacy import PUBLISHED
 from orderloom.governance.versions import (
@@ -63,7 +56,9 @@ def verify_versions(files: DataFrame, key: SecretKey) -> DataFrame:
     says whether the manifest covers further parts; altered parts count as one file.
     """
     documents = {"manifest": MANIFEST, "policy": POLICY_FILE}
-    versions = _with_documents(per_version(files, key, *documents.values()), documents)
+    found = per_version(files, key, *documents.values())
+    signed_text = sorted_json(F.col("texts")[0], "conteudo")
+    versions = _with_documents(found, documents, signed_text=signed_text)
     listed = F.try_variant_get("manifest", f"$.conteudo.{DIGESTS}", "map<string, string>")
     stated_parts = number_at("manifest", f"$.conteudo.{PARTS}.total", "bigint")
     read = with_columns_once(versions, {"listed": listed, "stated_parts": stated_parts})
@@ -185,17 +180,27 @@ def _of_files(names: Iterable[str], column: str) -> Column:
     return F.array(*[F.expr(f"max({column}) FILTER (WHERE nome = '{name}')") for name in names])
 
 
-def _with_documents(versions: DataFrame, documents: Mapping[str, str]) -> DataFrame:
-    """Add each of ``texts`` as ``<alias>_text``, and parsed as ``<alias>``."""
-    for position, alias in enumerate(documents):
-        versions = versions.withColumn(f"{alias}_text", F.col("texts")[position])
-        versions = with_json_object(versions, alias, f"{alias}_text")
-    return versions
+def _with_documents(
+    versions: DataFrame, documents: Mapping[str, str], **derived: Column
+) -> DataFrame:
+    """Add each of ``texts`` as ``<alias>_text``, and parsed as ``<alias>``.
+
+    There is one small document of each kind per version. They and the ``derived`` columns take one
+    trip through Python together.
+    """
+    texts = {alias: F.col("texts")[position] for position, alias in enumerate(documents)}
+    rewritten = versions.withColumns(
+        {f"{alias}_text": text for alias, text in texts.items()}
+        | {alias: sorted_json(text) for alias, text in texts.items()}
+        | derived
+    )
+    objects = {alias: F.when(F.col(alias).startswith("{"), F.col(alias)) for alias in documents}
+    return rewritten.withColumns({alias: F.try_parse_json(text) for alias, text in objects.items()})
 
 
 def _manifest_fault(key: SecretKey) -> Column:
     content, stated = value_at("manifest", "$.conteudo"), "$.hmac_sha256"
-    signature = key.hmac(sorted_json(F.col("manifest_text"), "conteudo"))
+    signature = key.hmac(F.col("signed_text"))
     signed = F.coalesce(signature == text_at("manifest", stated), F.lit(False))
     own = text_at("manifest", "$.conteudo.versao").eqNullSafe(F.col("versao"))
     complete = F.sort_array(F.map_keys("listed")).eqNullSafe(F.lit(sorted(NAMED_FILES)))

@@ -6,7 +6,7 @@ import hmac
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.errors import IntegrityError
@@ -125,12 +125,13 @@ class Version:
     ) -> Version:
         """Write the published rows, an encrypted copy of the selection, documents and manifest."""
         orders = selection.extract(source)
-        rows, blocks = published_rows(orders, keys.pseudonym), seal(orders, keys.encryption)
-        published, copy, source_digest = concurrently(
+        sealed_rows = Observation()
+        plain = _with_macs(orders, keys).observe(sealed_rows, _mac_sum()).drop("_mac")
+        rows, blocks = published_rows(orders, keys.pseudonym), seal(plain, keys.encryption)
+        published, copy = concurrently(
             folder.spark,
             lambda: write_table(rows, folder / PUBLISHED.name, *indicators()),
             lambda: write_table(blocks, folder / SOURCE_COPY.name, *sums("linhas")),
-            lambda: _source_digest(orders, keys),
         )
         (folder / QUERY_FILE).write_bytes(selection.as_query().encode())
         for name, document in dataset.documents().items():
@@ -141,7 +142,7 @@ class Version:
             **selection.as_facts(),
             versao_esquema=SCHEMA_VERSION,
             linhas_origem=copy.metrics["linhas"],
-            impressao_origem=source_digest,
+            impressao_origem=_source_digest(sealed_rows.get["sum"], keys),
             linhas_publicadas=published.count,
             indicadores=published.metrics,
             controle_da_chave=keys.encryption.sign(_KEY_CHECK),
@@ -179,7 +180,8 @@ class Version:
         """Decrypt the whole source copy, writing nothing, and refuse one that is not as signed."""
         if not is_readable(read_table(self.folder, SOURCE_COPY), keys.encryption):
             raise IntegrityError(f"the copy in {self.name} is unreadable", motivo=COPY_UNREADABLE)
-        if _source_digest(self.source_orders(keys), keys) != self.facts["impressao_origem"]:
+        (found,) = _with_macs(self.source_orders(keys), keys).agg(_mac_sum()).first()
+        if _source_digest(found, keys) != self.facts["impressao_origem"]:
             raise IntegrityError(f"the copy in {self.name} holds other rows", motivo=SOURCE_DIFFERS)
 
     def reconcile(self, keys: Keys) -> DataFrame:
@@ -202,7 +204,14 @@ def indicators() -> list[Column]:
     return [F.count("pedido_id").alias("pedidos_concluidos"), *sums(*AMOUNTS)]
 
 
-def _source_digest(orders: DataFrame, keys: Keys) -> str:
+def _with_macs(orders: DataFrame, keys: Keys) -> DataFrame:
+    return with_columns_once(orders, {"_mac": keys.encryption.hmac(row_json(ORDERS.columns))})
+
+
+def _mac_sum() -> Column:
+    return hex_sums(F.col("_mac")).alias("sum")
+
+
+def _source_digest(mac_sum: str, keys: Keys) -> str:
     """A digest of the plain rows in any order. It is keyed, so it confirms no guess at them."""
-    hashed = with_columns_once(orders, {"_mac": keys.encryption.hmac(row_json(ORDERS.columns))})
-    return keys.signing.sign(hashed.agg(hex_sums(F.col("_mac"))).first()[0].encode())
+    return keys.signing.sign(mac_sum.encode())

@@ -43,7 +43,11 @@ def require_valid(rows: DataFrame, broken: Column, key: str, subject: str) -> in
     ``broken`` comes from ``broken_rules``. The refusal carries counts, never values.
     """
     counts = [F.count("*"), F.count_if(broken != ""), F.count(key) - F.count_distinct(key)]
-    total, invalid, repeated = rows.agg(*counts).first()
+    return require_no_faults(*rows.agg(*counts).first(), key, subject)
+
+
+def require_no_faults(total: int, invalid: int, repeated: int, key: str, subject: str) -> int:
+    """``require_valid`` for rows that were counted on their way to somewhere else."""
     if invalid or repeated:
         raise QualityError(
             f"{subject}: of {total} rows, {invalid} break a rule, {repeated} repeat their {key}",

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, TypedDict
 
 from pyspark.sql import Column, DataFrame
@@ -22,10 +22,12 @@ from orderloom.operators.dedup import latest_per_key, narrowed_to
 from orderloom.operators.ranges import clustered, touched_by
 from orderloom.runtime import literal_rows, union_all
 from orderloom.sources.files import Draft, Location
-from orderloom.sources.parquet import Written, write_table
+from orderloom.sources.parquet import ROWS_PER_FILE, Written, write_table
 from orderloom.sources.tables import Table
 
 MAX_PARTS = 12
+# A part that one file could hold is only sorted within its files, not dealt into ranges.
+MAX_UNCLUSTERED_ROWS = ROWS_PER_FILE
 _MAX_BROADCAST_KEYS = 1_000_000
 # Commits lie in subfolders of this many, so that finding the last one lists little.
 COMMITS_PER_FOLDER = 1000
@@ -43,6 +45,13 @@ class StoredTable(Table):
     key: str | None = None
     clustered_by: str | None = None
 
+    @property
+    def order(self) -> list[str]:
+        """The columns that parts are sorted by, if any."""
+        if not self.clustered_by:
+            return []
+        return list(dict.fromkeys([self.clustered_by, self.key or self.clustered_by]))
+
 
 class Part(TypedDict):
     """One written folder of a table, relative to the root of the store."""
@@ -125,12 +134,15 @@ class Transaction:
     def _write(
         self, table: StoredTable, kept: list[Part], rows: DataFrame, *metrics: Column
     ) -> Written:
+        rows, order = table.conform(rows), table.order
         folder = self.new_folder(table.name)
-        rows = table.conform(rows)
-        if table.clustered_by:
-            rows = clustered(rows, *dict.fromkeys(filter(None, (table.clustered_by, table.key))))
-        written = write_table(rows, folder, *metrics)
-        part = Part(path=f"{table.name}/{folder.name}", rows=written.count)
+        written = write_table(rows.sortWithinPartitions(order) if order else rows, folder, *metrics)
+        if order and written.count > MAX_UNCLUSTERED_ROWS:
+            # Ranges are found by sampling, which is cheap on files and would repeat any other plan.
+            ranges = write_table(clustered(written.rows, *order), self.new_folder(table.name))
+            next(draft for draft in self._drafts if draft.location == folder).discard()
+            written = replace(ranges, metrics=written.metrics)
+        part = Part(path=f"{table.name}/{written.folder.name}", rows=written.count)
         self._parts[table.name] = [*kept, part] if written.count else kept
         return written
 

@@ -11,6 +11,7 @@ import hashlib
 import json
 import platform
 from collections.abc import Mapping
+from operator import itemgetter
 from typing import Any, TypedDict
 
 from py4j.protocol import Py4JJavaError
@@ -44,9 +45,6 @@ class FileSummary(TypedDict):
     raiz_sha256: str
 
 
-_NO_FILES = FileSummary(total=0, raiz_sha256=hashlib.sha256().hexdigest())
-
-
 def describe(folder: Location, **facts: Any) -> dict[str, Any]:
     """Record the folder's files, and return its manifest: ``facts``, time, software and files."""
     software = {
@@ -103,11 +101,12 @@ def summaries(digests: DataFrame, group: str) -> DataFrame:
 def summarize(*sources: Location) -> list[FileSummary]:
     """The summary of each file or folder as it is now, from one pass over them all."""
     digests = union_all(digests_of(s).withColumn("source", F.lit(n)) for n, s in enumerate(sources))
-    found = {
-        source: FileSummary(total=total, raiz_sha256=root)
-        for source, total, root in summaries(digests, "source").collect()
-    }
-    return [found.get(number, _NO_FILES) for number in range(len(sources))]
+    branches = _branches(digests, "source").selectExpr("source", f"size({FILES})", "sha256")
+    totals, roots = [0] * len(sources), [hashlib.sha256() for _ in sources]
+    for source, files, digest in sorted(branches.collect(), key=itemgetter(2)):
+        totals[source] += files
+        roots[source].update(digest.encode())
+    return [FileSummary(total=n, raiz_sha256=root.hexdigest()) for n, root in zip(totals, roots)]
 
 
 def compare_files(source: Location, table: Location) -> DataFrame:

@@ -14,7 +14,7 @@ from orderloom.changelog.feeding import EventSource
 from orderloom.changelog.loading import Loader, LoadOptions
 from orderloom.errors import IntegrityError, InvalidArgument, QualityError, SchemaMismatch
 from orderloom.plans.changes import ChangeFlow
-from orderloom.sources import manifests
+from orderloom.sources import commits, manifests
 from orderloom.sources.csv import read_csv
 from orderloom.sources.tables import EVENTS, ORDER_BATCHES
 from tests.brute_force import fingerprint
@@ -255,7 +255,8 @@ def test_distinct_orders_are_estimated_closely_and_counted_once_in_total(spark):
 
 
 @pytest.mark.usefixtures("without_broadcasts")
-def test_an_old_and_a_new_order_are_loaded_without_reading_most_facts(spark, folder, loader):
+def test_loading_an_old_and_a_new_order_skips_most_facts(spark, folder, loader, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_UNCLUSTERED_ROWS", 2_000)
     first = frame(spark, EVENTS, [event(1, 1)])
     many = first.withColumn("event_seq", F.expr("explode(sequence(1L, 60000))"))
     with (
