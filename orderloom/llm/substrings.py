@@ -63,7 +63,8 @@ def remove_repeated_passages(
     of memory, or that much for its longest text; the result does not depend on it.
 
     Repeats within a document stay, as do those between rows with the same id. Rows without an id
-    come last and lose nothing to each other. A null text is empty; other columns are ignored.
+    come last and lose nothing to each other. Rows equal in both id and text share a shard. A null
+    text is empty; other columns are ignored.
     """
     if min_words < 1 or shard_bytes < 1:
         raise InvalidArgument("min_words and shard_bytes must be positive")
