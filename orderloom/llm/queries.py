@@ -21,7 +21,9 @@ from orderloom.llm.substrings import remove_repeated_passages
 from orderloom.llm.surrogates import replace_entities
 from orderloom.llm.tokens import tokenizer_file
 from orderloom.llm.urls import ALLOW, BLOCK, UrlRule
+from orderloom.operators.skew import lookup_join
 from orderloom.settings import required_setting
+from orderloom.sources.parquet import materialize
 
 URL_RULES = (
     UrlRule(BLOCK, "net"),
@@ -138,9 +140,9 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
         .agg(F.max("is_bad").alias("is_bad"))
     )
     body = extraction.marked_article(pages.sparkSession, with_headings=False)
-    # A key that cannot be null gets no filter, which would parse each page a second time.
-    content = F.coalesce(F.sha2(body, 256), F.lit("")).alias("content")
-    return pages.select("url", content).join(judged, "content").select("url", "is_bad")
+    articles = materialize(pages.select("url", F.sha2(body, 256).alias("content")), "articles")
+    labelled = materialize(judged, "labelled-texts")
+    return lookup_join(articles, labelled, ["content"], "inner", ["url"]).select("url", "is_bad")
 
 
 def _pieces(documents: DataFrame) -> DataFrame:
