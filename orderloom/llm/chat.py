@@ -7,22 +7,14 @@ several stretches comes as one row for each.
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from orderloom.errors import InvalidArgument
 from orderloom.llm.rows import text_or_empty
-from orderloom.llm.workers import ship_package
 from orderloom.operators.skew import lookup_join
 from orderloom.sources.files import scratch_folder
 from orderloom.sources.parquet import write_table
@@ -31,10 +23,6 @@ TURNS_PER_PART = 1024
 
 _LAST = 2**63 - 1
 _OPENING_CHARS = 64
-_DIGESTS = """
-    conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
-    formatted_chars bigint, n_examples bigint
-"""
 
 
 @dataclass(frozen=True)
@@ -100,11 +88,12 @@ def expand_replies(
 ) -> DataFrame:
     """One example per reply in ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns ``conv_id``, ``example`` (from 0), ``is_last``, ``part`` (from 0), ``text``, and the
-    trainable code points of that text from ``loss_start`` (from 0) up to ``loss_end``. An example
-    is its parts in order. It has one, unless its turn numbers pass a multiple of ``turns_per_part``
-    or more rows than that share such a stretch. Parts that are only context have null bounds. Turns
-    after the last reply are kept in one more example that has no trainable text.
+    Returns ``conv_id``, ``example`` (from 0), ``is_last``, ``part`` (from 0), the conversation's
+    number of ``parts``, ``text``, and the trainable code points of that text from ``loss_start``
+    (from 0) up to ``loss_end``. An example is its parts in order. It has one, unless its turn
+    numbers pass a multiple of ``turns_per_part`` or more rows than that share such a stretch. Parts
+    that are only context have null bounds. Turns after the last reply are kept in one more example
+    that has no trainable text.
 
     Every row is a turn, repeated or not. Turns are ordered by number, null last, then by role and
     text. A null role or text is empty, and rows without ``conv_id`` form one conversation. Other
@@ -140,42 +129,13 @@ def expand_replies(
         "example",
         F.expr("example = last_example AS is_last"),
         "part",
+        "parts",
         "text",
         (size - F.col("reply_chars") + header_chars).alias("loss_start"),
         (size - len(template.turn_end) - 1).alias("loss_end"),
     )
 
 
-def read_back(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Digest what the examples of each conversation hold, to compare it with their source.
-
-    The turns are parsed from the last example and the trainable text is cut from every example.
-    SHA-256 is sequential, so one task streams through a conversation, a part at a time.
-    """
-    ship_package(examples.sparkSession)
-    trainable = F.expr("substring(text, int(loss_start) + 1, int(loss_end - loss_start))")
-    turns = F.when(F.col("is_last"), template.parse(F.col("text"))).otherwise(F.array())
-    lines = F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
-    contents = examples.select(
-        "conv_id",
-        "example",
-        "part",
-        lines.alias("turns"),
-        template.unescape(trainable).alias("loss"),
-        F.length("text").alias("chars"),
-    )
-    schema = StructType.fromDDL(_DIGESTS)
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in batches for part in batch.to_pylist())
-        digests = (_digest(*group) for group in groupby(parts, itemgetter("conv_id")))
-        for some in batched(digests, 10_000):
-            yield pa.record_batch(list(map(list, zip(*some))), schema=to_arrow_schema(schema))
-
-    ordered = contents.repartition("conv_id").sortWithinPartitions("conv_id", "example", "part")
-    return ordered.drop("example", "part").mapInArrow(digest, schema)
-
-
 def _in_cells(turns: DataFrame, turns_per_part: int) -> DataFrame:
     """The turns with a ``cell``, which names a stretch of a conversation and sorts like its turns.
 
@@ -211,20 +171,7 @@ def _numbering(rows: DataFrame, template: ChatTemplate) -> DataFrame:
     return counts.select(
         "cell",
         (F.row_number().over(in_order) - 1).alias("part"),
+        F.count("*").over(whole).alias("parts"),
         (F.sum("replies").over(in_order) - F.col("replies")).alias("first_example"),
         (F.sum("replies").over(whole) - is_answered.cast("long")).alias("last_example"),
     )
-
-
-def _digest(conv_id: int | None, parts: Iterator[dict]) -> tuple:
-    turns, loss = hashlib.sha256(), hashlib.sha256()
-    n_turns = loss_chars = chars = replies = 0
-    for part in parts:
-        turns.update("".join(part["turns"]).encode())
-        n_turns += len(part["turns"])
-        chars += part["chars"]
-        if part["loss"] is not None:
-            loss.update(part["loss"].encode())
-            loss_chars += len(part["loss"])
-            replies += 1
-    return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), chars, replies

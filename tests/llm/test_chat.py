@@ -9,7 +9,8 @@ from collections import Counter, defaultdict
 import pytest
 
 from orderloom.errors import InvalidArgument
-from orderloom.llm.chat import ChatTemplate, expand_replies, read_back
+from orderloom.llm.chat import ChatTemplate, expand_replies
+from orderloom.llm.chat_audit import read_back
 from tests.llm.corpora import bag, with_clashes
 from tests.support import table_of
 
@@ -62,6 +63,7 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, template, turns_per
     examples = expand_replies(turns_of(spark, rows), template, turns_per_part)
     found = read_back(examples, template).drop("formatted_chars", "n_examples")
     assert bag(found) == expected_digests(rows)
+    assert bag(read_back(examples.repartition(7), template), *found.columns) == bag(found)
     last = "".join(row.text for row in examples.where("is_last").collect())
     assert last.count(template.turn_end) == len(rows)
     assert not any(control in last for control in template.reserved)
