@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import InvalidArgument
-from orderloom.llm.rows import keyed, row_key, text_or_empty, texts_of
+from orderloom.llm.rows import ROW_KEY, keyed, row_key, text_or_empty, texts_of
 from orderloom.llm.templates import UNIT, Reading, readings
 from orderloom.llm.words import running_total, window_hashes, within_one_text
 from orderloom.llm.workers import portions, ship_package
@@ -31,9 +31,9 @@ _FILTER_BITS_PER_WINDOW = 256
 # Each window sets two bits of the filter, taken from these places in its hash.
 _FILTER_SHIFTS = (0, 32)
 
-_WINDOWS = """
-    key struct<has_no_id: boolean, id: bigint, text_hash: bigint>, is_template boolean,
-    hash bigint, start bigint, width bigint, tokens bigint, slots array<bigint>
+_WINDOWS = f"""
+    key {ROW_KEY}, is_template boolean, hash bigint, start bigint, width bigint, tokens bigint,
+    slots array<bigint>
 """
 
 

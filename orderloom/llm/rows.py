@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from orderloom.runtime import use_all_cores
 
+# Its fields may be null, as in a key that was read from Parquet. A join between the two then needs
+# no cast, which would cost a shuffle.
+ROW_KEY = "struct<has_no_id: boolean, id: bigint, text_hash: bigint>"
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column with null read as empty."""
@@ -23,7 +27,7 @@ def row_key(id_column: str = "doc_id") -> Column:
         identifier.isNull().alias("has_no_id"),
         identifier.alias("id"),
         F.xxhash64(text_or_empty()).alias("text_hash"),
-    )
+    ).cast(ROW_KEY)
 
 
 def texts_of(documents: DataFrame) -> DataFrame:

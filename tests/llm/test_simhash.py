@@ -13,7 +13,7 @@ from orderloom.llm.components import connected_components
 from orderloom.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
 from tests.llm.brute_force import simhash, smallest_reachable
 from tests.llm.corpora import bag, documents, odd_documents, passed_on, prose, sample
-from tests.support import table_of
+from tests.support import plan_of, table_of
 
 
 def signed(value):
@@ -65,11 +65,13 @@ def test_odd_rows_are_each_answered(spark):
     assert bag(near_duplicate_groups(documents(spark, rows))) == expected
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays(spark, without_broadcasts):
     rows, text = odd_documents(), prose(1, 5000)
     copies = [(10, text), (11, text.upper()), (12, f"{text} more"), *[(None, text)] * 20]
     expected = [rows[0], *rows[3:6], *rows[7:12], copies[0]]
-    assert bag(drop_near_duplicates(documents(spark, rows + copies))) == passed_on(expected)
+    kept = drop_near_duplicates(documents(spark, rows + copies))
+    assert plan_of(kept).count(") Exchange") == 2
+    assert bag(kept) == passed_on(expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
