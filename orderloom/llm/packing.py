@@ -23,7 +23,7 @@ from orderloom.errors import InvalidArgument
 from orderloom.llm.rows import texts_of
 from orderloom.llm.tokens import TOKEN_ID, Encoder, worker_encoder
 from orderloom.llm.words import owners, running_total
-from orderloom.llm.workers import PORTION_BYTES, portions, ship_package
+from orderloom.llm.workers import PORTION_BYTES, kept_in_worker, portions, ship_package
 from orderloom.operators.ordered import count_before, with_preceding_in_slices
 from orderloom.operators.skew import SLICES_PER_TASK
 from orderloom.runtime import literal_rows, parallelism
@@ -120,7 +120,7 @@ def cut_documents(
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(definition.value)
+        encoder = kept_in_worker(worker_encoder, definition.value)
         for batch in batches:
             for portion in portions(batch["text"], 2 * PORTION_BYTES):
                 yield _pieces(batch[portion], encoder, capacity, end_id)

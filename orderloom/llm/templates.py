@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 import struct
 import unicodedata
@@ -13,6 +12,7 @@ import pyarrow as pa
 import xxhash
 
 from orderloom.llm.words import WordMemo, Words, owners, run_starts
+from orderloom.llm.workers import kept_in_worker
 
 # The placeholders. Any other symbol of a template is the hash of a word.
 NUMBER, NAME, UNIT = 1, 2, 3
@@ -69,7 +69,7 @@ def readings(texts: pa.Array) -> tuple[Reading, Reading]:
     reading is what finds a copy in capitals or in lower case.
     """
     words = Words(texts)
-    pairs, offsets = _memo().expand(words.encoded, _PAIR)
+    pairs, offsets = kept_in_worker(_memo).expand(words.encoded, _PAIR)
     symbols, values, owner = pairs["symbol"], pairs["value"].copy(), owners(offsets[words.bounds])
     kept = (symbols != NAME) | run_starts(symbols, owner)
     return Reading(values, values, owner), Reading(symbols[kept], values[kept], owner[kept])
@@ -87,7 +87,6 @@ def slot_type(token: str) -> int | None:
     return None
 
 
-@functools.cache
 def _memo() -> WordMemo:
     return WordMemo(lambda words: map(_canonical, words))
 

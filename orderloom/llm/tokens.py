@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import os
 from array import array
 
@@ -67,9 +66,8 @@ class Encoder:
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
-@functools.lru_cache(maxsize=1)
 def worker_encoder(definition: str) -> Encoder:
-    """The encoder for a tokenizer's JSON, kept from task to task. It uses the task's one core."""
+    """The encoder for a tokenizer's JSON, which uses just the task's one core."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(Tokenizer.from_str(definition))
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import functools
 import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +43,12 @@ def ship_package(spark: SparkSession) -> None:
     _supplied.add(context)
 
 
+@functools.lru_cache(maxsize=1)
+def kept_in_worker[T](make: Callable[..., T], *arguments: Any) -> T:
+    """``make(*arguments)``, kept from task to task until the worker is asked for something else."""
+    return make(*arguments)
+
+
 def portions(texts: pa.Array, size: int = PORTION_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``size`` bytes, which bound memory whatever the batch size."""
     filled = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
