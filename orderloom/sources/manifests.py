@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from orderloom import __version__
 from orderloom.errors import IntegrityError
 from orderloom.runtime import literal_rows, union_all, utc_now
+from orderloom.sources.digests import file_digests
 from orderloom.sources.files import Location, json_bytes
 from orderloom.sources.parquet import write_table
 
@@ -78,11 +79,10 @@ def digests_of(source: Location, skip_unreadable: bool = True) -> DataFrame:
     """``arquivo`` and ``sha256`` of a file, or of a folder's files but for its own records."""
     if not source.exists():
         return literal_rows(source.spark, _DIGEST)
-    reader, path = source.spark.read.format("binaryFile"), source.qualified()
-    files = reader.load(path, recursiveFileLookup=True, ignoreCorruptFiles=skip_unreadable)
-    below = f"nullif(substring(path, {len(path) + 2}), '')"
+    files = file_digests(source, skip_unreadable)
+    below = f"nullif(substring(path, {len(source.qualified()) + 2}), '')"
     name = f"coalesce({below}, substring_index(path, '/', -1)) AS arquivo"
-    return files.selectExpr(name, "sha2(content, 256) AS sha256").where(
+    return files.selectExpr(name, "sha256").where(
         f"arquivo != '{MANIFEST}' AND arquivo NOT LIKE '{DIGEST_TABLE}/%'"
     )
 
