@@ -45,6 +45,7 @@ from orderloom.llm.workers import ship_package
 from orderloom.runtime import parallelism, union_all
 
 # A task holds the blocks of this many shards' worth of text, and streams the probes past them.
+# It settles the extended windows of as many, one shard's worth at a time.
 SHARDS_PER_INDEX_BUCKET = 32
 
 _LAST_ID = np.iinfo(np.int64).max
@@ -91,8 +92,9 @@ def remove_repeated_passages(
             lambda rows, replies: _Shard(rows, layout).claims(replies),
             f"{_PACKET}, digests array<bigint>, holders array<bigint>",
         )
-        .repartitionById(layout.window_buckets, "bucket")
-        .mapInArrow(_settle_claims, "shard int, preceded array<int>")
+        .repartitionById(layout.index_buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(_settle_claims, "shard int, preceded array<int>")
     )
     return (
         sharded.groupBy("shard")
@@ -256,11 +258,8 @@ class _BlockIndex:
         return _replies(self.shards[is_hit], hits=self.addresses[is_hit])
 
 
-def _settle_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tell each shard the slots of its windows that a smaller id holds elsewhere."""
-    if not (received := list(batches)):
-        return
-    packets = pa.concat_batches(received)
+def _settle_claims(packets: pa.Table) -> pa.Table:
+    """Tell each shard the slots of one bucket's windows that a smaller id holds elsewhere."""
     shards, addresses = _unpack(packets)
     digests, holders = _flat(packets["digests"]), _flat(packets["holders"])
     sizes = pc.list_value_length(packets["holders"]).to_numpy()
@@ -271,7 +270,7 @@ def _settle_claims(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     first = run_starts(addresses[order], digests[order])
     earliest = np.minimum.reduceat(holders[order], np.flatnonzero(first))[np.cumsum(first) - 1]
     later = np.sort(order[holders[order] > earliest])
-    yield _replies(shards[later], preceded=slots[later])
+    return pa.table(_replies(shards[later], preceded=slots[later]))
 
 
 def _addresses(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -296,7 +295,7 @@ def _replies(shards: np.ndarray, **payload: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"shard": shards[firsts], **lists})
 
 
-def _unpack(packets: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(packets: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The shard and the address of every window in some packets."""
     sizes = pc.list_value_length(packets["fingerprints"]).to_numpy()
     buckets = np.repeat(packets["bucket"].to_numpy().astype(np.int64) << 32, sizes)
