@@ -2,28 +2,64 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm.names import ALL_GIVEN_NAMES, TITLES
+from orderloom.llm.names import (
+    INTRODUCTIONS,
+    STREET_ENDINGS,
+    STREET_PARTICLES,
+    STREETS_AFTER_NAME,
+    STREETS_BEFORE_NAME,
+    TITLES,
+)
 
 EMAIL, IP_ADDRESS, IBAN, CARD = "email", "ip_address", "iban", "card"
 NATIONAL_ID, PHONE, SECRET = "national_id", "phone", "secret"
+IPV6_ADDRESS, MAC_ADDRESS, STREET = "ipv6_address", "mac_address", "street_address"
 GIVEN_NAME, FAMILY_NAME = "given_name", "family_name"
 
 # Prefixes by which well-known kinds of access key can be told.
 KEY_PREFIX = "(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abp]-)"
 
+
+def _one_of(words: Iterable[str]) -> str:
+    return f"(?:{'|'.join(words)})"
+
+
+_START, _END = r"(?<![\p{IsLatin}\p{IsCyrillic}\p{IsGreek}\d])", r"(?![\p{Ll}\p{Lu}\d])"
+_NAME_WORD = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
+_TITLE = rf"{_one_of(TITLES)}\.? "
+_FULL_NAME = rf"(?!{_TITLE}){_NAME_WORD}(?: (?!{_TITLE}){_NAME_WORD}){{0,2}}"
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+_HEXTET = r"\p{XDigit}{1,4}+"
+_HEXTETS = rf"{_HEXTET}(?::{_HEXTET}){{0,5}}"
+_NOT_ALL_ZERO = r"(?=[0:-]{0,38}+\p{XDigit})"
+_NAMED_STREET = (
+    rf"{_one_of(STREETS_BEFORE_NAME)}(?: {_one_of(STREET_PARTICLES)}){{0,2}}"
+    rf"(?: {_NAME_WORD}){{1,3}}"
+)
 # Tried in this order. Groups repeat a bounded number of times, so long texts need no deep stack.
 _FORMATS = {
     EMAIL: r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
     IP_ADDRESS: rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    # A shortened address must be global or local, which tells it from a scope in source code.
+    IPV6_ADDRESS: rf"(?={_HEXTET}:){_NOT_ALL_ZERO}(?:(?:{_HEXTET}:){{7}}{_HEXTET}"
+    rf"|(?=(?i:[23]\w|f[cd])\w\w:|(?i:fe80):){_HEXTETS}::(?:{_HEXTETS})?)(?![:.]\p{{XDigit}})",
+    MAC_ADDRESS: rf"(?=..[:-]){_NOT_ALL_ZERO}"
+    r"(?:\p{XDigit}{2}[:-]){5}\p{XDigit}{2}(?![:-]\p{XDigit})",
     IBAN: r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     CARD: r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     NATIONAL_ID: r"\d{3}-\d\d-\d{4}|\d{3}\.\d{3}\.\d{3}-\d\d",
     PHONE: r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?\d{3,5}[ .-]?|\d{3}[.-]\d{3}[.-])\d{4}"
     r"|\+\d(?:[ .-]?\d){7,14}",
+    STREET: rf"(?<!\d[.,])\d{{1,5}}+,? "
+    rf"(?:(?:{_NAME_WORD} ){{1,3}}{_one_of(STREETS_AFTER_NAME)}|{_NAMED_STREET})"
+    rf"|(?=\p{{Lu}})(?:{_NAMED_STREET}|{_NAME_WORD}(?<={_one_of(STREET_ENDINGS)}))"
+    r",? \d{1,5}+(?![.-]\d| \d{4}\b)",
 }
 _LABELS = "(?i:token|secret|password|passwd|api[_-]?key|access[_-]?key|secret[_-]?key)"
 _SECRET = (
@@ -31,19 +67,15 @@ _SECRET = (
     rf"""|(?<=[:="']|[:=] )(?<={_LABELS}["']? ?[:=] ?["']?)(?=[\w+/-]{{0,64}}\d)[\w+/-]{{8,}}+"""
 )
 
-_START, _END = r"(?<![\p{IsLatin}\p{IsCyrillic}\p{IsGreek}\d])", r"(?![\p{Ll}\p{Lu}\d])"
-_NAME_WORD = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
-_TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-_PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}"
-    rf"(?:{_TITLE}|(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {_NAME_WORD}))"
-    rf"((?!{_TITLE}){_NAME_WORD}(?: (?!{_TITLE}){_NAME_WORD}){{0,2}}){_END}"
-)
 
-
-def names_in(text: Column) -> Column:
-    """The distinct words of the names that follow a title or start with a known given name."""
-    people = F.regexp_extract_all(text, F.lit(_PERSON), 1)
+def names_in(text: Column, given: list[str]) -> Column:
+    """The distinct words of the names after a title or introduction, or with a ``given`` name."""
+    person = (
+        rf"(?=\p{{Lu}}){_START}"
+        rf"(?:(?=.\p{{Ll}}++\.? \p{{Lu}})(?:{_TITLE}|(?={_one_of(given)} {_NAME_WORD}))"
+        rf"|(?<=\p{{L}} )(?<=(?iu:{_one_of(INTRODUCTIONS)}) ))({_FULL_NAME}){_END}"
+    )
+    people = F.regexp_extract_all(text, F.lit(person), 1)
     return F.array_distinct(F.flatten(F.transform(people, lambda name: F.split(name, " "))))
 
 
@@ -62,9 +94,9 @@ def mentions_in(text: Column, names: Column) -> Column:
     return F.when(may_have_any, F.regexp_extract_all(text, mention_pattern(names), 0))
 
 
-def kind_of(mention: Column) -> Column:
+def kind_of(mention: Column, given: list[str]) -> Column:
     """The type of entity that a mention is."""
-    kind = F.when(mention.isin(ALL_GIVEN_NAMES), GIVEN_NAME)
+    kind = F.when(mention.isin(given), GIVEN_NAME)
     for name, pattern in {**_FORMATS, FAMILY_NAME: _NAME_WORD}.items():
         kind = kind.when(mention.rlike(rf"\A(?:{pattern})\z"), name)
     return kind.otherwise(SECRET)
@@ -77,5 +109,18 @@ def identity_of(mention: Column, kind: Column) -> Column:
         F.when(kind == PHONE, F.right(national, F.lit(10)))
         .when(kind.isin(CARD, NATIONAL_ID, IBAN), F.regexp_replace(mention, r"\W", ""))
         .when(kind == EMAIL, F.lower(mention))
+        .when(kind == MAC_ADDRESS, F.lower(F.regexp_replace(mention, r"\W", "")))
+        .when(kind == IPV6_ADDRESS, _written_out(F.lower(mention)))
         .otherwise(mention)
     )
+
+
+def _written_out(address: Column) -> Column:
+    """The 32 digits of an IPv6 address, with the zeros that its spelling leaves out."""
+
+    def digits(part: Column) -> Column:
+        groups = F.regexp_extract_all(part, F.lit(_HEXTET), 0)
+        return F.array_join(F.transform(groups, lambda group: F.lpad(group, 4, "0")), "")
+
+    zeros = F.repeat(F.lit("0000"), 8 - F.regexp_count(address, F.lit(_HEXTET)))
+    return F.call_function("array_join", F.transform(F.split(address, "::"), digits), zeros)

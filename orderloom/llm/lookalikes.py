@@ -8,13 +8,15 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm import entities
-from orderloom.llm.names import GENDERED_ENDINGS, LETTERS
+from orderloom.llm import entities, names
 
 # If this many draws are all taken, the format has run out of values, and later draws are longer.
 DRAWS_PER_LENGTH = 16
 
-_ENDING = rf"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})\z"
+_ENDING = rf"(?<=..)(?:{'|'.join(names.GENDERED_ENDINGS)})\z"
+_STREET_ENDING = rf"(?<=.)(?:{'|'.join(names.STREET_ENDINGS)}),?\z"
+_STREET_WORDS = [*names.STREETS_AFTER_NAME, *names.STREETS_BEFORE_NAME, *names.STREET_PARTICLES]
+_HEX_LETTERS = "abcdef"
 
 
 def stem(kind: Column, identity: Column) -> Column:
@@ -27,9 +29,14 @@ def model(kind: Column, identity: Column, draw: Column) -> Column:
     """The value whose shape a draw takes: the identity, made longer after many failed draws."""
     extra = (draw / DRAWS_PER_LENGTH).cast("int")
     longer_word = F.overlay(identity, F.repeat(F.lit("x"), extra), 2, 0)
-    longer_code = F.concat(identity, F.repeat(F.lit("0"), extra))
+    longer_code = F.concat(identity, F.repeat(F.lit("1"), extra))
     is_word = kind.isin(entities.FAMILY_NAME, entities.EMAIL)
-    return F.when(is_word, longer_word).otherwise(longer_code)
+    longer_number = F.regexp_replace(identity, F.lit(r"(?<=\d)(?!\d)"), F.repeat(F.lit("1"), extra))
+    return (
+        F.when(is_word, longer_word)
+        .when(kind == entities.STREET, longer_number)
+        .otherwise(longer_code)
+    )
 
 
 def invent(kind: Column, like: Column, seed: Column) -> Column:
@@ -38,6 +45,9 @@ def invent(kind: Column, like: Column, seed: Column) -> Column:
         entities.FAMILY_NAME: _family_name,
         entities.EMAIL: _email,
         entities.IP_ADDRESS: _ip_address,
+        entities.IPV6_ADDRESS: _hex_address,
+        entities.MAC_ADDRESS: _hex_address,
+        entities.STREET: _street_address,
         entities.CARD: _card,
         entities.IBAN: _iban,
         entities.SECRET: _secret,
@@ -58,25 +68,42 @@ def spelled_like(mention: Column, kind: Column, identity: Column, surrogate: Col
     def cased(character: Column, at: Column) -> Column:
         return _in_case_of(F.substr(mention, at + 1, F.lit(1)), character)
 
+    def between_zeros(character: Column, at: Column) -> Column:
+        place = F.regexp_count(F.left(mention, at + 1), F.lit(r"[^0\W]"))
+        new = F.substr(F.replace(surrogate, F.lit("0")), place, F.lit(1))
+        return F.when(character.rlike(r"[^0\W]"), _in_case_of(character, new)).otherwise(character)
+
     overflow = F.substr(surrogate, F.length(identity) + 1)
+    is_hex = kind.isin(entities.IPV6_ADDRESS, entities.MAC_ADDRESS)
     return (
         F.when(kind == entities.EMAIL, _per_character(surrogate, cased))
         .when(mention == identity, surrogate)
+        .when(is_hex, F.concat(_per_character(mention, between_zeros), overflow))
         .otherwise(F.concat(_per_character(mention, poured), overflow))
     )
 
 
 def _family_name(like: Column, seed: Column) -> Column:
-    letters = F.lit(list(LETTERS["Latin"]))
-    for script, alphabets in LETTERS.items():
-        is_in_script = like.rlike(rf"\A\p{{Is{script}}}")
-        letters = F.when(is_in_script, F.lit(list(alphabets))).otherwise(letters)
-    return _keeping(like, _ENDING, lambda rest: _word(rest, seed, letters))
+    return _keeping(like, _ENDING, lambda rest: _word(rest, seed))
 
 
 def _email(like: Column, seed: Column) -> Column:
-    letters = F.lit(list(LETTERS["Latin"]))
-    return _keeping(like, r"\.[^.]+\z", lambda rest: _word(rest, seed, letters))
+    return _keeping(like, r"\.[^.]+\z", lambda rest: _word(rest, seed))
+
+
+def _street_address(like: Column, seed: Column) -> Column:
+    """Another name and house number in the same kind of street."""
+
+    def changed(word: Column, at: Column) -> Column:
+        new = _keeping(word, _STREET_ENDING, lambda rest: _word(rest, F.struct(seed, at)))
+        return F.when(word.isin(_STREET_WORDS), word).otherwise(F.regexp_replace(new, r"\A0", "1"))
+
+    return F.array_join(F.transform(F.split(like, " "), changed), " ")
+
+
+def _hex_address(like: Column, seed: Column) -> Column:
+    """Zeros exactly where they were, so that every shortened spelling fits the surrogate too."""
+    return _redrawn(like, seed, lambda _letter, _at: F.lit(_HEX_LETTERS), digits="123456789")
 
 
 def _ip_address(like: Column, seed: Column) -> Column:
@@ -118,29 +145,44 @@ def _iban(like: Column, seed: Column) -> Column:
 def _secret(like: Column, seed: Column) -> Column:
     prefix = F.regexp_extract(like, rf"\A{entities.KEY_PREFIX}", 0)
     general = F.concat(prefix, _code(F.substr(like, F.length(prefix) + 1), seed))
-    return F.when(like.rlike(r"\A\p{XDigit}+\z"), _code(like, seed, "abcdef")).otherwise(general)
+    is_hex = like.rlike(r"\A\p{XDigit}+\z")
+    return F.when(is_hex, _code(like, seed, _HEX_LETTERS)).otherwise(general)
+
+
+def _word(like: Column, seed: Column) -> Column:
+    """Consonants and vowels in turn, each in the script of the letter it replaces, else Latin."""
 
+    def letters_for(letter: Column, at: Column) -> Column:
+        of_script = [
+            F.when(letter.rlike(rf"\p{{Is{script}}}"), F.lit(list(alphabets)))
+            for script, alphabets in names.LETTERS.items()
+        ]
+        return F.coalesce(*of_script, F.lit(list(names.LETTERS["Latin"])))[at % 2]
 
-def _word(like: Column, seed: Column, letters: Column) -> Column:
-    """Consonants and vowels in turn, which can be pronounced."""
-    return _redrawn(like, seed, lambda at: letters[at % 2])
+    return _redrawn(like, seed, letters_for)
 
 
 def _code(like: Column, seed: Column, letters: str = string.ascii_lowercase) -> Column:
-    return _redrawn(like, seed, lambda _at: F.lit(letters))
+    return _redrawn(like, seed, lambda _letter, _at: F.lit(letters))
 
 
-def _redrawn(like: Column, seed: Column, letters_at: Callable[[Column], Column]) -> Column:
-    """A digit for each digit and a letter of the same case for each letter; the rest stays."""
+def _redrawn(
+    like: Column,
+    seed: Column,
+    letters_for: Callable[[Column, Column], Column],
+    digits: str = string.digits,
+) -> Column:
+    """One of ``digits`` for each of them and a letter of the same case for each letter."""
 
     def redraw(character: Column, at: Column) -> Column:
         def one_of(alphabet: Column) -> Column:
             choice = F.pmod(F.xxhash64(seed, at), F.length(alphabet)).cast("int")
             return F.substr(alphabet, choice + 1, F.lit(1))
 
+        letter = one_of(letters_for(character, at))
         return (
-            F.when(character.rlike(r"\d"), one_of(F.lit(string.digits)))
-            .when(character.rlike(r"\p{L}"), _in_case_of(character, one_of(letters_at(at))))
+            F.when(character.rlike(f"[{digits}]"), one_of(F.lit(digits)))
+            .when(character.rlike(r"\p{L}"), _in_case_of(character, letter))
             .otherwise(character)
         )
 

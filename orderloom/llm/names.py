@@ -1,7 +1,13 @@
-"""Common given names, titles and letters, for finding people and inventing others."""
+"""Common given names, titles, street words and letters, to find people and invent others."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+from orderloom.errors import InvalidArgument
+
+NamePools = Mapping[tuple[str, str], Sequence[str]]
+
 # Given names by script and by the gender that they usually signal.
 GIVEN_NAMES = {
     ("Latin", "feminine"): """
@@ -23,11 +29,19 @@ GIVEN_NAMES = {
     ("Greek", "feminine"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("Greek", "masculine"): "Γεώργιος Γιάννης Δημήτρης Κώστας Νίκος Παναγιώτης Χρήστος".split(),
 }
-ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 # Forms of address that announce a name. They stay in the text.
 TITLES = "Dr Dra Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Mx Prof Señor Señora Sr Sra".split()
 
+# Phrases by which people introduce themselves. They stay in the text.
+INTRODUCTIONS = ("my name is", "ich heiße", "je m'appelle", "me llamo", "meu nome é", "меня зовут")
+
+# Words for kinds of street, by where they stand in an address. A surrogate keeps them.
+STREETS_AFTER_NAME = "Ave Avenue Blvd Boulevard Drive Lane Rd Road St Street Terrace".split()
+STREETS_BEFORE_NAME = "Avenida Avenue Boulevard Calle Rua Rue avenue boulevard rue".split()
+STREET_ENDINGS = "allee gasse strasse straße weg".split()
+STREET_PARTICLES = "da das de del des do dos du la".split()
+
 # Endings of family names that show gender. A surrogate keeps them.
 GENDERED_ENDINGS = """
     ов ова ев ева ин ина ский ская ος ου ης ας ski ska cki cka ová dóttir sson
@@ -39,3 +53,13 @@ LETTERS = {
     "Cyrillic": ("бвгджзклмнпрстфш", "аеиоу"),
     "Greek": ("βγδζθκλμνπρτφχ", "αεηιου"),
 }
+
+
+def pooled(pools: NamePools) -> list[str]:
+    """All given names of the pools, refusing pools that cannot be permuted."""
+    names = [name for pool in pools.values() for name in pool]
+    if min(map(len, pools.values()), default=0) < 2 or len(set(names)) < len(names):
+        raise InvalidArgument("a pool needs two given names or more, and no name may come twice")
+    if not all(name.isalpha() and name.istitle() for name in names):
+        raise InvalidArgument("a given name is one capitalised word")
+    return names

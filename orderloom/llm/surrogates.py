@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.crypto import SecretKey
 from orderloom.llm import entities, lookalikes
-from orderloom.llm.names import ALL_GIVEN_NAMES, GIVEN_NAMES, TITLES
+from orderloom.llm.names import GIVEN_NAMES, TITLES, NamePools, pooled
 from orderloom.llm.rows import row_key, texts_of, with_edits
 from orderloom.operators.skew import lookup_join
 from orderloom.runtime import union_all, with_columns_once
@@ -23,27 +23,32 @@ from orderloom.sources.parquet import materialize, write_table
 _DRAWS_PER_RETRY = 8
 
 
-def replace_entities(documents: DataFrame, key: SecretKey) -> DataFrame:
+def replace_entities(
+    documents: DataFrame, key: SecretKey, given_names: NamePools = GIVEN_NAMES
+) -> DataFrame:
     """One row per input row: ``doc_id``, the ``text`` with surrogates, ``n_entities``, ``kinds``.
 
     Names keep their gender, script and capitals, and titles stay. Numbers keep their length and
     separators, phones their country code, and cards and IBANs get valid check digits. E-mail
-    addresses and credentials keep their shape. The same key and corpus give the same result.
+    addresses keep their shape and script, credentials their shape, street addresses their kind of
+    street, and IPv6 and MAC addresses their zeros. The same key and corpus give the same result.
+    ``given_names`` lists the given names to look for, by script and gender.
 
     A text without entities is returned as it is, null included. Ids may be null or repeated, since
     a row's answer depends on its text alone. Other columns are ignored. The tables that hold real
     entities are removed before this returns.
     """
+    given = pooled(given_names)
     with temporary_folder(documents.sparkSession, "entities") as folder:
-        mentions = write_table(_mentions(documents), folder / "mentions").rows
-        surrogates = assign_surrogates(mentions, key, folder)
+        mentions = write_table(_mentions(documents, given), folder / "mentions").rows
+        surrogates = assign_surrogates(mentions, key, folder, given_names)
         placed = lookup_join(mentions, surrogates, ["kind", "identity"], "inner", ["key", "number"])
         spelled = lookalikes.spelled_like(*map(F.col, ("mention", "kind", "identity", "surrogate")))
         edits = F.sort_array(F.collect_set(F.struct("number", "kind", spelled.alias("spelled"))))
         per_document = materialize(placed.groupBy("key").agg(edits.alias("edits")), "surrogates")
 
     text = F.col("row.text")
-    gaps = F.split(text, entities.mention_pattern(entities.names_in(text)))
+    gaps = F.split(text, entities.mention_pattern(entities.names_in(text, given)))
     pieces = F.zip_with(gaps, "edits.spelled", lambda gap, new: F.concat_ws("", gap, new))
     return with_edits(documents.select("doc_id", "text"), per_document).select(
         "row.doc_id",
@@ -53,10 +58,12 @@ def replace_entities(documents: DataFrame, key: SecretKey) -> DataFrame:
     )
 
 
-def assign_surrogates(found: DataFrame, key: SecretKey, folder: Location) -> DataFrame:
+def assign_surrogates(
+    found: DataFrame, key: SecretKey, folder: Location, given_names: NamePools = GIVEN_NAMES
+) -> DataFrame:
     """A distinct ``surrogate`` for each ``kind`` and ``identity``, stored under ``folder``."""
     real = write_table(found.select("kind", "identity").distinct(), folder / "real").rows
-    settled = [_permuted_given_names(found.sparkSession, key)]
+    settled = [_permuted_given_names(found.sparkSession, key, given_names)]
     waiting, draws = real.where(F.col("kind") != entities.GIVEN_NAME), range(1)
     while True:
         taken = [real.selectExpr("identity AS surrogate")]
@@ -73,12 +80,13 @@ def assign_surrogates(found: DataFrame, key: SecretKey, folder: Location) -> Dat
         draws = range(draws.stop, draws.stop + _DRAWS_PER_RETRY)
 
 
-def _mentions(documents: DataFrame) -> DataFrame:
+def _mentions(documents: DataFrame, given: list[str]) -> DataFrame:
     text, mention = F.col("text"), F.col("mention")
-    per_document = {"key": row_key(), "names": entities.names_in(text)}
+    per_document = {"key": row_key(), "names": entities.names_in(text, given)}
     named = with_columns_once(texts_of(documents), per_document)
     numbered = F.posexplode(entities.mentions_in(text, F.col("names"))).alias("number", "mention")
-    typed = with_columns_once(named.select("key", numbered), {"kind": entities.kind_of(mention)})
+    kind = entities.kind_of(mention, given)
+    typed = with_columns_once(named.select("key", numbered), {"kind": kind})
     return typed.withColumn("identity", entities.identity_of(mention, F.col("kind")))
 
 
@@ -97,16 +105,16 @@ def _first_free_draw(
         seeded, {"surrogate": lookalikes.invent(kind, F.col("model"), F.col("seed"))}
     )
     return (
-        drawn.where(~F.col("surrogate").isin([*ALL_GIVEN_NAMES, *TITLES]))
+        drawn.where(~F.col("surrogate").isin(TITLES))
         .join(taken, "surrogate", "left_anti")
         .groupBy("kind", "identity")
         .agg(F.min_by("surrogate", "draw").alias("surrogate"))
     )
 
 
-def _permuted_given_names(spark: SparkSession, key: SecretKey) -> DataFrame:
+def _permuted_given_names(spark: SparkSession, key: SecretKey, given_names: NamePools) -> DataFrame:
     """Each name maps to the next in a keyed order of its pool: one cycle, so none stays itself."""
-    pools = F.lit([" ".join(names) for names in GIVEN_NAMES.values()])
+    pools = F.lit([" ".join(names) for names in given_names.values()])
     names = spark.range(1, numPartitions=1).select(F.posexplode(pools).alias("pool", "names"))
     names = names.select("pool", F.explode(F.split("names", " ")).alias("identity"))
     order = Window.partitionBy("pool").orderBy("rank")
