@@ -29,7 +29,9 @@ def _one_of(words: Iterable[str]) -> str:
     return f"(?:{'|'.join(words)})"
 
 
-_START, _END = r"(?<![\p{IsLatin}\p{IsCyrillic}\p{IsGreek}\d])", r"(?![\p{Ll}\p{Lu}\d])"
+# No entity starts inside a word or with a plain lower-case word. The cheap tests come first.
+_START = r"(?<![a-z])(?!\p{Ll}*+[.,]?\s)(?<![\p{IsLatin}\p{IsCyrillic}\p{IsGreek}\d])"
+_END = r"(?![\p{Ll}\p{Lu}\d])"
 _NAME_WORD = r"(?:\p{Lu}['’]|Ma?c(?=\p{Lu}))?\p{Lu}\p{Ll}{1,30}+(?:-\p{Lu}\p{Ll}{1,30}+)?"
 _TITLE = rf"{_one_of(TITLES)}\.? "
 _FULL_NAME = rf"(?!{_TITLE}){_NAME_WORD}(?: (?!{_TITLE}){_NAME_WORD}){{0,2}}"
@@ -90,7 +92,8 @@ def mention_pattern(names: Column) -> Column:
 
 def mentions_in(text: Column, names: Column) -> Column:
     """The mentions in order. A text that has no name and nothing that a format needs is skipped."""
-    may_have_any = (F.size(names) > 0) | text.rlike(r"[\d@]") | text.rlike(KEY_PREFIX)
+    has_bare_key = text.contains("AKIA") | text.contains("ASIA")
+    may_have_any = (F.size(names) > 0) | text.rlike("[0-9@:_-]") | has_bare_key
     return F.when(may_have_any, F.regexp_extract_all(text, mention_pattern(names), 0))
 
 
