@@ -6,8 +6,10 @@ documents as they are. Rows and copy are cut into parts of bounded size.
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,30 +81,43 @@ class VersionArchive:
 
 
 def _as_texts(version: Version, rows_per_part: int) -> DataFrame:
-    def parts(count: str) -> int:
-        return max(1, math.ceil(version.facts[count] / rows_per_part))
-
     folder, header = version.folder, f"{','.join(PUBLISHED.columns)}\n"
     line = csv_line(PUBLISHED.columns)
     block = F.concat(F.replace(F.base64("bloco"), F.lit("\r\n")), F.lit("\n"))
     documents = [name for name in NAMED_FILES if name not in (DATA_FILE, COPY_FILE)]
     return union_all(
         [
-            _in_parts(version.rows(), line, DATA_FILE, parts("linhas_publicadas"), header),
-            _in_parts(read_table(folder, SOURCE_COPY), block, COPY_FILE, parts("linhas_origem")),
+            _in_parts(version.rows(), line, DATA_FILE, rows_per_part, header),
+            _in_parts(read_table(folder, SOURCE_COPY), block, COPY_FILE, 1),
             _documents(folder.spark, {name: (folder / name).read_bytes() for name in documents}),
         ]
     )
 
 
-def _in_parts(rows: DataFrame, line: Column, name: str, parts: int, header: str = "") -> DataFrame:
-    """Deal lines into files by hash. The first has the plain name, and exists even if empty."""
-    dealt = rows.select(line.alias("line")).withColumn("part", F.pmod(F.xxhash64("line"), parts))
-    first = literal_rows(rows.sparkSession, "part bigint", [{"part": 0}])
-    return (
-        union_all([dealt, first])
-        .groupBy(F.concat_ws(".", F.lit(name), F.nullif("part", F.lit(0))).alias("nome"))
-        .agg(F.concat_ws("", F.lit(header), F.sort_array(F.collect_list("line"))).alias("conteudo"))
+def _in_parts(rows: DataFrame, line: Column, name: str, size: int, header: str = "") -> DataFrame:
+    """Cut the lines of a stored table into files of at most ``size`` lines, where they are read.
+
+    The tasks take the part numbers in turns, so none is used twice and nothing is shuffled. The
+    first file has the plain name, and exists even if empty.
+    """
+    lines = rows.select(line.cast("binary").alias("line"))
+    tasks = lines.rdd.getNumPartitions()
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        runs = (b["line"].slice(start, size) for b in batches for start in range(0, len(b), size))
+        turn = None
+        for turn, run in enumerate(runs):
+            whole = pa.ListArray.from_arrays([0, len(run)], run)
+            text = pc.binary_join(whole, pa.scalar(b"", run.type))
+            yield pa.record_batch({"turn": [turn], "text": text})
+        if turn is None:
+            yield pa.record_batch({"turn": [0], "text": [b""]})
+
+    texts = lines.coalesce(tasks).mapInArrow(cut, "turn bigint, text binary")
+    parts = texts.withColumn("part", F.col("turn") * tasks + F.spark_partition_id())
+    return parts.where("part = 0 OR length(text) > 0").select(
+        F.concat_ws(".", F.lit(name), F.nullif("part", F.lit(0))).alias("nome"),
+        F.concat(F.lit(header), F.col("text").cast("string")).alias("conteudo"),
     )
 
 

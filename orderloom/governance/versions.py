@@ -16,10 +16,10 @@ from orderloom.functions.money import AMOUNTS, sums
 from orderloom.governance.keys import Keys
 from orderloom.governance.privacy import PUBLISHED, published_rows
 from orderloom.governance.rules import broken_order_rules, valid_orders
-from orderloom.operators.compare import agreement, hex_sums
+from orderloom.operators.compare import agreement, hex_sums_of, lane_totals
 from orderloom.operators.rules import require_valid
 from orderloom.period import Period
-from orderloom.runtime import concurrently, with_columns_once
+from orderloom.runtime import concurrently
 from orderloom.sources import manifests
 from orderloom.sources.files import Location, json_bytes
 from orderloom.sources.parquet import read_table, write_table
@@ -126,8 +126,9 @@ class Version:
         """Write the published rows, an encrypted copy of the selection, documents and manifest."""
         orders = selection.extract(source)
         sealed_rows = Observation()
-        plain = _with_macs(orders, keys).observe(sealed_rows, _mac_sum()).drop("_mac")
-        rows, blocks = published_rows(orders, keys.pseudonym), seal(plain, keys.encryption)
+        sealed = seal(orders, keys.encryption, _row_mac(keys))
+        blocks = sealed.observe(sealed_rows, lane_totals("somas").alias("sum")).drop("somas")
+        rows = published_rows(orders, keys.pseudonym)
         published, copy = concurrently(
             folder.spark,
             lambda: write_table(rows, folder / PUBLISHED.name, *indicators()),
@@ -180,7 +181,7 @@ class Version:
         """Decrypt the whole source copy, writing nothing, and refuse one that is not as signed."""
         if not is_readable(read_table(self.folder, SOURCE_COPY), keys.encryption):
             raise IntegrityError(f"the copy in {self.name} is unreadable", motivo=COPY_UNREADABLE)
-        (found,) = _with_macs(self.source_orders(keys), keys).agg(_mac_sum()).first()
+        found = hex_sums_of(self.source_orders(keys), _row_mac(keys))
         if _source_digest(found, keys) != self.facts["impressao_origem"]:
             raise IntegrityError(f"the copy in {self.name} holds other rows", motivo=SOURCE_DIFFERS)
 
@@ -204,12 +205,8 @@ def indicators() -> list[Column]:
     return [F.count("pedido_id").alias("pedidos_concluidos"), *sums(*AMOUNTS)]
 
 
-def _with_macs(orders: DataFrame, keys: Keys) -> DataFrame:
-    return with_columns_once(orders, {"_mac": keys.encryption.hmac(row_json(ORDERS.columns))})
-
-
-def _mac_sum() -> Column:
-    return hex_sums(F.col("_mac")).alias("sum")
+def _row_mac(keys: Keys) -> Column:
+    return keys.encryption.hmac(row_json(ORDERS.columns))
 
 
 def _source_digest(mac_sum: str, keys: Keys) -> str:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ CHANGED = "alterado"
 
 AGREEMENT = "tabela string, iguais bigint, ausentes bigint, extras bigint, diferentes bigint"
 
+# A digest is summed in lanes of so many hex digits; ``LANE_SUMS`` is the type of their subtotals.
+LANE_SUMS = "array<decimal(28, 0)>"
+_LANES = 4
+_LANE_DIGITS = 15
+
 
 def align(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Match two tables that have unique, non-null keys, on the columns of the first.
@@ -83,14 +90,49 @@ def digest_sum(text: Column) -> Column:
     return hex_sums(F.sha2(text, 256), lanes=1)
 
 
-def hex_sums(digest: Column, lanes: int = 4) -> Column:
+def hex_sums(digest: Column, lanes: int = _LANES) -> Column:
     """An aggregate that sums each of the first ``lanes`` runs of 15 hex digits of a digest.
 
     Over keyed digests, it identifies a set of rows against anyone who lacks the key.
     """
-    numbers = [F.conv(F.substring(digest, 1 + 15 * lane, 15), 16, 10) for lane in range(lanes)]
-    totals = [F.sum(number.cast("bigint").cast("decimal(28, 0)")) for number in numbers]
-    return F.concat_ws(" ", *[F.coalesce(total.cast("string"), F.lit("0")) for total in totals])
+    runs = [F.substring(digest, 1 + _LANE_DIGITS * lane, _LANE_DIGITS) for lane in range(lanes)]
+    return _joined_sums(F.conv(run, 16, 10).cast("bigint").cast("decimal(28, 0)") for run in runs)
+
+
+def lane_summer() -> Callable[[pa.Array], pa.Array]:
+    """A function from an Arrow batch of SHA-256 hex digests to its one value of ``LANE_SUMS``.
+
+    It adds the digits place by place, since converting each digest to numbers costs several times
+    more than computing it.
+    """
+
+    # Nested, so that it is sent by value and executors need not import this package.
+    def sum_lanes(digests: pa.Array) -> pa.Array:
+        fixed = digests.drop_null().cast(pa.binary(64))
+        codes = np.frombuffer(fixed.buffers()[1], np.uint8, 64 * len(fixed), 64 * fixed.offset)
+        places = ((codes & 15) + 9 * (codes >> 6)).reshape(-1, 64).sum(axis=0, dtype=np.int64)
+        lanes = places[: _LANES * _LANE_DIGITS].reshape(_LANES, -1).tolist()
+        totals = [sum(total * 16**n for n, total in enumerate(reversed(lane))) for lane in lanes]
+        return pa.array([totals], pa.list_(pa.decimal128(28, 0)))
+
+    return sum_lanes
+
+
+def lane_totals(subtotals: str) -> Column:
+    """An aggregate over a column of ``LANE_SUMS`` that equals ``hex_sums`` of their digests."""
+    return _joined_sums(F.col(subtotals)[lane] for lane in range(_LANES))
+
+
+def hex_sums_of(rows: DataFrame, digest: Column) -> str:
+    """``hex_sums`` of a SHA-256 hex digest over a whole table, added up batch by batch."""
+    sum_lanes = lane_summer()
+
+    def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"somas": sum_lanes(batch["digest"])})
+
+    subtotals = rows.select(digest.alias("digest")).mapInArrow(subtotal, f"somas {LANE_SUMS}")
+    return subtotals.agg(lane_totals("somas")).first()[0]
 
 
 def row_hash(columns: Sequence[str]) -> Column:
@@ -101,3 +143,7 @@ def row_hash(columns: Sequence[str]) -> Column:
 def checksum(columns: Sequence[str]) -> Column:
     """An aggregate that changes when the rows do, whatever their order. It is not forge-proof."""
     return F.coalesce(F.sum(row_hash(columns).cast("decimal(28, 0)")).cast("string"), F.lit("0"))
+
+
+def _joined_sums(numbers: Iterable[Column]) -> Column:
+    return F.concat_ws(" ", *[F.coalesce(F.sum(n).cast("string"), F.lit("0")) for n in numbers])

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ _DIALECT = {
 _NULL_MARKER = "\0absent\0"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
+_NEVER_QUOTED = ("int", "bigint", "date")
+
 # Everything up to the next line end that is not inside quotes.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 
@@ -94,9 +98,11 @@ def read_separate_files(folder: Location, table: Table, splittable: bool = False
 def csv_line(columns: Sequence[str]) -> Column:
     """A row as CSV with its line break. Nulls are empty; only fields that need it are quoted."""
     fields = []
-    for text in (F.coalesce(F.col(column).cast("string"), F.lit("")) for column in columns):
+    for column in columns:
+        text = F.coalesce(F.col(column).cast("string"), F.lit(""))
         quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-        fields.append(F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text))
+        needs_quotes = ~F.typeof(column).isin(*_NEVER_QUOTED) & _has_any(text, ',"\r\n')
+        fields.append(F.when(needs_quotes, quoted).otherwise(text))
     return F.concat(F.concat_ws(",", *fields), F.lit("\n"))
 
 
@@ -105,13 +111,19 @@ def with_csv_records(rows: DataFrame, content: Column | str, table: Table) -> Da
 
     The file has a header, and quoted fields may hold line breaks.
     """
-    found = F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    by_dialect = F.regexp_extract_all(content, F.lit(_RECORD), 0)
+    by_line = F.array_remove(F.split(content, "\n"), "")
+    found = F.when(_has_any(content, '"\r'), by_dialect).otherwise(by_line)
     lines = rows.select("*", F.posexplode(found).alias("_number", "_line"))
     record = F.from_csv("_line", table.ddl, {**_DIALECT, "mode": "FAILFAST"})
     records = lines.where("_number > 0").withColumn("registro", record)
     return records.drop("_number", "_line")
 
 
+def _has_any(text: Column | str, characters: str) -> Column:
+    return reduce(or_, [F.contains(text, F.lit(character)) for character in characters])
+
+
 def _reader(source: Location, schema: str, line_end: str, splittable: bool) -> DataFrameReader:
     reader = source.spark.read.schema(schema).options(**_DIALECT, nullValue=_NULL_MARKER)
     return reader.options(multiLine=not splittable, lineSep=line_end)

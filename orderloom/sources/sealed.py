@@ -14,23 +14,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.crypto import SecretKey
+from orderloom.operators.compare import LANE_SUMS, lane_summer
 from orderloom.sources.tables import Table
 
 BLOCKS = Table("blocos", {"linhas": "bigint", "bloco": "binary"})
 
 
-def seal(rows: DataFrame, key: SecretKey) -> DataFrame:
-    """One row per Arrow batch of ``rows``: its row count and its authenticated ciphertext."""
+def seal(rows: DataFrame, key: SecretKey, digest: Column | None = None) -> DataFrame:
+    """One row per Arrow batch of ``rows``: its row count and its authenticated ciphertext.
+
+    Given a hex ``digest`` of each row, a block also has their ``somas``, for ``lane_totals``.
+    """
+    columns, is_digested, sum_lanes = rows.columns, digest is not None, lane_summer()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressed = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
         for batch in batches:
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema, options=compressed) as writer:
-                writer.write_batch(batch)
-            yield pa.record_batch({"linhas": [len(batch)], "bloco": [sink.getvalue().to_pybytes()]})
-
-    return rows.mapInArrow(pack, BLOCKS.ddl).withColumn("bloco", key.encrypt(F.col("bloco")))
+            plain, sink = batch.select(columns), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, plain.schema, options=compressed) as writer:
+                writer.write_batch(plain)
+            block = {"linhas": [len(batch)], "bloco": [sink.getvalue().to_pybytes()]}
+            if is_digested:
+                block["somas"] = sum_lanes(batch["_digest"])
+            yield pa.record_batch(block)
+
+    schema = BLOCKS.ddl
+    if is_digested:
+        rows, schema = rows.withColumn("_digest", digest), f"{schema}, somas {LANE_SUMS}"
+    return rows.mapInArrow(pack, schema).withColumn("bloco", key.encrypt(F.col("bloco")))
 
 
 def is_readable(blocks: DataFrame, key: SecretKey) -> bool:

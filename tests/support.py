@@ -84,6 +84,17 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 def work_of(spark: SparkSession, action: Callable[[], Any]) -> tuple[int, int]:
     """The number of Spark jobs that an action runs, and the rows that they read from files."""
+    jobs, stages = _jobs_and_stages(spark, action)
+    return jobs, sum(stage.inputRecords() for stage in stages)
+
+
+def rows_moved(spark: SparkSession, action: Callable[[], Any]) -> tuple[int, int]:
+    """The rows that an action shuffles, and those that it writes to files."""
+    _, stages = _jobs_and_stages(spark, action)
+    return sum(s.shuffleWriteRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
+def _jobs_and_stages(spark: SparkSession, action: Callable[[], Any]) -> tuple[int, list[Any]]:
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -94,7 +105,7 @@ def work_of(spark: SparkSession, action: Callable[[], Any]) -> tuple[int, int]:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return len(jobs), sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    return len(jobs), [store.lastStageAttempt(stage) for stage in stages]
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -25,7 +25,7 @@ from orderloom.sources import manifests
 from orderloom.sources.files import Location
 from orderloom.sources.tables import ORDER_BATCHES, ORDERS
 from tests.samples import BATCH_ROWS, ORDER_ROWS, batch_row, order
-from tests.support import compact, files_in, frame, mac, tamper, tuples
+from tests.support import compact, files_in, frame, mac, rows_moved, tamper, tuples
 
 JANUARY = Selection(Period.month("2026-01"))
 
@@ -184,6 +184,23 @@ class TestChecks:
             damaged = files.withColumn("conteudo", changed)
             assert archive.verify_versions(damaged, keys.signing).first().situacao == verdict
 
+    def test_archiving_cuts_bounded_parts_without_a_shuffle(self, spark, workspace, folder, keys):
+        orders = frame(spark, ORDERS, [order(n) for n in range(1, 601)])
+        version = workspace.publish("admin", JANUARY, orders)
+        stored = VersionArchive(folder / "archive", keys.signing)
+        shuffled, _ = rows_moved(spark, lambda: stored.add(7, version, rows_per_part=40))
+        assert shuffled < 60
+        parts = stored.files().where("nome LIKE 'dados.csv%'").collect()
+        sizes = {part.nome: part.conteudo.count("\n") - 1 for part in parts}
+        assert (max(sizes.values()), sum(sizes.values())) == (40, 600)
+
+    def test_the_source_digest_sums_the_mac_of_every_row(self, workspace, keys):
+        version = workspace.verify("auditor")
+        rows = version.source_orders(keys).collect()
+        macs = [mac(keys.encryption.material, compact(row.asDict())) for row in rows]
+        lanes = [str(sum(int(m[at : at + 15], 16) for m in macs)) for at in (0, 15, 30, 45)]
+        assert version.facts["impressao_origem"] == keys.signing.sign(" ".join(lanes).encode())
+
 
 class TestVersions:
     def test_compare_and_restore(self, spark, workspace, folder):
