@@ -21,7 +21,8 @@ STORED_ORDERS = StoredTable(
 def take_over(transaction: Transaction, orders: DataFrame) -> None:
     """Store the orders that exist before any batch."""
     ORDERS.require_columns(orders.columns)
-    transaction.replace(STORED_ORDERS, orders.selectExpr("*", "NULL AS lote", "NULL AS linha"))
+    rows = orders.selectExpr("*", "NULL AS lote", "NULL AS linha")
+    transaction.replace(STORED_ORDERS, rows, expected_rows=orders.count())
 
 
 def apply_batches(transaction: Transaction, batches: DataFrame) -> int:

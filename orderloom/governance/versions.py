@@ -19,7 +19,6 @@ from orderloom.governance.rules import broken_order_rules, valid_orders
 from orderloom.operators.compare import agreement, hex_sums_of, lane_totals
 from orderloom.operators.rules import require_valid
 from orderloom.period import Period
-from orderloom.runtime import concurrently
 from orderloom.sources import manifests
 from orderloom.sources.files import Location, json_bytes
 from orderloom.sources.parquet import read_table, write_table
@@ -123,17 +122,19 @@ class Version:
         keys: Keys,
         **facts: Any,
     ) -> Version:
-        """Write the published rows, an encrypted copy of the selection, documents and manifest."""
+        """Write the published rows, an encrypted copy of the selection, documents and manifest.
+
+        The published rows are made from the copy. Decrypting it is cheaper than merging and judging
+        the source again, and both are sure to hold the same orders.
+        """
         orders = selection.extract(source)
         sealed_rows = Observation()
         sealed = seal(orders, keys.encryption, _row_mac(keys))
         blocks = sealed.observe(sealed_rows, lane_totals("somas").alias("sum")).drop("somas")
-        rows = published_rows(orders, keys.pseudonym)
-        published, copy = concurrently(
-            folder.spark,
-            lambda: write_table(rows, folder / PUBLISHED.name, *indicators()),
-            lambda: write_table(blocks, folder / SOURCE_COPY.name, *sums("linhas")),
-        )
+        copy = write_table(blocks, folder / SOURCE_COPY.name, *sums("linhas"))
+        copied = unseal(copy.rows, keys.encryption, Table(ORDERS.name, dict(orders.dtypes)))
+        rows = published_rows(copied, keys.pseudonym)
+        published = write_table(rows, folder / PUBLISHED.name, *indicators())
         (folder / QUERY_FILE).write_bytes(selection.as_query().encode())
         for name, document in dataset.documents().items():
             (folder / name).write_json(document)

@@ -101,16 +101,24 @@ class Transaction:
         self._drafts.append(draft)
         return draft.location
 
-    def append(self, table: StoredTable, rows: DataFrame, *metrics: Column) -> Written:
-        """Add ``rows`` to the table as a new part."""
-        written = self._write(table, self._parts.get(table.name, []), rows, *metrics)
+    def append(
+        self, table: StoredTable, rows: DataFrame, *metrics: Column, expected_rows: int = 0
+    ) -> Written:
+        """Add ``rows`` to the table as a new part.
+
+        A large part of a clustered table is written twice, unless ``expected_rows`` announces it.
+        """
+        kept = self._parts.get(table.name, [])
+        written = self._write(table, kept, rows, *metrics, expected_rows=expected_rows)
         if len(self._parts[table.name]) > MAX_PARTS:
             self._fold_newest_parts(table)
         return written
 
-    def replace(self, table: StoredTable, rows: DataFrame, *metrics: Column) -> Written:
+    def replace(
+        self, table: StoredTable, rows: DataFrame, *metrics: Column, expected_rows: int = 0
+    ) -> Written:
         """Make ``rows`` the whole table. Earlier snapshots keep their files."""
-        return self._write(table, [], rows, *metrics)
+        return self._write(table, [], rows, *metrics, expected_rows=expected_rows)
 
     def preview(self) -> Snapshot:
         """What readers will see if the transaction commits now."""
@@ -132,12 +140,20 @@ class Transaction:
             raise
 
     def _write(
-        self, table: StoredTable, kept: list[Part], rows: DataFrame, *metrics: Column
+        self,
+        table: StoredTable,
+        kept: list[Part],
+        rows: DataFrame,
+        *metrics: Column,
+        expected_rows: int = 0,
     ) -> Written:
         rows, order = table.conform(rows), table.order
         folder = self.new_folder(table.name)
-        written = write_table(rows.sortWithinPartitions(order) if order else rows, folder, *metrics)
-        if order and written.count > MAX_UNCLUSTERED_ROWS:
+        is_announced = expected_rows > MAX_UNCLUSTERED_ROWS
+        if order:
+            rows = clustered(rows, *order) if is_announced else rows.sortWithinPartitions(order)
+        written = write_table(rows, folder, *metrics)
+        if order and not is_announced and written.count > MAX_UNCLUSTERED_ROWS:
             # Ranges are found by sampling, which is cheap on files and would repeat any other plan.
             ranges = write_table(clustered(written.rows, *order), self.new_folder(table.name))
             next(draft for draft in self._drafts if draft.location == folder).discard()

@@ -21,11 +21,12 @@ from orderloom.governance.versions import Selection
 from orderloom.governance.workspace import Workspace
 from orderloom.period import Period
 from orderloom.plans.publishing import PublishingFlow
-from orderloom.sources import manifests
+from orderloom.sources import commits, manifests
 from orderloom.sources.files import Location
+from orderloom.sources.parquet import write_table
 from orderloom.sources.tables import ORDER_BATCHES, ORDERS
 from tests.samples import BATCH_ROWS, ORDER_ROWS, batch_row, order
-from tests.support import compact, files_in, frame, mac, rows_moved, tamper, tuples
+from tests.support import compact, files_in, frame, mac, rows_moved, tamper, tuples, work_of
 
 JANUARY = Selection(Period.month("2026-01"))
 
@@ -142,6 +143,17 @@ def test_publishing_needs_a_workspace_and_a_source(folder, keys):
         workspace.publish("admin")
 
 
+def test_a_large_source_is_stored_once_and_extracted_once(spark, folder, keys, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_UNCLUSTERED_ROWS", 100)
+    orders = write_table(frame(spark, ORDERS, [order(n) for n in range(1, 1001)]), folder / "given")
+    workspace = Workspace(folder / "workspace", keys)
+    assert rows_moved(spark, lambda: workspace.initialize(orders.rows)) == (1000, 1000)
+    _, rows_read = work_of(spark, lambda: workspace.publish("admin", JANUARY))
+    # One pass validates the orders and one extracts them.
+    assert 2000 <= rows_read < 2100
+    assert workspace.verify("admin").rows().count() == 1000
+
+
 class TestChecks:
     def test_a_check_decrypts_the_copy_and_records_what_it_found(self, flow, workspace, folder):
         workspace.verify("auditor")
