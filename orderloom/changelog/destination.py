@@ -26,6 +26,7 @@ STORED_FACTS = StoredTable(
     {**facts.FACTS.types, "eventos": "bigint", "antes": f"struct<{_REPLACED.ddl}>"},
     key="pedido_id",
     clustered_by="pedido_id",
+    compact=True,
 )
 STORED_SUMMARY = StoredTable(facts.SUMMARY.name, facts.SUMMARY.types)
 REJECTED_EVENTS = StoredTable("eventos_rejeitados", {**EVENTS.types, "regras": "string"})
@@ -61,6 +62,10 @@ class Picture:
         """The current state of every order, whatever its status."""
         return self.snapshot.read(STORED_FACTS).select(facts.FACTS.columns)
 
+    def facts_in_order(self) -> DataFrame:
+        """``facts`` sorted by order id."""
+        return self.snapshot.read_in_order(STORED_FACTS, *facts.FACTS.without("pedido_id").columns)
+
     def summary(self) -> DataFrame:
         """The completed orders per business day and category."""
         return self.snapshot.read(STORED_SUMMARY)
@@ -83,7 +88,8 @@ def apply_events(transaction: Transaction, run: RunFiles) -> int:
     """Upsert a run's orders, set its invalid events aside, and count the changed orders."""
 
     def load_valid() -> int:
-        return upsert(transaction, run.transformed.rows).count if run.transformed.count else 0
+        orders = run.transformed
+        return upsert(transaction, orders.rows, orders.count).count if orders.count else 0
 
     def set_invalid_aside() -> None:
         if run.rejected:
@@ -95,11 +101,12 @@ def apply_events(transaction: Transaction, run: RunFiles) -> int:
     return changed
 
 
-def upsert(transaction: Transaction, orders: DataFrame) -> Written:
+def upsert(transaction: Transaction, orders: DataFrame, expected_rows: int = 0) -> Written:
     """Merge ``facts.current_orders`` into facts, summary and totals, and return what changed.
 
     Only a strictly greater position replaces a stored fact, so events may come again or out of
     order. Only changed facts are written, and only the files that hold their orders are read.
+    ``expected_rows`` is the number of ``orders``, if it is known.
     """
     before = Picture(transaction.base)
     stored = before.snapshot.read_for(STORED_FACTS, orders, *_REPLACED.columns)
@@ -109,6 +116,7 @@ def upsert(transaction: Transaction, orders: DataFrame) -> Written:
         winners,
         F.expr("count_if(antes IS NULL) AS inserted"),
         F.expr("max(event_seq) AS newest"),
+        expected_rows=expected_rows,
     )
     if changes.count:
         restated = facts.restated_summary(before.summary(), changes.rows)

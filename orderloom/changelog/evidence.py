@@ -65,7 +65,7 @@ class RunFiles:
 
         def store(table: Table, rows: DataFrame, metric: str) -> Written:
             fingerprint = digest_sum(F.concat_ws(",", *table.columns)).alias("fingerprint")
-            return write_table(rows, folder / table.name, fingerprint, F.expr(metric))
+            return write_table(rows, folder / table.name, fingerprint, F.expr(metric), compact=True)
 
         judged = with_broken_rules(events)
         extracted = store(EXTRACTED, judged, "count_if(regras != '') AS rejected")

@@ -32,7 +32,7 @@ def export_report(picture: Picture, exports: Location) -> Location:
     with fresh_folder(exports, f"relatorio-{picture.snapshot.number:06d}") as folder:
         concurrently(
             exports.spark,
-            lambda: write_csv(picture.facts().orderBy("pedido_id"), folder / FACTS.name),
+            lambda: write_csv(picture.facts_in_order(), folder / FACTS.name),
             lambda: write_csv(picture.summary().orderBy(SUMMARY_KEY), folder / SUMMARY.name),
         )
         figures = picture.totals | {"ultimo_evento": picture.checkpoint}

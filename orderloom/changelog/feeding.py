@@ -15,9 +15,16 @@ from orderloom.sources.files import Location
 from orderloom.sources.parquet import Written
 from orderloom.sources.tables import EVENTS, ORDER_BATCHES
 
-LOG = StoredTable(EVENTS.name, {"event_seq": "bigint", "lote": "string", **EVENTS.types})
+LOG = StoredTable(
+    EVENTS.name, {"event_seq": "bigint", "lote": "string", **EVENTS.types}, compact=True
+)
 CURRENT_ORDERS = StoredTable(
-    "pedidos_atuais", EVENTS.types, key="pedido_id", clustered_by="pedido_id"
+    "pedidos_atuais",
+    EVENTS.types,
+    key="pedido_id",
+    clustered_by="pedido_id",
+    read_whole=True,
+    compact=True,
 )
 INCOMPLETE_ROWS = StoredTable("linhas_incompletas", ORDER_BATCHES.types)
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Any, TypedDict
 
 from pyspark.sql import Column, DataFrame
@@ -39,11 +40,15 @@ class StoredTable(Table):
 
     With a ``key``, which must be unique within a part, a row replaces that of earlier parts.
     ``clustered_by`` is an integer column, never null, that follows from what rows are looked up by.
-    Parts are written in its order, so that a lookup reads only the files that it touches.
+    Parts are written in its order, so that a lookup reads only the files that it touches. A table
+    that is always ``read_whole`` is only sorted within its files, which takes no shuffle.
+    ``compact`` is as in ``write_table``.
     """
 
     key: str | None = None
     clustered_by: str | None = None
+    read_whole: bool = False
+    compact: bool = False
 
     @property
     def order(self) -> list[str]:
@@ -77,6 +82,15 @@ class Snapshot:
         """The current rows of a table."""
         return _current_rows(self.root, table, self.parts.get(table.name, []))
 
+    def read_in_order(self, table: StoredTable, *columns: str) -> DataFrame:
+        """Key and ``columns`` of the current rows, sorted by key.
+
+        The one shuffle that sorts them also brings a key's rows together, one per part at most.
+        """
+        parts = self.parts.get(table.name, [])
+        stored = _numbered_scan(self.root, table, parts).select(table.key, *columns, "_part")
+        return _last_of_parts(stored.repartitionByRange(table.key), table, parts).orderBy(table.key)
+
     def read_for(self, table: StoredTable, rows: DataFrame, *columns: str) -> DataFrame:
         """Key and ``columns`` of at least those current rows whose key occurs in ``rows``."""
         parts = self.parts.get(table.name, [])
@@ -149,13 +163,15 @@ class Transaction:
     ) -> Written:
         rows, order = table.conform(rows), table.order
         folder = self.new_folder(table.name)
-        is_announced = expected_rows > MAX_UNCLUSTERED_ROWS
+        write = partial(write_table, compact=table.compact)
+        wants_ranges = bool(order) and not table.read_whole
+        is_announced = wants_ranges and expected_rows > MAX_UNCLUSTERED_ROWS
         if order:
             rows = clustered(rows, *order) if is_announced else rows.sortWithinPartitions(order)
-        written = write_table(rows, folder, *metrics)
-        if order and not is_announced and written.count > MAX_UNCLUSTERED_ROWS:
+        written = write(rows, folder, *metrics)
+        if wants_ranges and not is_announced and written.count > MAX_UNCLUSTERED_ROWS:
             # Ranges are found by sampling, which is cheap on files and would repeat any other plan.
-            ranges = write_table(clustered(written.rows, *order), self.new_folder(table.name))
+            ranges = write(clustered(written.rows, *order), self.new_folder(table.name))
             next(draft for draft in self._drafts if draft.location == folder).discard()
             written = replace(ranges, metrics=written.metrics)
         part = Part(path=f"{table.name}/{written.folder.name}", rows=written.count)

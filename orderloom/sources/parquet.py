@@ -17,6 +17,9 @@ from orderloom.sources.tables import Table
 # Starts a new file, so that each one stays small enough for a task to digest it whole.
 ROWS_PER_FILE = 1_000_000
 
+# Version 2 pages store rising keys and times as differences.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 @dataclass(frozen=True)
 class Written:
@@ -37,16 +40,23 @@ class Written:
 
 
 def write_table(
-    rows: DataFrame, folder: Location, *metrics: Column, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    folder: Location,
+    *metrics: Column,
+    partition_by: Sequence[str] = (),
+    compact: bool = False,
 ) -> Written:
     """Write ``rows`` into a folder that does not exist yet.
 
     ``metrics`` are named aggregates. They are observed in the writing stage itself, where Spark
-    counts each partition once even if its task had to be repeated.
+    counts each partition once even if its task had to be repeated. ``compact`` spends a little more
+    time for smaller files, which suits large tables that are kept.
     """
     observation = Observation()
     writer = rows.observe(observation, F.expr("count(1) AS _count"), *metrics).write
     writer.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy(*partition_by)
+    if compact:
+        writer.options(**_COMPACT)
     writer.parquet(folder.path)
     observed = dict(observation.get)
     return Written(folder, rows.schema, observed.pop("_count"), observed)

@@ -19,7 +19,7 @@ from orderloom.sources.csv import read_csv
 from orderloom.sources.tables import EVENTS, ORDER_BATCHES
 from tests.brute_force import fingerprint
 from tests.samples import ALL_EVENTS, BATCH_ROWS, FIRST_EVENTS, batch_row, event, order
-from tests.support import files_in, frame, setting, tamper, tuples, work_of
+from tests.support import files_in, frame, rows_moved, setting, tamper, tuples, work_of
 
 # Checkpoint, orders, completed orders, revenue, cost and profit.
 AFTER_FIRST = (6, 6, 4, 57500, 37000, 20500)
@@ -187,6 +187,31 @@ def test_an_export_is_one_picture_with_a_manifest(folder, loader, short_log, log
     assert manifest[manifests.FILES]["total"] == len(files_in(export, "*.csv")) + 1
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_an_export_merges_and_sorts_the_facts_in_one_shuffle(spark, folder, loader):
+    first = [event(n, 1001 - n) for n in range(1, 1001)]
+    news = [event(1000 + n, 11 * n, status="cancelado") for n in range(1, 101)]
+    loader.load(frame(spark, EVENTS, first))
+    loader.load(frame(spark, EVENTS, first + news))
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        shuffled, _ = rows_moved(spark, lambda: export_report(loader.picture(), folder / "exports"))
+    assert shuffled < 1200
+    files = files_in(folder / "exports", f"{facts.FACTS.name}/*.csv")
+    lines = [line for file in files for line in file.read_text().splitlines()[1:]]
+    assert len(files) > 1
+    assert lines == [",".join(map(str, row)) for row in tuples(loader.picture().facts())]
+
+
+def test_a_large_log_is_stored_and_loaded_without_rewrites(spark, folder, loader, monkeypatch):
+    monkeypatch.setattr(commits, "MAX_UNCLUSTERED_ROWS", 100)
+    log = frame(spark, EVENTS, [event(n, n) for n in range(1, 1001)])
+    source = EventSource(folder / "source")
+    assert rows_moved(spark, lambda: source.initialize(log)) == (1000, 2000)
+    _, written = rows_moved(spark, lambda: loader.load(source.events()))
+    # The extracted rows, the transformed rows and the facts.
+    assert 3000 <= written < 3100
+
+
 def test_a_batch_name_is_fed_once_and_positions_have_no_gaps(spark, folder, short_log):
     rows = [
         batch_row(50, 1, "a", order(1, quantidade=8)),
