@@ -147,7 +147,9 @@ def test_a_large_source_is_stored_once_and_extracted_once(spark, folder, keys, m
     monkeypatch.setattr(commits, "MAX_UNCLUSTERED_ROWS", 100)
     orders = write_table(frame(spark, ORDERS, [order(n) for n in range(1, 1001)]), folder / "given")
     workspace = Workspace(folder / "workspace", keys)
-    assert rows_moved(spark, lambda: workspace.initialize(orders.rows)) == (1000, 1000)
+    # Counting the orders shuffles one subtotal per task.
+    shuffled = 1000 + orders.rows.rdd.getNumPartitions()
+    assert rows_moved(spark, lambda: workspace.initialize(orders.rows)) == (shuffled, 1000)
     _, rows_read = work_of(spark, lambda: workspace.publish("admin", JANUARY))
     # One pass validates the orders and one extracts them.
     assert 2000 <= rows_read < 2100
