Stop rereading the stored source to check and count it

Symptom: gov_restore_version read the stored source twice for every publication, and once more to count it.
Evidence: on 800,000 orders, the second and third search for repeated ids each merged the source again (1,119,350 rows, 5 stages, 10 MB shuffled), although batches replace orders by id and cannot add a repeat.
Fix: once a workspace has found the whole source free of repeated ids, it leaves that search out when invalid orders are skipped; strict publications and given orders are validated as before. A source in one part is counted from its commit. The tests' work counters now pass over skipped stages that Spark has forgotten.
Effect: at 1 GB of input CPU 1568 -> 1205 s, shuffle 1.97 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 5.13 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 5984 -> 4595 s, shuffle 11.65 -> 10.45 GB, spill 0.00 -> 0.00 GB, read 30.83 -> 30.25 GB, longest task 77 -> 72 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 1395 -> 1090 s, shuffle 1.96 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 4.80 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -82,13 +82,18 @@ class Selection:
     period: Period | None = None
     skip_invalid: bool = False
 
-    def extract(self, orders: DataFrame) -> DataFrame:
-        """The selected orders, validated. Dates compare as text, so a malformed one is caught."""
+    def extract(self, orders: DataFrame, has_unique_ids: bool = False) -> DataFrame:
+        """The selected orders, validated. Dates compare as text, so a malformed one is caught.
+
+        ``has_unique_ids`` says that the orders are known to repeat no id. If invalid ones are
+        skipped too, nothing is left that could refuse them, so they are read only once.
+        """
         ORDERS.require_columns(orders.columns)
         if self.period:
             orders = orders.where(F.col("data_venda").between(*self.period.as_text().values()))
-        blocking = F.lit("") if self.skip_invalid else broken_order_rules()
-        require_valid(orders, blocking, "pedido_id", "publication")
+        if not (self.skip_invalid and has_unique_ids):
+            blocking = F.lit("") if self.skip_invalid else broken_order_rules()
+            require_valid(orders, blocking, "pedido_id", "publication")
         return valid_orders(orders) if self.skip_invalid else orders
 
     def as_query(self) -> str:
@@ -120,6 +125,7 @@ class Version:
         selection: Selection,
         dataset: Dataset,
         keys: Keys,
+        has_unique_ids: bool = False,
         **facts: Any,
     ) -> Version:
         """Write the published rows, an encrypted copy of the selection, documents and manifest.
@@ -127,7 +133,7 @@ class Version:
         The published rows are made from the copy. Decrypting it is cheaper than merging and judging
         the source again, and both are sure to hold the same orders.
         """
-        orders = selection.extract(source)
+        orders = selection.extract(source, has_unique_ids)
         sealed_rows = Observation()
         sealed = seal(orders, keys.encryption, _row_mac(keys))
         blocks = sealed.observe(sealed_rows, lane_totals("somas").alias("sum")).drop("somas")

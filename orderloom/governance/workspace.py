@@ -60,6 +60,8 @@ class Workspace:
         self._spark = root.spark
         self._keys = keys
         self._dataset = dataset
+        # Batches replace orders by id, so a source that once had no repeated id never gets one.
+        self._source_has_unique_ids = False
 
     def initialize(self, orders: DataFrame | None = None) -> None:
         """Start the audit chain, storing ``orders`` as the source. Existing data is left alone."""
@@ -79,10 +81,16 @@ class Workspace:
         with self._call(role, access.PUBLISH) as (transaction, details):
             published = transaction.state["publicacoes"]
             name = _well_formed(f"v{len(published) + 1:04d}")
-            orders = _source(transaction.base) if orders is None else orders
+            is_stored = orders is None
+            orders = _source(transaction.base) if is_stored else orders
+            has_unique_ids = is_stored and self._source_has_unique_ids
             folder = transaction.new_folder(VERSIONS.name, name)
             facts = {"versao": name, "perfil_criador": role}
-            version = Version.write(folder, orders, selection, self._dataset, self._keys, **facts)
+            version = Version.write(
+                folder, orders, selection, self._dataset, self._keys, has_unique_ids, **facts
+            )
+            if is_stored and not selection.period:
+                self._source_has_unique_ids = True
             transaction.entry[VERSIONS.name] = {
                 "versao": name,
                 "criada_utc": version.facts["criada_utc"],
@@ -172,7 +180,7 @@ class Workspace:
         return figures.select(
             F.lit(active).alias("ativa"),
             F.lit(len(published)).alias("versoes"),
-            snapshot.read(source.STORED_ORDERS).agg(F.count("*")).scalar().alias("pedidos_origem"),
+            snapshot.row_count(source.STORED_ORDERS).alias("pedidos_origem"),
             F.col("pedidos_concluidos").alias("linhas"),
             REVENUE,
         )

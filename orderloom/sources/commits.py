@@ -82,6 +82,13 @@ class Snapshot:
         """The current rows of a table."""
         return _current_rows(self.root, table, self.parts.get(table.name, []))
 
+    def row_count(self, table: StoredTable) -> Column:
+        """The number of current rows. The table is read only if its parts may share keys."""
+        parts = self.parts.get(table.name, [])
+        if table.key is None or len(parts) < 2:
+            return F.lit(sum(part["rows"] for part in parts)).cast("bigint")
+        return self.read(table).agg(F.count("*")).scalar()
+
     def read_in_order(self, table: StoredTable, *columns: str) -> DataFrame:
         """Key and ``columns`` of the current rows, sorted by key.
 

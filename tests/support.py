@@ -105,7 +105,9 @@ def _jobs_and_stages(spark: SparkSession, action: Callable[[], Any]) -> tuple[in
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = tracker.getJobIdsForGroup(group)
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return len(jobs), [store.lastStageAttempt(stage) for stage in stages]
+    # A long session forgets its skipped stages first, however new they are. They did no work.
+    known = [stage for stage in stages if tracker.getStageInfo(stage)]
+    return len(jobs), [store.lastStageAttempt(stage) for stage in known]
 
 
 def plan_of(rows: DataFrame) -> str:

@@ -29,6 +29,7 @@ from tests.samples import BATCH_ROWS, ORDER_ROWS, batch_row, order
 from tests.support import compact, files_in, frame, mac, rows_moved, tamper, tuples, work_of
 
 JANUARY = Selection(Period.month("2026-01"))
+ALL_VALID = Selection(skip_invalid=True)
 
 
 @pytest.fixture(scope="module")
@@ -156,6 +157,45 @@ def test_a_large_source_is_stored_once_and_extracted_once(spark, folder, keys, m
     assert workspace.verify("admin").rows().count() == 1000
 
 
+class TestPublishingAgain:
+    def test_the_source_is_searched_for_repeated_ids_only_once(self, spark, folder, keys):
+        workspace = Workspace(folder, keys)
+        workspace.initialize(frame(spark, ORDERS, [order(n) for n in range(1, 1001)]))
+        workspace.publish("admin", ALL_VALID)
+        _, rows_read = work_of(spark, lambda: workspace.publish("admin", ALL_VALID))
+        assert 1000 <= rows_read < 1100
+        # The overview reads the active version, and not the source.
+        assert work_of(spark, workspace.overview().collect)[1] == 1000
+
+    def test_a_repeated_id_refuses_until_a_batch_replaces_it(self, spark, folder, keys):
+        no_id, repeated = order(3) | {"pedido_id": None}, order(2, data_venda="2026-02-01")
+        workspace = Workspace(folder, keys)
+        workspace.initialize(frame(spark, ORDERS, [order(1), repeated, repeated, no_id, no_id]))
+        workspace.publish("admin", replace(JANUARY, skip_invalid=True))
+        assert workspace.overview().first()[:4] == ("v0001", 1, 5, 1)
+        for _ in range(2):
+            with pytest.raises(QualityError, match="1 repeat"):
+                workspace.publish("admin", ALL_VALID)
+        batch = [batch_row(n, 1, "a", row) for n, row in enumerate([repeated, repeated, no_id])]
+        workspace.apply_batches("admin", frame(spark, ORDER_BATCHES, batch))
+        workspace.publish("admin", ALL_VALID)
+        assert workspace.overview().first()[:4] == ("v0002", 2, 5, 2)
+
+    def test_batches_and_given_orders_are_still_judged(self, spark, folder, keys):
+        workspace = Workspace(folder, keys)
+        workspace.initialize(frame(spark, ORDERS, []))
+        workspace.publish("admin", ALL_VALID)
+        assert workspace.overview().first() == ("v0001", 1, 0, 0, 0)
+        rows = [order(1), order(1), order(2, quantidade=0)]
+        batch = [batch_row(n, 1, "a", row) for n, row in enumerate(rows)]
+        workspace.apply_batches("admin", frame(spark, ORDER_BATCHES, batch))
+        assert tuples(workspace.publish("admin", ALL_VALID).rows().select("pedido_id")) == [(1,)]
+        with pytest.raises(QualityError, match="1 break a rule"):
+            workspace.publish("admin")
+        with pytest.raises(QualityError, match="1 repeat"):
+            workspace.publish("admin", ALL_VALID, frame(spark, ORDERS, rows))
+
+
 class TestChecks:
     def test_a_check_decrypts_the_copy_and_records_what_it_found(self, flow, workspace, folder):
         workspace.verify("auditor")
