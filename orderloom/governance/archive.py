@@ -149,8 +149,11 @@ def export_versions(files: DataFrame, verdicts: DataFrame, folder: Location) ->
     return (folder / "indicadores").scan_json(totals.schema.toDDL())
 
 
-def neighbour_changes(files: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Compare each intact version with the intact one before it, under the later one's policy."""
+def neighbour_changes(files: DataFrame, verdicts: DataFrame, *extra: Column) -> DataFrame:
+    """Compare each intact version with the intact one before it, under the later one's policy.
+
+    ``extra`` are further named counts or sums over the aligned rows, ``antes`` and ``depois``.
+    """
     intact = verdicts.where(is_intact()).selectExpr(
         "pasta_id", "versao AS para", "limite_alerta", "struct(versao, em_partes) AS later"
     )
@@ -164,10 +167,12 @@ def neighbour_changes(files: DataFrame, verdicts: DataFrame) -> DataFrame:
     def orders_of(side: str) -> DataFrame:
         return _orders_of(files, sides.select("pasta_id", "para", f"{side}.*")).drop("versao")
 
-    pairs = align(orders_of("earlier"), orders_of("later"), ["pasta_id", "para", "pedido_id"])
-    carried = [F.max(column).alias(column) for column in ("de", "limite_alerta")]
-    counts = count_changes(union_all([pairs, neighbours]), ["pasta_id", "para"], *carried)
-    alerts = with_volume_alert(counts, F.col("limite_alerta"))
+    later = ["pasta_id", "para"]
+    pairs = align(orders_of("earlier"), orders_of("later"), [*later, "pedido_id"])
+    counts = count_changes(pairs, later, *extra)
+    # The names are joined on afterwards, since aggregating a text would make Spark sort all pairs.
+    named = neighbours.join(counts, later, "left").fillna(0, counts.drop(*later).columns)
+    alerts = with_volume_alert(named, F.col("limite_alerta"))
     return alerts.drop("limite_alerta", "linhas_de", "linhas_para")
 
 

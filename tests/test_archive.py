@@ -16,7 +16,7 @@ from orderloom.governance.sql import SAMPLE_KEYS
 from orderloom.sources.commits import Store
 from orderloom.sources.parquet import materialize
 from orderloom.sources.tables import ARCHIVED_FILES, REQUESTS
-from tests.support import compact, frame, mac, table_of, tuples
+from tests.support import compact, frame, mac, plan_of, table_of, tuples
 
 SIGNING_KEY = SAMPLE_KEYS["signing"].encode()
 
@@ -133,6 +133,10 @@ def test_neighbours_skip_damaged_versions_and_use_the_later_policy(files, verdic
     ]
 
 
+def test_aligned_orders_are_counted_without_sorting_them_again(files, verdicts):
+    assert "SortAggregate" not in plan_of(archive.neighbour_changes(files, verdicts))
+
+
 def serve_one_by_one(requests, intact):
     active = dict(sorted(VERSIONS))
     answers = []

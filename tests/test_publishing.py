@@ -26,7 +26,17 @@ from orderloom.sources.files import Location
 from orderloom.sources.parquet import write_table
 from orderloom.sources.tables import ORDER_BATCHES, ORDERS
 from tests.samples import BATCH_ROWS, ORDER_ROWS, batch_row, order
-from tests.support import compact, files_in, frame, mac, rows_moved, tamper, tuples, work_of
+from tests.support import (
+    compact,
+    files_in,
+    frame,
+    mac,
+    rows_moved,
+    setting,
+    tamper,
+    tuples,
+    work_of,
+)
 
 JANUARY = Selection(Period.month("2026-01"))
 ALL_VALID = Selection(skip_invalid=True)
@@ -238,6 +248,46 @@ class TestChecks:
             damaged = files.withColumn("conteudo", changed)
             assert archive.verify_versions(damaged, keys.signing).first().situacao == verdict
 
+    def test_compared_versions_are_not_read_again_for_the_report(
+        self, spark, workspace, folder, keys
+    ):
+        orders = frame(spark, ORDERS, [order(n) for n in range(1, 251)])
+        stored = VersionArchive(folder / "archive", keys.signing)
+        for _ in range(2):
+            stored.add(7, workspace.publish("admin", JANUARY, orders), rows_per_part=1)
+        # With files this cheap to open, the archive is read where it lies, as a large one is.
+        with setting(spark, "spark.sql.files.openCostInBytes", "1"):
+            _, files_read = work_of(spark, lambda: stored.report().collect())
+        # The 500 parts are verified, scanned for leaks, and read for each side of the comparison.
+        assert 2000 <= files_read < 2100
+
+    def test_lone_damaged_and_empty_versions_are_reported(
+        self, spark, workspace, folder, keys, monkeypatch
+    ):
+        versions = [workspace.verify("admin")]
+        for rows in ([order(1)], []):
+            versions.append(workspace.publish("admin", JANUARY, frame(spark, ORDERS, rows)))
+        stored = VersionArchive(folder / "archive", keys.signing)
+        assert tuples(stored.report()) == []
+        for version in versions:
+            stored.add(1, version)
+        # Made up for the test: two more workspaces, in which some versions have lost their data.
+        files = stored.files().withColumn("pasta_id", F.explode(F.expr("array(1L, 2L, 3L)")))
+        lost = "pasta_id = 2 AND versao = 'v0002' OR pasta_id = 3 AND versao != 'v0002'"
+        content = F.expr(f"if(nome = 'dados.csv' AND ({lost}), NULL, conteudo)")
+        monkeypatch.setattr(stored, "files", lambda: files.withColumn("conteudo", content))
+        assert [row[:5] + row[10:] for row in tuples(stored.report())] == [
+            (1, "v0001", "OK", 4, 57500, None, None, None, None),
+            (1, "v0002", "OK", 1, 10000, 0, 3, 0, True),
+            (1, "v0003", "OK", 0, 0, 0, 1, 0, True),
+            (2, "v0001", "OK", 4, 57500, None, None, None, None),
+            (2, "v0002", "arquivo_ausente", None, None, None, None, None, None),
+            (2, "v0003", "OK", 0, 0, 0, 4, 0, True),
+            (3, "v0001", "arquivo_ausente", None, None, None, None, None, None),
+            (3, "v0002", "OK", 1, 10000, None, None, None, None),
+            (3, "v0003", "arquivo_ausente", None, None, None, None, None, None),
+        ]
+
     def test_archiving_cuts_bounded_parts_without_a_shuffle(self, spark, workspace, folder, keys):
         orders = frame(spark, ORDERS, [order(n) for n in range(1, 601)])
         version = workspace.publish("admin", JANUARY, orders)
