@@ -6,6 +6,7 @@ import math
 from dataclasses import asdict, dataclass
 from itertools import accumulate, pairwise, starmap
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +38,9 @@ QUANTILES = (CLIPPING[0], 0.5, CLIPPING[1])
 # What a missing channel or region is called in the vocabulary.
 UNKNOWN = "desconhecido"
 
+# Up to this width, spelling out a vector's zeros costs less than making a sparse one.
+MAX_DENSE_WIDTH = 64
+
 TRANSFORMER_FILE = "transformador.json"
 VOCABULARY = Table("vocabulario", {"coluna": "string", "categoria": "string", "posicao": "int"})
 
@@ -59,8 +63,10 @@ def with_features(orders: DataFrame) -> DataFrame:
 
 def category_values(rows: DataFrame, *keep: str) -> DataFrame:
     """One row per input row and categorical feature, as ``coluna`` and ``categoria``."""
-    pairs = ", ".join(f"'{column}', coalesce({column}, '{UNKNOWN}')" for column in CATEGORIES)
-    return rows.selectExpr(*keep, f"stack({len(CATEGORIES)}, {pairs}) AS (coluna, categoria)")
+    # Unlike ``stack``, this tells Spark that neither is null. Joins then add no null filters, which
+    # would keep two uses of the same values from sharing one scan.
+    filled = rows.fillna(UNKNOWN, list(CATEGORIES))
+    return filled.unpivot(list(keep), CATEGORIES, "coluna", "categoria")
 
 
 @dataclass(frozen=True)
@@ -206,8 +212,10 @@ class FeatureTransformer:
         return placed.drop("_category").withColumns(matrix)
 
     def vector(self) -> Column:
-        """A transformed row as a sparse ``pyspark.ml`` vector. An unseen category has no entry."""
+        """A transformed row as a ``pyspark.ml`` vector, sparse if wide. An unseen category is 0."""
         numbers = self.numeric_columns
+        if self.width <= MAX_DENSE_WIDTH:
+            return array_to_vector(F.concat(F.array(*numbers), *map(self.one_hot, CATEGORIES)))
         hot = [f"{span.start} + {position_of(column)}" for column, span in self.spans.items()]
         indices = f"array_compact(array({', '.join([*map(str, range(len(numbers))), *hot])}))"
         values = f"slice(array({', '.join([*numbers, *['1D'] * len(hot)])}), 1, size({indices}))"

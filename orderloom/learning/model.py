@@ -82,7 +82,7 @@ class DelayModel:
     def fit(
         cls, train_matrix: DataFrame, transformer: FeatureTransformer, folder: Location
     ) -> DelayModel:
-        """Fit on sparse vectors, and save the model with its transformer in a folder."""
+        """Fit on the feature vectors, and save the model with its transformer in a folder."""
         spark = train_matrix.sparkSession
         examples = train_matrix.withColumn("features", transformer.vector())
         fitted, (delay_rate,) = concurrently(

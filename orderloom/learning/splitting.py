@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.errors import IntegrityError, QualityError
@@ -56,17 +56,19 @@ class TemporalSplit:
 
     def assign(self, orders: DataFrame) -> DataFrame:
         """Add the day on which each label becomes known, and the order's ``particao``."""
-        spans = _spans(self.validation_cut, self.test_cut)
-        choices = " ".join(
-            f"WHEN data_pedido BETWEEN DATE '{first}' AND DATE '{last}' THEN '{name}'"
-            for name, (first, last) in spans.items()
-        )
+        choices = " ".join(f"WHEN {self._in_span(name)} THEN '{name}'" for name in PARTITIONS)
         return orders.selectExpr(
             "*",
             f"date_add(data_pedido, {LABEL_DELAY.days}) AS rotulo_disponivel",
             f"CASE {choices} ELSE '{EMBARGO}' END AS particao",
         )
 
+    def is_in(self, partition: str) -> Column:
+        """True for a partition's orders. Unlike a test of ``particao``, it reaches the scan."""
+        if partition == EMBARGO:
+            return ~F.expr(" OR ".join(map(self._in_span, PARTITIONS)))
+        return F.expr(self._in_span(partition))
+
     def report(self, assigned: DataFrame) -> DataFrame:
         """Size, days, delays and date range of each partition, next to the cuts."""
         return assigned.groupBy("particao").agg(
@@ -93,6 +95,10 @@ class TemporalSplit:
             "linhas": self.sizes,
         }
 
+    def _in_span(self, partition: str) -> str:
+        first, last = _spans(self.validation_cut, self.test_cut)[partition]
+        return f"data_pedido BETWEEN DATE '{first}' AND DATE '{last}'"
+
 
 def only(assigned: DataFrame, *partitions: str) -> DataFrame:
     """The rows of the given partitions."""

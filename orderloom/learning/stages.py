@@ -110,11 +110,11 @@ class LearningStages:
             clean = clean_rows(stage)
             split = TemporalSplit.fit(clean)
             orders = split.assign(clean)
-            train = with_features(only(orders, TRAIN))
+            train = with_features(orders.where(split.is_in(TRAIN)))
             transformer, _ = concurrently(
                 self._spark,
                 lambda: FeatureTransformer.fit(train, split.sizes[TRAIN], stage.folder),
-                lambda: write_table(only(orders, EMBARGO), stage.folder / EMBARGO),
+                lambda: write_table(orders.where(split.is_in(EMBARGO)), stage.folder / EMBARGO),
             )
             _write_matrix(only(orders, *PARTITIONS), transformer, stage.folder)
             columns = {"numericas": transformer.numeric_columns, "vocabulario": transformer.sizes}
@@ -202,8 +202,9 @@ def label_counts(stage: Stage) -> tuple[int, int]:
 
 def _write_triage(raw: DataFrame, folder: Location) -> dict[str, int]:
     rows = cleaning.triage(raw).withColumn("aceita", F.isnull("rejeitada"))
-    counts = cleaning.quality_counts()
-    return write_table(rows, folder / TRIAGE.name, *counts, partition_by=["aceita"]).metrics
+    # In date order, a pass over one partition skips the pages of the others.
+    dated, counts = rows.sortWithinPartitions("aceita", "data_pedido"), cleaning.quality_counts()
+    return write_table(dated, folder / TRIAGE.name, *counts, partition_by=["aceita"]).metrics
 
 
 def _write_matrix(orders: DataFrame, transformer: FeatureTransformer, folder: Location) -> None:

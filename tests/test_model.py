@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+import re
 import shutil
 from datetime import date
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -19,19 +21,21 @@ from orderloom.learning.features import (
     NUMERIC,
     QUANTILES,
     FeatureTransformer,
+    category_values,
     fit_scales,
     with_features,
+    with_positions,
 )
 from orderloom.learning.model import METRICS, MODEL_FILE, SCORED_ORDERS, DelayModel
 from orderloom.learning.splitting import TemporalSplit, only
 from orderloom.plans.learning import LearningFlow
 from orderloom.sources.csv import read_csv, write_csv
 from orderloom.sources.files import Location
-from orderloom.sources.parquet import read_table
+from orderloom.sources.parquet import read_table, write_table
 from orderloom.sources.tables import NEW_ORDERS, RAW_ORDERS
 from tests.brute_force import ExactModel, pairwise_auc
 from tests.samples import dirty_history, order_history, raw_order
-from tests.support import files_in, frame, tamper, tuples
+from tests.support import files_in, frame, plan_of, tamper, tuples, work_of
 
 NEW_ROWS = [
     ("PED1", date(2026, 1, 5), 120.0, 2, 900.0, " Site", "SUL"),
@@ -93,6 +97,22 @@ class TestFeatures:
 
         assert vectors(orders) == vectors(other_outcome)
 
+    def test_narrow_vectors_need_no_json_and_equal_sparse_ones(self, spark, done, monkeypatch):
+        transformer = FeatureTransformer.load(done[stages.PREPROCESSING].folder)
+        matrix = transformer.transform(with_features(frame(spark, NEW_ORDERS, NEW_ROWS)))
+        dense = matrix.select("pedido_id", transformer.vector())
+        monkeypatch.setattr("orderloom.learning.features.MAX_DENSE_WIDTH", 0)
+        sparse = matrix.select("pedido_id", transformer.vector())
+        assert "from_json" in plan_of(sparse) and "from_json" not in plan_of(dense)
+        assert tuples(dense) == tuples(sparse)
+
+    def test_the_vocabulary_is_learned_in_one_pass(self, spark, folder):
+        given = write_table(frame(spark, NEW_ORDERS, NEW_ROWS), folder / "given").rows
+        vocabulary = with_positions(category_values(given).distinct(), "coluna")
+        assert work_of(spark, vocabulary.collect)[1] == len(NEW_ROWS)
+        regions = [row[1:] for row in tuples(vocabulary) if row[0] == "regiao"]
+        assert regions == [("SUL", 0), ("desconhecido", 1), ("ilha", 2), ("norte", 3)]
+
     def test_a_constant_complete_feature_is_centred_and_has_no_indicator(self, orders, folder):
         train = with_features(orders.withColumn("distancia_km", F.lit(0.1)))
         transformer = FeatureTransformer.fit(train, train.count(), folder)
@@ -210,6 +230,21 @@ class TestStages:
         files = flow.stages.chain.file_report(stages.EVALUATION).select("etapa", "situacao")
         assert set(files.collect()) == {(name, "OK") for name in list(stages.STAGES)[:4]}
 
+    def test_clean_orders_are_stored_in_date_order(self, spark, folder):
+        # The ids fall as the dates rise.
+        rows = [row | {"pedido_id": f"PED{9999 - n}"} for n, row in enumerate(order_history())]
+        flow = LearningFlow(folder, frame(spark, RAW_ORDERS, [*rows, *rows[:3], {}]))
+        paths = files_in(flow.run_through(stages.PREPROCESSING).folder, "aceita=true/*")
+        files = [pq.ParquetFile(path).read()["data_pedido"].to_pylist() for path in paths]
+        assert sum(map(len, files)) == len(rows)
+        assert all(days == sorted(days) for days in files)
+
+    @pytest.mark.parametrize("partition", ["treino", "validacao", "teste", "embargo"])
+    def test_the_days_of_a_partition_reach_the_scan(self, orders, partition):
+        selected = orders.where(TemporalSplit.fit(orders).is_in(partition))
+        assert re.search(r"PushedFilters: .*Than\w*\(data_pedido", plan_of(selected))
+        assert tuples(selected) == tuples(only(orders, partition))
+
     def test_an_altered_model_is_not_used_until_it_is_trained_again(self, spark, copied_root):
         flow = LearningFlow(copied_root, new_orders=frame(spark, NEW_ORDERS, NEW_ROWS))
         tamper(*files_in(copied_root, MODEL_FILE), lambda model: model.replace(b"0.", b"1."))
